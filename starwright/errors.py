@@ -19,3 +19,7 @@ class IntegrityError(StarwrightError):
 
 class PublishConflict(StarwrightError):
     """A commit does not fit what is already published in the output folder."""
+
+
+class MissingTable(StarwrightError):
+    """An output folder has no published table of the name asked for."""

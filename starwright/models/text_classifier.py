@@ -1,4 +1,8 @@
-"""Predicting a label from text columns with naive Bayes."""
+"""Predicting a label from text columns.
+
+The model is complement naive Bayes (Rennie et al., 2003), which copes with few examples and unevenly
+frequent labels. It works on hashed words, so neither training nor predicting shuffles any text.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,12 +16,15 @@ from pyspark.sql import functions as F
 
 from starwright.operators.keys import number_members
 from starwright.operators.relational import stack
+from starwright.session import concurrently
 from starwright.sources.scratch import materialize
 
 _FOLDS = 3
-_SMOOTHING = 0.05
-# A model has one weight per label and hashed word. It is sent to every executor, so its size is fixed.
-_MAX_WEIGHTS = 2**20
+_SMOOTHING = 0.5
+# Far more slots than words would let the smoothing of empty slots drown the counts; fewer would collide.
+_SLOTS_PER_WORD = 8
+# A model has one weight per label and slot. It is sent to every executor, so its size is bounded.
+_MAX_WEIGHTS = 2**23
 
 
 def words_of(columns: Sequence[str]) -> Column:
@@ -40,13 +47,15 @@ class TextClassifier:
     def fit(cls, rows: DataFrame, label: str) -> "TextClassifier":
         """Learn from the rows that have a label. Only counts are summed, so the result is repeatable."""
         rows = rows.where(F.isnotnull(label)).select("words", F.col(label).alias("_label"))
-        labels = sorted(row[0] for row in rows.select("_label").distinct().collect())
+        uses = rows.select("_label", F.explode_outer("words").alias("word"))
+        labels, vocabulary = uses.agg(F.collect_set("_label"), F.approx_count_distinct("word")).first()
         if not labels:
             return cls(None)
+        slots = max(min(vocabulary * _SLOTS_PER_WORD, _MAX_WEIGHTS // len(labels)), 1)
         stages = [
-            StringIndexerModel.from_labels(labels, inputCol="_label", outputCol="_class"),
-            HashingTF(inputCol="words", outputCol="_features", numFeatures=max(_MAX_WEIGHTS // len(labels), 1)),
-            NaiveBayes(featuresCol="_features", labelCol="_class", smoothing=_SMOOTHING),
+            StringIndexerModel.from_labels(sorted(labels), inputCol="_label", outputCol="_class"),
+            HashingTF(inputCol="words", outputCol="_features", numFeatures=slots),
+            NaiveBayes(featuresCol="_features", labelCol="_class", modelType="complement", smoothing=_SMOOTHING),
         ]
         return cls(Pipeline(stages=stages).fit(rows))
 
@@ -71,13 +80,15 @@ class TextClassifier:
         )
 
 
-def cross_predict(labelled: DataFrame, key: str, label: str) -> DataFrame:
-    """Predict every labelled row with a classifier that was fitted on the other folds only."""
+def predict_unseen(rows: DataFrame, key: str, label: str) -> tuple[DataFrame, TextClassifier]:
+    """Predict every row with a classifier that did not see its label; also return the one that saw all.
+
+    Labelled rows are dealt into folds, and each fold is predicted from the others.
+    """
     # Dealing numbered rows out in turn leaves no fold with all the labels, however few there are.
-    dealt = number_members(labelled, [key], "_number").withColumn("_fold", F.col("_number") % _FOLDS)
-    dealt = materialize(dealt, "folds")
-    predictions = (
-        TextClassifier.fit(dealt.where(F.col("_fold") != fold), label).predict(dealt.where(F.col("_fold") == fold))
-        for fold in range(_FOLDS)
-    )
-    return stack(predictions).drop("_number", "_fold")
+    labelled = materialize(number_members(rows.where(F.isnotnull(label)), [key], "_number"), "labelled")
+    in_fold = [F.col("_number") % _FOLDS == fold for fold in range(_FOLDS)]
+    training_sets = [labelled, *(labelled.where(~held_out) for held_out in in_fold)]
+    complete, *partial = concurrently(rows.sparkSession, lambda seen: TextClassifier.fit(seen, label), training_sets)
+    predictions = [model.predict(labelled.where(held_out)) for model, held_out in zip(partial, in_fold, strict=True)]
+    return stack([complete.predict(rows.where(F.isnull(label))), *predictions]).drop("_number"), complete

@@ -66,9 +66,8 @@ def dependency_errors(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
         "_pair int, lhs_column string, rhs_column string, _set bigint, _lhs_index int",
     )
     unordered = sorted({tuple(sorted(pair)) for pair in pairs})
-    combos = rows.groupingSets([list(pair) for pair in unordered], *columns).agg(
-        F.grouping_id().alias("_set"), F.count("*").alias("_rows")
-    )
+    combos = rows.groupBy(*columns).count().groupingSets([list(pair) for pair in unordered], *columns)
+    combos = combos.agg(F.grouping_id().alias("_set"), F.sum("count").alias("_rows"))
     lhs_value = F.elt(F.col("_lhs_index") + 1, *(F.col(name).cast("string") for name in columns))
     per_value = (
         combos.join(F.broadcast(questions), "_set")

@@ -24,6 +24,11 @@ def distinct_sketch(value: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _HLL_LOG_REGISTERS)
 
 
+def combination_hash(columns: Sequence[str]) -> Column:
+    """One value that stands for several. Spark's hashes skip nulls, so their places are hashed as well."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def merged_distinct_estimate(sketch: str) -> Column:
     """Aggregate sketches into an estimate of the distinct values in all of them together."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))

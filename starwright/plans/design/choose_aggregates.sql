@@ -6,17 +6,19 @@ WITH RECURSIVE lines AS (
     GROUP BY CUBE (account_id, product_id, depot_code, month_start)
 ), views AS MATERIALIZED (
     SELECT code::INT AS code, (SELECT count(*) FROM cells WHERE cell_code = code) AS size FROM range(16) codes(code)
-), picks(chosen, view_rows, benefit, costs) AS (
-    SELECT []::INT[], 0::BIGINT, 0::BIGINT, repeat([count(*)], 16) FROM lines
+), picks(chosen, view_rows, line_count, smallest, total_cost, benefit) AS (
+    SELECT []::INT[], 0::BIGINT, count(*), repeat([NULL::BIGINT], 16), 16 * count(*), 0::BIGINT FROM lines
     UNION ALL
-    (SELECT list_append(chosen, code), size, list_sum(costs) - list_sum(lowered), lowered
-     FROM (SELECT *, list_transform(costs, lambda cost, place:
+    (SELECT list_append(chosen, code), size, line_count, lowered,
+            list_sum(list_transform(lowered, lambda cost: coalesce(cost, line_count))) AS new_cost,
+            total_cost - new_cost
+     FROM (SELECT *, list_transform(smallest, lambda cost, place:
                          if(code & (place - 1) = place - 1, least(cost, size), cost)) AS lowered
            FROM picks JOIN views ON NOT list_contains(chosen, code)
            WHERE len(chosen) < 5)
-     ORDER BY list_sum(lowered), size > costs[16], code
+     ORDER BY new_cost, code
      LIMIT 1)
 )
-SELECT len(chosen)::INT AS pick_no, chosen[-1] AS view_code, view_rows, benefit, list_sum(costs)::BIGINT AS total_cost
+SELECT len(chosen)::INT AS pick_no, chosen[-1] AS view_code, view_rows, benefit, total_cost
 FROM picks
 WHERE len(chosen) > 0

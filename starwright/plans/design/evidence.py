@@ -1,6 +1,6 @@
 """Measuring what a schema proposal rests on. Spark reads every row; only figures per column come back.
 
-Nothing here uses the keys that the staging tables declare. Types are the only hint taken: ids are bigints.
+Nothing here uses the keys that the staging tables declare. Types are the main hint: ids are bigints.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,15 +11,18 @@ from math import prod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.discovery import all_dependency_errors, count_combinations, value_containment
+from starwright.operators.discovery import ColumnSet, all_dependency_errors, count_combinations, value_containment
 from starwright.operators.history import attribute_churn
-from starwright.operators.sketches import column_cardinalities
+from starwright.operators.sketches import column_cardinalities, combination_hash
 
+AUDIT_COLUMN = "loaded_at"
+TIME_TYPES = ("timestamp", "date")
+NUMBER_TYPES = ("decimal", "double", "int")
 # A text column is a category, and not a name or a note, if its values repeat this often on average.
 MIN_ROWS_PER_CATEGORY = 5
-# Staging data is dirty, so dependencies and references need not hold for every row.
-MIN_DEPENDENCY_STRENGTH = 0.9
-MIN_CONTAINMENT = 0.9
+MAX_CATEGORY_VALUES = 1000
+# Staging data is dirty, so grains, dependencies and references need to hold only to this share.
+MIN_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -27,50 +30,62 @@ class TableEvidence:
     """What the rows of one table show."""
 
     types: dict[str, str]
-    row_count: int
-    """Distinct rows."""
     distinct: dict[str, int]
     """The estimated distinct values of each column."""
-    grain: tuple[str, ...]
-    """The fewest integer columns that identify a row, the most varied first; empty if no two do."""
+    never_null: set[str]
     categories: list[str]
-    """The text columns whose values repeat."""
+    """The text columns with few, often repeated values."""
+    row_count: int
+    """Distinct rows."""
+    key: ColumnSet
+    """The fewest integer columns that identify every row, the most varied first; empty if no two do."""
+    grain: ColumnSet
+    """What a row stands for: the fewest business columns that identify nearly every row, else the key."""
     dependencies: dict[tuple[str, str], float]
     """Pairs of categories of which the first determines the second, and the share of rows that agree."""
 
     def of_type(self, *prefixes: str) -> list[str]:
-        """The columns whose type name starts with one of the prefixes."""
-        return [name for name, data_type in self.types.items() if data_type.startswith(prefixes)]
+        """The business columns whose type name starts with one of the prefixes."""
+        return _of_type(self.types, *prefixes)
 
 
 @dataclass(frozen=True)
 class Reference:
-    """A column's values lie in the leading grain column of ``parent``, to the given share."""
+    """A column's values lie in the leading key column of ``parent``, to the given share."""
 
     parent: str
     containment: float
 
 
 def measure_table(rows: DataFrame) -> TableEvidence:
-    """Find a table's grain and dependencies. Sketches narrow the candidates, which are then counted exactly."""
+    """Find a table's key, grain and dependencies. Sketches narrow down what is then counted exactly."""
     types = dict(rows.dtypes)
-    profile = column_cardinalities(rows.withColumn("_row", F.xxhash64(F.to_json(F.struct("*"))))).collect()
+    profile = column_cardinalities(rows.withColumn("_row", combination_hash(rows.columns))).collect()
     distinct = {column["column_name"]: column["distinct_estimate"] for column in profile}
     filled = {column["column_name"]: column["row_count"] - column["null_count"] for column in profile}
     categories = [
         name
-        for name, data_type in types.items()
-        if data_type == "string" and 1 < distinct[name] <= filled[name] / MIN_ROWS_PER_CATEGORY
+        for name in _of_type(types, "string")
+        if 1 < distinct[name] <= min(filled[name] / MIN_ROWS_PER_CATEGORY, MAX_CATEGORY_VALUES)
     ]
-    row_count, grain = _find_grain(rows, distinct)
-    return TableEvidence(types, row_count, distinct, grain, categories, _find_dependencies(rows, categories))
+    row_count, key = _find_key(rows, distinct)
+    return TableEvidence(
+        types=types,
+        distinct=distinct,
+        never_null={name for name in types if filled[name] == filled["_row"]},
+        categories=categories,
+        row_count=row_count,
+        key=key,
+        grain=_find_grain(rows, distinct, key, categories) or key,
+        dependencies=_find_dependencies(rows, categories),
+    )
 
 
 def measure_references(
     tables: Mapping[str, DataFrame], evidence: Mapping[str, TableEvidence]
 ) -> dict[tuple[str, str], Reference]:
     """For each table and id column, the table that it most plausibly refers to, if any."""
-    owners = {f"{table}.{found.grain[0]}": table for table, found in evidence.items() if found.grain}
+    owners = {f"{table}.{found.key[0]}": table for table, found in evidence.items() if found.key}
     ids = {f"{table}.{name}": (table, name) for table, found in evidence.items() for name in found.of_type("bigint")}
     if not ids:
         return {}
@@ -79,7 +94,7 @@ def measure_references(
     plausible = [
         (child, parent, share)
         for child, parent, share in overlaps.collect()
-        if parent in owners and child not in owners and share >= MIN_CONTAINMENT
+        if parent in owners and child not in owners and share >= MIN_SHARE
     ]
     # Id ranges can overlap by chance, so a parent column of the same name is preferred. The best comes last.
     plausible.sort(key=lambda found: (ids[found[0]][1] == ids[found[1]][1], found[2], found[1]))
@@ -89,30 +104,55 @@ def measure_references(
 def measure_change_rates(
     states: DataFrame, member: str, order: Sequence[str], attributes: Sequence[str], members: int
 ) -> dict[str, float]:
-    """The mean number of changes per member of each attribute."""
-    states = states.select(*dict.fromkeys([member, *order, *attributes])).dropna(how="all", subset=list(attributes))
+    """The mean number of changes per member of each attribute; rows without any, such as deletes, are skipped."""
+    states = states.select(member, *order, *attributes).dropna(how="all", subset=list(attributes))
     churn = attribute_churn(states.distinct(), [member], order, attributes)
     return {row["attribute_name"]: row["change_count"] / max(members, 1) for row in churn.collect()}
 
 
-def _find_grain(rows: DataFrame, distinct: Mapping[str, int]) -> tuple[int, tuple[str, ...]]:
-    integers = [name for name, data_type in rows.dtypes if data_type in ("bigint", "int")]
-    candidates = [
-        names
-        for size in (1, 2)
-        for names in combinations(integers, size)
-        if prod(distinct[name] for name in names) >= 0.95 * distinct["_row"]
-    ]
+def _of_type(types: Mapping[str, str], *prefixes: str) -> list[str]:
+    return [name for name, data_type in types.items() if data_type.startswith(prefixes) and name != AUDIT_COLUMN]
+
+
+def _varied_enough(columns: Sequence[str], size: int, distinct: Mapping[str, int]) -> list[ColumnSet]:
+    """The sets of ``size`` columns that have enough values between them to tell nearly all rows apart."""
+    sets = combinations(columns, size)
+    return [names for names in sets if prod(distinct[name] for name in names) > MIN_SHARE * distinct["_row"]]
+
+
+def _find_key(rows: DataFrame, distinct: Mapping[str, int]) -> tuple[int, ColumnSet]:
+    integers = _of_type(dict(rows.dtypes), "bigint", "int")
+    distinct_rows = rows.select(*integers, combination_hash(rows.columns).alias("_row")).distinct()
     for size in (1, 2):
-        if sized := [names for names in candidates if len(names) == size]:
-            row_count, counts = count_combinations(rows.distinct(), sized)
-            if keys := [names for names in sized if counts[names] == row_count]:
+        if candidates := _varied_enough(integers, size, distinct):
+            row_count, counts = count_combinations(distinct_rows, candidates)
+            if keys := [names for names in candidates if counts[names] == row_count]:
                 return row_count, tuple(sorted(keys[0], key=distinct.get, reverse=True))
     return distinct["_row"], ()
 
 
+def _find_grain(rows: DataFrame, distinct: Mapping[str, int], key: ColumnSet, categories: Sequence[str]) -> ColumnSet:
+    """A key of one column is only a counter; look for an id and up to two more columns that could replace it."""
+    types = dict(rows.dtypes)
+    ids = [name for name in _of_type(types, "bigint") if name not in key]
+    # A fine enough time identifies anything, so of equally small sets those without one come first.
+    times = _of_type(types, *TIME_TYPES)
+    columns = [*ids, *_of_type(types, "int"), *categories, *times]
+    candidates = [names for size in (2, 3) for names in _varied_enough(columns, size, distinct) if names[0] in ids]
+    if len(key) != 1 or not candidates:
+        return ()
+    hashed = rows.select(*(combination_hash(names).alias(f"set_{index}") for index, names in enumerate(candidates)))
+    estimates = [column["distinct_estimate"] for column in column_cardinalities(hashed).collect()]
+    ranked = [
+        (len(names), bool(set(names) & set(times)), -estimate, names)
+        for names, estimate in zip(candidates, estimates, strict=True)
+        if estimate >= MIN_SHARE * distinct["_row"]
+    ]
+    return min(ranked)[-1] if ranked else ()
+
+
 def _find_dependencies(rows: DataFrame, categories: Sequence[str]) -> dict[tuple[str, str], float]:
-    """Dependencies that also explain most of what guessing the commonest value would get wrong."""
+    """Dependencies that put right most of what guessing the commonest value would get wrong."""
     if len(categories) < 2:
         return {}
     errors = all_dependency_errors(rows.withColumn("_nothing", F.lit("")), [*categories, "_nothing"]).collect()
@@ -120,5 +160,5 @@ def _find_dependencies(rows: DataFrame, categories: Sequence[str]) -> dict[tuple
     return {
         (lhs, rhs): 1 - violating / errors[0]["row_count"]
         for (lhs, rhs), violating in wrong.items()
-        if "_nothing" not in (lhs, rhs) and violating <= (1 - MIN_DEPENDENCY_STRENGTH) * wrong["_nothing", rhs]
+        if "_nothing" not in (lhs, rhs) and violating <= (1 - MIN_SHARE) * wrong["_nothing", rhs]
     }

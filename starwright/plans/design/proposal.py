@@ -1,18 +1,23 @@
 """Proposing a star schema for staging tables, from measurements alone."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from string import digits
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.plans.design.evidence import (
+    AUDIT_COLUMN,
+    NUMBER_TYPES,
+    TIME_TYPES,
     Reference,
     TableEvidence,
     measure_change_rates,
     measure_references,
     measure_table,
 )
+from starwright.session import concurrently
 from starwright.sources import tables as staging
 from starwright.sources.literals import literal_rows
 
@@ -27,9 +32,10 @@ TABLES = (
     staging.SHIPMENT_EVENTS,
     staging.BUDGET_SHEET,
 )
-AUDIT_COLUMN = "loaded_at"
-# Changes per member below which history is not worth keeping, and above which versions would swamp the dimension.
+# Changes per member below which history is not worth keeping, and above which it would swamp the dimension.
 RARE_CHANGES, RAPID_CHANGES = 0.05, 0.5
+# Insert, update and delete.
+CHANGE_KINDS = 3
 
 
 class Placement(NamedTuple):
@@ -44,92 +50,117 @@ class Placement(NamedTuple):
 
 def propose_star_schema(spark: SparkSession, source: str) -> DataFrame:
     """Propose facts, dimensions, grains and history types for the staging area; see ``propose``."""
-    return propose({table.name: table.read(spark, source) for table in TABLES})
+    return propose(spark, {table.name: table.read(spark, source) for table in TABLES})
 
 
-def propose(tables: Mapping[str, DataFrame]) -> DataFrame:
+def propose(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Place every column of the named tables in a star schema, with the measurement behind each choice.
 
     * A table that others refer to and that records no time is a ``dimension``.
     * A timed table that refers to one dimension and repeats its text columns is its ``history``.
       Change rates there decide whether an attribute is overwritten, versioned or split off.
     * Every other table is a ``fact``. Text that determines other text in it is a hidden dimension, and
-      remaining codes go to a junk dimension.
+      the remaining codes go to a junk dimension.
     """
-    evidence = {name: measure_table(rows) for name, rows in tables.items()}
-    design = _Design(evidence, measure_references(tables, evidence), change_rates={})
-    for name, rows in tables.items():
-        if design.kind(name) == "history":
-            design.add_change_rates(name, rows)
+    evidence = dict(zip(tables, concurrently(spark, measure_table, tables.values()), strict=True))
+    design = _Design(evidence, measure_references(tables, evidence))
+    for table, rows in tables.items():
+        if design.kind(table) == "history":
+            design.add_change_rates(table, rows)
     report = [
-        (table, design.kind(table), ",".join(found.grain) or None, found.row_count, column, *design.place(table, column))
+        (table, design.kind(table), ",".join(design.grain(table)), found.row_count, name, *design.place(table, name))
         for table, found in evidence.items()
-        for column in found.types
+        for name in found.types
     ]
     schema = "source_table string, table_kind string, grain string, row_count bigint, column_name string, "
-    schema += ", ".join(f"{name} string" for name in Placement._fields)
-    return literal_rows(next(iter(tables.values())).sparkSession, report, schema)
+    return literal_rows(spark, report, schema + ", ".join(f"{name} string" for name in Placement._fields))
 
 
 @dataclass
 class _Design:
     evidence: dict[str, TableEvidence]
     references: dict[tuple[str, str], Reference]
-    change_rates: dict[tuple[str, str], float]
+    change_rates: dict[tuple[str, str], float] = field(default_factory=dict)
 
     def kind(self, table: str) -> str:
         if self._is_dimension(table):
             return "dimension"
         return "history" if self._member_column(table) else "fact"
 
+    def grain(self, table: str) -> tuple[str, ...]:
+        found = self.evidence[table]
+        if member := self._member_column(table):
+            return member, found.of_type(*TIME_TYPES)[0]
+        return found.key if self._is_referenced(table) else found.grain
+
     def add_change_rates(self, table: str, rows: DataFrame) -> None:
-        """Measure a history; of several for one dimension, the one that shows most change counts."""
-        found, member = self.evidence[table], self._member_column(table)
-        order = [found.of_type("timestamp", "date")[0], *(name for name in found.grain if name != member)]
-        attributes = [name for name in found.of_type("string", "decimal", "double", "int") if name not in order]
+        """Measure a history. Of several for one dimension, the one that shows most change counts."""
+        found = self.evidence[table]
+        member, time = self.grain(table)
+        dimension = self.references[table, member].parent
+        order = [time, *(name for name in found.key if name != member)]
+        attributes = [
+            name
+            for name in found.of_type("string", *NUMBER_TYPES)
+            if name not in order and (name in self.evidence[dimension].types or not _is_change_marker(found, name))
+        ]
         for name, rate in measure_change_rates(rows, member, order, attributes, found.distinct[member]).items():
-            attribute = (self.references[table, member].parent, name)
-            self.change_rates[attribute] = max(rate, self.change_rates.get(attribute, 0))
+            self.change_rates[dimension, name] = max(rate, self.change_rates.get((dimension, name), 0))
 
     def place(self, table: str, column: str) -> Placement:
-        found, member = self.evidence[table], self._member_column(table)
-        dimension = self.references[table, member].parent if member else table
-        home = f"fact_{table}" if self.kind(table) == "fact" else f"dim_{dimension}"
+        kind, home = self.kind(table), self._target(table)
         if column == AUDIT_COLUMN:
             return Placement(home, "audit", "records arrival, not business")
         if reference := self.references.get((table, column)):
+            role = "natural_key" if column == self._member_column(table) else "foreign_key"
             evidence = f"{reference.containment:.1%} of its values are in {reference.parent}"
-            return Placement(home, "natural_key" if column == member else "foreign_key", evidence, self._name(reference.parent))
-        if column in found.grain:
-            role = "natural_key" if self.kind(table) == "dimension" else "grain"
-            return Placement(home, role, f"{' and '.join(found.grain)} identify all {found.row_count} rows")
-        if self.kind(table) == "fact":
+            return Placement(home, role, evidence, self._target(reference.parent))
+        if column in (key := self.evidence[table].key):
+            role = "natural_key" if kind == "dimension" else "source_key"
+            return Placement(home, role, f"({', '.join(key)}) identifies every distinct row")
+        if kind == "fact":
             return self._place_in_fact(table, column)
-        if member and (dimension, column) not in self.change_rates:
-            return Placement(home, "validity", f"{found.types[column]} that describes the version")
+        dimension = self._described(table)
+        if kind == "history" and (dimension, column) not in self.change_rates:
+            return Placement(home, "validity", "describes the version, not the member")
         return self._place_attribute(dimension, column)
 
     def _place_in_fact(self, table: str, column: str) -> Placement:
-        found, home = self.evidence[table], f"fact_{table}"
-        values = f"about {found.distinct[column]} values"
-        if column in found.of_type("timestamp", "date"):
-            return Placement(home, "date_key", f"{found.types[column]} with {values}", "dim_date")
-        if column in found.of_type("decimal", "double", "int"):
-            return Placement(home, "measure", f"{found.types[column]} that is no key")
-        if column not in found.categories:
-            return Placement(home, "degenerate", f"{values} that hardly repeat")
-        root = self._determinant(table, column)
+        found, home = self.evidence[table], self._target(table)
+        if column in found.of_type(*TIME_TYPES):
+            return Placement(home, "date_key", f"is a {found.types[column]}", "dim_date")
+        if column in found.categories:
+            return self._place_category(table, column)
+        if column in self.grain(table):
+            return Placement(home, "degenerate", "is part of the grain")
+        numbers = found.of_type(*NUMBER_TYPES)
+        if column not in numbers:
+            return Placement(home, "degenerate", f"has about {found.distinct[column]} values and no table of them")
+        series = [name for name in numbers if name.rstrip(digits) == column.rstrip(digits)]
+        if len(series) > 2:
+            return Placement(home, "measure_to_unpivot", f"is one of {len(series)} numbered columns")
+        return Placement(home, "measure", "is a number outside the grain")
+
+    def _place_category(self, table: str, column: str) -> Placement:
+        found, home = self.evidence[table], self._target(table)
+        # Of the column and those that determine it, the one that determines most names the dimension.
+        candidates = [name for name in found.categories if name == column or (name, column) in found.dependencies]
+        root = max(candidates, key=lambda name: sum(lhs == name for lhs, _ in found.dependencies))
         if root != column:
             evidence = f"follows from {root} in {found.dependencies[root, column]:.1%} of rows"
             return Placement(f"dim_{root}", "attribute", evidence, history_type="overwrite")
-        if any(lhs == column for facts in self.evidence.values() for lhs, _ in facts.dependencies):
-            return Placement(home, "foreign_key", f"{values} that determine other columns", f"dim_{column}")
-        return Placement(f"dim_{table}_flags", "flag", f"{values} that determine nothing")
+        for other, elsewhere in self.evidence.items():
+            if self._is_dimension(other) and column in elsewhere.categories:
+                return Placement(home, "foreign_key", f"is a level of {other}", f"dim_{other}.{column}")
+            if any(lhs == column for lhs, _ in elsewhere.dependencies):
+                return Placement(home, "foreign_key", f"determines other columns of {other}", f"dim_{column}")
+        return Placement(f"dim_{table}_flags", "flag", f"has {found.distinct[column]} values and determines nothing")
 
     def _place_attribute(self, dimension: str, column: str) -> Placement:
-        home, found = f"dim_{dimension}", self.evidence[dimension]
-        role = "hierarchy_level" if any(column in pair for pair in found.dependencies) else "attribute"
+        home = self._target(dimension)
         rate = self.change_rates.get((dimension, column))
+        in_hierarchy = any(column in pair for pair in self.evidence[dimension].dependencies)
+        role = "hierarchy_level" if in_hierarchy else "attribute"
         if rate is None:
             return Placement(home, role, "no source records its changes", history_type="overwrite")
         evidence = f"changes {rate:.2f} times per member"
@@ -137,25 +168,30 @@ class _Design:
             return Placement(f"{home}_profile", role, evidence, history_type="mini_dimension")
         return Placement(home, role, evidence, history_type="overwrite" if rate < RARE_CHANGES else "versioned")
 
-    def _determinant(self, table: str, column: str) -> str:
-        """Of a category and those that determine it, the one that determines the most; ties go to the first."""
-        found = self.evidence[table]
-        candidates = [name for name in found.categories if name == column or (name, column) in found.dependencies]
-        return max(candidates, key=lambda name: sum(lhs == name for lhs, _ in found.dependencies))
+    def _is_referenced(self, table: str) -> bool:
+        return any(found.parent == table and child != table for (child, _), found in self.references.items())
 
     def _is_dimension(self, table: str) -> bool:
-        is_referenced = any(found.parent == table != child for (child, _), found in self.references.items())
-        return is_referenced and not set(self.evidence[table].of_type("timestamp", "date")) - {AUDIT_COLUMN}
+        return self._is_referenced(table) and not self.evidence[table].of_type(*TIME_TYPES)
 
     def _member_column(self, table: str) -> str | None:
         """If the table is the history of a dimension, the column that names the member."""
         found = self.evidence[table]
-        outgoing = [(column, to.parent) for (child, column), to in self.references.items() if child == table != to.parent]
-        if len(outgoing) != 1 or not found.of_type("timestamp", "date"):
+        parents = {name: self.references[table, name].parent for name in found.types if (table, name) in self.references}
+        if len(parents) != 1 or not found.of_type(*TIME_TYPES):
             return None
-        column, parent = outgoing[0]
-        repeated = set(found.of_type("string")) & set(self.evidence[parent].of_type("string"))
-        return column if repeated and self._is_dimension(parent) else None
+        [(column, parent)] = parents.items()
+        repeats_text = set(found.of_type("string")) & set(self.evidence[parent].of_type("string"))
+        return column if repeats_text and self._is_dimension(parent) else None
+
+    def _described(self, table: str) -> str:
+        """The dimension of which the table is the history, or else the table itself."""
+        member = self._member_column(table)
+        return self.references[table, member].parent if member else table
+
+    def _target(self, table: str) -> str:
+        return f"fact_{table}" if self.kind(table) == "fact" else f"dim_{self._described(table)}"
+
 
-    def _name(self, table: str) -> str:
-        return f"dim_{table}" if self._is_dimension(table) else f"fact_{table}"
+def _is_change_marker(found: TableEvidence, column: str) -> bool:
+    return column in found.never_null and column in found.categories and found.distinct[column] <= CHANGE_KINDS

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.models.text_classifier import TextClassifier, cross_predict, words_of
-from starwright.operators.relational import stack
+from starwright.models.text_classifier import TextClassifier, predict_unseen, words_of
 from starwright.sources.store import Store
 from starwright.sources.tables import PRODUCTS
 
@@ -18,13 +17,8 @@ def predict_product_category(spark: SparkSession, source: str, output: str | Non
     held-out ``accuracy``, and a model of all labels, which ``saved_category_model`` reads back.
     """
     products = PRODUCTS.read(spark, source).select("product_id", "category", words_of(EVIDENCE).alias("words"))
-    classifier = TextClassifier.fit(products, "category")
-    predicted = stack(
-        [
-            cross_predict(products.where(F.isnotnull("category")), "product_id", "category"),
-            classifier.predict(products.where(F.isnull("category"))),
-        ]
-    ).select(
+    predicted, classifier = predict_unseen(products, "product_id", "category")
+    predicted = predicted.select(
         "product_id",
         "category",
         F.col("predicted").alias("predicted_category"),

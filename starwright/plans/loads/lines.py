@@ -83,7 +83,7 @@ def publish_validated_loads(spark: SparkSession, source: str, output: str | None
 
 def _of_loads(lines: DataFrame, loads: DataFrame) -> DataFrame:
     """The lines of the given loads, of which there is at most one per calendar day."""
-    return lines.join(F.broadcast(loads.select("load_date")), "load_date", "semi")
+    return lines.join(F.broadcast(loads.select("load_date")), "load_date", "semi").select(lines.columns)
 
 
 def _with_reason(lines: DataFrame, products: DataFrame) -> DataFrame:

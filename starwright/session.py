@@ -1,9 +1,15 @@
-"""A Spark session with the settings that suit the library's jobs."""
+"""A Spark session with the settings that suit the library's jobs, and running independent jobs at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # These only tune speed. No job's result depends on them, so any existing session will do.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -11,12 +17,23 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches and passes repeat the same plans; these two let them share generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_MAX_CONCURRENT_JOBS = 4
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session or start one; without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("starwright").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run an action for each item, a few at a time, so that one job's last tasks do not idle the cluster."""
+    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]

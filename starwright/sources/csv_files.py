@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-_DIALECT = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": "true", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _KEEP_PADDING = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # A null is written as nothing and empty text as "". The reader confuses the two unless its own null
 # marker is something else, so it is given Unicode noncharacters, which real text does not contain.
-_UNUSED_NULL_MARKER = "﷐null﷐"
+_UNUSED_NULL_MARKER = chr(0xFDD0) * 4
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

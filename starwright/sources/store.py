@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.errors import PublishConflict
+from starwright.errors import MissingTable, PublishConflict
 from starwright.sources.files import Folder
 from starwright.sources.literals import literal_rows
 from starwright.sources.scratch import new_folder
@@ -84,6 +84,8 @@ class Store:
 
     def paths(self, table: str, folders: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that now make up a table, or only those with the given labels."""
+        if table not in self.tables:
+            raise MissingTable(f"{self.path} has no table {table}, only: {', '.join(self.tables) or 'none'}")
         return _paths(self.path, self._manifest["tables"][table], folders)
 
     def new_path(self, name: str) -> str:
