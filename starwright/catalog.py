@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from starwright.plans.audits import integrity, joins, rollups, scorecard
+from starwright.plans.audits import integrity, joins, rollups, scorecard, times
 from starwright.plans.design import aggregates, layout, proposal
 from starwright.plans.dimensions import attributes, duplicates, hierarchies, members
 from starwright.plans.facts import invoices, stock
@@ -10,7 +10,7 @@ from starwright.plans.history import lookups, repair, versions
 from starwright.plans.learning import categories, twins, volumes
 from starwright.plans.loads import accounts, extracts, lines, revisions, star
 from starwright.plans.profiling import columns, estimates, structure
-from starwright.plans.reports import comparisons, totals
+from starwright.plans.reports import comparisons, open_items, totals
 from starwright.streaming import dimensions, facts, matching
 
 JOBS_BY_TOPIC: dict[str, list[Callable]] = {
@@ -27,6 +27,8 @@ JOBS_BY_TOPIC: dict[str, list[Callable]] = {
         joins.audit_version_join,
         rollups.audit_mixed_grain,
         rollups.audit_nonadditive_rollup,
+        times.audit_arrival_delay,
+        times.audit_placeholder_dates,
     ],
     "Profiling": [
         columns.profile_columns,
@@ -43,7 +45,12 @@ JOBS_BY_TOPIC: dict[str, list[Callable]] = {
         estimates.approx_value_bands,
         estimates.approx_join_size,
     ],
-    "Design": [proposal.propose_star_schema, aggregates.choose_aggregates, layout.relayout_fact_table],
+    "Design": [
+        proposal.propose_star_schema,
+        aggregates.choose_aggregates,
+        aggregates.build_aggregates,
+        layout.relayout_fact_table,
+    ],
     "Dimensions": [
         members.date_dimension,
         members.flatten_dimension,
@@ -89,6 +96,8 @@ JOBS_BY_TOPIC: dict[str, list[Callable]] = {
         totals.summary_table,
         totals.summary_cube,
         totals.period_to_date,
+        open_items.receivables_aging,
+        open_items.unsold_stock,
     ],
     "Loads": [
         star.rebuild_star_schema,

@@ -13,6 +13,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one condition holds."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def present(*columns: str) -> Column:
     """Whether none of the columns is null."""
     return all_of(F.col(name).isNotNull() for name in columns)

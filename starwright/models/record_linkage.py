@@ -56,7 +56,8 @@ def compare(pairs: DataFrame, records: DataFrame, key: str, fields: Sequence[Fie
     ends = [F.least(*pairs.columns).alias("id"), F.greatest(*pairs.columns).alias("other_id")]
     pairs = pairs.select(*ends).distinct()
     for side in ("", "other_"):
-        pairs = pairs.join(records.select(F.col(key).alias(f"{side}id"), F.struct("*").alias(f"{side}record")), f"{side}id")
+        packed = records.select(F.col(key).alias(f"{side}id"), F.struct("*").alias(f"{side}record"))
+        pairs = pairs.join(packed, f"{side}id")
     record, other = F.col("record"), F.col("other_record")
     return pairs.select(
         "id",

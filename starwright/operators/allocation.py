@@ -34,7 +34,7 @@ def allocate(
         (-(numerator % denominator)).alias("_priority"),
     )
     ranked = OrderedGroups.of(materialize(parts, "shares"), on, ["_priority", detail_id]).scan(
-        _place=row_number(), _handed_out=group_sum(or_zero("_floor"))
+        _place=row_number(), _handed_out=group_sum("_floor")
     )
     leftover = _cents(F.col(charge)) - F.col("_handed_out")
     cents = (F.col("_floor") + (F.col("_place") <= leftover).cast("int")) * F.signum(charge).cast("int")

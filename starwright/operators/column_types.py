@@ -58,7 +58,17 @@ def narrowest_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _convert(text: Column, data_type: str) -> Column:
-    return F.when(full_match(text, _SPELLINGS[data_type.partition("(")[0]]), text.try_cast(data_type))
+    is_well_written = full_match(text, _SPELLINGS[data_type.partition("(")[0]])
+    if data_type not in _INTEGER_BITS:
+        return F.when(is_well_written, text.try_cast(data_type))
+    # A cast that fails costs an exception, so narrow types are tested by comparing instead.
+    number = text.try_cast("bigint")
+    return F.when(is_well_written & _fits_integer(number, data_type), number)
+
+
+def _fits_integer(number: Column, data_type: str) -> Column:
+    limit = 2 ** (_INTEGER_BITS[data_type] - 1)
+    return (number >= -limit) & (number <= limit - 1)
 
 
 def _is_finite(value: Column) -> Column:
@@ -81,8 +91,7 @@ def _scale(value: Column) -> Column:
 def _best_type(lowest: Column, highest: Column, scale: Column) -> Column:
     low, high = (bound.try_cast(f"decimal(38,{_MAX_SCALE})") for bound in (lowest, highest))
     integers = [
-        F.when((scale == 0) & (low >= -(2 ** (bits - 1))) & (high <= 2 ** (bits - 1) - 1), name)
-        for name, bits in _INTEGER_BITS.items()
+        F.when((scale == 0) & _fits_integer(low, name) & _fits_integer(high, name), name) for name in _INTEGER_BITS
     ]
     whole_part = F.floor(F.greatest(F.abs(low), F.abs(high)))
     precision = F.when(whole_part > 0, F.length(whole_part.cast("string"))).otherwise(0) + scale

@@ -15,6 +15,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starwright.functions.conditions import any_of
+from starwright.functions.numbers import or_zero
 from starwright.operators.relational import lookup
 from starwright.sources.scratch import materialize
 
@@ -30,6 +32,8 @@ class Scan:
 
     within: Callable[[WindowSpec], Column]
     """Its value among the rows of one slice."""
+    contributes: Column
+    """Whether a row can matter to other slices. Spark pushes this down, so the rest are read only once."""
     summary: Callable[[Column], Column]
     """The aggregate that other slices need to know, given the position of each row."""
     across: Callable[[Column, WindowSpec], Column]
@@ -52,6 +56,7 @@ def last_known(value: Column | str) -> Scan:
     """The latest non-null value up to and including this row."""
     return Scan(
         within=lambda window: F.last(value, ignorenulls=True).over(_so_far(window)),
+        contributes=F.isnotnull(value),
         summary=lambda position: F.max_by(value, F.when(F.isnotnull(value), position)),
         across=lambda summary, window: F.last(summary, ignorenulls=True).over(_before(window)),
         combine=F.coalesce,
@@ -59,12 +64,12 @@ def last_known(value: Column | str) -> Scan:
 
 
 def running_sum(value: Column | str) -> Scan:
-    """The sum of a non-null value up to and including this row."""
+    """The sum up to and including this row, reading null as 0."""
     return _fold(value, F.sum, _add, _so_far, _before)
 
 
 def group_sum(value: Column | str) -> Scan:
-    """The sum of a non-null value over all rows of the key."""
+    """The sum over all rows of the key."""
     return _fold(value, F.sum, lambda within, whole: F.coalesce(whole, within), _whole, _whole)
 
 
@@ -95,7 +100,7 @@ class OrderedGroups:
     _rows: DataFrame
     _key: Sequence[str]
     _order: Sequence[str]
-    is_sliced: bool
+    _cuts: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -108,9 +113,14 @@ class OrderedGroups:
         max_slices = _SLICES_PER_PARTITION * int(config.get("spark.sql.shuffle.partitions"))
         min_slice_rows = int(config.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
         cuts = _find_cuts(rows, key, order, max_slices, min_slice_rows)
-        if cuts is None:
-            return cls(rows, key, order, is_sliced=False)
-        return cls(_assign_slices(rows, cuts, key, order, max_slices), key, order, is_sliced=True)
+        if cuts is not None:
+            rows = _assign_slices(rows, cuts, key, order, max_slices)
+        return cls(rows, key, order, cuts)
+
+    @property
+    def is_sliced(self) -> bool:
+        """Whether any key was heavy enough to be cut."""
+        return self._cuts is not None
 
     @property
     def rows(self) -> DataFrame:
@@ -146,12 +156,14 @@ class OrderedGroups:
     def _inherited(self, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self._order)
         summaries = (
-            self._rows.where(F.isnotnull("_slice"))
+            self._rows.where(F.isnotnull("_slice") & any_of(scan.contributes for scan in scans.values()))
             .groupBy(*self._key, "_slice")
             .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
         )
-        slices = Window.partitionBy(*self._key).orderBy("_slice")
-        inherited = F.struct(*(scan.across(F.col(name), slices).alias(name) for name, scan in scans.items()))
+        slices = self._cuts.select(*self._key, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice"))
+        summaries = lookup(slices, summaries, slices.columns, nulls_match=True)
+        window = Window.partitionBy(*self._key).orderBy("_slice")
+        inherited = F.struct(*(scan.across(F.col(name), window).alias(name) for name, scan in scans.items()))
         return summaries.select(*self._key, "_slice", inherited.alias("_inherited"))
 
 
@@ -203,6 +215,7 @@ def _neighbour(value: Column | str, shift: Callable, at_edge: Callable) -> Scan:
     boxed = F.named_struct(F.lit("value"), value)
     return Scan(
         within=lambda window: shift(boxed).over(window),
+        contributes=F.lit(True),
         summary=lambda position: at_edge(boxed, position),
         across=lambda summary, window: shift(summary).over(window),
         combine=lambda within, inherited: F.coalesce(within, inherited)["value"],
@@ -212,6 +225,7 @@ def _neighbour(value: Column | str, shift: Callable, at_edge: Callable) -> Scan:
 def _fold(value: Column | str, total: Callable, combine: Callable, rows: Callable, slices: Callable) -> Scan:
     return Scan(
         within=lambda window: total(value).over(rows(window)),
+        contributes=F.isnotnull(value),
         summary=lambda position: total(value),
         across=lambda summary, window: total(summary).over(slices(window)),
         combine=combine,
@@ -219,7 +233,7 @@ def _fold(value: Column | str, total: Callable, combine: Callable, rows: Callabl
 
 
 def _add(within: Column, inherited: Column) -> Column:
-    return within + F.coalesce(inherited, F.lit(0))
+    return or_zero(within) + or_zero(inherited)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

@@ -137,5 +137,27 @@ def silent_periods(rows: DataFrame, source: str, day: str) -> DataFrame:
     )
 
 
+def outlying_dates(rows: DataFrame, group: str, date: str, min_distance_days: int) -> DataFrame:
+    """Each ``date``, with its ``row_count``, that a long gap separates from the real dates of its group.
+
+    The real dates, ``real_from`` to ``real_to``, are the stretch with the most different days. Counting
+    rows would fail where a placeholder is the commonest value. The windows hold one row per calendar day.
+    """
+    days = rows.where(F.isnotnull(date)).groupBy(group, date).agg(F.count("*").alias("row_count"))
+    by_date = Window.partitionBy(group).orderBy(date)
+    days = days.withColumn("_after_gap", F.datediff(date, F.lag(date).over(by_date)) > min_distance_days)
+    days = days.withColumn("_stretch", F.count_if("_after_gap").over(by_date))
+
+    stretch = Window.partitionBy(group, "_stretch")
+    extent = F.struct(
+        -F.count("*").over(stretch),
+        F.min(date).over(stretch).alias("real_from"),
+        F.max(date).over(stretch).alias("real_to"),
+    )
+    days = days.withColumn("_own", extent).withColumn("_real", F.min("_own").over(Window.partitionBy(group)))
+    outlying = days.where(F.col("_own") != F.col("_real"))
+    return outlying.select(group, date, "row_count", "_real.real_from", "_real.real_to")
+
+
 def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns).unpivot([], list(columns), "column_name", "value")

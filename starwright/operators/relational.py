@@ -25,9 +25,9 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to at most one each, such that adaptive execution can split a hot key.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle, which a side that
-    was just grouped by the join key does not. Null-safe equality is partitioned differently from a
-    grouping, so joining on it gives that side a shuffle of its own.
+    Spark splits a skewed partition only if the join shares its partitioning with no other step, as it
+    would with a grouping by the same key just before or after it. Null-safe equality is partitioned
+    differently from any grouping, so joining on it gives the join shuffles of its own.
     """
     if not nulls_match:
         dimension = dimension.where(present(*on))
@@ -46,7 +46,7 @@ def labelled_rows(label: str, rows: Mapping[str | int, Mapping[str, Column]]) ->
     return F.inline(_labelled_array(label, rows))
 
 
-def aggregate_rows(rows: DataFrame, label: str, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+def aggregate_rows(rows: DataFrame, label: str, measures: Mapping[str | int, Mapping[str, Column]]) -> DataFrame:
     """Compute several labelled sets of aggregates in one pass; each gives a row, even without input."""
     return rows.agg(_labelled_array(label, measures).alias("_rows")).select(F.inline("_rows"))
 

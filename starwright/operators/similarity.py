@@ -64,7 +64,8 @@ def similar_members(members: DataFrame, key: str, text: str, max_edits: int) ->
         pairs.withColumn("id", F.explode("ids"))
         .withColumn("other_id", F.explode("other_ids"))
         .where((F.col("edit_distance") > 0) | (F.col("id") < F.col("other_id")))
-        .select(F.least("id", "other_id").alias("low_id"), F.greatest("id", "other_id").alias("high_id"), "edit_distance")
+        .select(F.least("id", "other_id"), F.greatest("id", "other_id"), "edit_distance")
+        .toDF("low_id", "high_id", "edit_distance")
     )
 
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.functions.aggregates import sum_money
+from starwright.functions.aggregates import sum_counts, sum_money
 from starwright.functions.numbers import MONEY_TOTAL, or_zero
 from starwright.operators.discovery import count_combinations
 from starwright.operators.ordered import OrderedGroups, group_sum, running_sum
@@ -44,7 +44,7 @@ def cube_value_counts(rows: DataFrame, dimensions: Sequence[str], value: str) ->
     Rows are counted at the finest grain before they are repeated for each subset of the dimensions.
     """
     finest = rows.groupBy(*dimensions, value).count()
-    column_sets = [[*subset, value] for subset in _subsets(dimensions)]
+    column_sets = [[*subset, value] for subset in subsets(dimensions)]
     return finest.groupingSets(column_sets, value, *dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"), F.sum("count").alias("count")
     )
@@ -91,15 +91,15 @@ def to_date_totals(rows: DataFrame, group: str, day: str, amount: str, moving_da
     return compared.select(group, day, amount, *windows, "prior_year_to_date")
 
 
-def choose_views(rows: DataFrame, dimensions: Sequence[str], picks: int) -> DataFrame:
+def choose_views(finest: DataFrame, dimensions: Sequence[str], count: str, picks: int) -> DataFrame:
     """Greedily pick the summaries that save most rows read (Harinarayan, Rajaraman and Ullman, 1996).
 
+    ``finest`` holds the ``count`` of facts per combination of all dimensions.
     Bit i of ``view_code`` stands for ``dimensions[i]``. Spark measures the size of every view; the choice
     among those 2^n numbers assumes that each view is queried equally often.
     """
-    views = _subsets(dimensions)
-    finest = materialize(rows.groupBy(*dimensions).count(), "finest-view")
-    row_count = finest.agg(or_zero(F.sum("count"))).first()[0]
+    views = subsets(dimensions)
+    row_count = finest.agg(sum_counts(count)).first()[0]
     _, distinct = count_combinations(finest, views[1:])
     sizes = [distinct.get(view, 1) for view in views]
 
@@ -115,9 +115,9 @@ def choose_views(rows: DataFrame, dimensions: Sequence[str], picks: int) -> Data
         report.append((pick_no, code, sizes[code], total_cost(chosen) - cost, cost))
         chosen.append(code)
     schema = "pick_no int, view_code int, view_rows bigint, benefit bigint, total_cost bigint"
-    return literal_rows(rows.sparkSession, report, schema)
+    return literal_rows(finest.sparkSession, report, schema)
 
 
-def _subsets(names: Sequence[str]) -> list[tuple[str, ...]]:
+def subsets(names: Sequence[str]) -> list[tuple[str, ...]]:
     """All subsets, such that bit i of a subset's position says whether it holds ``names[i]``."""
     return [tuple(name for bit, name in enumerate(names) if code >> bit & 1) for code in range(2 ** len(names))]

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starwright.functions.conditions import present
 from starwright.functions.dates import just_before, since_epoch
-from starwright.functions.numbers import or_zero
 from starwright.operators.ordered import OrderedGroups, last_known, running_max, running_min, running_sum
 from starwright.operators.relational import latest, lookup, stack
 from starwright.sources.scratch import materialize, materialize_counting
@@ -63,7 +62,7 @@ def as_known_join(
     """
     boxed = changes.where(present(time, known)).withColumn(value, F.struct(known, value))
     scanned = interleave(facts, boxed, key, time, tiebreaks).scan(
-        _changes_so_far=running_sum((~F.col("is_fact")).cast("int")),
+        _changes_so_far=running_sum(F.when(~F.col("is_fact"), 1)),
         _found=last_known(value),
         _first_known=running_min(F.col(value)[known]),
     )
@@ -163,7 +162,7 @@ def count_covering(
         .agg(*(F.sum(F.when(F.col("edge.span") == name, F.col("edge.step"))).alias(name) for name in spans))
     )
     counted = interleave(facts, changes, key, time, [fact_id])
-    counted = counted.scan(**{name: running_sum(or_zero(name)) for name in spans})
+    counted = counted.scan(**{name: running_sum(name) for name in spans})
     return counted.rows.where("is_fact").select(*facts.columns, *spans)
 
 

@@ -10,7 +10,7 @@ from starwright.operators.relational import labelled_rows, lookup, stack
 from starwright.plans.audits.integrity import amount_adds_up
 from starwright.sources.staging import current_invoices, distinct_lines
 from starwright.sources.store import Store
-from starwright.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS, INVOICE_LINES, INVOICES, PRODUCTS
+from starwright.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS, INVOICE_LINES, INVOICES, PRODUCTS, read_all_checked
 
 LINE_CHECKS = ("line_repeats", "line_invoice", "line_product", "line_account", "line_amount")
 
@@ -21,12 +21,13 @@ def audit_warehouse(spark: SparkSession, source: str, output: str | None = None)
     Writes ``scorecard``, with the units checked and failed per check, and ``findings``, with the key of
     every failing unit and the number of ``failures`` that it stands for. A rerun replaces both.
     """
-    lines, invoices, products, accounts, versions = (
-        table.read_checked(spark, source) for table in (INVOICE_LINES, INVOICES, PRODUCTS, ACCOUNTS, ACCOUNT_VERSIONS)
+    lines, invoices, products, accounts, versions = read_all_checked(
+        spark, source, INVOICE_LINES, INVOICES, PRODUCTS, ACCOUNTS, ACCOUNT_VERSIONS
     )
+    headers = current_invoices(spark, source, "total")
     findings = [
         _line_findings(lines, {"invoice_id": invoices, "product_id": products, "account_id": accounts}),
-        _invoice_findings(current_invoices(spark, source, "total"), distinct_lines(spark, source, "invoice_id", "amount")),
+        _invoice_findings(headers, distinct_lines(spark, source, "invoice_id", "amount")),
         _hierarchy_findings(products),
         _version_findings(versions),
     ]

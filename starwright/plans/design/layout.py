@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.errors import IntegrityError
@@ -13,7 +13,7 @@ from starwright.operators.relational import labelled_rows
 from starwright.sources.store import Layout, Store
 from starwright.sources.tables import INVOICE_LINES
 
-TARGET_FILE_BYTES = 256 * 2**20
+MIN_FILE_BYTES, MAX_FILE_BYTES = 2**20, 256 * 2**20
 # The columns by which reports filter the lines, apart from the time of sale.
 FILTER_COLUMNS = ("account_id", "product_id", "depot_code")
 # From the finest to the coarsest.
@@ -21,10 +21,11 @@ LAYOUTS = (Layout("day", "to_date(sold_at)"), Layout.by_month("sold_at"), Layout
 
 
 def relayout_fact_table(
-    spark: SparkSession, source: str, output: str | None = None, target_file_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession, source: str, output: str | None = None, target_file_bytes: int | None = None
 ) -> DataFrame:
     """Rewrite the invoice lines into evenly sized, sorted files, and describe each new folder.
 
+    Unless a size is given, files are as large as they can be while a full scan still occupies every core.
     Folders cover the shortest period of which a typical one still fills a file. Within them, rows are
     sorted by the filter column that narrows a read most, so that readers can skip files. Files are ranges
     of that order, which divides a heavy value among several. Writes ``fact_line`` with exactly the source's
@@ -32,6 +33,8 @@ def relayout_fact_table(
     """
     lines = INVOICE_LINES.read_checked(spark, source)
     row_count, byte_count = _files(lines).agg(sum_counts("rows"), sum_counts("bytes")).first()
+    per_core = byte_count // spark.sparkContext.defaultParallelism
+    target_file_bytes = target_file_bytes or min(max(per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)
     file_count = max(math.ceil(byte_count / target_file_bytes), 1)
     layout = _choose_layout(lines, rows_per_file=row_count * target_file_bytes / max(byte_count, 1))
     sort_column = _most_selective(lines, FILTER_COLUMNS)
@@ -45,6 +48,7 @@ def relayout_fact_table(
         written = commit.replace("fact_line", lines, layout, arrange)
         if _fingerprint(written) != _fingerprint(lines):
             raise IntegrityError("The rewritten table does not have the rows of its source")
+    # A table without rows has no files to describe; its source gives the same empty report.
     files = _files(written if row_count else lines, layout.label().alias("folder"))
     return files.groupBy("folder").agg(
         F.lit(layout.name).alias("folder_period"),
@@ -56,14 +60,15 @@ def relayout_fact_table(
     )
 
 
-def _files(rows: DataFrame, *labels) -> DataFrame:
+def _files(rows: DataFrame, *labels: Column) -> DataFrame:
     files = rows.groupBy(*labels, "_metadata.file_path", F.col("_metadata.file_size").alias("bytes"))
     return files.agg(F.count("*").alias("rows"))
 
 
 def _choose_layout(lines: DataFrame, rows_per_file: float) -> Layout:
     days = lines.groupBy(F.to_date("sold_at").alias("sold_at")).count()
-    folders = days.select("count", labelled_rows("layout", {layout.name: {"folder": layout.label()} for layout in LAYOUTS}))
+    labels = {layout.name: {"folder": layout.label()} for layout in LAYOUTS}
+    folders = days.select("count", labelled_rows("layout", labels))
     sizes = folders.groupBy("layout", "folder").agg(F.sum("count").alias("rows"))
     typical_rows = dict(sizes.groupBy("layout").agg(F.median("rows")).collect())
     return next((layout for layout in LAYOUTS if typical_rows.get(layout.name, -1) >= rows_per_file), LAYOUTS[-1])

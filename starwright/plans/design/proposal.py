@@ -177,7 +177,7 @@ class _Design:
     def _member_column(self, table: str) -> str | None:
         """If the table is the history of a dimension, the column that names the member."""
         found = self.evidence[table]
-        parents = {name: self.references[table, name].parent for name in found.types if (table, name) in self.references}
+        parents = {name: reference.parent for (child, name), reference in self.references.items() if child == table}
         if len(parents) != 1 or not found.of_type(*TIME_TYPES):
             return None
         [(column, parent)] = parents.items()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import sum_counts
-from starwright.functions.conditions import all_of
+from starwright.functions.conditions import all_of, any_of
 from starwright.functions.numbers import or_zero, parse_digits
 from starwright.functions.text import code_form, null_if_in, parse_flag
 from starwright.operators.dimensions import conform_spellings, settle_attributes
@@ -86,7 +86,7 @@ def extract_dimension(spark: SparkSession, source: str, output: str | None = Non
 def _settle_depots(variants: DataFrame) -> DataFrame:
     settled = settle_attributes(variants, "depot_code", DEPOT_ATTRIBUTES, weight="count")
     stated = variants.select("depot_code", "count", F.struct(*DEPOT_ATTRIBUTES).alias("stated"))
-    conflicts = ~all_of(F.col("stated")[name] == F.col(name) for name in DEPOT_ATTRIBUTES)
+    conflicts = any_of(F.col("stated")[name] != F.col(name) for name in DEPOT_ATTRIBUTES)
     return (
         lookup(stated, settled, ["depot_code"])
         .groupBy("depot_code", *DEPOT_ATTRIBUTES)

@@ -30,7 +30,10 @@ def audit_hierarchy(spark: SparkSession, source: str) -> DataFrame:
         .otherwise("rooted")
     )
     return walks.join(dangling, "top").select(
-        F.col("node").alias("account_id"), verdict.alias("verdict"), F.col("top").alias("top_id"), F.col("depth").cast("int")
+        F.col("node").alias("account_id"),
+        verdict.alias("verdict"),
+        F.col("top").alias("top_id"),
+        F.col("depth").cast("int"),
     )
 
 
@@ -54,12 +57,13 @@ def flatten_ragged_hierarchy(spark: SparkSession, source: str) -> DataFrame:
     Accounts in or under a loop have no path, and fall under the unknown member at every level.
     """
     links = _ownership(ACCOUNTS.read(spark, source))
-    levels = [
-        F.when(F.isnull("path"), UNKNOWN_KEY).otherwise(F.coalesce(F.get("path", index), "node")).alias(f"level_{index + 1}")
-        for index in range(REPORT_LEVELS)
-    ]
+    padding = F.when(F.isnull("path"), UNKNOWN_KEY).otherwise(F.col("node"))
+    levels = [F.coalesce(F.get("path", index), padding).alias(f"level_{index + 1}") for index in range(REPORT_LEVELS)]
     return links.join(paths_from_top(links), "node", "left").select(
-        F.col("node").alias("account_id"), *levels, (F.array_size("path") - 1).alias("depth"), F.col("path").alias("id_path")
+        F.col("node").alias("account_id"),
+        *levels,
+        (F.array_size("path") - 1).alias("depth"),
+        F.col("path").alias("id_path"),
     )
 
 

@@ -73,7 +73,9 @@ def infer_members(spark: SparkSession, source: str, output: str | None = None) -
 
     Writes ``dim_product``. A rerun replaces it, so a placeholder gives way once its product arrives.
     """
-    facts = stack(distinct_rows(table, spark, source, "product_id", "loaded_at") for table in (INVOICE_LINES, STOCK_COUNTS))
+    facts = stack(
+        distinct_rows(table, spark, source, "product_id", "loaded_at") for table in (INVOICE_LINES, STOCK_COUNTS)
+    )
     used = (
         facts.where(F.isnotnull("product_id"))
         .groupBy("product_id")

@@ -79,7 +79,10 @@ def mini_dimension(spark: SparkSession, source: str, output: str | None = None)
     Writes ``dim_credit_profile``, and ``fact_line`` with the ``profile_key`` that held at each sale.
     Returns the profiles with their lines and amount.
     """
-    bands = {"limit_band": _band("credit_limit", *CREDIT_LIMIT_BANDS), "risk_band": _band("risk_score", *RISK_SCORE_BANDS)}
+    bands = {
+        "limit_band": _band("credit_limit", *CREDIT_LIMIT_BANDS),
+        "risk_band": _band("risk_score", *RISK_SCORE_BANDS),
+    }
     log = ACCOUNT_LOG.read(spark, source).withColumns(bands)
     profiles = number_members(log.where(~is_delete()).select(*bands).distinct(), list(bands), "profile_key")
     with Store(spark, output).commit() as commit:
@@ -107,7 +110,8 @@ def rekey_late_changes(spark: SparkSession, source: str, output: str | None = No
         for entry, side, amount in (("reversal", "booked", -F.col("amount")), ("rebooking", "right", F.col("amount")))
     }
     with Store(spark, output).commit() as commit:
-        written = commit.replace("corrections", misbooked.select("line_id", "account_id", labelled_rows("entry", entries)))
+        corrections = misbooked.select("line_id", "account_id", labelled_rows("entry", entries))
+        written = commit.replace("corrections", corrections)
         balances = written.groupBy("line_id").agg(F.sum("amount").alias("balance"))
         require_none(balances.where(F.col("balance") != 0), "Corrections do not cancel")
     return misbooked
@@ -118,7 +122,9 @@ def _misbooked_lines(lines: DataFrame, log: DataFrame) -> DataFrame:
     rightly = with_state_at_sale(lines, log, F.struct("loaded_at", change.alias("right")))
     # A line can only be misbooked if its right change arrived after it.
     overtaken = rightly.where(F.col("state.loaded_at") > F.col("loaded_at")).select(*lines.columns, "state.right")
-    known = log.select("account_id", F.col("changed_at").alias("sold_at"), "loaded_at", "change_id", change.alias("booked"))
+    known = log.select(
+        "account_id", F.col("changed_at").alias("sold_at"), "loaded_at", "change_id", change.alias("booked")
+    )
     compared = as_known_join(
         materialize(overtaken, "overtaken"),
         known.distinct(),

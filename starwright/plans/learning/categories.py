@@ -32,7 +32,8 @@ def predict_product_category(spark: SparkSession, source: str, output: str | Non
             classifier.save(model_path)
         predictions = commit.replace("predictions", predicted)
         is_right = (F.col("category") == F.col("predicted_category")).cast("int")
-        commit.replace("accuracy", predictions.agg(F.count("category").alias("labelled"), F.avg(is_right).alias("accuracy")))
+        accuracy = predictions.agg(F.count("category").alias("labelled"), F.avg(is_right).alias("accuracy"))
+        commit.replace("accuracy", accuracy)
     return predictions
 
 

@@ -39,7 +39,8 @@ def merge_account_changes(commit: Commit, batch: DataFrame) -> None:
     folders = TouchedFolders.by_key_range(commit, batch, "account_id", "changes")
     new = folders.append("changes", folders.unseen("changes", batch, ["change_id"]))
     accounts = new.select("account_id").distinct()
-    versions = _account_versions(stack([new, lookup(folders.read("changes", like=new), accounts, ["account_id"], "semi")]))
+    earlier = lookup(folders.read("changes", like=new), accounts, ["account_id"], "semi")
+    versions = _account_versions(stack([earlier, new]))
 
     # The highest key ever issued is kept apart, because the version that had it may be gone.
     issued = commit.progress.get("highest_key", 0)
@@ -94,11 +95,14 @@ def merge_full_extract(
 
 def _compare_extract(extract: DataFrame, dimension: DataFrame) -> DataFrame:
     values = F.struct(*(F.trim(name).alias(name) for name in VERSION_ATTRIBUTES))
-    open_rows = dimension.where(F.isnull("valid_to")).select("account_id", "valid_from", "account_sk", values.alias("old"))
+    open_rows = dimension.where(F.isnull("valid_to"))
+    open_rows = open_rows.select("account_id", "valid_from", "account_sk", values.alias("old"))
     open_versions = latest(open_rows, ["account_id"], ["valid_from", "account_sk"])
     old, new = F.col("old"), F.col("new")
     changed = F.concat_ws(",", *(F.when(differs(old[name], new[name]), name) for name in VERSION_ATTRIBUTES))
-    action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(changed != "", "update").otherwise("unchanged")
+    action = (
+        F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(changed != "", "update").otherwise("unchanged")
+    )
     return (
         extract.select("account_id", values.alias("new"))
         .join(open_versions, "account_id", "full")

@@ -35,14 +35,16 @@ def load_payment_files(spark: SparkSession, landing: str, output: str) -> DataFr
     A rerun replaces all four.
     """
     raw = read_text_csv(spark, landing, PAYMENT_EXTRACT.columns()).withColumn("row_id", F.col("row_id").cast("bigint"))
-    records = materialize(_convert_payments(raw), "payments")
-    sound = records.where(F.isnull("reason")).select("row_id", "file_name", "typed.*", "branch_no", "pay_method", "memo")
+    records = materialize(convert_payments(raw), "payments")
+    sound = records.where(F.isnull("reason"))
+    sound = sound.select("row_id", "file_name", "typed.*", "branch_no", "pay_method", "memo")
     sendings = sound.groupBy("payment_id").agg(F.max("row_id").alias("replaced_by"), F.count("*").alias("times"))
     sound = lookup(sound, materialize(sendings.where(F.col("times") > 1).drop("times"), "resent"), ["payment_id"])
     is_superseded = F.coalesce(F.col("row_id") < F.col("replaced_by"), F.lit(False))
 
     with Store(spark, output).commit() as commit:
-        loaded = commit.replace("payments", sound.where(~is_superseded).drop("replaced_by"), Layout.by_month("paid_date"))
+        payments = sound.where(~is_superseded).drop("replaced_by")
+        loaded = commit.replace("payments", payments, Layout.by_month("paid_date"))
         superseded = commit.replace("superseded", sound.where(is_superseded))
         bad = commit.replace("quarantine", records.where(F.isnotnull("reason")))
         outcomes = stack(
@@ -73,7 +75,7 @@ def load_shipment_payloads(spark: SparkSession, source: str, output: str | None
     return outcomes.select("message_id", "invoice_id", "outcome", "carrier", "parcels", "weight_g")
 
 
-def _convert_payments(raw: DataFrame) -> DataFrame:
+def convert_payments(raw: DataFrame) -> DataFrame:
     """Add the struct ``typed`` and, for the first field that does not convert, a ``reason``."""
     typed = F.struct(
         parse_digits(F.trim("payment_no"), max_digits=18).alias("payment_id"),
@@ -95,7 +97,8 @@ def _convert_payloads(messages: DataFrame) -> DataFrame:
         "parcels": _whole_number(members["parcels"]),
         "weight_g": F.coalesce(_whole_number(members["weight_g"]), _kilograms_to_grams(members["weight_kg"])),
     }
-    return messages.withColumn("members", parse_object(F.col("payload"), PAYLOAD_SCHEMA)).withColumns(columns).drop("members")
+    parsed = messages.withColumn("members", parse_object(F.col("payload"), PAYLOAD_SCHEMA))
+    return parsed.withColumns(columns).drop("members")
 
 
 def _whole_number(member: Column) -> Column:

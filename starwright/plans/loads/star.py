@@ -15,7 +15,7 @@ from starwright.operators.temporal import as_of_join
 from starwright.plans.history.versions import effective_changes
 from starwright.sources.staging import is_delete
 from starwright.sources.store import Layout, Store
-from starwright.sources.tables import ACCOUNT_LOG, INVOICE_LINES, PRODUCTS, VERSION_ATTRIBUTES
+from starwright.sources.tables import ACCOUNT_LOG, INVOICE_LINES, PRODUCTS, VERSION_ATTRIBUTES, read_all_checked
 
 DIMENSION_KEYS = {"dim_date": "date_key", "dim_product": "product_key", "dim_account": "account_key"}
 
@@ -27,7 +27,7 @@ def rebuild_star_schema(spark: SparkSession, source: str, output: str | None = N
     and ``fact_sales`` in month folders. They are published together, and only after the facts' keys and
     totals are verified. Keys depend on the input alone, so a restart ends with the same tables.
     """
-    lines, products, log = (table.read_checked(spark, source) for table in (INVOICE_LINES, PRODUCTS, ACCOUNT_LOG))
+    lines, products, log = read_all_checked(spark, source, INVOICE_LINES, PRODUCTS, ACCOUNT_LOG)
     members = {
         "dim_date": calendar(lines, "sold_at"),
         "dim_product": number_members(products, ["product_id"], "product_key"),
@@ -35,9 +35,9 @@ def rebuild_star_schema(spark: SparkSession, source: str, output: str | None = N
     }
     store = Store(spark, output)
     with store.commit() as commit:
-        dimensions = {
-            table: commit.replace(table, with_unknown_member(members[table], key)) for table, key in DIMENSION_KEYS.items()
-        }
+        dimensions = commit.replace_all(
+            {table: with_unknown_member(members[table], key) for table, key in DIMENSION_KEYS.items()}
+        )
         facts = _key_facts(lines.distinct(), dimensions["dim_product"], dimensions["dim_account"])
         facts = commit.replace("fact_sales", facts, Layout.by_month("sold_at"))
         verify_keys(facts, dimensions)
@@ -47,9 +47,13 @@ def rebuild_star_schema(spark: SparkSession, source: str, output: str | None = N
 
 def sales_report(star: Store) -> DataFrame:
     """Lines and amount per month, segment and category, and how many lines lack an account or a product."""
-    facts = star.read("fact_sales")
-    for table, key in DIMENSION_KEYS.items():
-        facts = facts.join(star.read(table), key)
+    facts = (
+        star.read("fact_sales")
+        # The calendar bounds the date dimension. The other two grow with the business.
+        .join(F.broadcast(star.read("dim_date")), "date_key")
+        .join(star.read("dim_product"), "product_key")
+        .join(star.read("dim_account"), "account_key")
+    )
     return facts.groupBy(month_start("calendar_date").alias("month_start"), "segment", "category").agg(
         F.count("*").alias("line_count"),
         sum_money("amount").alias("amount"),

@@ -52,5 +52,6 @@ def audit_key_skew(spark: SparkSession, source: str) -> DataFrame:
 def audit_schema_drift(spark: SparkSession, source: str) -> DataFrame:
     """Show by month of arrival which members the carriers' JSON messages have, and of what type."""
     messages = distinct_rows(SHIPMENT_EVENTS, spark, source, "payload", "loaded_at")
-    members = json_member_profile(messages.withColumn("month_start", month_start("loaded_at")), "payload", "month_start")
+    messages = messages.withColumn("month_start", month_start("loaded_at"))
+    members = json_member_profile(messages, "payload", "month_start")
     return members.withColumnRenamed("object_count", "message_count")

@@ -31,7 +31,8 @@ def discover_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def discover_dependencies(spark: SparkSession, source: str) -> DataFrame:
     """Find invoice columns that exactly or nearly determine others, the sign of a hidden dimension."""
-    columns = ["invoice_id", "account_id", "depot_code", "depot_name", "depot_region", "time_zone", "currency", "channel"]
+    depot = ["depot_code", "depot_name", "depot_region", "time_zone"]
+    columns = ["invoice_id", "account_id", *depot, "currency", "channel"]
     errors = all_dependency_errors(distinct_rows(INVOICES, spark, source, *columns), columns)
     return errors.withColumn("verdict", dependency_verdict()).drop("row_count")
 

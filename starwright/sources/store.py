@@ -11,7 +11,7 @@ Nothing is overwritten or deleted; superseded folders are left to the site's ret
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.errors import MissingTable, PublishConflict
+from starwright.session import concurrently
 from starwright.sources.files import Folder
 from starwright.sources.literals import literal_rows
 from starwright.sources.scratch import new_folder
@@ -114,8 +115,7 @@ class Store:
     def publish(self, **tables: DataFrame) -> "Store":
         """Replace the given tables in one commit."""
         with self.commit() as commit:
-            for table, rows in tables.items():
-                commit.replace(table, rows)
+            commit.replace_all(tables)
         return self
 
 
@@ -131,13 +131,23 @@ class Commit:
         """Read a table as it will be once this commit is published."""
         return _read(self.store.spark, _paths(self.store.path, self._tables[table]), self._tables[table])
 
+    def withdraw(self, *tables: str) -> None:
+        """Stop publishing tables. Their files stay where they are."""
+        for table in tables:
+            self._tables.pop(table, None)
+
     def replace(
         self, table: str, rows: DataFrame, layout: Layout | None = None, arrange: Arrangement = rebalance
     ) -> DataFrame:
         """Make ``rows`` the whole table."""
-        self._tables.pop(table, None)
+        self.withdraw(table)
         return self.append(table, rows, layout, arrange)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables that do not depend on each other, writing them side by side."""
+        written = concurrently(self.store.spark, lambda table: self.replace(table, tables[table]), tables)
+        return dict(zip(tables, written, strict=True))
+
     def restate(self, table: str, rows: DataFrame, layout: Layout, folders: Collection[str]) -> DataFrame:
         """Make ``rows`` the content of the given folders, and leave all others untouched."""
         stored = self._entry(table, rows, layout)["folders"]

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from starwright.errors import SchemaMismatch
 from starwright.functions.conditions import present
+from starwright.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,11 @@ class Table:
         return rows.select(*declared)
 
 
+def read_all_checked(spark: SparkSession, source: str, *tables: Table) -> list[DataFrame]:
+    """``Table.read_checked`` for several tables at once."""
+    return concurrently(spark, lambda table: table.read_checked(spark, source), tables)
+
+
 BUDGET_MONTHS = tuple(f"m{month:02d}" for month in range(1, 13))
 # The department of a budget row that totals the account's other rows.
 BUDGET_TOTAL_ROW = "ALL"

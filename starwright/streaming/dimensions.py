@@ -63,15 +63,18 @@ def _correct_history(commit: Commit, batch: DataFrame) -> None:
     history = folders.read("history")
     earliest = events.groupBy("user_id").agg(F.min("ts").alias("earliest"))
     preceding = lookup(history, earliest, ["user_id"], "inner").where(F.col("valid_from") < F.col("earliest"))
-    restarts = stack([earliest, preceding]).groupBy("user_id")
-    restarts = materialize(restarts.agg(F.coalesce(F.max("valid_from"), F.min("earliest")).alias("restart")), "restarts")
+    restart = F.coalesce(F.max("valid_from"), F.min("earliest")).alias("restart")
+    restarts = materialize(stack([earliest, preceding]).groupBy("user_id").agg(restart), "restarts")
 
-    kept = history.join(restarts, "user_id", "left").where(F.isnull("restart") | (F.col("valid_from") < F.col("restart")))
-    affected = stack([folders.read("events"), events]).join(restarts, "user_id").where(F.col("ts") >= F.col("restart"))
-    folders.restate("history", stack([kept.drop("restart"), _event_runs(affected.drop("restart"))]))
+    is_kept = F.isnull("restart") | (F.col("valid_from") < F.col("restart"))
+    kept = lookup(history, restarts, ["user_id"]).where(is_kept).drop("restart")
+    affected = lookup(stack([folders.read("events"), events]), restarts, ["user_id"], "inner")
+    rebuilt = _event_runs(affected.where(F.col("ts") >= F.col("restart")).drop("restart"))
+    folders.restate("history", stack([kept, rebuilt]))
 
 
 def _event_runs(events: DataFrame) -> DataFrame:
     counted = latest(events, ["user_id", "ts"], ["event_id", "event_type"])
+    counted = materialize(counted, "counted-events")
     runs = collapse_runs(counted, ["user_id"], "ts", ["event_type"], F.count("*").alias("event_count"))
     return runs.select("user_id", "valid_from", "valid_to", "event_type", "event_count")

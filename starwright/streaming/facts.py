@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starwright.functions.aggregates import sum_money
 from starwright.operators.incremental import TouchedFolders
 from starwright.operators.keys import key_or_unknown
-from starwright.operators.relational import stack
+from starwright.operators.relational import lookup, stack
 from starwright.plans.history.lookups import version_timeline, with_version_at_sale
 from starwright.sources.store import Commit, Store
 from starwright.sources.tables import ACCOUNT_VERSIONS, INVOICE_LINES, PRODUCTS, STOCK_COUNTS
@@ -110,7 +110,7 @@ def follow_stock_counts(spark: SparkSession, inbox: str, output: str, products:
 
     def update(commit: Commit, counts: DataFrame) -> None:
         folders = TouchedFolders.by_key_range(commit, counts, "product_id", "levels")
-        counts = counts.join(categories, "product_id", "left")
+        counts = lookup(counts, categories, ["product_id"])
         added, withdrawn = folders.upsert("levels", counts, ["depot_code", "product_id"], ["counted_at", "count_id"])
         deltas = stack([_stock_delta(added, +1), _stock_delta(withdrawn, -1)])
         groups = stack([commit.store.read("stock_totals", like=deltas), deltas]).groupBy("depot_code", "category")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.errors import PublishConflict
 from starwright.sources.batches import DEFAULT_BATCHES, pending_windows
 from starwright.sources.store import Commit, Store
 from starwright.sources.tables import Table
@@ -15,7 +16,8 @@ _DEFAULT_MAX_BATCH_BYTES = 256 * 2**30
 def read_feed(spark: SparkSession, table: Table, inbox: str) -> DataFrame:
     """Stream the Parquet files that are delivered to ``<inbox>/<table name>/<any folder>/``."""
     max_bytes = spark.conf.get(MAX_BATCH_BYTES_SETTING, str(_DEFAULT_MAX_BATCH_BYTES))
-    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_bytes).parquet(f"{inbox}/{table.name}/*")
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_bytes)
+    return reader.parquet(f"{inbox}/{table.name}/*")
 
 
 def consume(stream: DataFrame, output: str, apply: Callable[[Commit, DataFrame], None]) -> None:
@@ -48,18 +50,21 @@ def replay(
 ) -> Store:
     """Deliver staging tables to ``<output>/inbox`` in order of ``arrival``, and ``follow`` after each delivery.
 
-    ``close`` may add to the last delivery. Deliveries are recorded, so after a stop the replay carries on
-    with the next one. Returns the output in its final state.
+    ``close`` may add to the last delivery, after which the inbox takes no more. Deliveries are recorded,
+    so after a stop the replay carries on with the next one. Returns the output in its final state.
     """
     spark = store.spark
     inbox = Store(spark, f"{store.path}/inbox")
     rows = {table.name: table.read_checked(spark, source) for table in tables}
     windows = pending_windows(list(rows.values()), arrival, DEFAULT_BATCHES, inbox.progress.get("delivered_until"))
+    if windows and inbox.progress.get("closed"):
+        raise PublishConflict(f"{inbox.path} was closed before the source's newest rows came; use a new output.")
     for number, window in enumerate(windows, start=1):
-        with inbox.commit(delivered_until=window.until) as delivery:
+        closes = close is not None and number == len(windows)
+        with inbox.commit(delivered_until=window.until, closed=closes and bool(window.until)) as delivery:
             for name, table_rows in rows.items():
                 delivery.append(name, window.select(table_rows))
-            if close and number == len(windows):
+            if closes:
                 close(delivery)
         follow(spark, inbox.path, store.path)
     if not windows:

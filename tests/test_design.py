@@ -1,17 +1,19 @@
-"""Schema proposals and file layouts."""
+"""Schema proposals, file layouts and summary tables."""
 
 import pyarrow.parquet as pq
 import pytest
 
+from starwright.plans.design.aggregates import build_aggregates, choose_aggregates
 from starwright.plans.design.layout import relayout_fact_table
 from starwright.plans.design.proposal import TABLES, propose_star_schema
 from starwright.sources.store import Store
 from starwright.sources.tables import INVOICE_LINES
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, duckdb_over, rows_of
 
 
 def test_the_proposal_recovers_the_design_of_the_sample(spark, medium_sample):
-    proposal = {f"{row.source_table}.{row.column_name}": row for row in propose_star_schema(spark, medium_sample).collect()}
+    rows = propose_star_schema(spark, medium_sample).collect()
+    proposal = {f"{row.source_table}.{row.column_name}": row for row in rows}
     tables = {row.source_table: (row.table_kind, row.grain) for row in proposal.values()}
     assert tables["accounts"] == ("dimension", "account_id")
     assert tables["account_log"] == ("history", "account_id,changed_at")
@@ -50,3 +52,15 @@ def test_folders_and_files_follow_the_volume(spark, medium_sample, output):
     files = [pq.ParquetFile(path).read()["product_id"].drop_null().to_pylist() for path in paths]
     assert len(files) > len(folders) and all(products == sorted(products) for products in files)
     assert max(map(len, files)) < 3 * sum(map(len, files)) / len(files)
+
+
+@pytest.mark.parametrize("warehouse", ["awkward", "empty"])
+def test_summaries_built_from_each_other_equal_those_built_from_the_lines(spark, request, output, warehouse):
+    source = request.getfixturevalue(warehouse)
+    sizes = build_aggregates(spark, source, output).select("row_count")
+    assert_rows(sizes, rows_of(choose_aggregates(spark, source).select("view_rows")))
+    store = Store(spark, output)
+    for summary in map(store.read, store.tables):
+        columns = ", ".join([*summary.columns[:-2], "count(*), coalesce(sum(amount), 0)"])
+        lines = "SELECT DISTINCT *, date_trunc('month', sold_at)::DATE AS month_start FROM invoice_lines"
+        assert_rows(summary, duckdb_over(source).execute(f"SELECT {columns} FROM ({lines}) GROUP BY ALL").fetchall())

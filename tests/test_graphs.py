@@ -47,7 +47,8 @@ def test_trace(links, parents, walks):
 
 
 def test_paths_from_top(links, parents, walks):
-    assert_rows(paths_from_top(links), [(node, walk[::-1]) for node, walk in walks.items() if parents[walk[-1]] is None])
+    paths = [(node, walk[::-1]) for node, walk in walks.items() if parents[walk[-1]] is None]
+    assert_rows(paths_from_top(links), paths)
 
 
 def test_closure(links, walks):

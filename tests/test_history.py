@@ -42,7 +42,8 @@ def test_as_of_join_takes_the_last_change_even_if_its_value_is_null(spark):
 def test_as_known_join_matches_brute_force(spark, tiny_slices):
     dice = random.Random(8)
     changes, facts = (
-        [(n, dice.choice([1, 1, 1, 2, n]), dice.randrange(90), dice.randrange(90)) for n in range(300)] for _ in range(2)
+        [(n, dice.choice([1, 1, 1, 2, n]), dice.randrange(90), dice.randrange(90)) for n in range(300)]
+        for _ in range(2)
     )
     expected = [
         (n, max(((c[2], c[0]) for c in changes if c[1] == key and c[2] <= ts and c[3] <= known), default=(0, None))[1])

@@ -108,7 +108,8 @@ def test_a_refresh_withdraws_contributions_and_spares_other_months(spark, revise
         refresh_monthly_summary(spark, revised_invoices, output)
     april = Store(spark, output).paths("summary", ["2023-04-01"])
     summary = refresh_monthly_summary(spark, revised_invoices, output)
-    assert_rows(summary.select(F.month("month_start"), "total", "largest_total"), [(1, 10, 10), (3, 35, 35), (4, 40, 40)])
+    months = summary.select(F.month("month_start"), "total", "largest_total")
+    assert_rows(months, [(1, 10, 10), (3, 35, 35), (4, 40, 40)])
     assert april and Store(spark, output).paths("summary", ["2023-04-01"]) == april
 
 
@@ -129,7 +130,8 @@ def test_merging_an_extract_keeps_old_rows_and_settles(spark, awkward, output):
     unchanging = ["account_sk", "account_id", "valid_from", "name", "segment", "city"]
     assert ACCOUNT_VERSIONS.read(spark, awkward)[unchanging].exceptAll(merged[unchanging]).isEmpty()
     assert merged.select("account_sk").distinct().count() == merged.count()
-    assert_rows(merged.where("valid_to IS NULL")[["account_id"]], rows_of(ACCOUNTS.read(spark, awkward)[["account_id"]]))
+    open_accounts = merged.where("valid_to IS NULL").select("account_id")
+    assert_rows(open_accounts, rows_of(ACCOUNTS.read(spark, awkward).select("account_id")))
 
     assert_rows(merge_full_extract(spark, awkward, output).select("merge_action").distinct(), [("unchanged",)])
     assert contents(spark, output) == after_first
@@ -150,7 +152,8 @@ def test_a_backfill_touches_only_months_with_new_lines(spark, tmp_path, output):
 
     backfill_late_partitions(spark, source, output)
     after = Store(spark, output)
-    assert set(before.paths("fact_line")) & set(after.paths("fact_line")) == set(after.paths("fact_line", ["2024-02-01"]))
+    untouched = set(before.paths("fact_line")) & set(after.paths("fact_line"))
+    assert list(untouched) == after.paths("fact_line", ["2024-02-01"]) != []
 
     assert_matches_sql(backfill_late_partitions(spark, source, output), backfill_late_partitions, source)
     assert Store(spark, output).paths("fact_line") == after.paths("fact_line")
@@ -163,7 +166,8 @@ def test_a_held_load_is_released_when_its_product_arrives(spark, tmp_path, outpu
         listed = [{"product_id": product} for product in products]
         source = write_warehouse(tmp_path / str(len(products)), invoice_lines=lines, products=listed)
         assert_matches_sql(publish_validated_loads(spark, source, output), publish_validated_loads, source)
-        return {table: [row[0] for row in rows] for table, rows in contents(spark, output).items() if table != "load_log"}
+        stored = contents(spark, output)
+        return {table: [row[0] for row in stored[table]] for table in ("fact_line", "quarantine", "held")}
 
     assert publish(1) == {"fact_line": list(range(19)), "quarantine": [19], "held": [20]}
     assert publish(1, 9) == {"fact_line": [*range(19), 20], "quarantine": [19], "held": []}
@@ -202,7 +206,7 @@ def test_a_restarted_star_build_ends_with_the_same_tables(spark, awkward, tmp_pa
 
 
 def test_the_star_checks_catch_doubled_members_and_lost_facts(spark):
-    facts = spark.range(3).select(*(F.col("id").alias(name) for name in [*star.DIMENSION_KEYS.values(), "line_id", "amount"]))
+    facts = spark.range(3).withColumns(dict.fromkeys([*star.DIMENSION_KEYS.values(), "line_id", "amount"], F.col("id")))
     dimensions = dict.fromkeys(star.DIMENSION_KEYS, facts)
     star.verify_keys(facts, dimensions)
     with pytest.raises(IntegrityError):

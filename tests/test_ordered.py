@@ -16,7 +16,9 @@ from tests.warehouses import configured
 @pytest.mark.parametrize(("min_slice_rows", "is_sliced"), [("2", True), ("50000", False)])
 def test_every_scan_matches_a_loop(spark, min_slice_rows, is_sliced):
     dice = random.Random(5)
-    rows = [(dice.choice(["hot", "hot", None, f"k{n % 40}"]), n, dice.choice([None, None, n * 7 % 31])) for n in range(400)]
+    rows = [
+        (dice.choice(["hot", "hot", None, f"k{n % 40}"]), n, dice.choice([None, None, n * 7 % 31])) for n in range(400)
+    ]
     rows += [("hot", None, 3), *(("hot", n, None) for n in range(400, 460))]
 
     expected = []

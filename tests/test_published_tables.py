@@ -45,7 +45,8 @@ def test_invoices_are_keyed_to_their_flags(spark, awkward, output):
     dimension = junk_dimension(spark, awkward, output)
     facts = Store(spark, output).read("fact_invoice")
     assert not {"status", "channel", "terms", "rush", "is_rush"} & set(facts.columns)
-    assert_rows(facts.where("junk_key > 0").groupBy("junk_key").count(), rows_of(dimension["junk_key", "invoice_count"]))
+    keys = facts.where("junk_key > 0").groupBy("junk_key").count()
+    assert_rows(keys, rows_of(dimension["junk_key", "invoice_count"]))
 
 
 def test_invoices_are_keyed_to_their_depot(spark, awkward, output):
@@ -64,7 +65,7 @@ def test_every_line_is_keyed_to_a_credit_profile(spark, awkward, output):
 
 
 def test_only_winning_values_are_quarantined(spark, tmp_path, output):
-    entries = [(1, "weight_g", "old junk"), (1, "weight_g", "12 kg"), (1, "color", "red"), (2, "weight_g", "no product")]
+    entries = [(1, "weight_g", "old junk"), (1, "weight_g", "12 kg"), (1, "color", "red"), (2, "weight_g", "stray")]
     entries = [
         {"entry_id": number, "product_id": product, "attr_name": name, "attr_value": value}
         for number, (product, name, value) in enumerate(entries)

@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.errors import PublishConflict
 from starwright.plans.history.lookups import version_timeline
 from starwright.sources.store import Store
 from starwright.sources.tables import ACCOUNT_LOG, ACCOUNT_VERSIONS, EVENTS, INVOICE_LINES, PRODUCTS, STOCK_COUNTS
@@ -44,16 +45,21 @@ def test_matching_resumes_after_a_stop(spark, awkward, output, published):
     assert_matches_sql(matching.stream_match_headers(spark, awkward, output), matching.stream_match_headers, awkward)
 
 
-def test_matches_span_deliveries_and_the_last_line_is_settled(spark, tmp_path):
+def test_matches_span_deliveries_and_the_last_line_is_settled(spark, tmp_path, output):
     def at(minutes: int, microseconds: int = 0):
         return day(2) + timedelta(minutes=minutes, microseconds=microseconds)
 
     arrivals = [at(-60, -1), at(-60), at(60), at(60, 1)]
     lines = [{"line_id": number, "invoice_id": 7, "loaded_at": time} for number, time in enumerate(arrivals)]
     headers = [{"invoice_id": 7, "revision": 1, "loaded_at": at(0)}]
-    matches = matching.stream_match_headers(spark, write_warehouse(tmp_path / "source", invoice_lines=lines, invoices=headers))
+    source = write_warehouse(tmp_path / "source", invoice_lines=lines, invoices=headers)
+    matches = matching.stream_match_headers(spark, source, output)
     assert_rows(matches.select("line_id", "wait_seconds"), [(0, None), (1, 3600), (2, -3600), (3, None)])
 
+    grown = write_warehouse(tmp_path / "grown", invoice_lines=[{"line_id": 9, "invoice_id": 7, "loaded_at": at(61)}])
+    with pytest.raises(PublishConflict, match="was closed"):
+        matching.stream_match_headers(spark, grown, output)
+
 
 def test_a_follower_takes_files_from_any_producer(spark, awkward, tmp_path, output):
     timeline = version_timeline(ACCOUNT_VERSIONS.read(spark, awkward))

@@ -44,10 +44,12 @@ CITIES = ["Oslo", "oslo", " Oslo", "OSLO ", "New  Town", "New Town", "Malmö", "
 CITIES += ["N/A", "", " ", "\tOslo", "😀", "～"]
 SEGMENTS = ["trade", "trade ", "retail"]
 DEPOTS = ["D1", "D1", "d1", "D2", ""]
-INTEGER_TEXTS = ["7", "7", "8", "007", " 12 ", "+5", "-0", "-3", "2147483648", "9" * 18, "9" * 19, "１２", "", "1.0", "5\n", "\t5"]
-AMOUNT_TEXTS = ["1.5", "0.50", "12", "-0.00", " 3.10", "1.005", "5.", ".5", "1,5", "1e3", "9" * 16 + ".99", "9" * 16 + ".995"]
-DATE_TEXTS = ["2024-02-29", "29/02/2024", "20240229", " 2024-01-05", "2023-02-29", "2024-1-5", "1899-12-31", "0000-01-01"]
-DATE_TEXTS += ["0001-01-01", "9999-12-31", "2024-01-05T", "31/04/2024"]
+INTEGER_TEXTS = ["7", "7", "8", "007", " 12 ", "+5", "-0", "-3", "2147483648", "9" * 18, "9" * 19]
+INTEGER_TEXTS += ["１２", "", "1.0", "5\n", "\t5"]
+AMOUNT_TEXTS = ["1.5", "0.50", "12", "-0.00", " 3.10", "1.005", "5.", ".5", "1,5", "1e3"]
+AMOUNT_TEXTS += ["9" * 16 + ".99", "9" * 16 + ".995"]
+DATE_TEXTS = ["2024-02-29", "29/02/2024", "20240229", " 2024-01-05", "2023-02-29", "2024-1-5", "1899-12-31"]
+DATE_TEXTS += ["0000-01-01", "0001-01-01", "9999-12-31", "2024-01-05T", "31/04/2024"]
 PAYLOADS = [
     '{"carrier": "A \\"B\\" \\u00e9", "parcels": 2, "weight_kg": 1.0005}',
     '{"weight_g": "0012", "weight_kg": 3, "parcels": "007", "carrier": 5}',
@@ -101,14 +103,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for row in rows:
             for column, values in choices.items():
                 row[column] = dice.choice(values) if column in table.required or dice.random() > 0.1 else None
-        return list({tuple(row[name] for name in table.identity): row for row in rows}.values()) if table.identity else rows
+        if not table.identity:
+            return rows
+        return list({tuple(row[name] for name in table.identity): row for row in rows}.values())
 
     def redelivered(rows: list[dict]) -> list[dict]:
         rows = rows + dice.choices(rows, k=len(rows) // 5) + [rows[0]] * 20
         return dice.sample(rows, len(rows))
 
     accounts, products, invoices = ([1] * (size // 2) + list(range(1, size)) + [-4, 2**62] for size in (44, 18, 70))
-    names = [" Ann ", "", "Northwind Trading", "northwind  trading", "Northwnid Trading", "Nörthwind Tradin", "Elm Row Stores"]
+    names = [" Ann ", "", "Fernwick Trading", "fernwick  trading", "Fernwcik Trading", "Férnwick Tradin"]
+    names += ["Elm Row Stores"]
     return {
         "invoice_lines": redelivered(
             draw(
@@ -160,7 +165,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             )
         ),
         "payment_extract": draw(
-            tables.PAYMENT_EXTRACT, 500, file_name=["a.csv", "b.csv", ""], payment_no=INTEGER_TEXTS, amount=AMOUNT_TEXTS,
+            tables.PAYMENT_EXTRACT, 500, file_name=["a.csv", "b.csv", ""],
+            payment_no=INTEGER_TEXTS, amount=AMOUNT_TEXTS,
             invoice_no=INTEGER_TEXTS[:6], paid_on=DATE_TEXTS, branch_no=INTEGER_TEXTS, memo=['a,"b"\r\nc\\', "\r"],
         ),
         "shipment_events": redelivered(
@@ -178,7 +184,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             rate=[Decimal(text) for text in ("0", "-1", "0.5", "1.5", "999999999999.999999")],
         ),
         "events": redelivered(
-            draw(tables.EVENTS, 260, event_id=range(60), ts=TIMES, user_id=[1, 1, 1, 2, 3, 9000], event_type=list("aab"))
+            draw(
+                tables.EVENTS, 260, event_id=range(60), ts=TIMES, user_id=[1, 1, 1, 2, 3, 9000], event_type=list("aab")
+            )
         ),
         "orders": draw(
             tables.ORDERS, 60, o_custkey=range(12), o_orderdate=TIMES,
@@ -186,7 +194,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "lineitem": redelivered(
             draw(
-                tables.LINEITEM, 80, l_orderkey=range(-128, 128), l_partkey=[-32769, 1], l_suppkey=[-(2**63), 2**63 - 1],
+                tables.LINEITEM, 80, l_orderkey=range(-128, 128),
+                l_partkey=[-32769, 1], l_suppkey=[-(2**63), 2**63 - 1],
                 l_quantity=[-0.0, 128.0], l_extendedprice=[0.07, -99999999999.125], l_discount=[0.1 + 0.2, 1.0],
                 l_tax=[0.5, float("nan")],
             )
