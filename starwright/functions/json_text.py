@@ -21,6 +21,8 @@ _NEXT_SCALAR = rf'(?s)\G({_PUNCTUATION_AND_NAMES})(?:({_LITERAL})(?!\s*+:)|"({_C
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "broken",
 }
 
@@ -58,3 +60,10 @@ def string_value(member: Column) -> Column:
 def number_text(member: Column) -> Column:
     """A member that is a number, exactly as it was written, else null."""
     return F.when(member_type(member) == "number", F.substring_index(member, ":", 1))
+
+
+def distinct_members(members: Column) -> Column:
+    """The entries, ``key`` and ``value``, of an object parsed as a map; of a repeated name only the first."""
+    names = F.array_distinct(F.map_keys(members))
+    looked_up = F.transform(names, lambda name: F.struct(name.alias("key"), members[name].alias("value")))
+    return F.when(F.size(names) == F.size(members), F.map_entries(members)).otherwise(looked_up)

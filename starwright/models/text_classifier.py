@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.errors import IntegrityError
 from starwright.operators.keys import number_members
 from starwright.operators.relational import stack
 from starwright.session import concurrently
@@ -25,6 +26,7 @@ _SMOOTHING = 0.5
 _SLOTS_PER_WORD = 8
 # A model has one weight per label and slot. It is sent to every executor, so its size is bounded.
 _MAX_WEIGHTS = 2**23
+_MAX_LABELS = 2**14
 
 
 def words_of(columns: Sequence[str]) -> Column:
@@ -47,10 +49,12 @@ class TextClassifier:
     def fit(cls, rows: DataFrame, label: str) -> "TextClassifier":
         """Learn from the rows that have a label. Only counts are summed, so the result is repeatable."""
         rows = rows.where(F.isnotnull(label)).select("words", F.col(label).alias("_label"))
-        uses = rows.select("_label", F.explode_outer("words").alias("word"))
-        labels, vocabulary = uses.agg(F.collect_set("_label"), F.approx_count_distinct("word")).first()
+        labels = [row[0] for row in rows.select("_label").distinct().take(_MAX_LABELS + 1)]
         if not labels:
             return cls(None)
+        if len(labels) > _MAX_LABELS:
+            raise IntegrityError(f"{label} has over {_MAX_LABELS} values, too many to be learnt as classes")
+        vocabulary = rows.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
         slots = max(min(vocabulary * _SLOTS_PER_WORD, _MAX_WEIGHTS // len(labels)), 1)
         stages = [
             StringIndexerModel.from_labels(sorted(labels), inputCol="_label", outputCol="_class"),

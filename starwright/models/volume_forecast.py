@@ -1,10 +1,11 @@
 """Forecasting daily volumes, with a range learnt from the forecast's own past errors.
 
-A source's forecast is its recent level times the weight of the weekday. The same rule is replayed over
-the past year, and the spread of its errors there sets the range. All windows hold one year of days.
+A source's forecast is its recent level times the weight of the weekday. That rule is replayed over the
+past year, which shows how many days "recent" should mean and how far off the rule tends to be. Every
+window holds little more than one year of days.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import sum_counts
@@ -12,7 +13,8 @@ from starwright.functions.numbers import or_zero
 from starwright.operators.relational import stack
 
 _HISTORY_DAYS = 364
-_LEVEL_DAYS = 42
+# A long average smooths out the noise of a small source; a short one follows the seasons of a large one.
+_LEVEL_DAYS = (7, 21, 56)
 # Past errors include the very outages that are to be flagged, so their tails are not trusted. The range
 # is the middle 80% of them, stretched as a normal distribution would need for 95%.
 _TRUSTED_ERRORS = [0.1, 0.9]
@@ -27,32 +29,14 @@ def forecast_volumes(daily: DataFrame, source: str, horizon: int) -> DataFrame:
     Every source with earlier days gets a row for each of those days, with ``volume`` (0 if absent),
     ``expected``, and the bounds ``low`` and ``high`` meant to hold 95% of normal days.
     """
-    days = _dense_days(daily, source, horizon)
-    past_volume = F.when(~F.col("watched"), F.col("volume"))
-    of_source = Window.partitionBy(source)
-    of_weekday = Window.partitionBy(source, F.weekday("day"))
-
-    days = days.withColumn("mean", F.avg(past_volume).over(of_source))
-    # One imaginary average day per weekday keeps short histories from giving extreme weights.
-    weekday_mean = (or_zero(F.sum(past_volume).over(of_weekday)) + F.col("mean")) / (
-        F.count(past_volume).over(of_weekday) + 1
-    )
-    days = days.withColumn("weight", F.coalesce(F.try_divide(weekday_mean, "mean"), F.lit(1.0)))
-
-    is_recent = F.col("days_to_end").between(horizon, horizon + _LEVEL_DAYS - 1)
-    # A past day is forecast from as far back as the average watched day is.
-    lead = horizon // 2
-    as_seen_then = of_source.orderBy("day").rowsBetween(-lead - _LEVEL_DAYS, -lead - 1)
-    level = F.when(F.col("watched"), _level(is_recent, of_source)).otherwise(_level(F.lit(True), as_seen_then))
-    days = days.withColumn("expected", level * F.col("weight"))
-
+    days = _with_expected(_with_weekday_weight(_dense_days(daily, source, horizon), source), source, horizon)
     expected, noise = F.col("expected"), F.sqrt(F.col("expected") + 1)
-    errors = F.percentile((past_volume - expected) / noise, _TRUSTED_ERRORS).over(of_source)
+    errors = F.percentile((F.col("past_volume") - expected) / noise, _TRUSTED_ERRORS).over(Window.partitionBy(source))
     below = F.greatest(-F.col("errors")[0] * _STRETCH, F.lit(_MIN_SPREAD))
     above = F.greatest(F.col("errors")[1] * _STRETCH, F.lit(_MIN_SPREAD))
     return (
         days.withColumn("errors", errors)
-        .where("watched")
+        .where(F.isnull("past_volume"))
         .select(
             source,
             "day",
@@ -65,7 +49,10 @@ def forecast_volumes(daily: DataFrame, source: str, horizon: int) -> DataFrame:
 
 
 def _dense_days(daily: DataFrame, source: str, horizon: int) -> DataFrame:
-    """Every day from each source's first, or from a year before the watched ones, to the very last."""
+    """Every day from each source's first, or from a year before the forecast ones, to the very last.
+
+    ``past_volume`` is null on the days to be forecast, and is all that the model ever looks at.
+    """
     spans = daily.groupBy(source).agg(F.min("day").alias("first"))
     spans = spans.withColumn("last", daily.agg(F.max("day")).scalar()).where(F.datediff("last", "first") >= horizon)
     start = F.greatest("first", F.date_sub("last", horizon + _HISTORY_DAYS - 1))
@@ -75,11 +62,43 @@ def _dense_days(daily: DataFrame, source: str, horizon: int) -> DataFrame:
         .groupBy(source, "day")
         .agg(sum_counts("volume").alias("volume"), F.datediff(F.max("last"), "day").alias("days_to_end"))
         .where(F.isnotnull("days_to_end"))
-        .withColumn("watched", F.col("days_to_end") < horizon)
+        .withColumn("past_volume", F.when(F.col("days_to_end") >= horizon, F.col("volume")))
     )
 
 
-def _level(counts: Column, window) -> Column:
-    """The volume of an average weekday, over the days in ``window`` for which ``counts`` holds."""
-    volume, weight = (F.sum(F.when(counts, F.col(name))).over(window) for name in ("volume", "weight"))
+def _with_weekday_weight(days: DataFrame, source: str) -> DataFrame:
+    """Add ``weight``: the source's mean volume on this weekday, relative to its mean on all days."""
+    days = days.withColumn("mean", F.avg("past_volume").over(Window.partitionBy(source)))
+    same_weekday = Window.partitionBy(source, F.weekday("day"))
+    # One imaginary average day per weekday keeps short histories from giving extreme weights.
+    volume = or_zero(F.sum("past_volume").over(same_weekday)) + F.col("mean")
+    day_count = F.count("past_volume").over(same_weekday) + 1
+    return days.withColumn("weight", F.coalesce(F.try_divide(volume / day_count, "mean"), F.lit(1.0)))
+
+
+def _with_expected(days: DataFrame, source: str, horizon: int) -> DataFrame:
+    """Add ``expected``, from whichever length of average has had the smallest error for the source."""
+    whole = Window.partitionBy(source)
+    # A past day is forecast from as far back as the average forecast day is.
+    lead = horizon // 2
+    forecasts = {}
+    for length in _LEVEL_DAYS:
+        now = _level(F.col("days_to_end") < horizon + length, whole)
+        then = _level(F.lit(True), whole.orderBy("day").rowsBetween(-lead - length, -lead - 1))
+        forecasts[f"from_{length}_days"] = F.when(F.isnull("past_volume"), now).otherwise(then) * F.col("weight")
+    contest = [
+        F.struct(
+            F.sum(F.abs(F.col("past_volume") - F.col(name))).over(whole).alias("error"),
+            F.lit(-length).alias("tiebreak"),
+            F.col(name).alias("expected"),
+        )
+        for length, name in zip(_LEVEL_DAYS, forecasts, strict=True)
+    ]
+    return days.withColumns(forecasts).withColumn("expected", F.least(*contest)["expected"])
+
+
+def _level(is_recent: Column, window: WindowSpec) -> Column:
+    """The volume of an average weekday, over the recent past days in ``window``."""
+    counts = is_recent & F.isnotnull("past_volume")
+    volume, weight = (F.sum(F.when(counts, F.col(name))).over(window) for name in ("past_volume", "weight"))
     return F.try_divide(volume, weight)

@@ -6,7 +6,7 @@ row per calendar day, however often a single entity is read.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import months_spanned
@@ -62,5 +62,5 @@ def monthly_snapshots(levels: DataFrame, entity: Sequence[str], through: Column)
     return months.select(*entity, "month_start", opening.alias("opening"), "closing", "average", "readings")
 
 
-def _last_day_held(by_day, through: Column) -> Column:
+def _last_day_held(by_day: WindowSpec, through: Column) -> Column:
     return F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), through)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from starwright.functions.text import full_match
-from starwright.operators.relational import aggregate_rows
+from starwright.operators.relational import stack
 
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 _MAX_SCALE = 6
@@ -44,17 +44,21 @@ def conversion_losses(rows: DataFrame, candidates: Sequence[tuple[str, str]]) ->
 
 def narrowest_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Name for each integer or double column the ``best_type``: the narrowest that changes no value."""
-    integral = {name for name in columns if isinstance(rows.schema[name].dataType, IntegralType)}
-    scales = {f"_scale_{name}": F.lit(0) if name in integral else _scale(F.col(name)) for name in columns}
-    findings = {}
+    findings = []
     for name in columns:
-        value, scale = F.col(name), F.col(f"_scale_{name}")
-        findings[name] = {
-            "best_type": _best_type(F.min(value), F.max(value), F.max(scale)),
-            "null_count": F.count_if(value.isNull()),
-            "fractional_count": F.count_if((scale > 0) & _is_finite(value)),
-        }
-    return aggregate_rows(rows.withColumns(scales), "column_name", findings)
+        value = F.col(name)
+        is_integral = isinstance(rows.schema[name].dataType, IntegralType)
+        scale = F.lit(0) if is_integral else _scale(value, F.col("_fraction"))
+        is_fractional = F.lit(False) if is_integral else _is_finite(value) & (F.rint(value) != value)
+        # Parquet reads each column on its own anyway, and one aggregate over all would be too large to compile.
+        finding = rows.withColumn("_fraction", _fraction(value.cast("double"))).agg(
+            F.lit(name).alias("column_name"),
+            _best_type(F.min(value), F.max(value), scale).alias("best_type"),
+            F.count_if(value.isNull()).alias("null_count"),
+            F.count_if(is_fractional).alias("fractional_count"),
+        )
+        findings.append(finding)
+    return stack(findings)
 
 
 def _convert(text: Column, data_type: str) -> Column:
@@ -75,17 +79,23 @@ def _is_finite(value: Column) -> Column:
     return F.abs(value.cast("double")) < float("inf")
 
 
-def _scale(value: Column) -> Column:
-    """The decimals in a double's shortest spelling; one more than the maximum if there are too many."""
+def _fraction(value: Column) -> Column:
+    """The decimals of a double's shortest spelling, in units of the last one allowed; null if it has more."""
+    units = 10**_MAX_SCALE
+    scaled, exact = F.rint(value * units), value.try_cast(f"decimal(30,{_MAX_SCALE})")
+    return (
+        # Below 1e9 the scaled value has at most 15 digits, so plain arithmetic is exact, and much faster.
+        F.when(F.abs(value) < 1e9, F.when(scaled / units == value, scaled.cast("bigint") % units))
+        .when(_is_finite(value) & (F.rint(value) == value), 0)
+        .when(exact.cast("double") == value, (exact % 1 * units).cast("bigint"))
+    )
 
-    def fewest_decimals(shorten) -> Column:
-        return F.coalesce(*(F.when(shorten(scale) == value, scale) for scale in range(_MAX_SCALE + 1)))
 
-    # Below 1e9 the scaled value has at most 15 digits, so plain arithmetic is exact, and much faster.
-    scale = F.when(F.abs(value) < 1e9, fewest_decimals(lambda scale: F.rint(value * 10**scale) / 10**scale)).when(
-        _is_finite(value), fewest_decimals(lambda scale: F.round(value, scale))
-    )
-    return F.when(value.isNotNull(), F.coalesce(scale, F.lit(_MAX_SCALE + 1)))
+def _scale(value: Column, fraction: Column) -> Column:
+    """Aggregate to the fewest decimals that hold every value; one more than the maximum if none do."""
+    too_few = [F.bool_or(fraction % 10 ** (_MAX_SCALE - scale) != 0) for scale in range(_MAX_SCALE)]
+    needed = sum(flag.cast("int") for flag in too_few)
+    return F.when(F.count(fraction) == F.count(value), needed).otherwise(_MAX_SCALE + 1)
 
 
 def _best_type(lowest: Column, highest: Column, scale: Column) -> Column:

@@ -29,7 +29,7 @@ def count_combinations(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> tup
     found = groups.groupBy("_set").agg(F.count("*"), F.sum("_rows")).collect()
     distinct = {set_id: combination_count for set_id, combination_count, _ in found}
     row_count = found[0][2] if found else 0
-    return row_count, {names: distinct.get(_grouping_id(columns, names), 0) for names in column_sets}
+    return row_count, {names: distinct.get(grouping_id(columns, names), 0) for names in column_sets}
 
 
 def candidate_keys(rows: DataFrame, columns: Sequence[str], max_size: int) -> DataFrame:
@@ -62,7 +62,7 @@ def dependency_errors(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
     columns = sorted({name for pair in pairs for name in pair})
     questions = literal_rows(
         rows.sparkSession,
-        [(number, *pair, _grouping_id(columns, pair), columns.index(pair[0])) for number, pair in enumerate(pairs)],
+        [(number, *pair, grouping_id(columns, pair), columns.index(pair[0])) for number, pair in enumerate(pairs)],
         "_pair int, lhs_column string, rhs_column string, _set bigint, _lhs_index int",
     )
     unordered = sorted({tuple(sorted(pair)) for pair in pairs})
@@ -139,6 +139,6 @@ def is_foreign_key() -> Column:
     return F.col("parent_unique") & (F.col("shared_values") * 100 >= F.col("child_values") * FOREIGN_KEY_PERCENT)
 
 
-def _grouping_id(columns: Sequence[str], grouped: Sequence[str]) -> int:
+def grouping_id(columns: Sequence[str], grouped: Sequence[str]) -> int:
     """Spark's ``grouping_id`` of a set: a bit for each column left out, the first column highest."""
     return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in grouped)

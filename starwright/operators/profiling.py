@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import most_frequent, sum_counts
 from starwright.functions.dates import count_weekday
-from starwright.functions.json_text import member_type, parse_object
+from starwright.functions.json_text import distinct_members, member_type, parse_object
 from starwright.functions.text import is_placeholder, value_pattern
 from starwright.operators.relational import stack
 from starwright.sources.literals import literal_rows
@@ -86,14 +86,14 @@ def json_member_profile(rows: DataFrame, text: str, period: str) -> DataFrame:
     Adds their ``share`` of the period's objects, and whether the period ``is_first`` or ``is_last``
     for that name and type. Text that is not one complete object is left out.
     """
-    members = F.col("_members")
-    # A null name stands for the object itself, so that objects are counted in the same pass.
-    names = F.array_append(F.array_distinct(F.map_keys(members)), F.lit(None).cast("string"))
+    parsed = rows.select(period, parse_object(F.col(text), "map<string,string>").alias("_object"))
+    # A null member stands for the object itself, so that objects are counted in the same pass.
+    members = F.concat(distinct_members(F.col("_object")), F.array(F.lit(None)))
     counts = (
-        rows.select(period, parse_object(F.col(text), "map<string,string>").alias("_members"))
-        .select("*", F.explode_outer(names).alias("member_name"))
-        .groupBy(period, "member_name", member_type(F.try_element_at(members, "member_name")).alias("json_type"))
-        .agg(F.count(members).alias("object_count"))
+        parsed.select(period, F.posexplode_outer(members).alias("_place", "_member"))
+        .select(period, "_place", "_member.*")
+        .groupBy(period, F.col("key").alias("member_name"), member_type(F.col("value")).alias("json_type"))
+        .agg(F.count("_place").alias("object_count"))
     )
     counts = materialize(counts, "members")
     totals = counts.where(F.isnull("member_name")).select(period, F.col("object_count").alias("_total"))

@@ -6,7 +6,7 @@ compared. A crowded block, such as all names that end in "Trading", drops the sh
 divided again in the same way by the rest of its texts. No block is skipped, so the result is exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.relational import lookup, stack
@@ -69,7 +69,7 @@ def similar_members(members: DataFrame, key: str, text: str, max_edits: int) ->
     )
 
 
-def _cut_length():
+def _cut_length() -> Column:
     """The length of the texts that are cut in this row's block."""
     return F.length("rest") - F.coalesce("longer_by", F.lit(0))
 

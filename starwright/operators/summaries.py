@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import sum_counts, sum_money
 from starwright.functions.numbers import MONEY_TOTAL, or_zero
-from starwright.operators.discovery import count_combinations
+from starwright.operators.discovery import count_combinations, grouping_id
 from starwright.operators.ordered import OrderedGroups, group_sum, running_sum
-from starwright.operators.relational import lookup, stack
+from starwright.operators.relational import labelled_rows, lookup, stack
 from starwright.sources.literals import literal_rows
 from starwright.sources.scratch import materialize
 
@@ -41,13 +41,16 @@ def subtotals(rows: DataFrame, levels: Sequence[str], *aggregates: Column) -> Da
 def cube_value_counts(rows: DataFrame, dimensions: Sequence[str], value: str) -> DataFrame:
     """Count the rows per ``value`` in every cell of the cube; ``rolled_up`` is the cell's grouping id.
 
-    Rows are counted at the finest grain before they are repeated for each subset of the dimensions.
+    Rows are first counted at the finest grain, which leaves even the commonest value one row per cell.
+    Those rows are brought together by value, so that rolling them up needs no further shuffle.
     """
-    finest = rows.groupBy(*dimensions, value).count()
-    column_sets = [[*subset, value] for subset in subsets(dimensions)]
-    return finest.groupingSets(column_sets, value, *dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), F.sum("count").alias("count")
-    )
+    finest = rows.groupBy(*dimensions, value).count().repartition(value)
+    cells = {
+        grouping_id(dimensions, kept): {name: F.when(F.lit(name in kept), F.col(name)) for name in dimensions}
+        for kept in subsets(dimensions)
+    }
+    repeated = finest.select(value, "count", labelled_rows("rolled_up", cells))
+    return repeated.groupBy(value, "rolled_up", *dimensions).agg(F.sum("count").alias("count"))
 
 
 def lower_medians(value_counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -4,8 +4,7 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starwright.errors import ConfigurationError
 
@@ -36,10 +35,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and count the rows that meet ``condition`` while they are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("rows")), label)
-    return stored, observation.get["rows"]
+    """Like ``materialize``, and also count the stored rows that meet ``condition``."""
+    stored = materialize(rows, label)
+    return stored, stored.where(condition).count()
 
 
 @cache

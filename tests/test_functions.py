@@ -12,6 +12,7 @@ from starwright.functions.dates import elapsed_minutes, iana_zone_names, month_s
 from starwright.functions.json_text import member_type, number_text, parse_object, string_value
 from starwright.functions.numbers import parse_digits, parse_money, to_money
 from starwright.functions.text import match_form, usable_phone, value_pattern
+from starwright.operators.profiling import json_member_profile
 from starwright.sources.literals import literal_rows
 from tests.compare import assert_rows, rows_of
 
@@ -96,3 +97,9 @@ def test_json_reading_agrees_with_a_strict_parser(spark):
 def test_json_reading_takes_long_texts_whole(spark):
     text = json.dumps({"remark": '"quoted" ' * 50_000, "list": [[]] * 50_000, "last": 1})
     assert describe_members(spark, [text, text[:400_000]]) == [strict_members(text), None]
+
+
+def test_a_repeated_member_name_counts_once(spark):
+    texts = ['{"a": 1, "a": 2, "b": null}', '{"a": 3}', "{}", "[]", None]
+    profile = json_member_profile(literal_rows(spark, [(1, text) for text in texts], "p int, text string"), "text", "p")
+    assert_rows(profile.select("member_name", "object_count", "share"), [("a", 2, 2 / 3), ("b", 1, 1 / 3)])
