@@ -101,7 +101,7 @@ def _scale(value: Column, fraction: Column) -> Column:
 def _best_type(lowest: Column, highest: Column, scale: Column) -> Column:
     low, high = (bound.try_cast(f"decimal(38,{_MAX_SCALE})") for bound in (lowest, highest))
     integers = [
-        F.when((scale == 0) & _fits_integer(low, name) & _fits_integer(high, name), name) for name in _INTEGER_BITS
+        F.when((scale < 1) & _fits_integer(low, name) & _fits_integer(high, name), name) for name in _INTEGER_BITS
     ]
     whole_part = F.floor(F.greatest(F.abs(low), F.abs(high)))
     precision = F.when(whole_part > 0, F.length(whole_part.cast("string"))).otherwise(0) + scale

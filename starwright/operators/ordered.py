@@ -201,13 +201,15 @@ def _assign_slices(
     rows: DataFrame, cuts: DataFrame, key: Sequence[str], order: Sequence[str], max_cuts: int
 ) -> DataFrame:
     """Add ``_slice``: the number of cuts at or before the row, by binary search; null for light keys."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get("_cuts", passed + step - 1) <= F.struct(*order), passed + step).otherwise(passed)
-
-    steps = [2**bit for bit in reversed(range(max_cuts.bit_length()))]
-    slice_no = F.when(F.isnotnull("_cuts"), F.aggregate(F.lit(steps), F.lit(0), advance))
-    return lookup(rows, F.broadcast(cuts), key, nulls_match=True).withColumn("_slice", slice_no).drop("_cuts")
+    rows = lookup(rows, F.broadcast(cuts), key, nulls_match=True)
+    rows = rows.withColumn("_passed", F.when(F.isnotnull("_cuts"), 0))
+    # The steps are written out so that they stay in generated code, which reads the cuts in place.
+    for bit in reversed(range(max_cuts.bit_length())):
+        further = F.col("_passed") + 2**bit
+        is_passed = F.get("_cuts", further - 1) <= F.struct(*order)
+        rows = rows.withColumn("_passed", F.when(is_passed, further).otherwise(F.col("_passed")))
+    # Taking the result through a generator stops the optimizer from inlining all steps into later filters.
+    return rows.withColumn("_slice", F.explode(F.array("_passed"))).drop("_cuts", "_passed")
 
 
 def _neighbour(value: Column | str, shift: Callable, at_edge: Callable) -> Scan:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.errors import PublishConflict
+from starwright.session import configured
 from starwright.sources.batches import DEFAULT_BATCHES, pending_windows
 from starwright.sources.store import Commit, Store
 from starwright.sources.tables import Table
@@ -20,11 +21,16 @@ def read_feed(spark: SparkSession, table: Table, inbox: str) -> DataFrame:
     return reader.parquet(f"{inbox}/{table.name}/*")
 
 
-def consume(stream: DataFrame, output: str, apply: Callable[[Commit, DataFrame], None]) -> None:
+def consume(
+    stream: DataFrame, output: str, apply: Callable[[Commit, DataFrame], None], state_partitions: int | None = None
+) -> None:
     """Run ``apply`` on each micro-batch that is available now, publishing its writes as one commit.
 
     Spark repeats the last batch if it stopped before noting it as done. The commit records the batch's
     id, so a batch that was already published is skipped then.
+
+    A stateful stream keeps the number of partitions that it first ran with, and pays for each in every
+    batch; ``state_partitions`` sets that number apart from the session's shuffle partitions.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -37,7 +43,10 @@ def consume(stream: DataFrame, output: str, apply: Callable[[Commit, DataFrame],
             apply(commit, batch)
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{output}/_checkpoint")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with configured(stream.sparkSession, settings):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def replay(

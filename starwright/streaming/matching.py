@@ -1,5 +1,7 @@
 """Checking a reference between two streams, with a watermarked stream-stream join."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +18,20 @@ MAX_WAIT = "INTERVAL 1 HOUR"
 ALLOWED_DISORDER = "1 minute"
 # An invoice's lines are spread over this many join keys, and each of its headers is sent to them all.
 SALTS = 4
+MIN_LINES_PER_PARTITION = 60_000
 
 
 def stream_match_headers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stream lines and headers, and pair those that arrive within an hour; see ``follow_lines_and_headers``."""
-    tables = [INVOICE_LINES, INVOICES]
-    return replay(Store(spark, output), source, tables, follow_lines_and_headers, close=close_feeds).read("matches")
+    needed = INVOICE_LINES.read(spark, source).count() // MIN_LINES_PER_PARTITION + 1
+    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    follow = partial(follow_lines_and_headers, state_partitions=partitions)
+    return replay(Store(spark, output), source, [INVOICE_LINES, INVOICES], follow, close=close_feeds).read("matches")
 
 
-def follow_lines_and_headers(spark: SparkSession, inbox: str, output: str, salts: int = SALTS) -> None:
+def follow_lines_and_headers(
+    spark: SparkSession, inbox: str, output: str, salts: int = SALTS, state_partitions: int | None = None
+) -> None:
     """Append to ``matches`` each line with every revision of its invoice loaded within an hour of it.
 
     A line that finds none is written as an orphan once both feeds have moved more than an hour past it.
@@ -51,7 +58,7 @@ def follow_lines_and_headers(spark: SparkSession, inbox: str, output: str, salts
         elapsed_seconds(F.col("line.loaded_at"), F.col("header.loaded_at")).alias("wait_seconds"),
         F.isnull("revision").alias("is_orphan"),
     )
-    consume(matches, output, lambda commit, batch: commit.append("matches", batch.where(F.isnotnull("line_id"))))
+    consume(matches, output, _append_matches, state_partitions)
 
 
 def close_feeds(delivery: Commit) -> None:
@@ -61,6 +68,10 @@ def close_feeds(delivery: Commit) -> None:
     delivery.append(CLOCK.name, end.where(F.isnotnull("end")).select(later.alias("loaded_at")))
 
 
+def _append_matches(commit: Commit, batch: DataFrame) -> None:
+    commit.append("matches", batch.where(F.isnotnull("line_id")))
+
+
 def _watermarked(spark: SparkSession, table: Table, inbox: str) -> DataFrame:
     """A feed without repeats, whose watermark also follows the clock.
 

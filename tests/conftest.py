@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starwright.operators.ordered import MIN_SLICE_ROWS_SETTING
-from starwright.session import build_session
-from tests.warehouses import awkward_tables, configured, write_warehouse
+from starwright.session import build_session, configured
+from tests.warehouses import awkward_tables, write_warehouse
 
 
 @pytest.fixture(scope="session")

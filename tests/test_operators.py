@@ -9,9 +9,9 @@ from starwright.operators.dimensions import Parent, flatten
 from starwright.operators.integrity import reference_coverage
 from starwright.operators.keys import assign_surrogates, number_members
 from starwright.operators.relational import lookup
+from starwright.session import configured
 from starwright.sources.literals import literal_rows
 from tests.compare import assert_rows, rows_of
-from tests.warehouses import configured
 
 
 def column_of(spark, values, data_type="bigint"):

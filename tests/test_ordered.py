@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from starwright.operators import ordered
 from starwright.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedGroups
+from starwright.session import configured
 from starwright.sources.literals import literal_rows
 from tests.compare import assert_rows, in_order
-from tests.warehouses import configured
 
 
 @pytest.mark.parametrize(("min_slice_rows", "is_sliced"), [("2", True), ("50000", False)])

@@ -1,15 +1,12 @@
 """Small warehouses that tests build. All names, contact data and broken values here are made up."""
 
 import random
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
 
 from starwright.sources import tables
 
@@ -76,22 +73,6 @@ def write_warehouse(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Random tables drawn from few and extreme values, so that nulls, ties, repeats and hot keys abound."""
     dice = random.Random(seed)
