@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.catalog import JOBS, JOBS_BY_TOPIC
@@ -13,12 +14,12 @@ from starwright.sources.store import Store
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command in ``argv``. A failed check ends with its message and exit status 1."""
+    """Run the command in ``argv``. A failed check or a wrong path ends with its message and exit status 1."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     try:
         arguments.command(parser, arguments)
-    except StarwrightError as error:
+    except (StarwrightError, AnalysisException) as error:
         parser.exit(1, f"starwright: {error}\n")
 
 
@@ -48,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     show.set_defaults(command=_show)
     show.add_argument("output", help="folder that a job has published to")
     show.add_argument("table", nargs="?")
+    show.add_argument("--superseded", action="store_true", help="list the folders that no table uses any more")
 
     for command in (run, show):
         command.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
@@ -81,7 +83,10 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
 
 def _show(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
     store = Store(_session(arguments), arguments.output)
-    if arguments.table:
+    if arguments.superseded:
+        for path in store.superseded_paths():
+            print(path)
+    elif arguments.table:
         _print(store.read(arguments.table), arguments)
     else:
         print("\n".join(store.tables) or f"Nothing is published in {store.path}")

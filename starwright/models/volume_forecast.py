@@ -14,7 +14,11 @@ from starwright.operators.relational import stack
 
 _HISTORY_DAYS = 364
 # A long average smooths out the noise of a small source; a short one follows the seasons of a large one.
-_LEVEL_DAYS = (7, 21, 56)
+_LEVEL_DAYS = (56, 21, 7)
+# Smaller differences between past errors are chance, so each shorter average must win by this factor.
+_CLEAR_WIN = 1.05
+# Pulls the weights of a thinly seen weekday toward 1, and fades as the volume grows.
+_SMOOTHING_VOLUME = 20
 # Past errors include the very outages that are to be flagged, so their tails are not trusted. The range
 # is the middle 80% of them, stretched as a normal distribution would need for 95%.
 _TRUSTED_ERRORS = [0.1, 0.9]
@@ -70,14 +74,13 @@ def _with_weekday_weight(days: DataFrame, source: str) -> DataFrame:
     """Add ``weight``: the source's mean volume on this weekday, relative to its mean on all days."""
     days = days.withColumn("mean", F.avg("past_volume").over(Window.partitionBy(source)))
     same_weekday = Window.partitionBy(source, F.weekday("day"))
-    # One imaginary average day per weekday keeps short histories from giving extreme weights.
-    volume = or_zero(F.sum("past_volume").over(same_weekday)) + F.col("mean")
-    day_count = F.count("past_volume").over(same_weekday) + 1
-    return days.withColumn("weight", F.coalesce(F.try_divide(volume / day_count, "mean"), F.lit(1.0)))
+    volume = or_zero(F.sum("past_volume").over(same_weekday))
+    volume_if_average = F.count("past_volume").over(same_weekday) * F.col("mean")
+    return days.withColumn("weight", (volume + _SMOOTHING_VOLUME) / (volume_if_average + _SMOOTHING_VOLUME))
 
 
 def _with_expected(days: DataFrame, source: str, horizon: int) -> DataFrame:
-    """Add ``expected``, from whichever length of average has had the smallest error for the source."""
+    """Add ``expected``, from the longest average unless a shorter one has clearly done better."""
     whole = Window.partitionBy(source)
     # A past day is forecast from as far back as the average forecast day is.
     lead = horizon // 2
@@ -88,11 +91,11 @@ def _with_expected(days: DataFrame, source: str, horizon: int) -> DataFrame:
         forecasts[f"from_{length}_days"] = F.when(F.isnull("past_volume"), now).otherwise(then) * F.col("weight")
     contest = [
         F.struct(
-            F.sum(F.abs(F.col("past_volume") - F.col(name))).over(whole).alias("error"),
-            F.lit(-length).alias("tiebreak"),
+            (F.sum(F.abs(F.col("past_volume") - F.col(name))).over(whole) * _CLEAR_WIN**rank).alias("error"),
+            F.lit(rank).alias("rank"),
             F.col(name).alias("expected"),
         )
-        for length, name in zip(_LEVEL_DAYS, forecasts, strict=True)
+        for rank, name in enumerate(forecasts)
     ]
     return days.withColumns(forecasts).withColumn("expected", F.least(*contest)["expected"])
 

@@ -92,7 +92,7 @@ def all_dependency_errors(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def dependency_verdict() -> Column:
-    """Judge a row of ``dependency_errors``: ``exact``, ``near`` if few rows violate it, or ``none``."""
+    """Classify a row of ``dependency_errors``: ``exact``, ``near`` if few rows violate it, or ``none``."""
     is_near = F.col("violating_rows") * 100 <= F.col("row_count") * NEAR_DEPENDENCY_PERCENT
     return F.when(F.col("violating_rows") == 0, "exact").when(is_near, "near").otherwise("none")
 
@@ -135,7 +135,7 @@ def value_containment(columns: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def is_foreign_key() -> Column:
-    """Judge a row of ``value_containment``: whether nearly all the child's values lie in a unique parent."""
+    """For a row of ``value_containment``: whether nearly all the child's values lie in a unique parent."""
     return F.col("parent_unique") & (F.col("shared_values") * 100 >= F.col("child_values") * FOREIGN_KEY_PERCENT)
 
 

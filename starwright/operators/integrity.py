@@ -21,12 +21,23 @@ def require_none(offenders: DataFrame, problem: str) -> None:
 
 def require_unique(rows: DataFrame, key: Sequence[str], name: str) -> None:
     """Raise ``IntegrityError`` if a join on ``key`` could match several of the rows."""
-    require_none(repeated_keys(rows.where(present(*key)), key), f"{name} repeats a key")
+    keys = rows.where(present(*key)).groupBy(*key).count()
+    require_none(keys.where(F.col("count") > 1), f"{name} repeats a key")
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Each ``key`` that occurs more than once, with its ``row_count`` and any further aggregates."""
-    return rows.groupBy(*key).agg(F.count("*").alias("row_count"), *aggregates).where(F.col("row_count") > 1)
+def grain_violations(rows: DataFrame, grain: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Each value of ``grain`` with several rows: its ``row_count``, ``distinct_rows`` and the ``cause``.
+
+    Rows that agree in ``identity`` are a ``redelivery``, others a ``collision``; a value can have ``both``.
+    """
+    copies = rows.groupBy(*grain, *identity).count()
+    keys = copies.groupBy(*grain).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+    cause = (
+        F.when(F.col("distinct_rows") == 1, "redelivery")
+        .when(F.col("distinct_rows") == F.col("row_count"), "collision")
+        .otherwise("both")
+    )
+    return keys.where(F.col("row_count") > 1).withColumn("cause", cause)
 
 
 def key_usage(child: DataFrame, foreign_key: str, parent: DataFrame, primary_key: str) -> DataFrame:

@@ -31,7 +31,7 @@ def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
         blocks = _mark_crowded(_divide_blocks(rows, max_edits), max_edits)
         blocks, crowded_rows = materialize_counting(blocks, "blocks", F.col("crowded"))
         pairs.append(_compare(blocks.where(~F.col("crowded")), max_edits))
-        rows = blocks.where("crowded")
+        rows = blocks.where("crowded").distinct()
     return stack(pairs).distinct()
 
 
@@ -104,7 +104,7 @@ def _mark_crowded(rows: DataFrame, max_edits: int) -> DataFrame:
         ((cut > 0) & (searched > 1)).alias("useful"),
         (too_many_pairs & (F.min(_cut_length()) > max_edits)).alias("crowded"),
     )
-    return lookup(rows, blocks.where("useful").drop("useful"), ["block"], "inner").distinct()
+    return lookup(rows, blocks.where("useful").drop("useful"), ["block"], "inner")
 
 
 def _compare(blocks: DataFrame, max_edits: int) -> DataFrame:

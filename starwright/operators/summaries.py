@@ -10,7 +10,7 @@ from starwright.functions.aggregates import sum_counts, sum_money
 from starwright.functions.numbers import MONEY_TOTAL, or_zero
 from starwright.operators.discovery import count_combinations, grouping_id
 from starwright.operators.ordered import OrderedGroups, group_sum, running_sum
-from starwright.operators.relational import labelled_rows, lookup, stack
+from starwright.operators.relational import labelled_rows, stack
 from starwright.sources.literals import literal_rows
 from starwright.sources.scratch import materialize
 
@@ -87,19 +87,18 @@ def to_date_totals(rows: DataFrame, group: str, day: str, amount: str, moving_da
     # The window on the group alone comes first, so that the finer ones reuse its shuffle.
     for name, window in reversed(windows.items()):
         dense = dense.withColumn(name, F.sum(amount).over(window).cast(MONEY_TOTAL))
-    earlier = dense.select(group, F.col(day).alias("_year_ago"), F.col("year_to_date").alias("prior_year_to_date"))
-    compared = lookup(
-        dense.withColumn("_year_ago", F.add_months(day, -12)), earlier, [group, "_year_ago"], nulls_match=True
-    )
-    return compared.select(group, day, amount, *windows, "prior_year_to_date")
+    spans_leap_day = F.datediff(day, F.add_months(day, -12)) == 366
+    leap, common = (F.lag("year_to_date", days).over(by_day) for days in (366, 365))
+    prior = F.when(spans_leap_day, leap).otherwise(common)
+    return dense.select(group, day, amount, *windows, prior.alias("prior_year_to_date"))
 
 
 def choose_views(finest: DataFrame, dimensions: Sequence[str], count: str, picks: int) -> DataFrame:
     """Greedily pick the summaries that save most rows read (Harinarayan, Rajaraman and Ullman, 1996).
 
-    ``finest`` holds the ``count`` of facts per combination of all dimensions.
-    Bit i of ``view_code`` stands for ``dimensions[i]``. Spark measures the size of every view; the choice
-    among those 2^n numbers assumes that each view is queried equally often.
+    ``finest`` holds the ``count`` of facts per combination of all dimensions. Bit i of ``view_code``
+    stands for ``dimensions[i]``. Spark measures the size of every view; the choice among those 2^n
+    numbers assumes that each view is queried equally often.
     """
     views = subsets(dimensions)
     row_count = finest.agg(sum_counts(count)).first()[0]

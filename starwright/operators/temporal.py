@@ -41,7 +41,7 @@ def as_of_join(
     Both sides name ``key`` and ``time`` alike. ``tiebreaks`` lists the columns, of either side, that
     tell apart rows of one key and time; among such changes the highest wins.
     """
-    boxed = changes.where(present(time)).withColumn(value, F.struct(value))
+    boxed = _only(changes, *key, time, value, *tiebreaks).where(present(time)).withColumn(value, F.struct(value))
     rows = interleave(facts, boxed, key, time, tiebreaks).scan(_found=last_known(value)).rows
     return rows.where("is_fact").select(*facts.columns, F.col("_found")[value].alias(value))
 
@@ -60,7 +60,8 @@ def as_known_join(
     One pass settles the facts for which the last change was known already, or none was. Only the
     others search further back, at a cost logarithmic in the length of their key's history.
     """
-    boxed = changes.where(present(time, known)).withColumn(value, F.struct(known, value))
+    changes = _only(changes, *key, time, known, value, *tiebreaks).where(present(time, known))
+    boxed = changes.withColumn(value, F.struct(known, value))
     scanned = interleave(facts, boxed, key, time, tiebreaks).scan(
         _changes_so_far=running_sum(F.when(~F.col("is_fact"), 1)),
         _found=last_known(value),
@@ -173,3 +174,8 @@ def carry_forward(rows: DataFrame, key: Sequence[str], date: str, max_days: int,
     """
     days = F.sequence(F.col(date), F.date_add(date, max_days))
     return latest(rows.withColumn(day, F.explode(days)), [*key, day], [date])
+
+
+def _only(rows: DataFrame, *wanted: str) -> DataFrame:
+    """Those of the wanted columns that the rows have, so that no other can clash with a fact's."""
+    return rows.select(*(name for name in rows.columns if name in wanted))

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.conditions import present
-from starwright.operators.integrity import dependency_violations, reference_coverage, rule_outcomes, total_mismatches
+from starwright.operators.integrity import (
+    dependency_violations,
+    grain_violations,
+    reference_coverage,
+    rule_outcomes,
+    total_mismatches,
+)
 from starwright.operators.profiling import silent_periods
 from starwright.operators.relational import lookup, stack
 from starwright.sources.staging import current_invoices, distinct_lines
@@ -36,15 +42,8 @@ def audit_grain(spark: SparkSession, source: str) -> DataFrame:
     The ``cause`` is a ``redelivery`` of one line, a ``collision`` of different lines, or ``both``. The
     first is cured by removing repeats; the second means that the declared grain is wrong.
     """
-    grain = ["invoice_id", "line_no"]
-    lines = INVOICE_LINES.read(spark, source).groupBy(*grain, "line_id").count()
-    keys = lines.groupBy(*grain).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_lines"))
-    cause = (
-        F.when(F.col("distinct_lines") == 1, "redelivery")
-        .when(F.col("distinct_lines") == F.col("row_count"), "collision")
-        .otherwise("both")
-    )
-    return keys.where(F.col("row_count") > 1).withColumn("cause", cause)
+    violations = grain_violations(INVOICE_LINES.read(spark, source), ["invoice_id", "line_no"], INVOICE_LINES.identity)
+    return violations.withColumnRenamed("distinct_rows", "distinct_lines")
 
 
 def audit_references(spark: SparkSession, source: str) -> DataFrame:

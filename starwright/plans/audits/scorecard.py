@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import sum_counts
-from starwright.functions.conditions import differs
+from starwright.functions.conditions import any_of, differs
 from starwright.functions.numbers import or_zero
+from starwright.operators.integrity import key_usage
 from starwright.operators.relational import labelled_rows, lookup, stack
 from starwright.plans.audits.integrity import amount_adds_up
+from starwright.session import concurrently
+from starwright.sources.scratch import materialize
 from starwright.sources.staging import current_invoices, distinct_lines
 from starwright.sources.store import Store
 from starwright.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS, INVOICE_LINES, INVOICES, PRODUCTS, read_all_checked
@@ -26,6 +29,7 @@ def audit_warehouse(spark: SparkSession, source: str, output: str | None = None)
     )
     headers = current_invoices(spark, source, "total")
     findings = [
+        _repeat_findings(lines),
         _line_findings(lines, {"invoice_id": invoices, "product_id": products, "account_id": accounts}),
         _invoice_findings(headers, distinct_lines(spark, source, "invoice_id", "amount")),
         _hierarchy_findings(products),
@@ -46,21 +50,29 @@ def audit_warehouse(spark: SparkSession, source: str, output: str | None = None)
     return store.read("scorecard")
 
 
+def _repeat_findings(lines: DataFrame) -> DataFrame:
+    return _findings(lines.groupBy("line_id").count(), "line_id", line_repeats=F.col("count") - 1)
+
+
 def _line_findings(lines: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    adds_up = amount_adds_up().eqNullSafe(True).alias("adds_up")
-    lines = lines.groupBy("line_id", *parents, adds_up).agg(F.count("*").alias("copies"))
-    for key, parent in parents.items():
-        lines = lookup(lines, parent.select(key).distinct().withColumn(f"known_{key}", F.lit(True)), [key])
-    copies = F.col("copies")
-    return _findings(
-        lines,
-        "line_id",
-        line_repeats=copies - 1,
-        line_invoice=F.when(F.isnull("known_invoice_id"), copies),
-        line_product=F.when(F.isnull("known_product_id"), copies),
-        line_account=F.when(F.isnull("known_account_id"), copies),
-        line_amount=F.when(~F.col("adds_up"), copies),
-    )
+    """Lines meet only the orphaned keys. Those are usually few enough for Spark to broadcast, unlike parents."""
+
+    def orphans(key: str) -> DataFrame:
+        unmatched = key_usage(lines, key, parents[key], key).where(~F.col("matched"))
+        return materialize(unmatched.select(key, F.lit(True).alias(f"orphaned_{key}")), "orphans")
+
+    marked = lines
+    for key, keys in zip(parents, concurrently(lines.sparkSession, orphans, parents), strict=True):
+        marked = lookup(marked, keys, [key], nulls_match=True)
+    fails = {
+        "line_invoice": F.col("orphaned_invoice_id"),
+        "line_product": F.col("orphaned_product_id"),
+        "line_account": F.col("orphaned_account_id"),
+        "line_amount": ~amount_adds_up().eqNullSafe(True),
+    }
+    failing = marked.where(any_of(fails.values())).groupBy("line_id")
+    failing = failing.agg(*(F.count_if(condition).alias(check) for check, condition in fails.items()))
+    return _findings(failing, "line_id", **{check: F.col(check) for check in fails})
 
 
 def _invoice_findings(headers: DataFrame, lines: DataFrame) -> DataFrame:

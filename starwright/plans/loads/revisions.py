@@ -50,7 +50,7 @@ def upsert_headers(commit: Commit, batch: DataFrame) -> None:
         revisions_seen=F.sum("revisions_seen"),
     )
     effect = _count_changes(stored, folders.restate("headers", merged))
-    loaded_until = F.lit(commit.progress.get("loaded_until")).cast("timestamp_ntz")
+    loaded_until = F.lit(commit.progress.get("finished_until")).cast("timestamp_ntz")
     commit.append("batch_log", effect.select(loaded_until.alias("loaded_until"), "*"))
 
 

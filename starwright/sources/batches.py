@@ -1,7 +1,8 @@
-"""Taking a staging table in batches, in the order in which its rows arrived."""
+"""Taking staging tables in batches, in the order in which their rows arrived."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,35 +20,42 @@ class ArrivalWindow:
     column: str
     after: str | None
     until: str | None
+    rows_until: int
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that arrived in this window, and any with a null arrival, for checks to reject."""
-        in_time = F.col(self.column) <= _typed(rows, self.column, self.until)
-        return rows.where(F.isnull(self.column) | (in_time & _is_after(rows, self.column, self.after)))
+        in_window = _arrived_by(rows, self.column, self.until) & ~_arrived_by(rows, self.column, self.after)
+        return rows.where(F.isnull(self.column) | in_window)
 
+    def progress(self) -> dict:
+        """What to record once the window is finished, for ``pending_windows`` to resume from."""
+        return {"finished_until": self.until, "finished_rows": self.rows_until}
 
-def pending_windows(
-    tables: Sequence[DataFrame], column: str, batches: int, finished_until: str | None
-) -> list[ArrivalWindow]:
-    """Cut the tables' range of ``column`` into equal windows, and return those not yet finished.
 
-    The column is a timestamp or sequence number that never falls as rows are added. Tables without rows
-    give one empty window, so that a first run still creates its output.
+def pending_windows(rows: DataFrame, column: str, batches: int, progress: dict) -> list[ArrivalWindow]:
+    """Cut the range of ``column``, a timestamp or sequence number, into equal windows; return the unfinished.
+
+    If the finished part no longer has the number of rows that it had, it has changed behind the load's
+    back, and all windows are returned again. So processing a row twice must do no harm. A table without
+    rows gives one empty window, so that a first run still creates its output.
     """
-    bounds = [
-        rows.agg(F.min(column), F.max(column), F.min(F.when(_is_after(rows, column, finished_until), F.col(column))))
-        for rows in tables
-    ]
-    bounds = [tuple(row) for rows in bounds if (row := rows.first())[0] is not None]
-    if not bounds:
-        return [] if finished_until else [ArrivalWindow(column, None, None)]
-    unfinished = [first_pending for _, _, first_pending in bounds if first_pending is not None]
-    if not unfinished:
+    finished_until = progress.get("finished_until")
+    is_finished = _arrived_by(rows, column, finished_until)
+    first, last, first_pending, finished_rows = rows.agg(
+        F.min(column), F.max(column), F.min(F.when(~is_finished, F.col(column))), F.count_if(is_finished)
+    ).first()
+    if first is None:
+        return [] if finished_until else [ArrivalWindow(column, None, None, 0)]
+    if finished_rows != progress.get("finished_rows", 0):
+        finished_until, first_pending = None, first
+    if first_pending is None:
         return []
-    first, last = min(row[0] for row in bounds), max(row[1] for row in bounds)
+
     ends = [first + (last - first) * step // batches for step in range(1, batches + 1)]
-    ends = [str(end) for end in ends if end >= min(unfinished)]
-    return [ArrivalWindow(column, after, until) for after, until in zip([finished_until, *ends], ends, strict=False)]
+    ends = [str(end) for end in ends if end >= first_pending]
+    counts = rows.agg(*(F.count_if(_arrived_by(rows, column, end)) for end in ends)).first()
+    bounds = pairwise([finished_until, *ends])
+    return [ArrivalWindow(column, after, until, count) for (after, until), count in zip(bounds, counts, strict=True)]
 
 
 def load_in_batches(
@@ -59,15 +67,11 @@ def load_in_batches(
     with exactly the first unfinished batch.
     """
     rows = table.check_columns(store.spark.read.parquet(table.path(source)))
-    for window in pending_windows([rows], "loaded_at", batches, store.progress.get("loaded_until")):
+    for window in pending_windows(rows, "loaded_at", batches, store.progress):
         batch = table.check(window.select(rows))
-        with store.commit(loaded_until=window.until) as commit:
+        with store.commit(**window.progress()) as commit:
             merge(commit, batch)
 
 
-def _typed(rows: DataFrame, column: str, text: str | None) -> Column:
-    return F.lit(text).cast(rows.schema[column].dataType)
-
-
-def _is_after(rows: DataFrame, column: str, text: str | None) -> Column:
-    return F.lit(True) if text is None else F.col(column) > _typed(rows, column, text)
+def _arrived_by(rows: DataFrame, column: str, bound: str | None) -> Column:
+    return F.lit(False) if bound is None else F.col(column) <= F.lit(bound).cast(rows.schema[column].dataType)

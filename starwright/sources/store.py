@@ -89,6 +89,14 @@ class Store:
             raise MissingTable(f"{self.path} has no table {table}, only: {', '.join(self.tables) or 'none'}")
         return _paths(self.path, self._manifest["tables"][table], folders)
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that were once published and no longer are; they can go when no reader still uses them."""
+        manifests = (json.loads(self._manifests.read_text(name)) for name in self._manifests.names())
+        earlier = (manifest for manifest in manifests if manifest["version"] < self._manifest["version"])
+        entries = (entry for manifest in earlier for entry in manifest["tables"].values())
+        once = {path for entry in entries for path in _paths(self.path, entry)}
+        return sorted(once.difference(*map(self.paths, self.tables)))
+
     def new_path(self, name: str) -> str:
         """An unused path below the output, for files that are not a table."""
         return f"{self.path}/{_unused(name)}"

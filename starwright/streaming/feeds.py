@@ -5,19 +5,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.errors import PublishConflict
+from starwright.operators.relational import stack
 from starwright.session import configured
 from starwright.sources.batches import DEFAULT_BATCHES, pending_windows
 from starwright.sources.store import Commit, Store
 from starwright.sources.tables import Table
 
 MAX_BATCH_BYTES_SETTING = "spark.starwright.maxBatchBytes"
-_DEFAULT_MAX_BATCH_BYTES = 256 * 2**30
+_DEFAULT_MAX_BATCH_BYTES = str(256 * 2**30)
 
 
-def read_feed(spark: SparkSession, table: Table, inbox: str) -> DataFrame:
-    """Stream the Parquet files that are delivered to ``<inbox>/<table name>/<any folder>/``."""
-    max_bytes = spark.conf.get(MAX_BATCH_BYTES_SETTING, str(_DEFAULT_MAX_BATCH_BYTES))
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_bytes)
+def read_feed(spark: SparkSession, table: Table, inbox: str, *, in_order: bool = False) -> DataFrame:
+    """Stream the Parquet files that are delivered to ``<inbox>/<table name>/<any folder>/``.
+
+    A large backlog is taken in several batches, unless it is needed ``in_order``: the files within a
+    delivery have no order, so a cut between them could put earlier rows in a later batch.
+    """
+    reader = spark.readStream.schema(table.schema)
+    if not in_order:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(MAX_BATCH_BYTES_SETTING, _DEFAULT_MAX_BATCH_BYTES))
     return reader.parquet(f"{inbox}/{table.name}/*")
 
 
@@ -65,12 +71,13 @@ def replay(
     spark = store.spark
     inbox = Store(spark, f"{store.path}/inbox")
     rows = {table.name: table.read_checked(spark, source) for table in tables}
-    windows = pending_windows(list(rows.values()), arrival, DEFAULT_BATCHES, inbox.progress.get("delivered_until"))
+    arrivals = stack(table_rows.select(arrival) for table_rows in rows.values())
+    windows = pending_windows(arrivals, arrival, DEFAULT_BATCHES, inbox.progress)
     if windows and inbox.progress.get("closed"):
         raise PublishConflict(f"{inbox.path} was closed before the source's newest rows came; use a new output.")
     for number, window in enumerate(windows, start=1):
         closes = close is not None and number == len(windows)
-        with inbox.commit(delivered_until=window.until, closed=closes and bool(window.until)) as delivery:
+        with inbox.commit(**window.progress(), closed=closes and bool(window.until)) as delivery:
             for name, table_rows in rows.items():
                 delivery.append(name, window.select(table_rows))
             if closes:

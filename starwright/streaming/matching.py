@@ -63,7 +63,7 @@ def follow_lines_and_headers(
 
 def close_feeds(delivery: Commit) -> None:
     """Move the clock well past the last delivery, so that the lines still waiting are settled as orphans."""
-    end = literal_rows(delivery.store.spark, [(delivery.progress["delivered_until"],)], "end string")
+    end = literal_rows(delivery.store.spark, [(delivery.progress["finished_until"],)], "end string")
     later = F.col("end").cast("timestamp_ntz") + 2 * F.expr(MAX_WAIT)
     delivery.append(CLOCK.name, end.where(F.isnotnull("end")).select(later.alias("loaded_at")))
 
@@ -78,8 +78,9 @@ def _watermarked(spark: SparkSession, table: Table, inbox: str) -> DataFrame:
     Clock rows have no line id or revision. They need some invoice id, or Spark would filter them out
     before they reach the watermark.
     """
-    rows = read_feed(spark, table, inbox).select(*dict.fromkeys([*table.identity, "invoice_id", "loaded_at"]))
-    ticks = read_feed(spark, CLOCK, inbox).withColumn("invoice_id", F.lit(-(2**63)))
+    columns = dict.fromkeys([*table.identity, "invoice_id", "loaded_at"])
+    rows = read_feed(spark, table, inbox, in_order=True).select(*columns)
+    ticks = read_feed(spark, CLOCK, inbox, in_order=True).withColumn("invoice_id", F.lit(-(2**63)))
     timed = stack([rows, ticks]).withColumn("event_time", _event_time(F.col("loaded_at")))
     return timed.withWatermark("event_time", ALLOWED_DISORDER).dropDuplicates([*table.identity, "event_time"])
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from starwright.operators.ordered import MIN_SLICE_ROWS_SETTING
 from starwright.session import build_session, configured
-from tests.warehouses import awkward_tables, write_warehouse
+from tests.warehouses import EXTREME_TIMES, awkward_tables, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # A join that has lost its keys should fail, not merely be slow.
+        "spark.sql.crossJoin.enabled": "false",
         # No result may depend on the session's zone, so tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -57,6 +59,11 @@ def awkward(tmp_path_factory) -> str:
     return write_warehouse(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def extreme_times(tmp_path_factory) -> str:
+    return write_warehouse(tmp_path_factory.mktemp("extreme"), **awkward_tables(seed=4, times=EXTREME_TIMES))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_warehouse(tmp_path_factory.mktemp("empty"))

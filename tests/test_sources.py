@@ -56,10 +56,16 @@ def test_csv_files_keep_every_text(spark, output):
     assert_rows(read_text_csv(spark, output, ["n", "a", "b"]), rows)
 
 
-def test_arrival_windows_cover_exactly_the_unfinished_rows(spark):
+@pytest.mark.parametrize(
+    ("finished_until", "finished_rows", "sizes"),
+    [(None, 0, [4, 3, 3]), ("3", 4, [3, 3]), ("7", 8, [2]), ("9", 10, []), ("9", 9, [4, 3, 3])],
+    ids=["first run", "after a stop", "grown source", "nothing new", "a row slipped in behind"],
+)
+def test_arrival_windows_cover_the_unfinished_rows(spark, finished_until, finished_rows, sizes):
     rows = spark.range(10)
-    for finished_until, sizes in [(None, [4, 3, 3]), ("3", [3, 3]), ("7", [2]), ("9", [])]:
-        assert [window.select(rows).count() for window in pending_windows([rows], "id", 3, finished_until)] == sizes
+    windows = pending_windows(rows, "id", 3, {"finished_until": finished_until, "finished_rows": finished_rows})
+    assert [window.select(rows).count() for window in windows] == sizes
+    assert not windows or pending_windows(rows, "id", 3, windows[-1].progress()) == []
 
 
 def test_tables_appear_together_or_not_at_all(spark, output):
@@ -88,6 +94,7 @@ def test_restating_folders_can_empty_them_and_spares_the_rest(spark, output):
     with store.commit() as commit:
         commit.restate("days", days.limit(0), layout, ["2024-02-01", "none"])
     assert store.paths("days") == january and rows_of(store.read("days")) == [(date(2024, 1, 5),)]
+    assert [path.rpartition("/")[2] for path in store.superseded_paths()] == ["month=2024-02-01", "month=none"]
 
 
 def test_appending_other_columns_is_refused(spark, output):

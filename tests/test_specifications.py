@@ -34,3 +34,18 @@ def test_job_matches_its_sql(spark, request, name, warehouse):
 )
 def test_slicing_heavy_keys_changes_no_result(spark, tiny_slices, awkward, name):
     assert_matches_sql(JOBS[name](spark, awkward), JOBS[name], awkward)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "accumulating_snapshot",
+        "audit_version_join",
+        "bitemporal_history",
+        "lookup_version",
+        "refresh_monthly_summary",
+        "stream_match_headers",
+    ],
+)
+def test_times_from_year_1_to_9999(spark, extreme_times, name):
+    assert_matches_sql(JOBS[name](spark, extreme_times), JOBS[name], extreme_times)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from starwright.errors import PublishConflict
 from starwright.plans.history.lookups import version_timeline
+from starwright.session import configured
 from starwright.sources.store import Store
 from starwright.sources.tables import ACCOUNT_LOG, ACCOUNT_VERSIONS, EVENTS, INVOICE_LINES, PRODUCTS, STOCK_COUNTS
 from starwright.streaming import dimensions, facts, matching
+from starwright.streaming.feeds import MAX_BATCH_BYTES_SETTING
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import stopped_at_commit
 from tests.warehouses import day, write_warehouse
@@ -61,6 +63,16 @@ def test_matches_span_deliveries_and_the_last_line_is_settled(spark, tmp_path, o
         matching.stream_match_headers(spark, grown, output)
 
 
+@pytest.mark.parametrize("job", [facts.stream_daily_totals, matching.stream_match_headers])
+def test_deliveries_larger_than_a_batch_lose_nothing(spark, tmp_path, job):
+    times = [day(number) for number in (9, 1, 3, 2, 8, 1)]
+    lines = [{"line_id": n, "invoice_id": 7, "sold_at": day(1), "loaded_at": time} for n, time in enumerate(times)]
+    headers = [{"invoice_id": 7, "revision": n, "loaded_at": time} for n, time in enumerate(times)]
+    source = write_warehouse(tmp_path / "source", invoice_lines=lines, invoices=headers)
+    with configured(spark, {MAX_BATCH_BYTES_SETTING: "1", "spark.sql.files.maxRecordsPerFile": "2"}):
+        assert_matches_sql(job(spark, source), job, source)
+
+
 def test_a_follower_takes_files_from_any_producer(spark, awkward, tmp_path, output):
     timeline = version_timeline(ACCOUNT_VERSIONS.read(spark, awkward))
     follow = partial(facts.follow_lines, spark, str(tmp_path), output, timeline, PRODUCTS.read(spark, awkward))

@@ -35,6 +35,9 @@ ANCHORS = [
 OFFSETS = [timedelta(microseconds=n) for n in (0, 0, -1, 59_999_999, 3_600_000_000, 3_600_000_001)]
 OFFSETS += [timedelta(days=n) for n in (3, 7, 8)]
 TIMES = [anchor + offset for anchor in ANCHORS for offset in OFFSETS]
+# The ends of the calendar, a day that the Gregorian reform left out, and the instants around 1970.
+EXTREME_TIMES = [datetime.min, datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(1970, 1, 1)]
+EXTREME_TIMES += [datetime(2024, 12, 1), datetime(2262, 4, 12), datetime(9999, 12, 31, 23), datetime.max]
 AMOUNTS = [Decimal(text) for text in ("0", "0.01", "0.02", "-0.01", "1", "3.33", "-7.5", "5000", "25000")]
 AMOUNTS += [Decimal("9999999999999999.99"), Decimal("-9999999999999999.99")]
 CITIES = ["Oslo", "oslo", " Oslo", "OSLO ", "New  Town", "New Town", "Malmö", "Malmo\N{COMBINING DIAERESIS}"]
@@ -73,7 +76,7 @@ def write_warehouse(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
-def awkward_tables(seed: int) -> dict[str, list[dict]]:
+def awkward_tables(seed: int, times: list[datetime] = TIMES) -> dict[str, list[dict]]:
     """Random tables drawn from few and extreme values, so that nulls, ties, repeats and hot keys abound."""
     dice = random.Random(seed)
 
@@ -99,18 +102,18 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "invoice_lines": redelivered(
             draw(
                 tables.INVOICE_LINES, 400, invoice_id=invoices, line_no=[1, 2, 3], account_id=accounts,
-                product_id=products, depot_code=DEPOTS, sold_at=TIMES, quantity=[0, 1, 1, -2, 2**31 - 1],
-                unit_price=AMOUNTS, discount=AMOUNTS[:2], amount=AMOUNTS, loaded_at=TIMES,
+                product_id=products, depot_code=DEPOTS, sold_at=times, quantity=[0, 1, 1, -2, 2**31 - 1],
+                unit_price=AMOUNTS, discount=AMOUNTS[:2], amount=AMOUNTS, loaded_at=times,
             )
         ),
         "invoices": redelivered(
             draw(
                 tables.INVOICES, 220, invoice_id=invoices + [80, 81], revision=[-1, 0, 1, 2, 3, 4], account_id=accounts,
-                depot_code=DEPOTS, depot_name=CITIES, depot_region=["", "N", "S "], issued_at=TIMES,
+                depot_code=DEPOTS, depot_name=CITIES, depot_region=["", "N", "S "], issued_at=times,
                 time_zone=["Europe/Berlin", "America/New_York", "Asia/Kathmandu", "UTC", "europe/berlin", "A/B"],
                 due_date=[date(1900, 1, 1), date(2024, 2, 29), date(9999, 12, 31)], status=["open", "void", "Void "],
                 channel=["web", " WEB", ""], terms=["cash"], rush=["Y", " no", "1", "maybe"], total=AMOUNTS,
-                currency=["EUR", " usd", "XXX"], freight=AMOUNTS, note=["x"], loaded_at=TIMES,
+                currency=["EUR", " usd", "XXX"], freight=AMOUNTS, note=["x"], loaded_at=times,
             )
         ),
         "accounts": draw(
@@ -121,28 +124,28 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "account_log": redelivered(
             draw(
-                tables.ACCOUNT_LOG, 260, account_id=accounts, op=["I", "U", "U", "U", "D", "d"], changed_at=TIMES,
+                tables.ACCOUNT_LOG, 260, account_id=accounts, op=["I", "U", "U", "U", "D", "d"], changed_at=times,
                 name=names, segment=SEGMENTS, city=["Oslo"], credit_limit=AMOUNTS, risk_score=[0, 29, 30, 60],
-                loaded_at=TIMES,
+                loaded_at=times,
             )
         ),
         "account_versions": draw(
-            tables.ACCOUNT_VERSIONS, 160, account_id=accounts, valid_from=TIMES, is_current=[True, False],
-            valid_to=TIMES + [datetime(2099, 12, 31), None] * 8, name=["Ann", " Ann"], segment=SEGMENTS, city=["Oslo"],
+            tables.ACCOUNT_VERSIONS, 160, account_id=accounts, valid_from=times, is_current=[True, False],
+            valid_to=times + [datetime(2099, 12, 31), None] * 8, name=["Ann", " Ann"], segment=SEGMENTS, city=["Oslo"],
         ),
         "products": draw(
             tables.PRODUCTS, 15, sku=list("abcdef"), name=names, brand=["x", "y"], subcategory=list("sStu"),
             category=["Tools", "tools", "Paint"], department=["Home", "Yard"], list_price=AMOUNTS, description=CITIES,
         ),
         "product_attributes": draw(
-            tables.PRODUCT_ATTRIBUTES, 200, product_id=products, set_at=TIMES[:3],
+            tables.PRODUCT_ATTRIBUTES, 200, product_id=products, set_at=times[:3],
             attr_name=["color", " Color", "material", "weight_g", "PACK_SIZE", "hazardous", "origin", ""],
             attr_value=INTEGER_TEXTS + ["Red ", "N/A", "YES", "0", "1"],
         ),
         "stock_counts": redelivered(
             draw(
-                tables.STOCK_COUNTS, 200, depot_code=DEPOTS, product_id=products[:-8] + [99], counted_at=TIMES,
-                on_hand=[0, 5, -3, 2**31 - 1, -(2**31)], loaded_at=TIMES,
+                tables.STOCK_COUNTS, 200, depot_code=DEPOTS, product_id=products[:-8] + [99], counted_at=times,
+                on_hand=[0, 5, -3, 2**31 - 1, -(2**31)], loaded_at=times,
             )
         ),
         "payment_extract": draw(
@@ -152,7 +155,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "shipment_events": redelivered(
             draw(
-                tables.SHIPMENT_EVENTS, 240, invoice_id=invoices, occurred_at=TIMES, payload=PAYLOADS, loaded_at=TIMES,
+                tables.SHIPMENT_EVENTS, 240, invoice_id=invoices, occurred_at=times, payload=PAYLOADS, loaded_at=times,
                 milestone=["picked", "Shipped ", "shipped", "DELIVERED", "returned", "lost"],
             )
         ),
@@ -161,16 +164,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             department=["ALL", "all", "Home", "Yard"], **dict.fromkeys(tables.BUDGET_MONTHS, AMOUNTS),
         ),
         "fx_rates": draw(
-            tables.FX_RATES, 30, currency=["EUR", "USD", "usd"], rate_date=[time.date() for time in TIMES],
+            tables.FX_RATES, 30, currency=["EUR", "USD", "usd"], rate_date=[time.date() for time in times],
             rate=[Decimal(text) for text in ("0", "-1", "0.5", "1.5", "999999999999.999999")],
         ),
         "events": redelivered(
             draw(
-                tables.EVENTS, 260, event_id=range(60), ts=TIMES, user_id=[1, 1, 1, 2, 3, 9000], event_type=list("aab")
+                tables.EVENTS, 260, event_id=range(60), ts=times, user_id=[1, 1, 1, 2, 3, 9000], event_type=list("aab")
             )
         ),
         "orders": draw(
-            tables.ORDERS, 60, o_custkey=range(12), o_orderdate=TIMES,
+            tables.ORDERS, 60, o_custkey=range(12), o_orderdate=times,
             o_totalprice=[1.005, -1.005, 2.675, 0.004, 1e15, 1e16, float("nan"), float("inf")],
         ),
         "lineitem": redelivered(
