@@ -11,7 +11,7 @@ from starwright.plans.learning import categories, twins, volumes
 from starwright.plans.loads import accounts, extracts, lines, revisions, star
 from starwright.plans.profiling import columns, estimates, structure
 from starwright.plans.reports import comparisons, open_items, totals
-from starwright.streaming import dimensions, facts, matching
+from starwright.streaming import dimensions, facts, matching, monitoring
 
 JOBS_BY_TOPIC: dict[str, list[Callable]] = {
     "Audits": [
@@ -117,6 +117,7 @@ JOBS_BY_TOPIC: dict[str, list[Callable]] = {
         facts.stream_daily_totals,
         facts.stream_stock_balance,
         matching.stream_match_headers,
+        monitoring.stream_feed_health,
     ],
     "Learning": [categories.predict_product_category, twins.match_duplicate_accounts, volumes.forecast_load_volume],
 }

@@ -39,6 +39,11 @@ def since_epoch(time: Column) -> Column:
     return time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def epoch_micros(time: Column) -> Column:
+    """The microseconds since 1970."""
+    return F.call_function("div", since_epoch(time), F.expr("INTERVAL 1 MICROSECOND"))
+
+
 def just_before(time: Column) -> Column:
     """The last representable instant before a timestamp or interval."""
     return time - F.expr("INTERVAL 1 MICROSECOND")

@@ -21,6 +21,7 @@ class TouchedFolders:
     """The folders that a batch falls into. All other folders are neither read nor rewritten."""
 
     commit: Commit
+    batch: DataFrame
     layout: Layout
     labels: Sequence[str]
 
@@ -28,7 +29,7 @@ class TouchedFolders:
     def by_month(cls, commit: Commit, batch: DataFrame, time: str) -> "TouchedFolders":
         """For tables filed by the month of ``time``."""
         layout = Layout.by_month(time)
-        return cls(commit, layout, layout.folders_of(batch))
+        return cls(commit, batch, layout, layout.folders_of(batch))
 
     @classmethod
     def by_key_range(cls, commit: Commit, batch: DataFrame, key: str, table: str) -> "TouchedFolders":
@@ -38,16 +39,24 @@ class TouchedFolders:
         over all folders.
         """
         layout = commit.store.layout(table) or _key_ranges(batch, key)
-        return cls(commit, layout, layout.folders_of(batch))
+        return cls(commit, batch, layout, layout.folders_of(batch))
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """The table's rows in these folders as last published; see ``Store.read``."""
         return self.commit.store.read(table, self.labels, like=like)
 
-    def unseen(self, table: str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """The distinct ``rows`` that the table does not hold yet."""
-        seen = self.read(table, like=rows).select(*identity)
-        return rows.distinct().join(seen, list(identity), "anti")
+    def unseen(self, table: str, rows: DataFrame, identity: Sequence[str], arrival: str | None = None) -> DataFrame:
+        """The ``rows`` whose ``identity`` the table does not hold yet.
+
+        If copies of a row share an ``arrival`` time, stored rows older than the whole batch need not be
+        compared. For a feed that is mostly in order, that leaves next to nothing to shuffle.
+        """
+        if table not in self.commit.store.tables:
+            return rows
+        seen = self.read(table)
+        if arrival:
+            seen = seen.where(F.col(arrival) >= self.batch.agg(F.min(arrival)).scalar())
+        return rows.join(seen.select(*identity), list(identity), "anti").select(rows.columns)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` as new files, and return them."""

@@ -37,7 +37,7 @@ def merge_account_changes(commit: Commit, batch: DataFrame) -> None:
     """Merge one batch of the change feed. A version whose account and start survive keeps its key."""
     batch = batch.select("change_id", "account_id", "op", "changed_at", "name", *TRACKED)
     folders = TouchedFolders.by_key_range(commit, batch, "account_id", "changes")
-    new = folders.append("changes", folders.unseen("changes", batch, ["change_id"]))
+    new = folders.append("changes", folders.unseen("changes", batch.distinct(), ["change_id"]))
     accounts = new.select("account_id").distinct()
     earlier = lookup(folders.read("changes", like=new), accounts, ["account_id"], "semi")
     versions = _account_versions(stack([earlier, new]))

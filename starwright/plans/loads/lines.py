@@ -45,8 +45,8 @@ def backfill_late_partitions(
 
 def backfill(commit: Commit, lines: DataFrame) -> None:
     """Restate the month folders for which ``lines`` has something new."""
-    new = TouchedFolders.by_month(commit, lines, "sold_at").unseen("fact_line", lines, ["line_id"])
-    new = materialize(new, "new-lines")
+    candidates = TouchedFolders.by_month(commit, lines, "sold_at")
+    new = materialize(candidates.unseen("fact_line", lines.distinct(), ["line_id"], "loaded_at"), "new-lines")
     months = TouchedFolders.by_month(commit, new, "sold_at")
     months.restate("fact_line", stack([months.read("fact_line", like=new), new]))
 

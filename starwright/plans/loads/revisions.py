@@ -35,7 +35,7 @@ def upsert_invoice_headers(
 def upsert_headers(commit: Commit, batch: DataFrame) -> None:
     """Upsert one batch of revisions, and log how many invoices it inserted, updated and deleted."""
     folders = TouchedFolders.by_key_range(commit, batch, "invoice_id", "headers")
-    new = materialize(folders.unseen("revisions", batch, INVOICES.identity), "revisions")
+    new = materialize(folders.unseen("revisions", batch.distinct(), INVOICES.identity), "revisions")
     folders.append("revisions", new.select(*INVOICES.identity))
 
     new = new.withColumns(

@@ -18,10 +18,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keep the state of stream joins on disk, where it can outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Batches and passes repeat the same plans; these two let them share generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

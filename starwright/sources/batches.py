@@ -1,5 +1,6 @@
 """Taking staging tables in batches, in the order in which their rows arrived."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -27,6 +28,10 @@ class ArrivalWindow:
         in_window = _arrived_by(rows, self.column, self.until) & ~_arrived_by(rows, self.column, self.after)
         return rows.where(F.isnull(self.column) | in_window)
 
+    def name(self) -> str:
+        """A folder name that is the same whenever the same window is cut again."""
+        return re.sub(r"[ :.]", "-", f"{self.after or 'start'}_to_{self.until}_{self.rows_until}")
+
     def progress(self) -> dict:
         """What to record once the window is finished, for ``pending_windows`` to resume from."""
         return {"finished_until": self.until, "finished_rows": self.rows_until}

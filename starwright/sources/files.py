@@ -20,6 +20,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name, visible or not."""
+        return self._file_system.exists(self._path_class(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._file_system.open(self._path_class(self._path, name))
@@ -37,4 +41,4 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._file_system.exists(target) and self._file_system.rename(draft, target)
+        return not self.has(name) and self._file_system.rename(draft, target)

@@ -39,20 +39,22 @@ def follow_lines(spark: SparkSession, inbox: str, output: str, timeline: DataFra
     """
     product_keys = products.select("product_id", F.col("product_id").alias("product_key"))
 
+    def with_keys(lines: DataFrame) -> DataFrame:
+        keyed = with_version_at_sale(lines, timeline).join(product_keys, "product_id", "left")
+        return keyed.select(
+            *lines.columns,
+            key_or_unknown("version.account_sk").alias("account_sk"),
+            key_or_unknown("product_key").alias("product_key"),
+        )
+
     def load(commit: Commit, batch: DataFrame) -> None:
         rejected = batch.where(F.isnotnull("reason"))
-        by_arrival = TouchedFolders.by_month(commit, rejected, "loaded_at")
-        by_arrival.append("quarantine", by_arrival.unseen("quarantine", rejected, ["line_id"]))
+        months = TouchedFolders.by_month(commit, rejected, "loaded_at")
+        months.append("quarantine", months.unseen("quarantine", rejected.distinct(), ["line_id"]))
 
         sound = batch.where(F.isnull("reason")).drop("reason")
-        by_sale = TouchedFolders.by_month(commit, sound, "sold_at")
-        keyed = with_version_at_sale(by_sale.unseen("fact_line", sound, ["line_id"]), timeline)
-        keyed = keyed.join(product_keys, "product_id", "left").select(
-            *sound.columns,
-            key_or_unknown("version.account_sk").alias("account_sk"),
-            key_or_unknown("product_key").alias("product_key"),
-        )
-        by_sale.append("fact_line", keyed)
+        months = TouchedFolders.by_month(commit, sound, "sold_at")
+        months.append("fact_line", months.unseen("fact_line", with_keys(sound.distinct()), ["line_id"], "loaded_at"))
 
     reason = F.when(F.isnull("sold_at"), "no_time").when(F.isnull("amount"), "no_amount")
     consume(read_feed(spark, INVOICE_LINES, inbox).withColumn("reason", reason), output, load)
@@ -75,7 +77,7 @@ def follow_daily_totals(spark: SparkSession, inbox: str, output: str) -> None:
 
 def _add_to_daily_totals(commit: Commit, batch: DataFrame) -> None:
     ids = TouchedFolders.by_key_range(commit, batch, "line_id", "counted_lines")
-    new = ids.append("counted_lines", ids.unseen("counted_lines", batch, ["line_id"]))
+    new = ids.append("counted_lines", ids.unseen("counted_lines", batch.distinct(), ["line_id"], "loaded_at"))
     is_late = F.datediff("loaded_at", "sale_date") >= REPORTING_DELAY_DAYS
     commit.append("late_lines", new.where(is_late))
 

@@ -4,12 +4,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.errors import PublishConflict
 from starwright.operators.relational import stack
 from starwright.session import configured
 from starwright.sources.batches import DEFAULT_BATCHES, pending_windows
+from starwright.sources.files import Folder
 from starwright.sources.store import Commit, Store
-from starwright.sources.tables import Table
+from starwright.sources.tables import Table, read_all_checked
 
 MAX_BATCH_BYTES_SETTING = "spark.starwright.maxBatchBytes"
 _DEFAULT_MAX_BATCH_BYTES = str(256 * 2**30)
@@ -48,10 +48,10 @@ def consume(
         with store.commit(batch_id=batch_id) as commit:
             apply(commit, batch)
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{output}/_checkpoint")
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(availableNow=True)
     settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     with configured(stream.sparkSession, settings):
-        query = writer.trigger(availableNow=True).start()
+        query = writer.start(checkpointLocation=f"{output}/_checkpoint")
     query.awaitTermination()
 
 
@@ -61,28 +61,28 @@ def replay(
     tables: Sequence[Table],
     follow: Callable[[SparkSession, str, str], None],
     arrival: str = "loaded_at",
-    close: Callable[[Commit], None] | None = None,
 ) -> Store:
     """Deliver staging tables to ``<output>/inbox`` in order of ``arrival``, and ``follow`` after each delivery.
 
-    ``close`` may add to the last delivery, after which the inbox takes no more. Deliveries are recorded,
-    so after a stop the replay carries on with the next one. Returns the output in its final state.
+    Deliveries are recorded, so after a stop the replay carries on with the next one. Returns the output
+    in its final state.
     """
     spark = store.spark
     inbox = Store(spark, f"{store.path}/inbox")
-    rows = {table.name: table.read_checked(spark, source) for table in tables}
-    arrivals = stack(table_rows.select(arrival) for table_rows in rows.values())
-    windows = pending_windows(arrivals, arrival, DEFAULT_BATCHES, inbox.progress)
-    if windows and inbox.progress.get("closed"):
-        raise PublishConflict(f"{inbox.path} was closed before the source's newest rows came; use a new output.")
-    for number, window in enumerate(windows, start=1):
-        closes = close is not None and number == len(windows)
-        with inbox.commit(**window.progress(), closed=closes and bool(window.until)) as delivery:
-            for name, table_rows in rows.items():
-                delivery.append(name, window.select(table_rows))
-            if closes:
-                close(delivery)
+    sources = read_all_checked(spark, source, *tables)
+    windows = pending_windows(stack(rows.select(arrival) for rows in sources), arrival, DEFAULT_BATCHES, inbox.progress)
+    if inbox.progress:
+        # An earlier run may have stopped between delivering and consuming.
         follow(spark, inbox.path, store.path)
-    if not windows:
+    for window in windows:
+        with inbox.commit(**window.progress()):
+            for table, rows in zip(tables, sources, strict=True):
+                _deliver_once(window.select(rows), f"{inbox.path}/{table.name}/{window.name()}")
         follow(spark, inbox.path, store.path)
     return Store(spark, store.path)
+
+
+def _deliver_once(rows: DataFrame, path: str) -> None:
+    """Write a delivery, unless a run that stopped before recording it has already done so."""
+    if not Folder(rows.sparkSession, path).has("_SUCCESS"):
+        rows.write.mode("append").parquet(path)

@@ -1,90 +1,93 @@
-"""Checking a reference between two streams, with a watermarked stream-stream join."""
+"""Checking a reference between two streams.
 
-from functools import partial
+Spark's stream-stream join would put every row in its state store and all rows of an invoice in one task.
+Here each micro-batch is an ordinary join, which Spark can split under skew, and only the last hours of
+both feeds are carried over to the next.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import elapsed_seconds
+from starwright.functions.dates import elapsed_seconds, epoch_micros
 from starwright.operators.relational import stack
-from starwright.sources.literals import literal_rows
 from starwright.sources.store import Commit, Store
-from starwright.sources.tables import INVOICE_LINES, INVOICES, Table
+from starwright.sources.tables import INVOICE_LINES, INVOICES
 from starwright.streaming.feeds import consume, read_feed, replay
 
-# A row in this feed says that time has reached its ``loaded_at``, even if both other feeds are silent.
-CLOCK = Table("clock", "loaded_at timestamp_ntz")
-MAX_WAIT = "INTERVAL 1 HOUR"
-ALLOWED_DISORDER = "1 minute"
-# An invoice's lines are spread over this many join keys, and each of its headers is sent to them all.
-SALTS = 4
-MIN_LINES_PER_PARTITION = 60_000
+# Times in this module are microseconds since 1970.
+MAX_WAIT = 3600 * 10**6
+_DAWN = -(2**62)
+_LINE = ("line_id", "invoice_id", "loaded_at")
+_HEADER = ("invoice_id", "revision", "loaded_at")
 
 
 def stream_match_headers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stream lines and headers, and pair those that arrive within an hour; see ``follow_lines_and_headers``."""
-    needed = INVOICE_LINES.read(spark, source).count() // MIN_LINES_PER_PARTITION + 1
-    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    follow = partial(follow_lines_and_headers, state_partitions=partitions)
-    return replay(Store(spark, output), source, [INVOICE_LINES, INVOICES], follow, close=close_feeds).read("matches")
+    store = replay(Store(spark, output), source, [INVOICE_LINES, INVOICES], follow_lines_and_headers)
+    return stack([store.read("settled"), store.read("provisional")]).drop("loaded_at")
 
 
-def follow_lines_and_headers(
-    spark: SparkSession, inbox: str, output: str, salts: int = SALTS, state_partitions: int | None = None
-) -> None:
-    """Append to ``matches`` each line with every revision of its invoice loaded within an hour of it.
+def follow_lines_and_headers(spark: SparkSession, inbox: str, output: str) -> None:
+    """Pair each line with every revision of its invoice loaded within an hour of it, or flag it as an orphan.
 
-    A line that finds none is written as an orphan once both feeds have moved more than an hour past it.
-    Both feeds must arrive in order of ``loaded_at``. ``salts`` must stay the same for one output.
+    A line's result is ``provisional`` until the headers have moved more than an hour past it, and is then
+    appended to ``settled``. Each feed must arrive in order of ``loaded_at``, though one may lag behind the
+    other. Rows that go back in time take no part, and are kept in ``out_of_order``.
     """
-    wait = F.expr(MAX_WAIT)
-    lines = _watermarked(spark, INVOICE_LINES, inbox).withColumns(
-        {"day": F.to_date("loaded_at"), "salt": F.pmod(F.hash("line_id"), F.lit(salts))}
-    )
-    days_in_reach = F.sequence(F.to_date(F.col("loaded_at") - wait), F.to_date(F.col("loaded_at") + wait))
-    headers = (
-        _watermarked(spark, INVOICES, inbox)
-        .withColumn("day", F.explode(days_in_reach))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    same_key = [F.col(f"line.{name}") == F.col(f"header.{name}") for name in ("invoice_id", "day", "salt")]
-    line_time, header_time = F.col("line.event_time"), F.col("header.event_time")
-    in_time = [header_time >= line_time - wait, header_time <= line_time + wait]
-    matches = lines.alias("line").join(headers.alias("header"), same_key + in_time, "left")
-    matches = matches.select(
+    lines = read_feed(spark, INVOICE_LINES, inbox, in_order=True).select(*_LINE, F.lit("lines").alias("feed"))
+    headers = read_feed(spark, INVOICES, inbox, in_order=True).select(*_HEADER, F.lit("headers").alias("feed"))
+    consume(stack([lines, headers]), output, _match_batch)
+
+
+def _match_batch(commit: Commit, batch: DataFrame) -> None:
+    batch, clocks = _advance_clocks(commit, batch)
+
+    def with_carried_over(feed: str, table: str, columns: tuple[str, ...]) -> DataFrame:
+        new = batch.where(F.col("feed") == feed).select(*columns)
+        return stack([commit.store.read(table, like=new).select(*columns), new]).distinct()
+
+    lines = with_carried_over("lines", "provisional", _LINE)
+    headers = with_carried_over("headers", "recent_headers", _HEADER)
+    # Before this time, no further line or copy of one can come, nor a header that would match it.
+    frontier = min(clocks["lines"], clocks["headers"] - MAX_WAIT)
+    commit.append("settled", _match(lines.where(_arrival() < frontier), headers))
+    recent = commit.replace("recent_headers", headers.where(_arrival() >= frontier - MAX_WAIT))
+    commit.replace("provisional", _match(lines.where(_arrival() >= frontier), recent))
+
+
+def _advance_clocks(commit: Commit, batch: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Record the latest arrival in each feed. Returns the rows that are in order, and those times."""
+    before = commit.progress.get("clocks", {"lines": _DAWN, "headers": _DAWN})
+    clock_before = F.when(F.col("feed") == "lines", before["lines"]).otherwise(before["headers"])
+    goes_back = _arrival() < clock_before
+    feeds = batch.groupBy("feed").agg(F.max(F.greatest(_arrival(), clock_before)), F.bool_or(goes_back)).collect()
+    if any(has_disorder for _, _, has_disorder in feeds):
+        commit.append("out_of_order", batch.where(goes_back))
+    commit.progress["clocks"] = before | {feed: clock for feed, clock, _ in feeds}
+    return batch.where(~goes_back), commit.progress["clocks"]
+
+
+def _match(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Join within time slots, so that a line never meets the revisions of its invoice from other hours."""
+
+    def slot(time: Column) -> Column:
+        return time - F.pmod(time, F.lit(2 * MAX_WAIT))
+
+    slots_in_reach = F.array(slot(_arrival() - MAX_WAIT), slot(_arrival() + MAX_WAIT))
+    lines = lines.withColumn("slot", slot(_arrival())).alias("line")
+    headers = headers.withColumn("slot", F.explode(slots_in_reach)).alias("header")
+    line_time, header_time = F.col("line.loaded_at"), F.col("header.loaded_at")
+    same_key = [F.col(f"line.{name}") == F.col(f"header.{name}") for name in ("invoice_id", "slot")]
+    in_time = F.abs(epoch_micros(header_time) - epoch_micros(line_time)) <= MAX_WAIT
+    return lines.join(headers, [*same_key, in_time], "left").select(
         "line_id",
         "revision",
         "line.invoice_id",
-        elapsed_seconds(F.col("line.loaded_at"), F.col("header.loaded_at")).alias("wait_seconds"),
+        elapsed_seconds(line_time, header_time).alias("wait_seconds"),
         F.isnull("revision").alias("is_orphan"),
+        line_time,
     )
-    consume(matches, output, _append_matches, state_partitions)
-
-
-def close_feeds(delivery: Commit) -> None:
-    """Move the clock well past the last delivery, so that the lines still waiting are settled as orphans."""
-    end = literal_rows(delivery.store.spark, [(delivery.progress["finished_until"],)], "end string")
-    later = F.col("end").cast("timestamp_ntz") + 2 * F.expr(MAX_WAIT)
-    delivery.append(CLOCK.name, end.where(F.isnotnull("end")).select(later.alias("loaded_at")))
-
-
-def _append_matches(commit: Commit, batch: DataFrame) -> None:
-    commit.append("matches", batch.where(F.isnotnull("line_id")))
-
-
-def _watermarked(spark: SparkSession, table: Table, inbox: str) -> DataFrame:
-    """A feed without repeats, whose watermark also follows the clock.
-
-    Clock rows have no line id or revision. They need some invoice id, or Spark would filter them out
-    before they reach the watermark.
-    """
-    columns = dict.fromkeys([*table.identity, "invoice_id", "loaded_at"])
-    rows = read_feed(spark, table, inbox, in_order=True).select(*columns)
-    ticks = read_feed(spark, CLOCK, inbox, in_order=True).withColumn("invoice_id", F.lit(-(2**63)))
-    timed = stack([rows, ticks]).withColumn("event_time", _event_time(F.col("loaded_at")))
-    return timed.withWatermark("event_time", ALLOWED_DISORDER).dropDuplicates([*table.identity, "event_time"])
 
 
-def _event_time(time: Column) -> Column:
-    """A zoned timestamp, as watermarks need, counted from year 1 because they ignore times up to 1970."""
-    return F.timestamp_seconds((time - F.expr("TIMESTAMP_NTZ '0000-12-31 00:00:00'")).cast("decimal(18,6)"))
+def _arrival() -> Column:
+    return epoch_micros(F.col("loaded_at"))

@@ -44,6 +44,7 @@ def test_slicing_heavy_keys_changes_no_result(spark, tiny_slices, awkward, name)
         "bitemporal_history",
         "lookup_version",
         "refresh_monthly_summary",
+        "stream_feed_health",
         "stream_match_headers",
     ],
 )

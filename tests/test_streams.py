@@ -6,16 +6,15 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.errors import PublishConflict
 from starwright.plans.history.lookups import version_timeline
 from starwright.session import configured
 from starwright.sources.store import Store
 from starwright.sources.tables import ACCOUNT_LOG, ACCOUNT_VERSIONS, EVENTS, INVOICE_LINES, PRODUCTS, STOCK_COUNTS
-from starwright.streaming import dimensions, facts, matching
+from starwright.streaming import dimensions, facts, matching, monitoring
 from starwright.streaming.feeds import MAX_BATCH_BYTES_SETTING
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import stopped_at_commit
-from tests.warehouses import day, write_warehouse
+from tests.warehouses import TABLES, day, write_warehouse
 
 # Deliveries and micro-batches commit in turn, so this is the second micro-batch.
 SECOND_BATCH = 4
@@ -41,13 +40,29 @@ def test_a_stream_resumes_after_a_stop_and_counts_redeliveries_once(spark, awkwa
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_matching_resumes_after_a_stop(spark, awkward, output, published):
-    with stopped_at_commit(SECOND_BATCH, published=published):
-        matching.stream_match_headers(spark, awkward, output)
-    assert_matches_sql(matching.stream_match_headers(spark, awkward, output), matching.stream_match_headers, awkward)
+@pytest.mark.parametrize(
+    ("job", "commit_no"),
+    [
+        (matching.stream_match_headers, SECOND_BATCH),
+        # With a watermark, each delivery is followed by an extra batch that drops finished state.
+        (monitoring.stream_feed_health, SECOND_BATCH),
+        (monitoring.stream_feed_health, SECOND_BATCH + 1),
+    ],
+)
+def test_an_ordered_stream_resumes_after_a_stop(spark, awkward, output, job, commit_no, published):
+    with stopped_at_commit(commit_no, published=published):
+        job(spark, awkward, output)
+    assert_matches_sql(job(spark, awkward, output), job, awkward)
 
 
-def test_matches_span_deliveries_and_the_last_line_is_settled(spark, tmp_path, output):
+@pytest.mark.parametrize("job", [matching.stream_match_headers, facts.stream_daily_totals])
+def test_a_delivery_that_was_not_recorded_counts_once(spark, awkward, output, job):
+    with stopped_at_commit(SECOND_BATCH - 1):
+        job(spark, awkward, output)
+    assert_matches_sql(job(spark, awkward, output), job, awkward)
+
+
+def test_matches_span_deliveries_and_include_the_last_line(spark, tmp_path, output):
     def at(minutes: int, microseconds: int = 0):
         return day(2) + timedelta(minutes=minutes, microseconds=microseconds)
 
@@ -58,9 +73,23 @@ def test_matches_span_deliveries_and_the_last_line_is_settled(spark, tmp_path, o
     matches = matching.stream_match_headers(spark, source, output)
     assert_rows(matches.select("line_id", "wait_seconds"), [(0, None), (1, 3600), (2, -3600), (3, None)])
 
-    grown = write_warehouse(tmp_path / "grown", invoice_lines=[{"line_id": 9, "invoice_id": 7, "loaded_at": at(61)}])
-    with pytest.raises(PublishConflict, match="was closed"):
-        matching.stream_match_headers(spark, grown, output)
+
+def test_lines_wait_for_a_lagging_header_feed(spark, tmp_path, output):
+    def deliver(name: str, **rows: list[dict]) -> Store:
+        source = write_warehouse(tmp_path / name, **rows)
+        for table in rows:
+            TABLES[table].read(spark, source).write.parquet(str(tmp_path / "inbox" / table / name))
+        matching.follow_lines_and_headers(spark, str(tmp_path / "inbox"), output)
+        return Store(spark, output)
+
+    lines = [{"line_id": number, "invoice_id": number, "loaded_at": day(number)} for number in (1, 2, 5)]
+    headers = [{"invoice_id": number, "revision": 1, "loaded_at": day(number)} for number in (1, 4)]
+    assert deliver("first", invoice_lines=lines).read("settled").isEmpty()
+
+    store = deliver("second", invoices=headers, invoice_lines=lines[:1])
+    assert_rows(store.read("settled").select("line_id", "is_orphan"), [(1, False), (2, True)])
+    assert_rows(store.read("provisional").select("line_id"), [(5,)])
+    assert_rows(store.read("out_of_order").select("line_id"), [(1,)])
 
 
 @pytest.mark.parametrize("job", [facts.stream_daily_totals, matching.stream_match_headers])
