@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import or_zero
+from starwright.operators.integrity import require_unique
 from starwright.operators.relational import lookup, stack
 from starwright.sources.scratch import materialize, materialize_counting
 
@@ -18,7 +19,8 @@ _JUMPS_PER_PASS = 3
 
 
 def parent_links(members: DataFrame, key: str, parent: str) -> DataFrame:
-    """The links of a dimension; a parent that is not a member gives no link."""
+    """The links of a dimension; a parent that is not a member gives no link. Raises if ``key`` repeats."""
+    require_unique(members, [key], "The hierarchy")
     nodes = members.select(F.col(key).alias("node"), F.col(parent).alias("_named"))
     parents = members.select(F.col(key).alias("_named"), F.col(key).alias("parent"))
     return materialize(nodes.join(parents, "_named", "left").select("node", "parent"), "links")
@@ -169,7 +171,8 @@ def _climb(
     """Yield, pass after pass, how far each node has walked and how many walks have not ``ended``.
 
     A walk stands ``at`` a node after ``hops`` links, and jumps by appending that node's own walk.
-    ``trail`` notes the nodes that it has left behind, and ``extend`` joins the notes of two walks.
+    ``trail`` notes the nodes that it has left behind, and ``extend`` joins the notes of two walks;
+    where it gives null, the walk keeps its own.
     """
     has_parent = F.isnotnull("parent")
     walks = links.select(

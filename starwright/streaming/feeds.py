@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.errors import PublishConflict
 from starwright.operators.relational import stack
 from starwright.session import configured
 from starwright.sources.batches import DEFAULT_BATCHES, pending_windows
@@ -13,6 +14,7 @@ from starwright.sources.tables import Table, read_all_checked
 
 MAX_BATCH_BYTES_SETTING = "spark.starwright.maxBatchBytes"
 _DEFAULT_MAX_BATCH_BYTES = str(256 * 2**30)
+_CHECKPOINT = "_checkpoint"
 
 
 def read_feed(spark: SparkSession, table: Table, inbox: str, *, in_order: bool = False) -> DataFrame:
@@ -38,6 +40,9 @@ def consume(
     A stateful stream keeps the number of partitions that it first ran with, and pays for each in every
     batch; ``state_partitions`` sets that number apart from the session's shuffle partitions.
     """
+    spark = stream.sparkSession
+    if "batch_id" in Store(spark, output).progress and not Folder(spark, output).has(_CHECKPOINT):
+        raise PublishConflict(f"{output} has lost its {_CHECKPOINT}, so new batches would be taken for old ones.")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, output)
@@ -50,9 +55,12 @@ def consume(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(availableNow=True)
     settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    with configured(stream.sparkSession, settings):
-        query = writer.start(checkpointLocation=f"{output}/_checkpoint")
-    query.awaitTermination()
+    with configured(spark, settings):
+        query = writer.start(checkpointLocation=f"{output}/{_CHECKPOINT}")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def replay(

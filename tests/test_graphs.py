@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.operators.graphs import closure, label_components, paths_from_top, subtree_totals, trace
+from starwright.errors import IntegrityError
+from starwright.operators.graphs import closure, label_components, parent_links, paths_from_top, subtree_totals, trace
 from starwright.sources.literals import literal_rows
 from tests.compare import assert_rows
 
@@ -66,3 +67,8 @@ def test_components(links, walks):
         families.setdefault(min(walks[walk[-1]]), []).append(node)
     labelled = label_components(links.select("node"), "node", links, "component")
     assert_rows(labelled, [(node, min(family)) for family in families.values() for node in family])
+
+
+def test_a_repeated_member_is_refused(links):
+    with pytest.raises(IntegrityError, match="repeats a key"):
+        parent_links(links.union(links.limit(1)), "node", "parent")

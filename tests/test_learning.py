@@ -32,6 +32,7 @@ def test_categories_are_predicted_far_better_than_by_guessing(spark, request, ou
     labelled = predictions.dropna(subset="category").collect()
     accuracy = sum(row.category == row.predicted_category for row in labelled) / len(labelled)
     commonest = max(count for _, count in rows_of(predictions.dropna(subset="category").groupBy("category").count()))
+    assert all(0 <= row.confidence <= 1 for row in labelled)
     assert accuracy >= commonest / len(labelled) + 0.5
     assert_rows(Store(spark, output).read("accuracy"), [(len(labelled), accuracy)])
 
@@ -44,6 +45,7 @@ def test_a_product_never_teaches_its_own_prediction(spark, tmp_path):
     products = [{"product_id": n, "name": f"word{n}", "category": f"label{n}"} for n in range(2)]
     predictions = predict_product_category(spark, write_warehouse(tmp_path / "source", products=products))
     assert_rows(predictions.select("category", "predicted_category"), [("label0", "label1"), ("label1", "label0")])
+    assert_rows(predictions.select("confidence"), [(1.0,), (1.0,)])
 
 
 def test_most_confirmed_duplicates_are_found_unseen(spark, large_sample, output):

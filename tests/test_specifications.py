@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what its SQL returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from starwright.catalog import JOBS
@@ -9,13 +11,24 @@ from tests.compare import assert_matches_sql
 STATED_JOBS = [name for name, job in JOBS.items() if specification_sql(job)]
 
 
-@pytest.mark.parametrize("warehouse", ["small_sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(spark, request, name, warehouse):
-    source = request.getfixturevalue(warehouse)
+def compare(spark, name: str, source: str) -> None:
     assert_matches_sql(JOBS[name](spark, source), JOBS[name], source)
 
 
+@pytest.fixture(scope="module", params=["small_sample", "awkward", "empty"])
+def comparisons(spark, request) -> dict[str, Future]:
+    """The outcome for each selected job on one warehouse. Small jobs leave cores idle, so several run at once."""
+    source = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, spark, name, source) for name in sorted(selected, reverse=True)}
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -33,7 +46,7 @@ def test_job_matches_its_sql(spark, request, name, warehouse):
     ],
 )
 def test_slicing_heavy_keys_changes_no_result(spark, tiny_slices, awkward, name):
-    assert_matches_sql(JOBS[name](spark, awkward), JOBS[name], awkward)
+    compare(spark, name, awkward)
 
 
 @pytest.mark.parametrize(
@@ -49,4 +62,4 @@ def test_slicing_heavy_keys_changes_no_result(spark, tiny_slices, awkward, name)
     ],
 )
 def test_times_from_year_1_to_9999(spark, extreme_times, name):
-    assert_matches_sql(JOBS[name](spark, extreme_times), JOBS[name], extreme_times)
+    compare(spark, name, extreme_times)

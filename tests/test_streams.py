@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.errors import PublishConflict
 from starwright.plans.history.lookups import version_timeline
 from starwright.session import configured
 from starwright.sources.store import Store
@@ -112,3 +113,10 @@ def test_a_follower_takes_files_from_any_producer(spark, awkward, tmp_path, outp
     lines.write.parquet(str(tmp_path / "invoice_lines" / "monday"))
     follow()
     assert_rows(Store(spark, output).read("fact_line").select(lines.columns), lines.distinct().collect())
+
+
+def test_an_output_without_its_checkpoint_is_refused(spark, tmp_path, output):
+    with Store(spark, output).commit(batch_id=5):
+        pass
+    with pytest.raises(PublishConflict, match="has lost its _checkpoint"):
+        facts.follow_daily_totals(spark, str(tmp_path), output)
