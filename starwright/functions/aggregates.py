@@ -17,6 +17,12 @@ def sum_counts(count: Column | str, where: Column | None = None) -> Column:
     return or_zero(F.sum(count if where is None else F.when(where, count)))
 
 
+def sum_quotients(amount: Column, count: Column) -> Column:
+    """Sum ``amount / count`` as a double. Whole units are added exactly, so large amounts cancel cleanly."""
+    remainder = amount % count
+    return or_zero(F.sum((amount - remainder) / count).cast("double") + F.sum(remainder.cast("double") / count))
+
+
 def most_frequent(value: str, count: str, *, count_null: bool = False) -> Column:
     """The value with the highest count, given one row per value.
 

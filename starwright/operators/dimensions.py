@@ -80,9 +80,10 @@ def conform_spellings(rows: DataFrame, label: str) -> DataFrame:
 def weighted_bridge(members: DataFrame, key: str, code_list: str, code: str) -> DataFrame:
     """Split a comma-separated list into one row per distinct upper-case ``code``, with equal ``weight``.
 
-    A member without codes keeps one row, with a null code and weight.
+    The weight is one over the member's ``code_count``. A member without codes keeps one row of nulls.
     """
     entries = F.transform(F.split(code_list, ","), lambda entry: F.upper(F.trim(entry)))
     listed = members.select(key, F.array_distinct(F.array_remove(entries, "")).alias("_codes"))
-    weight = F.when(F.size("_codes") > 0, 1 / F.size("_codes"))
-    return listed.withColumn("weight", weight).select(key, F.explode_outer("_codes").alias(code), "weight")
+    listed = listed.withColumn("code_count", F.when(F.size("_codes") > 0, F.size("_codes")))
+    bridge = listed.select(key, F.explode_outer("_codes").alias(code), "code_count")
+    return bridge.withColumn("weight", 1 / F.col("code_count"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.aggregates import sum_quotients
 from starwright.functions.dates import month_start
 from starwright.functions.numbers import MONEY_TOTAL, or_zero
 from starwright.operators.relational import lookup
@@ -55,7 +56,7 @@ def audit_nonadditive_rollup(spark: SparkSession, source: str) -> DataFrame:
     rolled_up = days.groupBy(*month).agg(
         F.count("*").alias("cell_count"),
         (F.sum("amount").cast("double") / F.sum("lines")).alias("true_average"),
-        F.avg(F.col("amount").cast("double") / F.col("lines")).alias("average_of_averages"),
+        (sum_quotients(F.col("amount"), F.col("lines")) / F.count("*")).alias("average_of_averages"),
         F.sum("accounts").alias("summed_accounts"),
     )
     accounts = account_days.groupBy(*month).agg(F.count_distinct("account_id").alias("true_accounts"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.aggregates import sum_counts, sum_money
+from starwright.functions.aggregates import sum_counts, sum_money, sum_quotients
 from starwright.functions.dates import month_start
-from starwright.functions.numbers import money_total, or_zero
+from starwright.functions.numbers import money_total
 from starwright.operators.dimensions import weighted_bridge
 from starwright.operators.integrity import require_none
 from starwright.operators.relational import labelled_rows, latest, lookup, stack
@@ -75,7 +75,7 @@ def bridge_weighted_totals(spark: SparkSession, source: str, output: str | None
         .agg(
             sum_counts("accounts").alias("account_count"),
             sum_money("amount").alias("impact_amount"),
-            or_zero(F.sum(F.col("amount") * F.coalesce("weight", F.lit(1.0)))).alias("weighted_amount"),
+            sum_quotients(F.col("amount"), F.coalesce("code_count", F.lit(1))).alias("weighted_amount"),
         )
     )
 

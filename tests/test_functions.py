@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.functions.aggregates import sum_quotients
 from starwright.functions.dates import elapsed_minutes, iana_zone_names, month_start, parse_date
 from starwright.functions.json_text import member_type, number_text, parse_object, string_value
 from starwright.functions.numbers import parse_digits, parse_money, to_money
@@ -39,6 +40,12 @@ def test_money_follows_the_shortest_spelling_of_a_double(spark):
     assert_rows(values.select("n", to_money(F.col("value"))), enumerate(cases.values()))
 
 
+def test_huge_quotients_cancel_without_swallowing_cents(spark):
+    huge = Decimal("9999999999999999.99")
+    rows = literal_rows(spark, [(huge, 7), (Decimal("0.01"), 3), (-huge, 7)], "amount decimal(18,2), n bigint")
+    assert_rows(rows.agg(sum_quotients(rows.amount, rows.n)), [(0.01 / 3,)])
+
+
 def test_times_that_the_session_zone_skips_are_left_alone(spark):
     times = [(datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 1, 0, 1))]
     rows = literal_rows(spark, times, "start timestamp_ntz, end timestamp_ntz")
