@@ -33,12 +33,20 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Make a text file appear whole, by renaming a hidden draft; False if the name is taken."""
-        target = self._path_class(self._path, name)
-        draft = self._path_class(self._path, f"_{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
+        """Like ``create``, for text."""
+        return self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> bool:
+        """Make a small file appear whole, by renaming a hidden draft; False if the name is taken."""
+        draft = f"_{uuid.uuid4().hex}"
+        stream = self._file_system.create(self._path_class(self._path, draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        return not self.has(name) and self._file_system.rename(draft, target)
+        return self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> bool:
+        """Give an entry another name; False if that is taken."""
+        old, new = (self._path_class(self._path, entry) for entry in (name, new_name))
+        return not self.has(new_name) and self._file_system.rename(old, new)

@@ -2,12 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starwright.errors import ConfigurationError
 
+# The folder behind each table that `materialize` has written. Nothing else is ever removed.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path below ``spark.checkpoint.dir``.
@@ -31,7 +39,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _FOLDERS[table] = path
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(table)
+    return table
 
 
 def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
@@ -40,6 +52,43 @@ def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tupl
     return stored, stored.where(condition).count()
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned; any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            spark = table.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+class ScratchScope:
+    """The scratch tables written inside one ``scratch_scope`` block."""
+
+    def __init__(self, outer: list[DataFrame] | None):
+        self._outer = outer
+        self.tables: list[DataFrame] = []
+
+    def keep(self, rows: DataFrame, label: str) -> DataFrame:
+        """Materialize a result that outlives the block, and lasts as long as the enclosing one."""
+        table = materialize(rows, label)
+        self.tables.remove(table)
+        if self._outer is not None:
+            self._outer.append(table)
+        return table
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Release, at the end of the block, every scratch table that was written in it and not kept."""
+    scope = ScratchScope(_SCOPE.get())
+    token = _SCOPE.set(scope.tables)
+    try:
+        yield scope
+    finally:
+        _SCOPE.reset(token)
+        release(*scope.tables)
+
+
 @cache
 def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="starwright-", ignore_cleanup_errors=True)
