@@ -93,12 +93,12 @@ class Encoder:
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, bounds = utf8_bytes(texts)
-        before_word = ~marks(data, self._may_be_space)[1:]
-        last_line_feed = (data[:-1] == ord("\n")) & before_word
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: len(before_word)] = last_line_feed | (data[:-1] == ord(" ")) & before_word
-        is_cut[1 : len(data)] |= last_line_feed | marks(data, _LETTERS)[:-1] & marks(data, _STOPS)[1:]
         is_cut[bounds] = True
+        before_word = ~marks(data, self._may_be_space)[1:] & ~is_cut[1:-1]
+        last_line_feed = (data[:-1] == ord("\n")) & before_word
+        is_cut[:-2] |= last_line_feed | ((data[:-1] == ord(" ")) & before_word)
+        is_cut[1:-1] |= last_line_feed | (marks(data, _LETTERS)[:-1] & marks(data, _STOPS)[1:])
         cuts = np.flatnonzero(is_cut)
         return utf8_strings(data, cuts), np.searchsorted(cuts, bounds)
 
