@@ -3,7 +3,8 @@
 Cut a text into k + 1 pieces, and k edits leave one of them intact, close to its old place (Li et al.,
 "Pass-Join", VLDB 2011). Texts that share such a piece form a *block*, and only small blocks are
 compared. A crowded block, such as all names that end in "Trading", drops the shared piece and is
-divided again in the same way by the rest of its texts. No block is skipped, so the result is exact.
+divided again in the same way by the rest of its texts, less any start and end that they all have in
+common. No block is skipped, so the result is exact.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
 
     pairs, crowded_rows = [], True
     while crowded_rows:
-        blocks = _mark_crowded(_divide_blocks(rows, max_edits), max_edits)
+        blocks = _mark_crowded(_divide_blocks(without_common_ends(rows, "block", "rest"), max_edits), max_edits)
         blocks, crowded_rows = materialize_counting(blocks, "blocks", F.col("crowded"))
         pairs.append(_compare(blocks.where(~F.col("crowded")), max_edits))
         rows = blocks.where("crowded").distinct()
@@ -69,6 +70,22 @@ def similar_members(members: DataFrame, key: str, text: str, max_edits: int) ->
     )
 
 
+def without_common_ends(rows: DataFrame, group: str, text: str) -> DataFrame:
+    """Take off ``text`` the start and end that its whole ``group`` shares, which changes no edit distance in it."""
+
+    def common_start(texts: Column) -> Column:
+        """All texts share what the first and the last in order do."""
+        agreements = F.zip_with(F.split(F.min(texts), ""), F.split(F.max(texts), ""), lambda a, b: a.eqNullSafe(b))
+        return F.array_position(F.array_append(agreements, False), False) - 1
+
+    shortest = F.min(F.length(text))
+    head = F.least(common_start(F.col(text)), shortest)
+    tail = F.least(common_start(F.reverse(text)), shortest - head)
+    ends = rows.groupBy(group).agg(head.alias("_head"), tail.alias("_tail"))
+    middle = F.substr(text, F.col("_head") + 1, F.length(text) - F.col("_head") - F.col("_tail"))
+    return lookup(rows, ends, [group]).withColumn(text, middle).drop("_head", "_tail")
+
+
 def _cut_length() -> Column:
     """The length of the texts that are cut in this row's block."""
     return F.length("rest") - F.coalesce("longer_by", F.lit(0))

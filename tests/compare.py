@@ -5,7 +5,8 @@ from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from starwright.specification import specification_sql
 
@@ -62,6 +63,16 @@ def assert_matches_sql(result: DataFrame, job: Callable, source: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The folders that the library now has in the session's checkpoint folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("starwright-*/*"))
+
+
+def stored_rows(folders: Iterable[Path | str]) -> int:
+    """The rows in all Parquet files below some folders."""
+    return sum(pq.read_metadata(path).num_rows for folder in folders for path in Path(folder).rglob("*.parquet"))
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-7)

@@ -8,7 +8,7 @@ from starwright.operators.similarity import similar_members
 from starwright.plans.dimensions.duplicates import near_duplicate_members
 from starwright.sources.literals import literal_rows
 from starwright.sources.tables import ACCOUNTS
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, scratch_tables, stored_rows
 
 
 @cache
@@ -39,6 +39,20 @@ def test_crowded_blocks_and_a_common_text_lose_no_pair(spark):
     assert_rows(found, close_pairs(members))
 
 
+def test_a_shared_start_does_not_multiply_the_work(spark):
+    dice = random.Random(5)
+    endings = ["".join(dice.choices("abcdefgh", k=8)) for _ in range(400)]
+    expected = close_pairs(list(enumerate(endings)))
+
+    def scratch_rows(start: str) -> int:
+        before = scratch_tables(spark)
+        members = literal_rows(spark, enumerate(start + ending for ending in endings), "id bigint, name string")
+        assert_rows(similar_members(members, "id", "name", max_edits=2), expected)
+        return stored_rows(scratch_tables(spark) - before)
+
+    assert scratch_rows("the amalgamated northern wholesale and trading company of ") == scratch_rows("")
+
+
 def test_account_names_compare_without_case_and_spacing(spark, awkward):
     accounts = rows_of(ACCOUNTS.read(spark, awkward).select("account_id", "name").dropna())
     names = [(account, " ".join(name.lower().split())) for account, name in accounts]
