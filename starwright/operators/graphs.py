@@ -2,7 +2,7 @@
 
 Hierarchies are given as *links*: one row per ``node`` with its ``parent``, which is another node or null.
 Loops are allowed. Every pass multiplies the distance covered, so the number of passes grows with the
-logarithm of the depth, and each is written to the shared scratch folder.
+logarithm of the depth, and each takes the place of the one before in the shared scratch folder.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -86,7 +86,7 @@ def closure(links: DataFrame) -> DataFrame:
         shortest = stack([pairs, longer]).groupBy("descendant", "ancestor")
         reach *= 2
         pairs, at_reach = materialize_counting(
-            shortest.agg(F.min("distance").alias("distance")), "closure", F.col("distance") == reach
+            shortest.agg(F.min("distance").alias("distance")), "closure", F.col("distance") == reach, pairs
         )
     return pairs
 
@@ -110,7 +110,7 @@ def subtree_totals(links: DataFrame, values: DataFrame, measures: Sequence[str])
             below.select(F.col("parent").alias("node"), *measures),
         ]
         totals = stack(contributions).groupBy("node").agg(F.max("parent").alias("parent"), *_sums(measures))
-        state, handing_up = materialize_counting(totals, "subtrees", F.isnotnull("parent"))
+        state, handing_up = materialize_counting(totals, "subtrees", F.isnotnull("parent"), state)
     totals = state.drop("parent")
     if loops is None:
         return totals
@@ -141,7 +141,7 @@ def label_components(members: DataFrame, key: str, edges: DataFrame, label: str)
     while moved:
         stars = _small_star(_large_star(edges.select("high", "low")))
         stars = stars.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges, moved = materialize_counting(stars, "edges", F.col("moved"))
+        edges, moved = materialize_counting(stars, "edges", F.col("moved"), edges)
     labels = edges.select(F.col("high").alias(key), F.col("low").alias(label))
     return members.join(labels, key, "left").withColumn(label, F.coalesce(label, key))
 
@@ -195,7 +195,8 @@ def _climb(
                 F.col("next.ended").alias("ended"),
                 F.coalesce(extend(F.col("trail"), F.col("next.trail")), "trail").alias("trail"),
             )
-        walks, still_walking = materialize_counting(stack([walks.where("ended"), moving]), "walks", ~F.col("ended"))
+        moved = stack([walks.where("ended"), moving])
+        walks, still_walking = materialize_counting(moved, "walks", ~F.col("ended"), walks)
         yield walks, still_walking
 
 

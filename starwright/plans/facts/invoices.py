@@ -10,6 +10,7 @@ from starwright.operators.allocation import allocate
 from starwright.operators.keys import key_or_unknown
 from starwright.operators.relational import lookup
 from starwright.operators.temporal import carry_forward
+from starwright.sources.scratch import scratch_scope
 from starwright.sources.staging import current_invoices, distinct_lines
 from starwright.sources.store import Store
 from starwright.sources.tables import FX_RATES, INVOICE_LINES, SHIPMENT_EVENTS
@@ -26,12 +27,13 @@ def allocate_freight(spark: SparkSession, source: str, output: str | None = None
     """
     headers = current_invoices(spark, source, "freight")
     lines = distinct_lines(spark, source, "invoice_id", "amount")
-    shares = allocate(lines, headers, ["invoice_id"], charge="freight", weight="amount", detail_id="line_id")
     with_lines = INVOICE_LINES.read(spark, source).select("invoice_id").distinct()
-    store = Store(spark, output).publish(
-        freight_shares=shares.select("line_id", "invoice_id", F.col("share").alias("freight_share")),
-        unallocated_freight=headers.where(F.col("freight") != 0).join(with_lines, "invoice_id", "anti"),
-    )
+    with scratch_scope():
+        shares = allocate(lines, headers, ["invoice_id"], charge="freight", weight="amount", detail_id="line_id")
+        store = Store(spark, output).publish(
+            freight_shares=shares.select("line_id", "invoice_id", F.col("share").alias("freight_share")),
+            unallocated_freight=headers.where(F.col("freight") != 0).join(with_lines, "invoice_id", "anti"),
+        )
     return store.read("freight_shares")
 
 

@@ -8,7 +8,7 @@ from starwright.functions.json_text import number_text, parse_object, string_val
 from starwright.functions.numbers import parse_digits, parse_money
 from starwright.operators.relational import lookup, stack
 from starwright.sources.csv_files import read_text_csv, write_csv
-from starwright.sources.scratch import materialize
+from starwright.sources.scratch import materialize, release, scratch_scope, temporary_folder
 from starwright.sources.store import Layout, Store
 from starwright.sources.tables import PAYMENT_EXTRACT, SHIPMENT_EVENTS
 
@@ -21,10 +21,9 @@ MAX_WEIGHT_KG = 1_000_000
 
 def load_payment_extract(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Land the bank records as CSV files and load those into a typed table; see ``load_payment_files``."""
-    store = Store(spark, output)
-    landing = store.new_path("landing")
-    write_csv(PAYMENT_EXTRACT.read_checked(spark, source), landing)
-    return load_payment_files(spark, landing, store.path)
+    with temporary_folder(spark, "landing") as landing, scratch_scope():
+        write_csv(PAYMENT_EXTRACT.read_checked(spark, source), landing)
+        return load_payment_files(spark, landing, Store(spark, output).path)
 
 
 def load_payment_files(spark: SparkSession, landing: str, output: str) -> DataFrame:
@@ -71,6 +70,7 @@ def load_shipment_payloads(spark: SparkSession, source: str, output: str | None
         shipments=messages.where(is_loaded).drop("outcome", "payload"),
         quarantine=messages.where(~is_loaded).drop("carrier", "parcels", "weight_g"),
     )
+    release(messages)
     outcomes = stack([store.read("shipments").withColumn("outcome", F.lit("loaded")), store.read("quarantine")])
     return outcomes.select("message_id", "invoice_id", "outcome", "carrier", "parcels", "weight_g")
 

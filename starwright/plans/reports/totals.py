@@ -15,7 +15,7 @@ from starwright.operators.summaries import (
     to_date_totals,
 )
 from starwright.plans.dimensions.members import flatten_dimension
-from starwright.sources.scratch import materialize
+from starwright.sources.scratch import materialize, scratch_scope
 from starwright.sources.staging import distinct_lines
 from starwright.sources.tables import ORDERS, PRODUCTS
 
@@ -51,9 +51,13 @@ def summary_cube(spark: SparkSession, source: str) -> DataFrame:
         .join(PRODUCTS.read(spark, source).select("product_id", "category"), "product_id", "left")
         .withColumn("year_no", F.year("sold_at"))
     )
-    lines = materialize(lines.select(*dimensions, "invoice_id", "account_id", "amount"), "cube-lines")
-    amounts = materialize(cube_value_counts(lines, dimensions, "amount"), "cube-amounts")
+    with scratch_scope() as scope:
+        lines = materialize(lines.select(*dimensions, "invoice_id", "account_id", "amount"), "cube-lines")
+        return scope.keep(_cube_cells(lines, dimensions), "cube")
+
 
+def _cube_cells(lines: DataFrame, dimensions: list[str]) -> DataFrame:
+    amounts = materialize(cube_value_counts(lines, dimensions, "amount"), "cube-amounts")
     cell = ["rolled_up", *dimensions]
     facts = [
         Fact(amounts, {"line_count": F.sum("count"), "amount": sum_money(F.col("amount") * F.col("count"))}),

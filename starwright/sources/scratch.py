@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from starwright.errors import ConfigurationError
 
-# The folder behind each table that `materialize` has written. Nothing else is ever removed.
+# The folder behind each table that `materialize` has written.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SCOPE: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
@@ -31,14 +31,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/starwright-{context.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to a scratch table and read them back.
 
     This cuts the lineage as ``checkpoint()`` does, but keeps column pruning and gives the planner a true
     size, where a checkpoint inherits an estimate that squares with every self-join.
     """
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _FOLDERS[table] = path
     if (scope := _SCOPE.get()) is not None:
@@ -46,9 +46,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return table
 
 
-def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and also count the stored rows that meet ``condition``."""
+def materialize_counting(rows: DataFrame, label: str, condition: Column, *spent: DataFrame) -> tuple[DataFrame, int]:
+    """One pass of a loop: ``materialize``, ``release`` the ``spent`` tables, and count the rows meeting a condition."""
     stored = materialize(rows, label)
+    release(*spent)
     return stored, stored.where(condition).count()
 
 
@@ -56,9 +57,17 @@ def release(*tables: DataFrame) -> None:
     """Remove the files of tables that ``materialize`` returned; any other DataFrame is left alone."""
     for table in tables:
         if folder := _FOLDERS.pop(table, None):
-            spark = table.sparkSession
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            _remove(table.sparkSession, folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed at the end of the block."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        _remove(spark, folder)
 
 
 class ScratchScope:
@@ -89,6 +98,12 @@ def scratch_scope() -> Iterator[ScratchScope]:
         release(*scope.tables)
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Only ever called with a path that ``new_folder`` made up in this process."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 @cache
 def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="starwright-", ignore_cleanup_errors=True)

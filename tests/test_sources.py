@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.errors import ConfigurationError, MissingTable, PublishConflict, SchemaMismatch
+from starwright.session import concurrently
 from starwright.sources.batches import pending_windows
 from starwright.sources.csv_files import read_text_csv, write_csv
 from starwright.sources.literals import literal_rows
-from starwright.sources.scratch import materialize, new_folder
+from starwright.sources.scratch import materialize, new_folder, release, scratch_scope
 from starwright.sources.store import Layout, Store
 from starwright.sources.tables import ACCOUNTS
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, scratch_tables
 from tests.faults import stopped_at_commit
 
 
@@ -36,6 +37,18 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_releases_only_the_scratch_tables_written_in_it(spark, awkward):
+    outside, accounts = materialize(spark.range(1), "outside"), ACCOUNTS.read(spark, awkward)
+    before = scratch_tables(spark)
+    with scratch_scope():
+        with scratch_scope() as inner:
+            steps = concurrently(spark, lambda size: materialize(spark.range(size), "step"), [2, 3])
+            kept = inner.keep(steps[0], "kept")
+        assert len(scratch_tables(spark) - before) == 1 and kept.count() == 2
+        release(accounts, outside.select("id"))
+    assert scratch_tables(spark) == before and outside.count() == 1 and accounts.count() == 40
+
+
 def test_only_a_local_session_may_do_without_a_checkpoint_folder():
     def session_on(master: str) -> SimpleNamespace:
         context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
