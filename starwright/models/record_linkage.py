@@ -1,8 +1,9 @@
 """Finding records of the same business, after Fellegi and Sunter, "A Theory for Record Linkage" (1969).
 
-Records are sorted in several ways and each is compared with its neighbours (Hernandez and Stolfo,
-1995), so the work is linear even if a great many share a value. A comparison gives each field a level of
-agreement, and a level's weight is how much likelier it is among confirmed duplicates than among others.
+A record is compared with its neighbours in several sort orders (Hernandez and Stolfo, 1995), and with records
+that have the same or nearly the same values wherever those are sorted. The work stays linear even if a great
+many share a value. A comparison gives each field a level of agreement, and a level's weight is how much likelier
+it is among confirmed duplicates than among others.
 """
 
 import math
@@ -13,9 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from starwright.functions.conditions import present
 from starwright.functions.numbers import or_zero
+from starwright.operators.graphs import shared_value_edges
 from starwright.operators.ordered import OrderedGroups, previous
 from starwright.operators.relational import labelled_rows
+from starwright.operators.similarity import similar_texts
+from starwright.sources.scratch import materialize
 
 FOLDS = 5
 DIFFERENT, SIMILAR, EQUAL = LEVELS = (0, 1, 2)
@@ -46,6 +51,21 @@ def neighbour_pairs(records: DataFrame, key: str, sort_keys: Mapping[str, Column
     return adjacent.rows.where(F.isnotnull("other_id")).select("id", "other_id")
 
 
+def agreeing_pairs(records: DataFrame, key: str, column_sets: Sequence[Sequence[str]]) -> DataFrame:
+    """Pair each record with the first that agrees with it in all columns of a set, none of them null."""
+    values = {f"_set_{no}": F.when(present(*names), F.xxhash64(*names)) for no, names in enumerate(column_sets)}
+    pairs = shared_value_edges(records.withColumns(values), key, list(values)).toDF("id", "other_id")
+    return pairs.where(F.col("id") != F.col("other_id"))
+
+
+def misspelt_pairs(records: DataFrame, key: str, column: str, max_edits: int) -> DataFrame:
+    """Pair the first records of any two values of a text column that are at most ``max_edits`` apart."""
+    firsts = records.where(F.isnotnull(column)).groupBy(F.col(column).alias("text")).agg(F.min(key).alias("id"))
+    firsts = materialize(firsts, "first-records")
+    pairs = similar_texts(firsts, max_edits).join(firsts, "text")
+    return pairs.join(firsts.toDF("other_text", "other_id"), "other_text").select("id", "other_id")
+
+
 def compare(pairs: DataFrame, records: DataFrame, key: str, fields: Sequence[Field]) -> DataFrame:
     """Compare each distinct pair of ids field by field.
 

@@ -1,32 +1,27 @@
 """Predicting a label from text columns.
 
 The model is complement naive Bayes (Rennie et al., 2003), which copes with few examples and unevenly
-frequent labels. It works on hashed words, so neither training nor predicting shuffles any text.
+frequent labels. It is a table with a row for each word and label that occur together, and predicting is a join
+with that table, so neither the number of words nor that of labels is limited.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.errors import IntegrityError
 from starwright.operators.keys import number_members
-from starwright.operators.relational import stack
+from starwright.operators.relational import lookup, stack
 from starwright.session import concurrently
 from starwright.sources.scratch import materialize
 
 _FOLDS = 3
 _SMOOTHING = 0.5
-# Far more slots than words would let the smoothing of empty slots drown the counts; fewer would collide.
-_SLOTS_PER_WORD = 8
-# A model has one weight per label and slot. It is sent to every executor, so its size is bounded.
-_MAX_WEIGHTS = 2**23
-_MAX_LABELS = 2**14
+# Weights are decimals, whose sums do not depend on the order of adding.
+_WEIGHT = "decimal(14,10)"
+# Every row is taken to have this word besides its own, none of which is empty.
+_ANY_WORD = ""
 
 
 def words_of(columns: Sequence[str]) -> Column:
@@ -41,47 +36,50 @@ def words_of(columns: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Predicts from the array column ``words``. Without anything to learn from, ``model`` is None."""
+    """Predicts from the array column ``words`` by the table ``weights``.
 
-    model: PipelineModel | None
+    A label scores its ``base`` for each word of a row, plus the ``gain`` of each word that it was seen with. Of
+    the labels that share no word with a row, only that with the highest base can win. It is listed under the
+    empty word, together with the ``label_count`` and the ``mean_base``.
+    """
 
-    @classmethod
-    def fit(cls, rows: DataFrame, label: str) -> "TextClassifier":
-        """Learn from the rows that have a label. Only counts are summed, so the result is repeatable."""
-        rows = rows.where(F.isnotnull(label)).select("words", F.col(label).alias("_label"))
-        labels = [row[0] for row in rows.select("_label").distinct().take(_MAX_LABELS + 1)]
-        if not labels:
-            return cls(None)
-        if len(labels) > _MAX_LABELS:
-            raise IntegrityError(f"{label} has over {_MAX_LABELS} values, too many to be learnt as classes")
-        vocabulary = rows.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
-        slots = max(min(vocabulary * _SLOTS_PER_WORD, _MAX_WEIGHTS // len(labels)), 1)
-        stages = [
-            StringIndexerModel.from_labels(sorted(labels), inputCol="_label", outputCol="_class"),
-            HashingTF(inputCol="words", outputCol="_features", numFeatures=slots),
-            NaiveBayes(featuresCol="_features", labelCol="_class", modelType="complement", smoothing=_SMOOTHING),
-        ]
-        return cls(Pipeline(stages=stages).fit(rows))
+    weights: DataFrame
 
     @classmethod
-    def load(cls, path: str) -> "TextClassifier":
-        """Read a classifier that was saved."""
-        return cls(PipelineModel.load(path))
-
-    def save(self, path: str) -> None:
-        """Write the model to a new folder."""
-        self.model.save(path)
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``predicted`` label and the model's ``confidence`` in it, from 0 to 1."""
-        if self.model is None:
-            return rows.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
-        indexer, hasher, bayes = self.model.stages
-        return bayes.transform(hasher.transform(rows)).select(
-            *rows.columns,
-            F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    def fit(cls, rows: DataFrame, label: str) -> "TextClassifier":
+        """Learn from all rows that have a label. Only counts are summed, so the result is repeatable."""
+        pairs = rows.where(F.isnotnull(label)).select(F.explode_outer("words"), label).toDF("word", "label")
+        counts = materialize(pairs.groupBy("word", "label").agg(F.count("word").alias("count")), "word-counts")
+        total, vocabulary = counts.agg(F.sum("count"), F.count_distinct("word")).first()
+
+        elsewhere = F.lit(total) - F.sum("count") + _SMOOTHING * (vocabulary + 1)
+        bases = counts.groupBy("label").agg(F.log(elsewhere).cast(_WEIGHT).alias("base"))
+        words = counts.groupBy("word").agg((F.sum("count") + _SMOOTHING).alias("anywhere"))
+        gain = F.log(F.col("anywhere") / (F.col("anywhere") - F.col("count"))).cast(_WEIGHT).alias("gain")
+        seen = lookup(lookup(counts, words, ["word"], "inner"), bases, ["label"]).select("word", "label", "base", gain)
+        default = bases.groupBy(F.lit(_ANY_WORD).alias("word"), F.lit(0).cast(_WEIGHT).alias("gain")).agg(
+            F.min_by("label", F.struct(-F.col("base"), "label")).alias("label"),
+            F.max("base").alias("base"),
+            F.count("*").alias("label_count"),
+            F.avg("base").alias("mean_base"),
+        )
+        return cls(materialize(stack([seen, default]), "word-weights"))
+
+    def predict(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the ``predicted`` label and the ``confidence`` in it, from 0 to 1; null if nothing was learnt."""
+        words = rows.select(key, F.size("words").alias("size"), F.explode(F.array_append("words", _ANY_WORD)))
+        votes = words.withColumnRenamed("col", "word").join(self.weights, "word")
+        scores = votes.groupBy(key, "label").agg(
+            (F.sum("gain") + F.max(F.col("size") * F.col("base"))).cast("double").alias("score"),
+            F.max(F.col("size") * F.col("mean_base")).cast("double").alias("mean_score"),
+            F.max("label_count").alias("label_count"),
         )
+        best = F.max("score")
+        # The labels that share no word with the row are taken to have the mean base.
+        unseen = (F.max("label_count") - F.count("*")) * F.exp(F.max("mean_score") - best)
+        rivals = F.aggregate(F.sort_array(F.collect_list("score")), unseen, lambda sum_, one: sum_ + F.exp(one - best))
+        predicted = F.min_by("label", F.struct(-F.col("score"), "label")).alias("predicted")
+        return rows.join(scores.groupBy(key).agg(predicted, (1 / rivals).alias("confidence")), key, "left")
 
 
 def predict_unseen(rows: DataFrame, key: str, label: str) -> tuple[DataFrame, TextClassifier]:
@@ -94,5 +92,5 @@ def predict_unseen(rows: DataFrame, key: str, label: str) -> tuple[DataFrame, Te
     in_fold = [F.col("_number") % _FOLDS == fold for fold in range(_FOLDS)]
     training_sets = [labelled, *(labelled.where(~held_out) for held_out in in_fold)]
     complete, *partial = concurrently(rows.sparkSession, lambda seen: TextClassifier.fit(seen, label), training_sets)
-    predictions = [model.predict(labelled.where(held_out)) for model, held_out in zip(partial, in_fold, strict=True)]
-    return stack([complete.predict(rows.where(F.isnull(label))), *predictions]).drop("_number"), complete
+    predictions = [model.predict(labelled.where(unseen), key) for model, unseen in zip(partial, in_fold, strict=True)]
+    return stack([complete.predict(rows.where(F.isnull(label)), key), *predictions]).drop("_number"), complete

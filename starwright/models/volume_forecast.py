@@ -1,8 +1,8 @@
 """Forecasting daily volumes, with a range learnt from the forecast's own past errors.
 
-A source's forecast is its recent level times the weight of the weekday. That rule is replayed over the
-past year, which shows how many days "recent" should mean and how far off the rule tends to be. Every
-window holds little more than one year of days.
+A source's forecast is its recent level times the weight of the weekday. That rule is replayed over its
+whole past, which shows how many days "recent" should mean and how far off the rule tends to be. Every earlier
+day counts, the older the less. A window holds one row per calendar day.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,7 +12,9 @@ from starwright.functions.aggregates import sum_counts
 from starwright.functions.numbers import or_zero
 from starwright.operators.relational import stack
 
-_HISTORY_DAYS = 364
+_HALF_LIFE_DAYS = 364
+# Percentiles take whole numbers as weights; this is that of the newest day.
+_FULL_WEIGHT = 2**40
 # A long average smooths out the noise of a small source; a short one follows the seasons of a large one.
 _LEVEL_DAYS = (56, 21, 7)
 # Smaller differences between past errors are chance, so each shorter average must win by this factor.
@@ -35,11 +37,12 @@ def forecast_volumes(daily: DataFrame, source: str, horizon: int) -> DataFrame:
     """
     days = _with_expected(_with_weekday_weight(_dense_days(daily, source, horizon), source), source, horizon)
     expected, noise = F.col("expected"), F.sqrt(F.col("expected") + 1)
-    errors = F.percentile((F.col("past_volume") - expected) / noise, _TRUSTED_ERRORS).over(Window.partitionBy(source))
+    weight = F.ceil(F.col("recency") * _FULL_WEIGHT)
+    errors = F.percentile((F.col("past_volume") - expected) / noise, _TRUSTED_ERRORS, weight)
     below = F.greatest(-F.col("errors")[0] * _STRETCH, F.lit(_MIN_SPREAD))
     above = F.greatest(F.col("errors")[1] * _STRETCH, F.lit(_MIN_SPREAD))
     return (
-        days.withColumn("errors", errors)
+        days.withColumn("errors", errors.over(Window.partitionBy(source)))
         .where(F.isnull("past_volume"))
         .select(
             source,
@@ -53,29 +56,31 @@ def forecast_volumes(daily: DataFrame, source: str, horizon: int) -> DataFrame:
 
 
 def _dense_days(daily: DataFrame, source: str, horizon: int) -> DataFrame:
-    """Every day from each source's first, or from a year before the forecast ones, to the very last.
+    """Every day from each source's first to the very last, with its ``recency`` from 0 to 1.
 
     ``past_volume`` is null on the days to be forecast, and is all that the model ever looks at.
     """
     spans = daily.groupBy(source).agg(F.min("day").alias("first"))
     spans = spans.withColumn("last", daily.agg(F.max("day")).scalar()).where(F.datediff("last", "first") >= horizon)
-    start = F.greatest("first", F.date_sub("last", horizon + _HISTORY_DAYS - 1))
-    grid = spans.select(source, "last", F.explode(F.sequence(start, "last")).alias("day"))
+    grid = spans.select(source, "last", F.explode(F.sequence("first", "last")).alias("day"))
     return (
         stack([grid, daily])
         .groupBy(source, "day")
         .agg(sum_counts("volume").alias("volume"), F.datediff(F.max("last"), "day").alias("days_to_end"))
         .where(F.isnotnull("days_to_end"))
         .withColumn("past_volume", F.when(F.col("days_to_end") >= horizon, F.col("volume")))
+        .withColumn("recency", F.pow(0.5, F.col("days_to_end") / _HALF_LIFE_DAYS))
     )
 
 
 def _with_weekday_weight(days: DataFrame, source: str) -> DataFrame:
     """Add ``weight``: the source's mean volume on this weekday, relative to its mean on all days."""
-    days = days.withColumn("mean", F.avg("past_volume").over(Window.partitionBy(source)))
-    same_weekday = Window.partitionBy(source, F.weekday("day"))
-    volume = or_zero(F.sum("past_volume").over(same_weekday))
-    volume_if_average = F.count("past_volume").over(same_weekday) * F.col("mean")
+    weighted_volume = F.sum(F.col("past_volume") * F.col("recency"))
+    weighted_days = F.sum(F.when(F.isnotnull("past_volume"), F.col("recency")))
+    whole, same_weekday = Window.partitionBy(source), Window.partitionBy(source, F.weekday("day"))
+    days = days.withColumn("mean", weighted_volume.over(whole) / weighted_days.over(whole))
+    volume = or_zero(weighted_volume.over(same_weekday))
+    volume_if_average = or_zero(weighted_days.over(same_weekday)) * F.col("mean")
     return days.withColumn("weight", (volume + _SMOOTHING_VOLUME) / (volume_if_average + _SMOOTHING_VOLUME))
 
 
@@ -89,9 +94,10 @@ def _with_expected(days: DataFrame, source: str, horizon: int) -> DataFrame:
         now = _level(F.col("days_to_end") < horizon + length, whole)
         then = _level(F.lit(True), whole.orderBy("day").rowsBetween(-lead - length, -lead - 1))
         forecasts[f"from_{length}_days"] = F.when(F.isnull("past_volume"), now).otherwise(then) * F.col("weight")
+    errors = {name: F.sum(F.abs(F.col("past_volume") - F.col(name)) * F.col("recency")) for name in forecasts}
     contest = [
         F.struct(
-            (F.sum(F.abs(F.col("past_volume") - F.col(name))).over(whole) * _CLEAR_WIN**rank).alias("error"),
+            (errors[name].over(whole) * _CLEAR_WIN**rank).alias("error"),
             F.lit(rank).alias("rank"),
             F.col(name).alias("expected"),
         )

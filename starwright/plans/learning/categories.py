@@ -14,7 +14,7 @@ def predict_product_category(spark: SparkSession, source: str, output: str | Non
     """Predict each product's category from its text, to fill missing ones and point to misfiled ones.
 
     A product that has a category is predicted by a model that never saw it. Writes ``predictions``, their
-    held-out ``accuracy``, and a model of all labels, which ``saved_category_model`` reads back.
+    held-out ``accuracy``, and the ``model`` of all labels, which ``saved_category_model`` reads back.
     """
     products = PRODUCTS.read(spark, source).select("product_id", "category", words_of(EVIDENCE).alias("words"))
     predicted, classifier = predict_unseen(products, "product_id", "category")
@@ -25,11 +25,8 @@ def predict_product_category(spark: SparkSession, source: str, output: str | Non
         "confidence",
         F.coalesce("category", "predicted").alias("filled_category"),
     )
-    store = Store(spark, output)
-    model_path = store.new_path("model") if classifier.model else None
-    with store.commit(model_path=model_path) as commit:
-        if model_path:
-            classifier.save(model_path)
+    with Store(spark, output).commit() as commit:
+        commit.replace("model", classifier.weights)
         predictions = commit.replace("predictions", predicted)
         is_right = (F.col("category") == F.col("predicted_category")).cast("int")
         accuracy = predictions.agg(F.count("category").alias("labelled"), F.avg(is_right).alias("accuracy"))
@@ -39,5 +36,4 @@ def predict_product_category(spark: SparkSession, source: str, output: str | Non
 
 def saved_category_model(spark: SparkSession, output: str) -> TextClassifier:
     """The classifier last published to ``output``; it predicts from ``words_of(EVIDENCE)``."""
-    path = Store(spark, output).progress["model_path"]
-    return TextClassifier.load(path) if path else TextClassifier(None)
+    return TextClassifier(Store(spark, output).read("model"))

@@ -1,16 +1,27 @@
 """Proposing duplicate accounts, as learnt from the merges that people confirmed."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.text import PLACEHOLDERS, match_form, null_if_in, usable_email, usable_phone
-from starwright.models.record_linkage import Field, compare, likeliest_twins, neighbour_pairs
+from starwright.models.record_linkage import (
+    Field,
+    agreeing_pairs,
+    compare,
+    likeliest_twins,
+    misspelt_pairs,
+    neighbour_pairs,
+)
 from starwright.operators.graphs import label_components, parent_links
+from starwright.operators.relational import stack
 from starwright.sources.scratch import materialize
 from starwright.sources.store import Store
 from starwright.sources.tables import ACCOUNTS
 
 MIN_SCORE = 0.3
+MAX_TYPOS = 2
 
 
 def _without_last_word(text: Column) -> Column:
@@ -19,7 +30,7 @@ def _without_last_word(text: Column) -> Column:
 
 
 def _few_typos(left: Column, right: Column) -> Column:
-    return F.levenshtein(left, right, 2) >= 0
+    return F.levenshtein(left, right, MAX_TYPOS) >= 0
 
 
 def _similar_names(left: Column, right: Column) -> Column:
@@ -47,8 +58,8 @@ def match_duplicate_accounts(spark: SparkSession, source: str, output: str | Non
     confirmed yet.
     """
     records = materialize(_records(ACCOUNTS.read(spark, source)), "records")
-    pairs = neighbour_pairs(records, "account_id", _sort_keys())
-    twins = likeliest_twins(materialize(compare(pairs, records, "account_id", FIELDS), "comparisons"), FIELDS)
+    comparisons = materialize(compare(_candidates(records), records, "account_id", FIELDS), "comparisons")
+    twins = likeliest_twins(comparisons, FIELDS)
     twins = twins.where(F.col("score") >= MIN_SCORE).withColumnsRenamed({"id": "account_id", "other_id": "match_id"})
     twin_groups = records.select(F.col("account_id").alias("match_id"), F.col("known_group").alias("match_group"))
     proposals = records.join(twins.join(twin_groups, "match_id"), "account_id", "left").select(
@@ -83,6 +94,18 @@ def _records(accounts: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(records: DataFrame) -> DataFrame:
+    """The pairs worth comparing. Only the neighbours depend on how many other records lie between two twins."""
+    agreements = [("email",), ("phone",), ("name",), *combinations([field.name for field in FIELDS], 2)]
+    return stack(
+        [
+            neighbour_pairs(records, "account_id", _sort_keys()),
+            agreeing_pairs(records, "account_id", agreements),
+            misspelt_pairs(records, "account_id", "name", MAX_TYPOS),
+        ]
+    )
+
+
 def _sort_keys() -> dict[str, Column]:
     """Orders that each put some kinds of duplicate next to each other; ties are broken by the other fields."""
     name, email = F.col("name"), F.col("email")

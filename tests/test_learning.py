@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.models.text_classifier import words_of
+from starwright.models.text_classifier import TextClassifier, words_of
 from starwright.models.volume_forecast import forecast_volumes
 from starwright.plans.learning.categories import EVIDENCE, predict_product_category, saved_category_model
 from starwright.plans.learning.twins import match_duplicate_accounts
@@ -37,7 +37,7 @@ def test_categories_are_predicted_far_better_than_by_guessing(spark, request, ou
     assert_rows(Store(spark, output).read("accuracy"), [(len(labelled), accuracy)])
 
     unlabelled = PRODUCTS.read(spark, source).where("category IS NULL").withColumn("words", words_of(EVIDENCE))
-    again = saved_category_model(spark, output).predict(unlabelled).select("product_id", "predicted")
+    again = saved_category_model(spark, output).predict(unlabelled, "product_id").select("product_id", "predicted")
     assert_rows(again, rows_of(predictions.where("category IS NULL").select("product_id", "filled_category")))
 
 
@@ -48,6 +48,13 @@ def test_a_product_never_teaches_its_own_prediction(spark, tmp_path):
     assert_rows(predictions.select("confidence"), [(1.0,), (1.0,)])
 
 
+def test_any_number_of_labels_keeps_all_words_apart(spark):
+    own_word, label = (F.concat(F.lit(kind), "id") for kind in ("word", "label"))
+    rows = spark.range(20_000).select("id", F.array(own_word).alias("words"), label.alias("label"))
+    predicted = TextClassifier.fit(rows, "label").predict(rows, "id")
+    assert predicted.where("predicted = label").count() == 20_000
+
+
 def test_most_confirmed_duplicates_are_found_unseen(spark, large_sample, output):
     proposals = match_duplicate_accounts(spark, large_sample, output).collect()
     query = "SELECT account_id, merged_into FROM accounts WHERE merged_into IN (SELECT account_id FROM accounts)"
@@ -77,6 +84,25 @@ def test_missing_values_are_no_agreement(spark, tmp_path):
     assert_rows(proposals.select("account_id", "match_id"), [(0, 1), (1, 0), (2, None), (3, None)])
 
 
+def test_twins_are_found_with_decoys_between_them_in_every_sort_order(spark, tiny_slices, tmp_path):
+    one = {"name": "aelm row storesa", "street": "1 Elm Rd", "city": "Oslo", "email": "a@elm.example"}
+    other = {"name": "zelm row storesz", "street": "1 Elm Road", "city": "Oslo", "email": "z@elm.example"}
+    decoys = [{"name": "market hall"}, {"name": "m", "city": "Oslo"}, {"name": "mill", "street": "1 Elm St"}]
+    decoys += [{"email": "m@elm.example"}]
+    accounts = [{"account_id": number, **values} for number, values in enumerate([one, other, *decoys])]
+    proposals = match_duplicate_accounts(spark, write_warehouse(tmp_path / "source", accounts=accounts))
+    assert_rows(proposals.where("account_id < 2").select("account_id", "match_id"), [(0, 1), (1, 0)])
+
+
+def test_the_first_year_of_three_still_moves_the_forecast(spark):
+    def expected_on_peak_days(first_year_peak: int) -> float:
+        days = [(day(1).date() + timedelta(n), first_year_peak if n < 364 and n % 7 == 0 else 100) for n in range(1092)]
+        daily = literal_rows(spark, days, "day date, volume long").withColumn("s", F.lit(1))
+        return forecast_volumes(daily, "s", 28).where(F.weekday("day") == 0).first().expected
+
+    assert expected_on_peak_days(100) == pytest.approx(100) and 110 < expected_on_peak_days(300) < 167
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, large_sample):
     days = forecast_load_volume(spark, large_sample).collect()
     query = "SELECT (depot_code, sold_at::DATE), count(DISTINCT line_id) FROM invoice_lines GROUP BY 1"
