@@ -1,41 +1,85 @@
 """Discovering keys, functional dependencies and references that nobody declared.
 
-All figures are exact, and null equals null. Column combinations are counted together as grouping
-sets, so that the table is scanned once however many there are.
+All figures are exact, and null equals null. Grouping sets would shuffle each row once per set of columns. Here
+the rows are shuffled once per *anchor*, a column with many values, and all sets that contain it are counted
+within those partitions.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import or_zero
-from starwright.operators.relational import stack
+from starwright.operators.relational import labelled_rows, stack
 from starwright.sources.literals import literal_rows
+from starwright.sources.scratch import materialize, scratch_scope
 
 ColumnSet = tuple[str, ...]
 
 NEAR_DEPENDENCY_PERCENT = 2
 FOREIGN_KEY_PERCENT = 90
+# With fewer values than this, most combinations already merge before the shuffle.
+MIN_ANCHOR_VALUES = 200
 
 
-def count_combinations(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> tuple[int, dict[ColumnSet, int]]:
-    """Return the number of rows and, for each set of columns, the number of distinct value combinations."""
-    columns = sorted({name for column_set in column_sets for name in column_set})
-    groups = rows.groupingSets([list(column_set) for column_set in column_sets], *columns).agg(
-        F.grouping_id().alias("_set"), F.count("*").alias("_rows")
-    )
-    found = groups.groupBy("_set").agg(F.count("*"), F.sum("_rows")).collect()
-    distinct = {set_id: combination_count for set_id, combination_count, _ in found}
-    row_count = found[0][2] if found else 0
-    return row_count, {names: distinct.get(grouping_id(columns, names), 0) for names in column_sets}
+def count_combinations(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
+    """Return the number of distinct value combinations in each set of columns."""
+    if not column_sets:
+        return {}
+    found = stack(part.select("_set") for _, part in _combinations(rows, column_sets)).groupBy("_set").count()
+    distinct = dict(found.collect())
+    return {names: distinct.get(number, 0) for number, names in enumerate(column_sets)}
+
+
+def _combinations(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> Iterator[tuple[str | None, DataFrame]]:
+    """Yield in parts the ``_rows`` of each combination of values in the ``_set``-th set; other columns are null.
+
+    A part that comes with an anchor is partitioned by it, and has all combinations of its values. Frequent
+    values of an anchor would overload a partition, so they are shuffled by whole combinations instead, as are
+    the sets with too few values to need an anchor.
+    """
+
+    def counted(some_rows: DataFrame, numbers: Sequence[int], *shared: str) -> DataFrame:
+        others = sorted({name for number in numbers for name in column_sets[number]} - set(shared))
+        cells = {no: {name: F.when(F.lit(name in column_sets[no]), F.col(name)) for name in others} for no in numbers}
+        repeated = some_rows.select(*shared, labelled_rows("_set", cells))
+        return repeated.groupBy(*shared, "_set", *others).agg(F.count("*").alias("_rows"))
+
+    by_anchor = _choose_anchors(rows, column_sets)
+    if unanchored := by_anchor.pop(None, None):
+        yield None, counted(rows, unanchored)
+    if by_anchor:
+        # The search returns at most 1 / share values per column, among them all that have over that share.
+        share = min(max(1 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 0.001), 0.02)
+        hashes = rows.select(*(F.xxhash64(anchor).alias(anchor) for anchor in by_anchor))
+        frequent = hashes.freqItems(hashes.columns, share).first()
+        for anchor, numbers in by_anchor.items():
+            is_frequent = F.xxhash64(anchor).isin(frequent[f"{anchor}_freqItems"])
+            yield anchor, counted(rows.where(~is_frequent).repartition(anchor), numbers, anchor)
+            yield None, counted(rows.where(is_frequent), numbers, anchor)
+
+
+def _choose_anchors(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> dict[str | None, list[int]]:
+    """The numbers of the sets by their most varied column, or by None if even that has few values."""
+    if len(column_sets) == 1:
+        return {None: [0]}
+    columns = sorted({name for names in column_sets for name in names})
+    values = dict(zip(columns, rows.agg(*map(F.approx_count_distinct, columns)).first(), strict=True))
+    by_anchor = {}
+    for number, names in enumerate(column_sets):
+        anchor = max(names, key=lambda name: (values[name], name))
+        by_anchor.setdefault(anchor if values[anchor] >= MIN_ANCHOR_VALUES else None, []).append(number)
+    return by_anchor
 
 
 def candidate_keys(rows: DataFrame, columns: Sequence[str], max_size: int) -> DataFrame:
     """Tell for every set of up to ``max_size`` columns whether it ``is_key``, and if so ``is_minimal``."""
     column_sets = [names for size in range(1, max_size + 1) for names in combinations(sorted(columns), size)]
-    row_count, distinct = count_combinations(rows, column_sets)
+    with scratch_scope():
+        rows = materialize(rows.select(*columns), "candidates")
+        row_count, distinct = rows.count(), count_combinations(rows, column_sets)
     keys = [set(names) for names in column_sets if distinct[names] == row_count]
     report = [
         (
@@ -59,21 +103,21 @@ def dependency_errors(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
     Gives ``lhs_column``, ``rhs_column``, ``row_count``, the distinct ``lhs_values``, the ``broken_values``
     among them, and ``violating_rows``: the fewest rows to remove for the dependency to hold.
     """
-    columns = sorted({name for pair in pairs for name in pair})
+    unordered = sorted({tuple(sorted(pair)) for pair in pairs})
     questions = literal_rows(
         rows.sparkSession,
-        [(number, *pair, grouping_id(columns, pair), columns.index(pair[0])) for number, pair in enumerate(pairs)],
-        "_pair int, lhs_column string, rhs_column string, _set bigint, _lhs_index int",
-    )
-    unordered = sorted({tuple(sorted(pair)) for pair in pairs})
-    combos = rows.groupBy(*columns).count().groupingSets([list(pair) for pair in unordered], *columns)
-    combos = combos.agg(F.grouping_id().alias("_set"), F.sum("count").alias("_rows"))
-    lhs_value = F.elt(F.col("_lhs_index") + 1, *(F.col(name).cast("string") for name in columns))
-    per_value = (
-        combos.join(F.broadcast(questions), "_set")
-        .groupBy("_pair", lhs_value)
-        .agg(F.count("*").alias("_partners"), F.sum("_rows").alias("_rows"), F.max("_rows").alias("_majority"))
+        [(number, *pair, unordered.index(tuple(sorted(pair)))) for number, pair in enumerate(pairs)],
+        "_pair int, lhs_column string, rhs_column string, _set int",
     )
+    tallies = [F.count("*").alias("_partners"), F.sum("_rows").alias("_rows"), F.max("_rows").alias("_majority")]
+    in_place, to_shuffle = [], []
+    for anchor, part in _combinations(rows, unordered):
+        asked, is_anchored = part.join(F.broadcast(questions), "_set"), F.col("lhs_column").eqNullSafe(anchor)
+        if anchor:
+            in_place.append(asked.where(is_anchored).groupBy("_pair", anchor).agg(*tallies).drop(anchor))
+        texts = (F.when(F.col("lhs_column") == name, F.col(name).cast("string")) for name in part.columns)
+        to_shuffle.append(asked.where(~is_anchored).select("_pair", F.coalesce(*texts).alias("_value"), "_rows"))
+    per_value = stack([*in_place, stack(to_shuffle).groupBy("_pair", "_value").agg(*tallies)])
     measures = {
         "row_count": F.sum("_rows"),
         "lhs_values": F.count("*"),
@@ -87,8 +131,10 @@ def dependency_errors(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
 
 
 def all_dependency_errors(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``dependency_errors`` for every ordered pair of the columns."""
-    return dependency_errors(rows, list(permutations(columns, 2)))
+    """``dependency_errors`` for every ordered pair of the columns, evaluating ``rows`` only once."""
+    with scratch_scope():
+        errors = dependency_errors(materialize(rows.select(*columns), "columns"), list(permutations(columns, 2)))
+        return literal_rows(rows.sparkSession, errors.collect(), errors.schema)
 
 
 def dependency_verdict() -> Column:
@@ -137,8 +183,3 @@ def value_containment(columns: Mapping[str, DataFrame]) -> DataFrame:
 def is_foreign_key() -> Column:
     """For a row of ``value_containment``: whether nearly all the child's values lie in a unique parent."""
     return F.col("parent_unique") & (F.col("shared_values") * 100 >= F.col("child_values") * FOREIGN_KEY_PERCENT)
-
-
-def grouping_id(columns: Sequence[str], grouped: Sequence[str]) -> int:
-    """Spark's ``grouping_id`` of a set: a bit for each column left out, the first column highest."""
-    return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in grouped)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import sum_counts, sum_money
 from starwright.functions.numbers import MONEY_TOTAL, or_zero
-from starwright.operators.discovery import count_combinations, grouping_id
+from starwright.operators.discovery import count_combinations
 from starwright.operators.ordered import OrderedGroups, group_sum, running_sum
 from starwright.operators.relational import labelled_rows, stack
 from starwright.sources.literals import literal_rows
@@ -46,7 +46,7 @@ def cube_value_counts(rows: DataFrame, dimensions: Sequence[str], value: str) ->
     """
     finest = rows.groupBy(*dimensions, value).count().repartition(value)
     cells = {
-        grouping_id(dimensions, kept): {name: F.when(F.lit(name in kept), F.col(name)) for name in dimensions}
+        _grouping_id(dimensions, kept): {name: F.when(F.lit(name in kept), F.col(name)) for name in dimensions}
         for kept in subsets(dimensions)
     }
     repeated = finest.select(value, "count", labelled_rows("rolled_up", cells))
@@ -93,16 +93,15 @@ def to_date_totals(rows: DataFrame, group: str, day: str, amount: str, moving_da
     return dense.select(group, day, amount, *windows, prior.alias("prior_year_to_date"))
 
 
-def choose_views(finest: DataFrame, dimensions: Sequence[str], count: str, picks: int) -> DataFrame:
+def choose_views(facts: DataFrame, dimensions: Sequence[str], row_count: int, picks: int) -> DataFrame:
     """Greedily pick the summaries that save most rows read (Harinarayan, Rajaraman and Ullman, 1996).
 
-    ``finest`` holds the ``count`` of facts per combination of all dimensions. Bit i of ``view_code``
+    ``facts`` may have repeats; without them there are ``row_count``. Bit i of ``view_code``
     stands for ``dimensions[i]``. Spark measures the size of every view; the choice among those 2^n
     numbers assumes that each view is queried equally often.
     """
     views = subsets(dimensions)
-    row_count = finest.agg(sum_counts(count)).first()[0]
-    _, distinct = count_combinations(finest, views[1:])
+    distinct = count_combinations(facts, views[1:])
     sizes = [distinct.get(view, 1) for view in views]
 
     def total_cost(chosen: Sequence[int]) -> int:
@@ -117,9 +116,21 @@ def choose_views(finest: DataFrame, dimensions: Sequence[str], count: str, picks
         report.append((pick_no, code, sizes[code], total_cost(chosen) - cost, cost))
         chosen.append(code)
     schema = "pick_no int, view_code int, view_rows bigint, benefit bigint, total_cost bigint"
-    return literal_rows(finest.sparkSession, report, schema)
+    return literal_rows(facts.sparkSession, report, schema)
+
+
+def count_distinct_ids(rows: DataFrame, column: str) -> int:
+    """Count the distinct non-null integers. They travel as bits, so 64 neighbouring ids shuffle as one row."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(column).bitwiseAND(63).cast("int"))
+    words = rows.groupBy(F.shiftright(column, 6)).agg(F.bit_count(F.bit_or(bit)).alias("ids"))
+    return words.agg(sum_counts("ids")).first()[0]
 
 
 def subsets(names: Sequence[str]) -> list[tuple[str, ...]]:
     """All subsets, such that bit i of a subset's position says whether it holds ``names[i]``."""
     return [tuple(name for bit, name in enumerate(names) if code >> bit & 1) for code in range(2 ** len(names))]
+
+
+def _grouping_id(columns: Sequence[str], grouped: Sequence[str]) -> int:
+    """Spark's ``grouping_id`` of a set: a bit for each column left out, the first column highest."""
+    return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in grouped)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from starwright.functions.aggregates import sum_counts, sum_money
 from starwright.functions.dates import month_start
 from starwright.operators.relational import stack
-from starwright.operators.summaries import choose_views, subsets
+from starwright.operators.summaries import choose_views, count_distinct_ids, subsets
 from starwright.sources.scratch import materialize
 from starwright.sources.staging import distinct_lines
 from starwright.sources.store import Store
+from starwright.sources.tables import INVOICE_LINES
 
 DIMENSIONS = ("account_id", "product_id", "depot_code", "month_start")
 SUMMARY_TABLES = 5
@@ -20,7 +21,8 @@ def choose_aggregates(spark: SparkSession, source: str) -> DataFrame:
 
     ``view_code`` adds 1 for account, 2 for product, 4 for depot and 8 for month.
     """
-    return choose_views(_finest_summary(spark, source), DIMENSIONS, "line_count", SUMMARY_TABLES)
+    lines = INVOICE_LINES.read(spark, source).withColumn("month_start", month_start("sold_at"))
+    return choose_views(lines, DIMENSIONS, count_distinct_ids(lines, "line_id"), SUMMARY_TABLES)
 
 
 def build_aggregates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -29,26 +31,21 @@ def build_aggregates(spark: SparkSession, source: str, output: str | None = None
     Writes one table ``sales_by_<dimensions>`` per pick, in place of all earlier ones, so that reports
     never mix summaries of different days. Returns each table's size and totals.
     """
-    finest = _finest_summary(spark, source)
-    picks = choose_views(finest, DIMENSIONS, "line_count", SUMMARY_TABLES).collect()
-    sizes = {pick["view_code"]: pick["view_rows"] for pick in picks}
+    sizes = {pick["view_code"]: pick["view_rows"] for pick in choose_aggregates(spark, source).collect()}
     measures = [sum_counts("line_count").alias("line_count"), sum_money("amount").alias("amount")]
 
     built, reports = {}, []
     with Store(spark, output).commit() as commit:
         commit.withdraw(*(table for table in commit.store.tables if table.startswith("sales_by_")))
+        lines = distinct_lines(spark, source, "account_id", "product_id", "depot_code", "sold_at", "amount")
+        lines = lines.withColumns({"month_start": month_start("sold_at"), "line_count": F.lit(1)})
+        lines = materialize(lines.select(*DIMENSIONS, "line_count", "amount"), "lines")
         # A view's code is higher than that of every view it can supply.
         for code in sorted(sizes, reverse=True):
             supplier = min((other for other in built if other & code == code), key=sizes.get, default=None)
             grouped = subsets(DIMENSIONS)[code]
             table = "sales_by_" + ("_".join(name.partition("_")[0] for name in grouped) or "nothing")
-            built[code] = commit.replace(table, built.get(supplier, finest).groupBy(*grouped).agg(*measures))
+            built[code] = commit.replace(table, built.get(supplier, lines).groupBy(*grouped).agg(*measures))
             name = F.lit(table).alias("table_name")
             reports.append(built[code].agg(name, F.count("*").alias("row_count"), *measures))
     return stack(reports)
-
-
-def _finest_summary(spark: SparkSession, source: str) -> DataFrame:
-    lines = distinct_lines(spark, source, "account_id", "product_id", "depot_code", "sold_at", "amount")
-    cells = lines.withColumn("month_start", month_start("sold_at")).groupBy(*DIMENSIONS)
-    return materialize(cells.agg(F.count("*").alias("line_count"), F.sum("amount").alias("amount")), "finest")
