@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from starwright.operators.discovery import ColumnSet, all_dependency_errors, count_combinations, value_containment
 from starwright.operators.history import attribute_churn
 from starwright.operators.sketches import column_cardinalities, combination_hash
+from starwright.sources.scratch import materialize, scratch_scope
 
 AUDIT_COLUMN = "loaded_at"
 TIME_TYPES = ("timestamp", "date")
 NUMBER_TYPES = ("decimal", "double", "int")
 # A text column is a category, and not a name or a note, if its values repeat this often on average.
 MIN_ROWS_PER_CATEGORY = 5
-MAX_CATEGORY_VALUES = 1000
 # Staging data is dirty, so grains, dependencies and references need to hold only to this share.
 MIN_SHARE = 0.9
 
@@ -34,13 +34,15 @@ class TableEvidence:
     """The estimated distinct values of each column."""
     never_null: set[str]
     categories: list[str]
-    """The text columns with few, often repeated values."""
+    """The text columns with often repeated values, however many."""
     row_count: int
-    """Distinct rows."""
+    """The exact number of distinct rows."""
     key: ColumnSet
-    """The fewest integer columns that identify every row, the most varied first; empty if no two do."""
+    """The fewest integer and category columns that identify every row, the most varied first; empty if none do."""
     grain: ColumnSet
     """What a row stands for: the fewest business columns that identify nearly every row, else the key."""
+    hidden_by_time: list[str]
+    """If the grain has a time, the ids and categories that its other columns do not determine."""
     dependencies: dict[tuple[str, str], float]
     """Pairs of categories of which the first determines the second, and the share of rows that agree."""
 
@@ -63,12 +65,10 @@ def measure_table(rows: DataFrame) -> TableEvidence:
     profile = column_cardinalities(rows.withColumn("_row", combination_hash(rows.columns))).collect()
     distinct = {column["column_name"]: column["distinct_estimate"] for column in profile}
     filled = {column["column_name"]: column["row_count"] - column["null_count"] for column in profile}
-    categories = [
-        name
-        for name in _of_type(types, "string")
-        if 1 < distinct[name] <= min(filled[name] / MIN_ROWS_PER_CATEGORY, MAX_CATEGORY_VALUES)
-    ]
-    row_count, key = _find_key(rows, distinct)
+    texts = _of_type(types, "string")
+    categories = [name for name in texts if 1 < distinct[name] <= filled[name] / MIN_ROWS_PER_CATEGORY]
+    row_count, key = _find_key(rows, distinct, categories)
+    grain = _find_grain(rows, distinct, key, categories) or key
     return TableEvidence(
         types=types,
         distinct=distinct,
@@ -76,7 +76,8 @@ def measure_table(rows: DataFrame) -> TableEvidence:
         categories=categories,
         row_count=row_count,
         key=key,
-        grain=_find_grain(rows, distinct, key, categories) or key,
+        grain=grain,
+        hidden_by_time=_hidden_by_time(rows, grain, [*_of_type(types, "bigint"), *categories]),
         dependencies=_find_dependencies(rows, categories),
     )
 
@@ -120,15 +121,38 @@ def _varied_enough(columns: Sequence[str], size: int, distinct: Mapping[str, int
     return [names for names in sets if prod(distinct[name] for name in names) > MIN_SHARE * distinct["_row"]]
 
 
-def _find_key(rows: DataFrame, distinct: Mapping[str, int]) -> tuple[int, ColumnSet]:
-    integers = _of_type(dict(rows.dtypes), "bigint", "int")
-    distinct_rows = rows.select(*integers, combination_hash(rows.columns).alias("_row")).distinct()
-    for size in (1, 2):
-        if candidates := _varied_enough(integers, size, distinct):
-            row_count, counts = count_combinations(distinct_rows, candidates)
-            if keys := [names for names in candidates if counts[names] == row_count]:
-                return row_count, tuple(sorted(keys[0], key=distinct.get, reverse=True))
-    return distinct["_row"], ()
+def _find_key(rows: DataFrame, distinct: Mapping[str, int], categories: Sequence[str]) -> tuple[int, ColumnSet]:
+    """Count the distinct rows, and try ever larger sets of columns, those of integers alone first."""
+    columns = (*_of_type(dict(rows.dtypes), "bigint", "int"), *categories)
+    with scratch_scope():
+        rows = materialize(rows.select(*columns, combination_hash(rows.columns).alias("_row")).distinct(), "rows")
+        row_count = rows.count()
+        for size in range(1, len(columns) + 1):
+            # Most keys are short. A longer search is only worth starting if all columns together are one.
+            if size == 3 and rows.select(*columns).distinct().count() < row_count:
+                break
+            candidates = _varied_enough(columns, size, distinct)
+            for has_text in (False, True):
+                wanted = [names for names in candidates if has_text == bool(set(names) & set(categories))]
+                counts = count_combinations(rows, wanted)
+                if keys := [names for names in wanted if counts[names] == row_count]:
+                    return row_count, tuple(sorted(keys[0], key=distinct.get, reverse=True))
+    return row_count, ()
+
+
+def _estimate_combinations(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> list[int]:
+    hashed = rows.select(*(combination_hash(names).alias(f"set_{index}") for index, names in enumerate(column_sets)))
+    return [column["distinct_estimate"] for column in column_cardinalities(hashed).collect()]
+
+
+def _hidden_by_time(rows: DataFrame, grain: ColumnSet, columns: Sequence[str]) -> list[str]:
+    """A fine time tells rows apart even where the grain lacks a column, so find those that vary without it."""
+    timeless = tuple(name for name in grain if name not in _of_type(dict(rows.dtypes), *TIME_TYPES))
+    others = [name for name in columns if name not in grain]
+    if timeless == grain:
+        return []
+    alone, *extended = _estimate_combinations(rows, [timeless, *((*timeless, name) for name in others)])
+    return [name for name, estimate in zip(others, extended, strict=True) if alone < MIN_SHARE * estimate]
 
 
 def _find_grain(rows: DataFrame, distinct: Mapping[str, int], key: ColumnSet, categories: Sequence[str]) -> ColumnSet:
@@ -141,8 +165,7 @@ def _find_grain(rows: DataFrame, distinct: Mapping[str, int], key: ColumnSet, ca
     candidates = [names for size in (2, 3) for names in _varied_enough(columns, size, distinct) if names[0] in ids]
     if len(key) != 1 or not candidates:
         return ()
-    hashed = rows.select(*(combination_hash(names).alias(f"set_{index}") for index, names in enumerate(candidates)))
-    estimates = [column["distinct_estimate"] for column in column_cardinalities(hashed).collect()]
+    estimates = _estimate_combinations(rows, candidates)
     ranked = [
         (len(names), bool(set(names) & set(times)), -estimate, names)
         for names, estimate in zip(candidates, estimates, strict=True)

@@ -91,7 +91,9 @@ class _Design:
         found = self.evidence[table]
         if member := self._member_column(table):
             return member, found.of_type(*TIME_TYPES)[0]
-        return found.key if self._is_referenced(table) else found.grain
+        if self._is_referenced(table):
+            return found.key
+        return *(name for name in found.hidden_by_time if self._refers(table, name)), *found.grain
 
     def add_change_rates(self, table: str, rows: DataFrame) -> None:
         """Measure a history. Of several for one dimension, the one that shows most change counts."""
@@ -168,6 +170,11 @@ class _Design:
             return Placement(f"{home}_profile", role, evidence, history_type="mini_dimension")
         return Placement(home, role, evidence, history_type="overwrite" if rate < RARE_CHANGES else "versioned")
 
+    def _refers(self, table: str, column: str) -> bool:
+        if column in self.evidence[table].categories:
+            return self._place_category(table, column).role == "foreign_key"
+        return (table, column) in self.references
+
     def _is_referenced(self, table: str) -> bool:
         return any(found.parent == table and child != table for (child, _), found in self.references.items())
 

@@ -2,24 +2,31 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starwright.plans.design.aggregates import build_aggregates, choose_aggregates
 from starwright.plans.design.layout import relayout_fact_table
-from starwright.plans.design.proposal import TABLES, propose_star_schema
+from starwright.plans.design.proposal import TABLES, propose, propose_star_schema
 from starwright.sources.store import Store
 from starwright.sources.tables import INVOICE_LINES
 from tests.compare import assert_rows, duckdb_over, rows_of
 
 
-def test_the_proposal_recovers_the_design_of_the_sample(spark, medium_sample):
-    rows = propose_star_schema(spark, medium_sample).collect()
+@pytest.mark.parametrize("sample", ["medium_sample", "large_sample"])
+def test_the_proposal_recovers_the_design_of_the_sample(spark, request, sample):
+    rows = propose_star_schema(spark, request.getfixturevalue(sample)).collect()
     proposal = {f"{row.source_table}.{row.column_name}": row for row in rows}
-    tables = {row.source_table: (row.table_kind, row.grain) for row in proposal.values()}
-    assert tables["accounts"] == ("dimension", "account_id")
-    assert tables["account_log"] == ("history", "account_id,changed_at")
-    assert tables["invoices"] == ("fact", "invoice_id,revision")
-    assert tables["invoice_lines"] == ("fact", "invoice_id,line_no")
-    assert tables["budget_sheet"] == ("fact", "account_id,budget_year,department")
+    assert {row.source_table: (row.table_kind, row.grain) for row in rows} == {
+        "accounts": ("dimension", "account_id"),
+        "products": ("dimension", "product_id"),
+        "account_log": ("history", "account_id,changed_at"),
+        "account_versions": ("history", "account_id,valid_from"),
+        "invoices": ("fact", "invoice_id,revision"),
+        "invoice_lines": ("fact", "invoice_id,line_no"),
+        "stock_counts": ("fact", "depot_code,product_id,counted_at"),
+        "shipment_events": ("fact", "invoice_id,milestone"),
+        "budget_sheet": ("fact", "account_id,budget_year,department"),
+    }
     assert proposal["invoice_lines.product_id"].refers_to == "dim_products"
     assert proposal["invoices.depot_name"].target_table == proposal["stock_counts.depot_code"].refers_to
     assert proposal["products.category"].role == "hierarchy_level"
@@ -28,6 +35,22 @@ def test_the_proposal_recovers_the_design_of_the_sample(spark, medium_sample):
     assert proposal["account_log.risk_score"].history_type == "mini_dimension"
 
 
+def test_a_hidden_dimension_is_found_however_many_members_it_has(spark):
+    texts = {"store_code": F.col("id") % 5000, "store_name": F.col("id") % 5000 * 7, "region": F.col("id") % 50}
+    sales = spark.range(60_000).withColumns({name: value.cast("string") for name, value in texts.items()})
+    placed = propose(spark, {"sales": sales}).where("column_name <> 'id'")
+    expected = [("store_code", "fact_sales", "dim_store_code")]
+    expected += [(name, "dim_store_code", None) for name in ("store_name", "region")]
+    assert_rows(placed.select("column_name", "target_table", "refers_to"), expected)
+
+
+def test_keys_of_three_columns_are_found_and_rows_are_counted_exactly(spark):
+    digits = {name: (F.col("id") / 30**place % 30).cast("int") for place, name in enumerate("abc")}
+    tables = {"cube": spark.range(27_000).withColumns(digits), "keyless": spark.range(26_999).selectExpr("id / 7 AS x")}
+    proposal = propose(spark, {name: rows.drop("id") for name, rows in tables.items()})
+    assert_rows(proposal.select("grain", "row_count").distinct(), [("a,b,c", 27_000), ("", 26_999)])
+
+
 @pytest.mark.parametrize("warehouse", ["awkward", "empty"])
 def test_the_proposal_places_every_column_of_odd_tables(spark, request, warehouse):
     proposal = propose_star_schema(spark, request.getfixturevalue(warehouse)).dropna(subset=["target_table", "role"])
