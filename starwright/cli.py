@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or look at a published table."""
+"""The command line: list the jobs, run one, and look at or compact published tables."""
 
 import argparse
 import inspect
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.catalog import JOBS, JOBS_BY_TOPIC
 from starwright.errors import StarwrightError
+from starwright.operators.incremental import compact
 from starwright.session import build_session
+from starwright.sources.scratch import scratch_scope
 from starwright.sources.store import Store
 
 
@@ -18,7 +20,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     try:
-        arguments.command(parser, arguments)
+        with scratch_scope():
+            arguments.command(parser, arguments)
     except (StarwrightError, AnalysisException) as error:
         parser.exit(1, f"starwright: {error}\n")
 
@@ -51,8 +54,14 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table", nargs="?")
     show.add_argument("--superseded", action="store_true", help="list the folders that no table uses any more")
 
+    tidy = commands.add_parser("compact", help="fold appended files and amendments into the tables of an output folder")
+    tidy.set_defaults(command=_compact)
+    tidy.add_argument("output", help="folder that a job has published to")
+    tidy.add_argument("tables", nargs="*", help="default: all")
+
     for command in (run, show):
         command.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
+    for command in (run, show, tidy):
         command.add_argument("--master", help="Spark master, if not started by spark-submit")
     return parser
 
@@ -92,6 +101,11 @@ def _show(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> Non
         print("\n".join(store.tables) or f"Nothing is published in {store.path}")
 
 
+def _compact(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+    tables = compact(Store(_session(arguments), arguments.output), arguments.tables)
+    print(f"Compacted {', '.join(tables)}" if tables else "Nothing to compact")
+
+
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(arguments.master)
 

@@ -1,19 +1,18 @@
-"""Changing a stored table at a cost that follows the batch, not the table."""
+"""Changing a stored table by writing only what a batch changes, and compacting the result now and then."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions.conditions import differs
 from starwright.operators.relational import latest, lookup, stack
 from starwright.sources.scratch import materialize
-from starwright.sources.store import Commit, Layout
+from starwright.sources.store import Commit, Layout, Store
 
-_ROWS_PER_FOLDER = 1_000_000
-_MIN_FIRST_FOLDERS, _MAX_FIRST_FOLDERS = 2, 512
-_MAX_FOLDERS = 4096
+_MAX_LISTED_KEYS = 1000
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -31,16 +30,6 @@ class TouchedFolders:
         layout = Layout.by_month(time)
         return cls(commit, batch, layout, layout.folders_of(batch))
 
-    @classmethod
-    def by_key_range(cls, commit: Commit, batch: DataFrame, key: str, table: str) -> "TouchedFolders":
-        """For tables filed like ``table``, by ranges of an integer key whose width the first batch sets.
-
-        Ranges keep keys that were issued together in one folder, where hashing would spread every batch
-        over all folders.
-        """
-        layout = commit.store.layout(table) or _key_ranges(batch, key)
-        return cls(commit, batch, layout, layout.folders_of(batch))
-
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """The table's rows in these folders as last published; see ``Store.read``."""
         return self.commit.store.read(table, self.labels, like=like)
@@ -66,10 +55,55 @@ class TouchedFolders:
         """Make ``rows`` the content of these folders, and return them."""
         return self.commit.restate(table, rows, self.layout, self.labels)
 
-    def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in place of the stored rows with one of ``keys``; return the folders' new content."""
-        kept = lookup(self.read(table, like=rows), keys, keys.columns, "anti", nulls_match=True)
-        return self.restate(table, stack([kept, rows]))
+
+@dataclass(frozen=True)
+class TouchedKeys:
+    """The members, such as invoices or accounts, that a batch names in a ``column`` that is never null.
+
+    Only their stored rows are merged, and only rows that change are written. Files are sorted by the column, so
+    Parquet's statistics let a scan skip the parts that hold none of them.
+    """
+
+    commit: Commit
+    column: str
+    _in_reach: Column
+    _members: DataFrame | None
+
+    @classmethod
+    def of(cls, commit: Commit, batch: DataFrame, column: str) -> "TouchedKeys":
+        """Look at the batch. A few keys become a filter, a moderate number a broadcast, and more an ordinary join."""
+        size, lowest, highest = batch.agg(F.count("*"), F.min(column), F.max(column)).first()
+        members = batch.select(column)
+        if size <= _MAX_LISTED_KEYS:
+            return cls(commit, column, F.col(column).isin({key for (key,) in members.collect()}), None)
+        members = F.broadcast(members) if size <= _MAX_BROADCAST_KEYS else members.distinct()
+        return cls(commit, column, F.col(column).between(lowest, highest), members)
+
+    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
+        """The members' rows as last published; none, with the columns of ``like``, before the table exists."""
+        rows = self.commit.store.read(table, like=like).where(self._in_reach)
+        return rows if self._members is None else lookup(rows, self._members, [self.column], "semi")
+
+    def unseen(self, table: str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """The ``rows`` whose ``identity`` the table does not hold yet."""
+        return lookup(rows, self.read(table, like=rows).select(*identity), identity, "anti", nulls_match=True)
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table that only grows, and return them."""
+        return self.commit.append(table, rows.sortWithinPartitions(self.column))
+
+    def amend(self, table: str, rows: DataFrame, key: Sequence[str], deleted: Column | None = None) -> DataFrame:
+        """See ``Commit.amend``."""
+        return self.commit.amend(table, rows.sortWithinPartitions(self.column), key, deleted)
+
+    def exchange(self, table: str, old: DataFrame, new: DataFrame, key: Sequence[str]) -> None:
+        """Put ``new`` rows in the place of ``old`` stored ones, writing only the keys in which they differ."""
+        row = F.struct(*new.columns)
+        sides = stack([old.select(*key, row.alias("_old")), new.select(*key, row.alias("_new"))]).groupBy(*key)
+        changes = sides.agg(*(F.max(side).alias(side) for side in ("_old", "_new")))
+        changes = changes.where(differs(F.col("_old"), F.col("_new"))).sortWithinPartitions(self.column)
+        changes = changes.select(F.coalesce("_new", "_old").alias("_row"), F.isnull("_new").alias("_deleted"))
+        self.commit.amend(table, changes.select("_row.*", "_deleted"), key, F.col("_deleted"))
 
     def upsert(
         self, table: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]
@@ -80,13 +114,22 @@ class TouchedFolders:
         outranks = F.struct(*order) > F.struct(*(f"_old.{name}" for name in order))
         winners = newest.join(stored, list(key), "left").where(F.isnull("_old") | outranks)
         winners = materialize(winners, "winners")
-        self.replace_keys(table, winners.select(*key), winners.drop("_old"))
+        self.amend(table, winners.drop("_old"), key)
         return winners.drop("_old"), winners.where(F.isnotnull("_old")).select("_old.*")
 
 
-def _key_ranges(batch: DataFrame, key: str) -> Layout:
-    """Ranges that divide the bulk of the batch's keys evenly; they wrap, which bounds the folder count."""
-    row_count, bulk = batch.agg(F.count("*"), F.percentile_approx(key, [0.05, 0.95], 1000)).first()
-    folders = min(max(row_count // _ROWS_PER_FOLDER, _MIN_FIRST_FOLDERS), _MAX_FIRST_FOLDERS)
-    width = math.ceil((bulk[1] - bulk[0]) / folders) if bulk else 0
-    return Layout("keys", f"pmod(`{key}` div {max(width, 1024)}, {_MAX_FOLDERS})")
+def compact(store: Store, tables: Sequence[str] | None = None) -> list[str]:
+    """Rewrite the tables that have been added to or amended, in one commit; return their names.
+
+    No row changes. Amendments are folded in, and tables without folders are sorted anew by their key or else
+    their first column, so that ranges follow the table's present size and reading it needs no join.
+    """
+    scattered = [table for table in tables or store.tables if store.is_scattered(table)]
+    if scattered:
+        with store.commit() as commit:
+            for table in scattered:
+                rows, layout = store.read(table), store.layout(table)
+                order = store.key(table) or [rows.columns[0], F.xxhash64(*rows.columns)]
+                in_order = rows if layout else rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                commit.replace(table, in_order, layout)
+    return scattered

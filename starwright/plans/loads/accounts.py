@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from starwright.functions.conditions import differs
 from starwright.operators.history import build_versions, find_flaws
-from starwright.operators.incremental import TouchedFolders
+from starwright.operators.incremental import TouchedKeys
 from starwright.operators.integrity import require_none, require_unique
 from starwright.operators.keys import assign_surrogates, highest_key, number_members, with_unknown_member
 from starwright.operators.relational import latest, lookup, stack
 from starwright.plans.history.versions import TRACKED, effective_changes
 from starwright.sources.batches import DEFAULT_BATCHES, load_in_batches
-from starwright.sources.scratch import materialize_counting
+from starwright.sources.scratch import materialize, materialize_counting
 from starwright.sources.staging import is_delete
 from starwright.sources.store import Commit, Store
 from starwright.sources.tables import ACCOUNT_LOG, ACCOUNT_VERSIONS, ACCOUNTS, VERSION_ATTRIBUTES
@@ -34,24 +34,26 @@ def load_account_dimension(
 
 
 def merge_account_changes(commit: Commit, batch: DataFrame) -> None:
-    """Merge one batch of the change feed. A version whose account and start survive keeps its key."""
-    batch = batch.select("change_id", "account_id", "op", "changed_at", "name", *TRACKED)
-    folders = TouchedFolders.by_key_range(commit, batch, "account_id", "changes")
-    new = folders.append("changes", folders.unseen("changes", batch.distinct(), ["change_id"]))
-    accounts = new.select("account_id").distinct()
-    earlier = lookup(folders.read("changes", like=new), accounts, ["account_id"], "semi")
-    versions = _account_versions(stack([earlier, new]))
+    """Merge one batch of the change feed, writing only the versions that it changes.
+
+    A version whose account and start survive keeps its key.
+    """
+    batch = batch.select("account_id", "change_id", "op", "changed_at", "name", *TRACKED)
+    accounts = TouchedKeys.of(commit, batch, "account_id")
+    new = accounts.append("changes", accounts.unseen("changes", batch.distinct(), ["change_id"]))
+    versions = _account_versions(stack([accounts.read("changes", like=new), new]))
 
     # The highest key ever issued is kept apart, because the version that had it may be gone.
-    issued = commit.progress.get("highest_key", 0)
-    stored = folders.read("dim_account", like=versions.withColumn("account_sk", F.lit(0).cast("bigint")))
-    keyed = assign_surrogates(versions, stored, ["account_id", "valid_from"], "account_sk", after=issued)
-    keyed = keyed.select("account_sk", *versions.columns)
-    if "dim_account" not in commit.store.tables:
-        keyed = with_unknown_member(keyed, "account_sk")
-    written = folders.replace_keys("dim_account", accounts, keyed)
-    require_none(find_flaws(written, ["account_id"], "account_sk").where(F.col("flaw") != "gap"), "Versions overlap")
-    commit.progress["highest_key"] = max(issued, highest_key(written, "account_sk"))
+    issued, natural_key = commit.progress.get("highest_key", 0), ["account_id", "valid_from"]
+    stored = accounts.read("dim_account", like=versions.withColumn("account_sk", F.lit(0).cast("bigint")))
+    keyed = assign_surrogates(versions, stored, natural_key, "account_sk", after=issued)
+    keyed = materialize(keyed.select("account_sk", *versions.columns), "versions")
+    require_none(find_flaws(keyed, ["account_id"], "account_sk").where(F.col("flaw") != "gap"), "Versions overlap")
+    commit.progress["highest_key"] = max(issued, highest_key(keyed, "account_sk"))
+    if "dim_account" in commit.store.tables:
+        accounts.exchange("dim_account", stored, keyed, natural_key)
+    else:
+        accounts.append("dim_account", with_unknown_member(keyed, "account_sk"))
 
 
 def _account_versions(log: DataFrame) -> DataFrame:

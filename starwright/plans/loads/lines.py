@@ -1,9 +1,12 @@
 """Loading invoice lines into a stored fact table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import sum_money
+from starwright.functions.conditions import any_of
 from starwright.functions.dates import month_start
 from starwright.functions.numbers import money_total
 from starwright.operators.incremental import TouchedFolders
@@ -14,6 +17,7 @@ from starwright.sources.tables import INVOICE_LINES, PRODUCTS
 
 FIRST_LOAD_END = "2024-12-01 00:00:00"
 MAX_BAD_PERCENT = 5
+MAX_DAILY_FOLDERS = 62
 
 
 def backfill_late_partitions(
@@ -55,35 +59,48 @@ def publish_validated_loads(spark: SparkSession, source: str, output: str | None
     """Validate each day's load before readers see it, and return the load log.
 
     A load with more than 5% bad lines goes whole to ``held``. Of any other, the bad lines go to
-    ``quarantine`` with their reason and the rest to ``fact_line``. A rerun looks only at loads that are
-    new, have grown or were held, so a held load is released once its missing products arrive.
+    ``quarantine`` with their reason and the rest to ``fact_line``. A rerun finds the loads that are new or
+    have grown from ``loaded_at`` alone, and reads only those and the held ones, so a held load is released
+    once its missing products arrive. Each load gets a folder of its own, except that a backlog of over two
+    months' loads is filed by month.
     """
     store = Store(spark, output)
-    lines = INVOICE_LINES.read_checked(spark, source).distinct().withColumn("load_date", F.to_date("loaded_at"))
-    if "load_log" in store.tables:
-        published = store.read("load_log").where(F.col("outcome") == "published")
-        sizes = lines.groupBy("load_date").agg(F.count("*").alias("line_count"))
-        lines = _of_loads(lines, sizes.join(published, ["load_date", "line_count"], "anti"))
-    judged = materialize(_with_reason(lines, PRODUCTS.read_checked(spark, source)), "judged-lines")
-    log = materialize(_judge_loads(judged), "load-log")
-
-    sound = _of_loads(judged, log.where(F.col("outcome") == "published"))
-    destinations = {
-        "fact_line": sound.where(F.isnull("reason")).drop("reason"),
-        "quarantine": sound.where(F.isnotnull("reason")),
-        "held": _of_loads(judged, log.where(F.col("outcome") == "held")),
-    }
+    lines = INVOICE_LINES.check_columns(spark.read.parquet(INVOICE_LINES.path(source)))
+    # These have one entry per calendar day.
+    sizes = dict(lines.groupBy(F.to_date("loaded_at").cast("string")).count().collect())
+    published = store.progress.get("published", {})
+    due = {day for day, size in sizes.items() if published.get(day, {}).get("source_rows") != size}
+    stale_folders = {published[day]["folder"] for day in due & published.keys()}
+    name_length = len("yyyy-mm" if len(due) > MAX_DAILY_FOLDERS else "yyyy-mm-dd")
+
+    lines = INVOICE_LINES.check(lines.where(_loaded_on(due))).withColumn("load_date", F.to_date("loaded_at"))
     with store.commit() as commit:
-        months = TouchedFolders.by_month(commit, log, "load_date")
+        judged = materialize(_with_reason(lines.distinct(), PRODUCTS.read_checked(spark, source)), "judged-lines")
+        log = materialize(_judge_loads(judged), "load-log")
+        passed = log.where(F.col("outcome") == "published").select(F.col("load_date").cast("string")).collect()
+        passed = {day: {"source_rows": sizes[day], "folder": day[:name_length]} for (day,) in passed}
+        commit.progress["published"] = {day: load for day, load in published.items() if day not in due} | passed
+
+        sound = judged.where(_loaded_on(passed)).withColumn("folder", F.left("load_date", F.lit(name_length)))
+        destinations = {
+            "fact_line": sound.where(F.isnull("reason")).drop("reason"),
+            "quarantine": sound.where(F.isnotnull("reason")),
+        }
         for table, rows in destinations.items():
-            months.replace_keys(table, log.select("load_date"), rows)
+            kept = store.read(table, stale_folders, like=rows).where(~_loaded_on(due))
+            commit.restate(table, stack([kept, rows]), Layout("load", "folder"), stale_folders)
+        still_held = store.read("held", like=judged).where(~_loaded_on(due))
+        commit.replace("held", stack([still_held, judged.where(~_loaded_on(passed))]))
         earlier = store.read("load_log", like=log).join(log, "load_date", "anti")
         return commit.replace("load_log", stack([earlier, log]))
 
 
-def _of_loads(lines: DataFrame, loads: DataFrame) -> DataFrame:
-    """The lines of the given loads, of which there is at most one per calendar day."""
-    return lines.join(F.broadcast(loads.select("load_date")), "load_date", "semi").select(lines.columns)
+def _loaded_on(days: Collection[str | None]) -> Column:
+    """Whether a line arrived on one of the days. Spark can skip files by a few equalities, but not by a list."""
+    load_date = F.to_date("loaded_at")
+    if len(days) <= MAX_DAILY_FOLDERS:
+        return any_of(load_date.eqNullSafe(F.lit(day).cast("date")) for day in days)
+    return F.coalesce(load_date.cast("string").isin(set(days) - {None}), F.lit(None in days))
 
 
 def _with_reason(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import sum_money
 from starwright.functions.dates import month_start
-from starwright.operators.incremental import TouchedFolders
+from starwright.operators.incremental import TouchedFolders, TouchedKeys
 from starwright.operators.relational import latest, lookup, stack
 from starwright.sources.batches import DEFAULT_BATCHES, load_in_batches
 from starwright.sources.scratch import materialize
@@ -34,34 +34,34 @@ def upsert_invoice_headers(
 
 def upsert_headers(commit: Commit, batch: DataFrame) -> None:
     """Upsert one batch of revisions, and log how many invoices it inserted, updated and deleted."""
-    folders = TouchedFolders.by_key_range(commit, batch, "invoice_id", "headers")
-    new = materialize(folders.unseen("revisions", batch.distinct(), INVOICES.identity), "revisions")
-    folders.append("revisions", new.select(*INVOICES.identity))
+    invoices = TouchedKeys.of(commit, batch, "invoice_id")
+    new = materialize(invoices.unseen("revisions", batch.distinct(), INVOICES.identity), "revisions")
+    invoices.append("revisions", new.select(*INVOICES.identity))
 
     new = new.withColumns(
         {"is_deleted": is_void(), "first_loaded_at": F.col("loaded_at"), "revisions_seen": F.lit(1).cast("bigint")}
     )
-    stored = folders.read("headers", like=new)
+    is_live, was_live = ~F.col("is_deleted"), F.isnotnull("live_revision")
+    stored = invoices.read("headers", like=new).withColumn("live_revision", F.when(is_live, F.col("revision")))
     merged = latest(
-        stack([stored, new]),
+        stack([new.withColumn("has_news", F.lit(True)), stored]),
         ["invoice_id"],
         ["revision"],
         first_loaded_at=F.min("first_loaded_at"),
         revisions_seen=F.sum("revisions_seen"),
+        live_revision=F.max("live_revision"),
+        has_news=F.bool_or("has_news"),
     )
-    effect = _count_changes(stored, folders.restate("headers", merged))
-    loaded_until = F.lit(commit.progress.get("finished_until")).cast("timestamp_ntz")
-    commit.append("batch_log", effect.select(loaded_until.alias("loaded_until"), "*"))
-
-
-def _count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    live_before = before.where(~F.col("is_deleted")).select("invoice_id", F.col("revision").alias("old_revision"))
-    was_live, is_live = F.isnotnull("old_revision"), ~F.col("is_deleted")
-    return after.join(live_before, "invoice_id", "left").agg(
-        F.count_if(is_live & ~was_live).alias("inserted"),
-        F.count_if(is_live & (F.col("revision") != F.col("old_revision"))).alias("updated"),
-        F.count_if(was_live & ~is_live).alias("deleted"),
-    )
+    effects = {
+        "inserted": is_live & ~was_live,
+        "updated": is_live & (F.col("revision") != F.col("live_revision")),
+        "deleted": was_live & ~is_live,
+    }
+    effect = F.coalesce(*(F.when(condition, name) for name, condition in effects.items())).alias("last_effect")
+    written = invoices.amend("headers", merged.where("has_news").select(*new.columns, effect), ["invoice_id"])
+    loaded_until = F.lit(commit.progress.get("finished_until")).cast("timestamp_ntz").alias("loaded_until")
+    counts = (F.count_if(F.col("last_effect") == name).alias(name) for name in effects)
+    commit.append("batch_log", written.agg(loaded_until, *counts))
 
 
 def refresh_monthly_summary(
@@ -69,8 +69,8 @@ def refresh_monthly_summary(
 ) -> DataFrame:
     """Keep invoice totals per month and depot right under corrections and cancellations, without a rebuild.
 
-    Writes ``summary``, and ``contributions``, which remembers what each invoice adds to it so that a new
-    revision can take that back.
+    Writes ``summary``; ``contributions``, which remembers what each invoice adds to it so that a new
+    revision can take that back; and ``total_moves``, the totals that entered and left each month.
     """
     store = Store(spark, output)
     load_in_batches(store, INVOICES, source, refresh_summary, batches)
@@ -81,11 +81,13 @@ def refresh_summary(commit: Commit, batch: DataFrame) -> None:
     """Apply one batch of revisions to the groups that it moves invoices into or out of."""
     revisions = batch.withColumn("month_start", month_start("issued_at"))
     revisions = revisions.select("invoice_id", "revision", "status", *SUMMARY_GROUP, "total", "freight")
-    invoices = TouchedFolders.by_key_range(commit, batch, "invoice_id", "contributions")
+    invoices = TouchedKeys.of(commit, batch, "invoice_id")
     added, withdrawn = invoices.upsert("contributions", revisions, ["invoice_id"], ["revision"])
 
     deltas = stack([_as_delta(added, +1, "largest_added"), _as_delta(withdrawn, -1, "largest_withdrawn")])
     months = TouchedFolders.by_month(commit, deltas, "month_start")
+    moved = F.coalesce("largest_added", "largest_withdrawn").alias("total")
+    months.append("total_moves", deltas.select(*SUMMARY_GROUP, "invoice_count", moved))
     stored = months.read("summary", like=_as_delta(added, +1, "largest_total"))
     groups = (
         stack([stored, deltas])
@@ -98,7 +100,7 @@ def refresh_summary(commit: Commit, batch: DataFrame) -> None:
         )
         .where(F.col("invoice_count") > 0)
     )
-    months.restate("summary", _with_largest_total(materialize(groups, "groups"), commit.read("contributions")))
+    months.restate("summary", _with_largest_total(materialize(groups, "groups"), months))
 
 
 def _as_delta(contributions: DataFrame, sign: int, largest: str) -> DataFrame:
@@ -111,14 +113,14 @@ def _as_delta(contributions: DataFrame, sign: int, largest: str) -> DataFrame:
     )
 
 
-def _with_largest_total(groups: DataFrame, contributions: DataFrame) -> DataFrame:
+def _with_largest_total(groups: DataFrame, months: TouchedFolders) -> DataFrame:
     """Settle each group's maximum. It cannot be subtracted, so groups that lost theirs look it up again."""
     largest = F.greatest("largest_total", "largest_added")
     is_lost = (F.col("largest_withdrawn") == largest) & ~F.col("largest_added").eqNullSafe(largest)
-    months = [row[0] for row in groups.where(is_lost).select("month_start").distinct().collect()]
-    if months:
-        in_months = F.col("month_start").isin(months) | (F.isnull("month_start") & F.lit(None in months))
-        remaining = contributions.where(in_months & ~is_void()).groupBy(*SUMMARY_GROUP)
+    if folders := months.layout.folders_of(groups.where(is_lost)):
+        moves = months.commit.read("total_moves", folders)
+        holders = moves.groupBy(*SUMMARY_GROUP, "total").agg(F.sum("invoice_count").alias("invoices"))
+        remaining = holders.where(F.col("invoices") > 0).groupBy(*SUMMARY_GROUP)
         groups = lookup(groups, remaining.agg(F.max("total").alias("largest_left")), SUMMARY_GROUP, nulls_match=True)
         largest = F.when(is_lost, F.col("largest_left")).otherwise(largest)
     return groups.select(*SUMMARY_GROUP, "invoice_count", "total", "freight", largest.alias("largest_total"))

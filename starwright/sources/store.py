@@ -7,11 +7,14 @@ Every write goes to a new folder, and a small manifest then says which folders m
 
 Readers follow the newest manifest, so a job that stops half way leaves the earlier state intact.
 Nothing is overwritten or deleted; superseded folders are left to the site's retention policy.
+
+Single rows are changed by *amendments*: further folders whose rows take the place of those with the same key
+when the table is read.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass
@@ -20,12 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.errors import MissingTable, PublishConflict
+from starwright.operators.relational import latest, lookup, stack
 from starwright.session import concurrently
 from starwright.sources.files import Folder
 from starwright.sources.literals import literal_rows
-from starwright.sources.scratch import new_folder
+from starwright.sources.scratch import new_folder, scratch_scope
 
 _WHOLE_TABLE = ""
+_AMENDMENT_COLUMNS = (("_deleted", "boolean"), ("_amendment", "int"))
 
 # Takes the rows and the name of their folder column, and partitions them for writing.
 Arrangement = Callable[[DataFrame, str], DataFrame]
@@ -83,39 +88,49 @@ class Store:
         fields = self._manifest["tables"].get(table, {}).get("layout")
         return Layout(**fields) if fields else None
 
+    def folders(self, table: str) -> list[str]:
+        """The labels of a table's folders."""
+        return sorted(self._entry(table)["folders"])
+
+    def key(self, table: str) -> list[str]:
+        """The columns by which a table's amendments apply; none if it has no amendments."""
+        return self._entry(table).get("key", [])
+
+    def is_scattered(self, table: str) -> bool:
+        """Whether a table has amendments, or any of its folders was written in several goes."""
+        return len(self.paths(table)) > len(self.folders(table))
+
     def paths(self, table: str, folders: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders that now make up a table, or only those with the given labels."""
-        if table not in self.tables:
-            raise MissingTable(f"{self.path} has no table {table}, only: {', '.join(self.tables) or 'none'}")
-        return _paths(self.path, self._manifest["tables"][table], folders)
+        """The Parquet folders that now make up a table, or only those with the given labels, and its amendments."""
+        return _paths(self.path, self._entry(table), folders) + _amendments(self.path, self._entry(table))
 
     def superseded_paths(self) -> list[str]:
         """The folders that were once published and no longer are; they can go when no reader still uses them."""
         manifests = (json.loads(self._manifests.read_text(name)) for name in self._manifests.names())
         earlier = (manifest for manifest in manifests if manifest["version"] < self._manifest["version"])
         entries = (entry for manifest in earlier for entry in manifest["tables"].values())
-        once = {path for entry in entries for path in _paths(self.path, entry)}
+        once = {path for entry in entries for path in _paths(self.path, entry) + _amendments(self.path, entry)}
         return sorted(once.difference(*map(self.paths, self.tables)))
 
-    def new_path(self, name: str) -> str:
-        """An unused path below the output, for files that are not a table."""
-        return f"{self.path}/{_unused(name)}"
-
     def read(
         self, table: str, folders: Collection[str] | None = None, *, like: DataFrame | None = None
     ) -> DataFrame:
         """Read a table or some of its folders. Before it exists it is empty, with the columns of ``like``."""
         if like is not None and table not in self.tables:
             return literal_rows(self.spark, [], like.schema)
-        return _read(self.spark, self.paths(table, folders), self._manifest["tables"][table])
+        return _read_amended(self, self._entry(table), folders)
 
     @contextmanager
     def commit(self, **progress) -> Iterator["Commit"]:
-        """Collect writes, and publish them together with ``progress`` unless the block raises."""
+        """Collect writes, and publish them together with ``progress`` unless the block raises.
+
+        Scratch tables that are written in the block are released at its end.
+        """
         draft = deepcopy(self._manifest)
         draft["version"] += 1
         draft["progress"].update(progress)
-        yield Commit(self, draft)
+        with scratch_scope():
+            yield Commit(self, draft)
         if not self._manifests.create_text(f"{draft['version']:010d}.json", json.dumps(draft)):
             raise PublishConflict(f"Another run has published to {self.path} meanwhile; run this one again.")
         self._manifest = draft
@@ -126,6 +141,11 @@ class Store:
             commit.replace_all(tables)
         return self
 
+    def _entry(self, table: str) -> dict:
+        if table not in self.tables:
+            raise MissingTable(f"{self.path} has no table {table}, only: {', '.join(self.tables) or 'none'}")
+        return self._manifest["tables"][table]
+
 
 class Commit:
     """Writes that are not visible yet. Each returns the rows it wrote, read back from their files."""
@@ -135,9 +155,9 @@ class Commit:
         self.progress = draft["progress"]
         self._tables = draft["tables"]
 
-    def read(self, table: str) -> DataFrame:
-        """Read a table as it will be once this commit is published."""
-        return _read(self.store.spark, _paths(self.store.path, self._tables[table]), self._tables[table])
+    def read(self, table: str, folders: Collection[str] | None = None) -> DataFrame:
+        """Read a table, or some of its folders, as it will be once this commit is published."""
+        return _read_amended(self.store, self._tables[table], folders)
 
     def withdraw(self, *tables: str) -> None:
         """Stop publishing tables. Their files stay where they are."""
@@ -181,6 +201,20 @@ class Commit:
             entry["folders"].setdefault(label, []).append(path)
         return _read(spark, [f"{root}/{path}" for path in written.values()], entry)
 
+    def amend(self, table: str, rows: DataFrame, key: Sequence[str], deleted: Column | None = None) -> DataFrame:
+        """Insert or replace one row per ``key`` in a table without a layout, or remove it where ``deleted`` holds.
+
+        Nothing else is written. Returns the rows that are not deleted.
+        """
+        marked = rows.withColumn("_deleted", F.lit(False) if deleted is None else deleted)
+        if table not in self._tables:
+            return self.append(table, marked.where(~F.col("_deleted")).drop("_deleted"))
+        entry, target = self._entry(table, marked.drop("_deleted"), None), _unused(table)
+        entry.update(key=list(key), amendments=[*entry.get("amendments", []), target])
+        path = f"{self.store.path}/{target}"
+        marked.withColumn("_amendment", F.lit(len(entry["amendments"]))).write.parquet(path)
+        return _surviving(_read(self.store.spark, [path], entry, _AMENDMENT_COLUMNS))
+
     def _entry(self, table: str, rows: DataFrame, layout: Layout | None) -> dict:
         shape = {"columns": [list(column) for column in rows.dtypes], "layout": layout and asdict(layout)}
         entry = self._tables.setdefault(table, {**shape, "folders": {}})
@@ -199,6 +233,23 @@ def _paths(root: str, entry: dict, folders: Collection[str] | None = None) -> li
     return [f"{root}/{path}" for label in labels for path in entry["folders"].get(label, [])]
 
 
-def _read(spark: SparkSession, paths: list[str], entry: dict) -> DataFrame:
-    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in entry["columns"])
+def _amendments(root: str, entry: dict) -> list[str]:
+    return [f"{root}/{path}" for path in entry.get("amendments", [])]
+
+
+def _read(spark: SparkSession, paths: list[str], entry: dict, extra_columns: Sequence = ()) -> DataFrame:
+    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in [*entry["columns"], *extra_columns])
     return spark.read.schema(schema).parquet(*paths) if paths else literal_rows(spark, [], schema)
+
+
+def _read_amended(store: Store, entry: dict, folders: Collection[str] | None) -> DataFrame:
+    rows = _read(store.spark, _paths(store.path, entry, folders), entry)
+    if "amendments" not in entry:
+        return rows
+    key = entry["key"]
+    newest = latest(_read(store.spark, _amendments(store.path, entry), entry, _AMENDMENT_COLUMNS), key, ["_amendment"])
+    return stack([lookup(rows, newest.select(*key), key, "anti", nulls_match=True), _surviving(newest)])
+
+
+def _surviving(amendments: DataFrame) -> DataFrame:
+    return amendments.where(~F.col("_deleted")).drop("_deleted", "_amendment")

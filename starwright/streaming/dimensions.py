@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.conditions import present
 from starwright.operators.history import collapse_runs
-from starwright.operators.incremental import TouchedFolders
+from starwright.operators.incremental import TouchedKeys
 from starwright.operators.relational import latest, lookup, stack
 from starwright.sources.scratch import materialize
 from starwright.sources.staging import is_delete
@@ -23,18 +23,19 @@ def stream_latest_version(spark: SparkSession, source: str, output: str | None =
 def follow_account_changes(spark: SparkSession, inbox: str, output: str) -> None:
     """Apply inserts, updates and deletes, in whatever order they arrive, to ``dim_account``.
 
-    A deleted account moves to ``tombstones``, where it keeps older changes from reviving it.
+    An account's latest delete is kept in ``tombstones``, where it stops older changes from reviving it.
     """
     consume(read_feed(spark, ACCOUNT_LOG, inbox).drop("risk_score"), output, _upsert_accounts)
 
 
 def _upsert_accounts(commit: Commit, changes: DataFrame) -> None:
     changes = changes.withColumnRenamed("loaded_at", "last_loaded_at")
-    folders = TouchedFolders.by_key_range(commit, changes, "account_id", "dim_account")
-    known = stack([changes, folders.read("dim_account", like=changes), folders.read("tombstones", like=changes)])
+    accounts = TouchedKeys.of(commit, changes, "account_id")
+    known = stack([changes, accounts.read("dim_account", like=changes), accounts.read("tombstones", like=changes)])
     winners = latest(known, ["account_id"], ["changed_at", "change_id"], last_loaded_at=F.max("last_loaded_at"))
-    folders.restate("dim_account", winners.where(~is_delete()))
-    folders.restate("tombstones", winners.where(is_delete()))
+    winners = materialize(winners, "winners")
+    accounts.amend("dim_account", winners, ["account_id"], deleted=is_delete())
+    accounts.amend("tombstones", winners.where(is_delete()), ["account_id"])
 
 
 def stream_build_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -54,23 +55,23 @@ def follow_user_events(spark: SparkSession, inbox: str, output: str) -> None:
 
 
 def _correct_history(commit: Commit, batch: DataFrame) -> None:
-    folders = TouchedFolders.by_key_range(commit, batch, "user_id", "events")
-    events = folders.append("events", batch.distinct())
+    users = TouchedKeys.of(commit, batch, "user_id")
+    events = users.append("events", batch.distinct())
     if "history" not in commit.store.tables:
-        folders.restate("history", _event_runs(events))
+        users.append("history", _event_runs(events))
         return
 
-    history = folders.read("history")
+    history = users.read("history")
     earliest = events.groupBy("user_id").agg(F.min("ts").alias("earliest"))
     preceding = lookup(history, earliest, ["user_id"], "inner").where(F.col("valid_from") < F.col("earliest"))
     restart = F.coalesce(F.max("valid_from"), F.min("earliest")).alias("restart")
     restarts = materialize(stack([earliest, preceding]).groupBy("user_id").agg(restart), "restarts")
 
-    is_kept = F.isnull("restart") | (F.col("valid_from") < F.col("restart"))
-    kept = lookup(history, restarts, ["user_id"]).where(is_kept).drop("restart")
-    affected = lookup(stack([folders.read("events"), events]), restarts, ["user_id"], "inner")
-    rebuilt = _event_runs(affected.where(F.col("ts") >= F.col("restart")).drop("restart"))
-    folders.restate("history", stack([kept, rebuilt]))
+    def since_restart(rows: DataFrame, time: str) -> DataFrame:
+        return lookup(rows, restarts, ["user_id"], "inner").where(F.col(time) >= F.col("restart")).drop("restart")
+
+    rebuilt = _event_runs(since_restart(stack([users.read("events"), events]), "ts"))
+    users.exchange("history", since_restart(history, "valid_from"), rebuilt, ["user_id", "valid_from"])
 
 
 def _event_runs(events: DataFrame) -> DataFrame:

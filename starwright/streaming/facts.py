@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import sum_money
-from starwright.operators.incremental import TouchedFolders
+from starwright.operators.incremental import TouchedFolders, TouchedKeys
 from starwright.operators.keys import key_or_unknown
 from starwright.operators.relational import lookup, stack
 from starwright.plans.history.lookups import version_timeline, with_version_at_sale
@@ -76,8 +76,8 @@ def follow_daily_totals(spark: SparkSession, inbox: str, output: str) -> None:
 
 
 def _add_to_daily_totals(commit: Commit, batch: DataFrame) -> None:
-    ids = TouchedFolders.by_key_range(commit, batch, "line_id", "counted_lines")
-    new = ids.append("counted_lines", ids.unseen("counted_lines", batch.distinct(), ["line_id"], "loaded_at"))
+    ids = TouchedKeys.of(commit, batch, "line_id")
+    new = ids.append("counted_lines", ids.unseen("counted_lines", batch.distinct(), ["line_id"]))
     is_late = F.datediff("loaded_at", "sale_date") >= REPORTING_DELAY_DAYS
     commit.append("late_lines", new.where(is_late))
 
@@ -111,9 +111,9 @@ def follow_stock_counts(spark: SparkSession, inbox: str, output: str, products:
     categories = products.select("product_id", "category")
 
     def update(commit: Commit, counts: DataFrame) -> None:
-        folders = TouchedFolders.by_key_range(commit, counts, "product_id", "levels")
+        counted = TouchedKeys.of(commit, counts, "product_id")
         counts = lookup(counts, categories, ["product_id"])
-        added, withdrawn = folders.upsert("levels", counts, ["depot_code", "product_id"], ["counted_at", "count_id"])
+        added, withdrawn = counted.upsert("levels", counts, ["product_id", "depot_code"], ["counted_at", "count_id"])
         deltas = stack([_stock_delta(added, +1), _stock_delta(withdrawn, -1)])
         groups = stack([commit.store.read("stock_totals", like=deltas), deltas]).groupBy("depot_code", "category")
         sums = [F.sum(name).alias(name) for name in ("units", "products_known", "out_of_stock")]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.errors import PublishConflict
 from starwright.operators.relational import stack
-from starwright.session import configured
 from starwright.sources.batches import DEFAULT_BATCHES, pending_windows
 from starwright.sources.files import Folder
 from starwright.sources.store import Commit, Store
@@ -17,28 +16,18 @@ _DEFAULT_MAX_BATCH_BYTES = str(256 * 2**30)
 _CHECKPOINT = "_checkpoint"
 
 
-def read_feed(spark: SparkSession, table: Table, inbox: str, *, in_order: bool = False) -> DataFrame:
-    """Stream the Parquet files that are delivered to ``<inbox>/<table name>/<any folder>/``.
-
-    A large backlog is taken in several batches, unless it is needed ``in_order``: the files within a
-    delivery have no order, so a cut between them could put earlier rows in a later batch.
-    """
-    reader = spark.readStream.schema(table.schema)
-    if not in_order:
-        reader = reader.option("maxBytesPerTrigger", spark.conf.get(MAX_BATCH_BYTES_SETTING, _DEFAULT_MAX_BATCH_BYTES))
+def read_feed(spark: SparkSession, table: Table, inbox: str) -> DataFrame:
+    """Stream the Parquet files delivered to ``<inbox>/<table name>/<any folder>/``, a backlog in several batches."""
+    max_bytes = spark.conf.get(MAX_BATCH_BYTES_SETTING, _DEFAULT_MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(f"{inbox}/{table.name}/*")
 
 
-def consume(
-    stream: DataFrame, output: str, apply: Callable[[Commit, DataFrame], None], state_partitions: int | None = None
-) -> None:
+def consume(stream: DataFrame, output: str, apply: Callable[[Commit, DataFrame], None]) -> None:
     """Run ``apply`` on each micro-batch that is available now, publishing its writes as one commit.
 
     Spark repeats the last batch if it stopped before noting it as done. The commit records the batch's
     id, so a batch that was already published is skipped then.
-
-    A stateful stream keeps the number of partitions that it first ran with, and pays for each in every
-    batch; ``state_partitions`` sets that number apart from the session's shuffle partitions.
     """
     spark = stream.sparkSession
     if "batch_id" in Store(spark, output).progress and not Folder(spark, output).has(_CHECKPOINT):
@@ -46,17 +35,12 @@ def consume(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, output)
-        if batch_id <= store.progress.get("batch_id", -1):
-            # Stateful operators still have to see the batch to restore their state.
-            batch.write.format("noop").mode("append").save()
-            return
-        with store.commit(batch_id=batch_id) as commit:
-            apply(commit, batch)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(availableNow=True)
-    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    with configured(spark, settings):
-        query = writer.start(checkpointLocation=f"{output}/{_CHECKPOINT}")
+        if batch_id > store.progress.get("batch_id", -1):
+            with store.commit(batch_id=batch_id) as commit:
+                apply(commit, batch)
+
+    writer = stream.writeStream.foreachBatch(apply_once).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{output}/{_CHECKPOINT}")
     try:
         query.awaitTermination()
     finally:
@@ -72,20 +56,24 @@ def replay(
 ) -> Store:
     """Deliver staging tables to ``<output>/inbox`` in order of ``arrival``, and ``follow`` after each delivery.
 
-    Deliveries are recorded, so after a stop the replay carries on with the next one. Returns the output
-    in its final state.
+    Deliveries are recorded, so after a stop the replay carries on with the next one. No row is delivered
+    twice, and one that has slipped in behind earlier deliveries is sent on its own. Returns the output in its
+    final state.
     """
     spark = store.spark
     inbox = Store(spark, f"{store.path}/inbox")
     sources = read_all_checked(spark, source, *tables)
     windows = pending_windows(stack(rows.select(arrival) for rows in sources), arrival, DEFAULT_BATCHES, inbox.progress)
-    if inbox.progress:
+    if is_rerun := bool(inbox.progress):
         # An earlier run may have stopped between delivering and consuming.
         follow(spark, inbox.path, store.path)
     for window in windows:
         with inbox.commit(**window.progress()):
             for table, rows in zip(tables, sources, strict=True):
-                _deliver_once(window.select(rows), f"{inbox.path}/{table.name}/{window.name()}")
+                feed, rows = f"{inbox.path}/{table.name}", window.select(rows)
+                if is_rerun:
+                    rows = rows.exceptAll(window.select(spark.read.schema(table.schema).parquet(f"{feed}/*")))
+                _deliver_once(rows, f"{feed}/{window.name()}")
         follow(spark, inbox.path, store.path)
     return Store(spark, store.path)
 

@@ -1,15 +1,17 @@
 """Checking a reference between two streams.
 
-Spark's stream-stream join would put every row in its state store and all rows of an invoice in one task.
-Here each micro-batch is an ordinary join, which Spark can split under skew, and only the last hours of
-both feeds are carried over to the next.
+Spark's stream-stream join would put every row in its state store and all rows of an invoice in one task, and
+drop rows behind its watermark. Here each micro-batch is an ordinary join, which Spark can split under skew, with
+the stored rows of the same invoices and hours.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import elapsed_seconds, epoch_micros
+from starwright.functions.dates import epoch_micros
+from starwright.operators.incremental import TouchedKeys
 from starwright.operators.relational import stack
+from starwright.sources.scratch import materialize
 from starwright.sources.store import Commit, Store
 from starwright.sources.tables import INVOICE_LINES, INVOICES
 from starwright.streaming.feeds import consume, read_feed, replay
@@ -17,54 +19,49 @@ from starwright.streaming.feeds import consume, read_feed, replay
 # Times in this module are microseconds since 1970.
 MAX_WAIT = 3600 * 10**6
 _DAWN = -(2**62)
-_LINE = ("line_id", "invoice_id", "loaded_at")
-_HEADER = ("invoice_id", "revision", "loaded_at")
+_IDENTITY = ("invoice_id", "line_id", "revision")
 
 
 def stream_match_headers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stream lines and headers, and pair those that arrive within an hour; see ``follow_lines_and_headers``."""
     store = replay(Store(spark, output), source, [INVOICE_LINES, INVOICES], follow_lines_and_headers)
-    return stack([store.read("settled"), store.read("provisional")]).drop("loaded_at")
+    return stack([store.read("settled"), store.read("provisional")]).drop("arrival")
 
 
 def follow_lines_and_headers(spark: SparkSession, inbox: str, output: str) -> None:
     """Pair each line with every revision of its invoice loaded within an hour of it, or flag it as an orphan.
 
-    A line's result is ``provisional`` until the headers have moved more than an hour past it, and is then
-    appended to ``settled``. Each feed must arrive in order of ``loaded_at``, though one may lag behind the
-    other. Rows that go back in time take no part, and are kept in ``out_of_order``.
+    A match is ``settled`` at once. An orphan is ``provisional`` until the headers have moved more than an hour
+    past it. Rows may come in any order: ``arrivals`` remembers all, so a late line still finds its headers, and a
+    late header takes back the orphans that it matches.
     """
-    lines = read_feed(spark, INVOICE_LINES, inbox, in_order=True).select(*_LINE, F.lit("lines").alias("feed"))
-    headers = read_feed(spark, INVOICES, inbox, in_order=True).select(*_HEADER, F.lit("headers").alias("feed"))
+    arrival = epoch_micros(F.col("loaded_at")).alias("arrival")
+    lines = read_feed(spark, INVOICE_LINES, inbox).select("invoice_id", "line_id", arrival)
+    headers = read_feed(spark, INVOICES, inbox).select("invoice_id", "revision", arrival)
     consume(stack([lines, headers]), output, _match_batch)
 
 
 def _match_batch(commit: Commit, batch: DataFrame) -> None:
-    batch, clocks = _advance_clocks(commit, batch)
+    arrival, is_header = F.col("arrival"), F.isnotnull("revision")
+    first, last, last_header = batch.agg(F.min(arrival), F.max(arrival), F.max(F.when(is_header, arrival))).first()
+    clock = max(time for time in (_DAWN, last_header, commit.progress.get("last_header")) if time is not None)
+    commit.progress["last_header"] = clock
 
-    def with_carried_over(feed: str, table: str, columns: tuple[str, ...]) -> DataFrame:
-        new = batch.where(F.col("feed") == feed).select(*columns)
-        return stack([commit.store.read(table, like=new).select(*columns), new]).distinct()
+    def near_batch(waits: int) -> Column:
+        return arrival.between(F.lit(first) - waits * MAX_WAIT, F.lit(last) + waits * MAX_WAIT)
 
-    lines = with_carried_over("lines", "provisional", _LINE)
-    headers = with_carried_over("headers", "recent_headers", _HEADER)
-    # Before this time, no further line or copy of one can come, nor a header that would match it.
-    frontier = min(clocks["lines"], clocks["headers"] - MAX_WAIT)
-    commit.append("settled", _match(lines.where(_arrival() < frontier), headers))
-    recent = commit.replace("recent_headers", headers.where(_arrival() >= frontier - MAX_WAIT))
-    commit.replace("provisional", _match(lines.where(_arrival() >= frontier), recent))
+    invoices = TouchedKeys.of(commit, batch, "invoice_id")
+    new = invoices.append("arrivals", invoices.unseen("arrivals", batch.distinct(), _IDENTITY))
+    known = stack([invoices.read("arrivals", like=new), new])
+    lines = known.where(~is_header & near_batch(1)).drop("revision")
+    waiting = commit.store.read("provisional", like=lines).select(lines.columns)
+    headers = known.where(is_header & near_batch(2)).drop("line_id")
+    outcomes = materialize(_match(stack([lines, waiting]).distinct(), headers), "outcomes")
 
-
-def _advance_clocks(commit: Commit, batch: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Record the latest arrival in each feed. Returns the rows that are in order, and those times."""
-    before = commit.progress.get("clocks", {"lines": _DAWN, "headers": _DAWN})
-    clock_before = F.when(F.col("feed") == "lines", before["lines"]).otherwise(before["headers"])
-    goes_back = _arrival() < clock_before
-    feeds = batch.groupBy("feed").agg(F.max(F.greatest(_arrival(), clock_before)), F.bool_or(goes_back)).collect()
-    if any(has_disorder for _, _, has_disorder in feeds):
-        commit.append("out_of_order", batch.where(goes_back))
-    commit.progress["clocks"] = before | {feed: clock for feed, clock, _ in feeds}
-    return batch.where(~goes_back), commit.progress["clocks"]
+    is_settled = ~F.col("is_orphan") | (arrival < clock - MAX_WAIT)
+    reopened = invoices.read("settled", like=outcomes).where(near_batch(1))
+    invoices.exchange("settled", reopened, outcomes.where(is_settled), _IDENTITY)
+    commit.replace("provisional", outcomes.where(~is_settled))
 
 
 def _match(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -73,21 +70,17 @@ def _match(lines: DataFrame, headers: DataFrame) -> DataFrame:
     def slot(time: Column) -> Column:
         return time - F.pmod(time, F.lit(2 * MAX_WAIT))
 
-    slots_in_reach = F.array(slot(_arrival() - MAX_WAIT), slot(_arrival() + MAX_WAIT))
-    lines = lines.withColumn("slot", slot(_arrival())).alias("line")
+    arrival = F.col("arrival")
+    slots_in_reach = F.array(slot(arrival - MAX_WAIT), slot(arrival + MAX_WAIT))
+    lines = lines.withColumn("slot", slot(arrival)).alias("line")
     headers = headers.withColumn("slot", F.explode(slots_in_reach)).alias("header")
-    line_time, header_time = F.col("line.loaded_at"), F.col("header.loaded_at")
+    wait = F.col("header.arrival") - F.col("line.arrival")
     same_key = [F.col(f"line.{name}") == F.col(f"header.{name}") for name in ("invoice_id", "slot")]
-    in_time = F.abs(epoch_micros(header_time) - epoch_micros(line_time)) <= MAX_WAIT
-    return lines.join(headers, [*same_key, in_time], "left").select(
+    return lines.join(headers, [*same_key, F.abs(wait) <= MAX_WAIT], "left").select(
         "line_id",
         "revision",
         "line.invoice_id",
-        elapsed_seconds(line_time, header_time).alias("wait_seconds"),
+        F.call_function("div", wait, F.lit(10**6)).alias("wait_seconds"),
         F.isnull("revision").alias("is_orphan"),
-        line_time,
+        "line.arrival",
     )
-
-
-def _arrival() -> Column:
-    return epoch_micros(F.col("loaded_at"))

@@ -1,19 +1,15 @@
 """Watching the quality of a feed while it arrives."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import epoch_micros
 from starwright.operators.relational import stack
-from starwright.sources.scratch import materialize
 from starwright.sources.store import Commit, Store
 from starwright.sources.tables import INVOICE_LINES
 from starwright.streaming.feeds import consume, read_feed, replay
 
 WATCHED_COLUMNS = ("account_id", "product_id", "sold_at", "amount")
 MAX_MISSING_PERCENT = 10
-# Tasks aggregate before they shuffle, so the state is one row per open day however large the feed is.
-_STATE_PARTITIONS = 2
 
 
 def stream_feed_health(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -22,29 +18,21 @@ def stream_feed_health(spark: SparkSession, source: str, output: str | None = No
 
 
 def follow_feed_health(spark: SparkSession, inbox: str, output: str) -> None:
-    """Keep in ``feed_health``, per day of arrival, the rows received and how many lack each watched column.
+    """Keep in ``feed_health``, per day of ``loaded_at``, the rows received and how many lack each watched column.
 
-    The current day is updated with every batch, so ``is_alarming`` is raised while a broken load is still
-    coming in. Rows count as delivered, repeats included. A day is final once the feed is a day past its end.
+    Every batch adds to the stored days, so ``is_alarming`` is raised while a broken load is still coming in, and
+    no row is too late. Rows count as delivered, repeats included.
     """
-    missing = {f"missing_{name}": F.count_if(F.isnull(name)) for name in WATCHED_COLUMNS}
-    days = (
-        read_feed(spark, INVOICE_LINES, inbox, in_order=True)
-        .withColumn("arrived", _event_time(F.col("loaded_at")))
-        .withWatermark("arrived", "1 day")
-        .groupBy(F.window("arrived", "1 day"), F.to_date("loaded_at").alias("load_date"))
-        .agg(F.count("*").alias("row_count"), *(count.alias(name) for name, count in missing.items()))
-        .withColumn("is_alarming", F.greatest(*missing) * 100 > F.col("row_count") * MAX_MISSING_PERCENT)
-    )
-    consume(days.drop("window"), output, _replace_days, _STATE_PARTITIONS)
-
+    consume(read_feed(spark, INVOICE_LINES, inbox).select("loaded_at", *WATCHED_COLUMNS), output, _add_to_days)
 
-def _replace_days(commit: Commit, updated: DataFrame) -> None:
-    updated = materialize(updated, "updated-days")
-    unchanged = commit.store.read("feed_health", like=updated).join(updated, "load_date", "anti")
-    commit.replace("feed_health", stack([unchanged, updated]))
 
-
-def _event_time(time: Column) -> Column:
-    """A zoned timestamp, as watermarks need, counted from year 0 because they ignore times before 1970."""
-    return F.timestamp_micros(epoch_micros(time) - epoch_micros(F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'")))
+def _add_to_days(commit: Commit, batch: DataFrame) -> None:
+    missing = {f"missing_{name}": F.isnull(name) for name in WATCHED_COLUMNS}
+    counts = {"row_count": F.lit(1), **missing}
+    deltas = batch.select(
+        F.to_date("loaded_at").alias("load_date"), *(value.cast("bigint").alias(name) for name, value in counts.items())
+    )
+    days = stack([commit.store.read("feed_health", like=deltas), deltas]).groupBy("load_date")
+    days = days.agg(*(F.sum(name).alias(name) for name in counts))
+    is_alarming = F.greatest(*missing) * 100 > F.col("row_count") * MAX_MISSING_PERCENT
+    commit.replace("feed_health", days.withColumn("is_alarming", is_alarming))

@@ -25,6 +25,14 @@ def test_run_then_show(spark, awkward, tmp_path, output, capsys):
     assert "has no table dim_customer" in capsys.readouterr().err
 
 
+def test_compacting_twice_does_it_once(spark, awkward, output, capsys):
+    main(["run", "upsert_invoice_headers", "--source", awkward, "--output", output])
+    main(["compact", output])
+    assert capsys.readouterr().out.endswith("Compacted batch_log, headers, revisions\n")
+    main(["compact", output])
+    assert capsys.readouterr().out == "Nothing to compact\n"
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

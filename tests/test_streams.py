@@ -1,24 +1,28 @@
 """Streams under stops, redeliveries and rows that arrive out of order."""
 
 from datetime import timedelta
+from decimal import Decimal
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.catalog import JOBS_BY_TOPIC
 from starwright.errors import PublishConflict
 from starwright.plans.history.lookups import version_timeline
-from starwright.session import configured
+from starwright.session import concurrently, configured
+from starwright.sources.batches import DEFAULT_BATCHES
 from starwright.sources.store import Store
 from starwright.sources.tables import ACCOUNT_LOG, ACCOUNT_VERSIONS, EVENTS, INVOICE_LINES, PRODUCTS, STOCK_COUNTS
 from starwright.streaming import dimensions, facts, matching, monitoring
 from starwright.streaming.feeds import MAX_BATCH_BYTES_SETTING
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, scratch_tables
 from tests.faults import stopped_at_commit
 from tests.warehouses import TABLES, day, write_warehouse
 
 # Deliveries and micro-batches commit in turn, so this is the second micro-batch.
 SECOND_BATCH = 4
+ARRIVAL_JOBS = [matching.stream_match_headers, facts.stream_daily_totals, monitoring.stream_feed_health]
 
 
 @pytest.mark.parametrize(
@@ -45,18 +49,17 @@ def test_a_stream_resumes_after_a_stop_and_counts_redeliveries_once(spark, awkwa
     ("job", "commit_no"),
     [
         (matching.stream_match_headers, SECOND_BATCH),
-        # With a watermark, each delivery is followed by an extra batch that drops finished state.
         (monitoring.stream_feed_health, SECOND_BATCH),
         (monitoring.stream_feed_health, SECOND_BATCH + 1),
     ],
 )
-def test_an_ordered_stream_resumes_after_a_stop(spark, awkward, output, job, commit_no, published):
+def test_a_stream_of_arrivals_resumes_after_a_stop(spark, awkward, output, job, commit_no, published):
     with stopped_at_commit(commit_no, published=published):
         job(spark, awkward, output)
     assert_matches_sql(job(spark, awkward, output), job, awkward)
 
 
-@pytest.mark.parametrize("job", [matching.stream_match_headers, facts.stream_daily_totals])
+@pytest.mark.parametrize("job", ARRIVAL_JOBS)
 def test_a_delivery_that_was_not_recorded_counts_once(spark, awkward, output, job):
     with stopped_at_commit(SECOND_BATCH - 1):
         job(spark, awkward, output)
@@ -90,17 +93,58 @@ def test_lines_wait_for_a_lagging_header_feed(spark, tmp_path, output):
     store = deliver("second", invoices=headers, invoice_lines=lines[:1])
     assert_rows(store.read("settled").select("line_id", "is_orphan"), [(1, False), (2, True)])
     assert_rows(store.read("provisional").select("line_id"), [(5,)])
-    assert_rows(store.read("out_of_order").select("line_id"), [(1,)])
 
-
-@pytest.mark.parametrize("job", [facts.stream_daily_totals, matching.stream_match_headers])
-def test_deliveries_larger_than_a_batch_lose_nothing(spark, tmp_path, job):
+    late_line = {"line_id": 4, "invoice_id": 4, "loaded_at": day(4)}
+    late_header = {"invoice_id": 2, "revision": 1, "loaded_at": day(2)}
+    store = deliver("third", invoices=[late_header], invoice_lines=[late_line])
+    assert_rows(store.read("settled").select("line_id", "is_orphan"), [(1, False), (2, False), (4, False)])
+
+
+def test_a_rerun_after_one_late_row_equals_a_fresh_run(spark, tmp_path):
+    def warehouse(name: str, days: list[int]) -> str:
+        rows = [
+            {
+                **dict.fromkeys(["line_id", "change_id", "count_id", "event_id", "revision", "on_hand"], number),
+                **dict.fromkeys(["loaded_at", "sold_at", "changed_at", "counted_at", "ts"], day(number)),
+                **dict.fromkeys(["invoice_id", "account_id", "product_id", "user_id"], number % 2),
+                **{"depot_code": "D", "op": "U", "event_type": str(number == 3), "amount": Decimal(number)},
+            }
+            for number in days
+        ]
+        tables = ["invoice_lines", "invoices", "account_log", "stock_counts", "events"]
+        return write_warehouse(tmp_path / name, **dict.fromkeys(tables, rows))
+
+    days = [1, 2, 2, 4, 5, 9, 10]
+    before, after = warehouse("before", days), warehouse("after", [*days, 3])
+
+    def rerun(job) -> None:
+        output = str(tmp_path / job.__name__)
+        job(spark, before, output)
+        assert_matches_sql(job(spark, after, output), job, after)
+
+    concurrently(spark, rerun, JOBS_BY_TOPIC["Streams"])
+
+
+def test_micro_batches_leave_no_scratch_tables(spark, tmp_path, output):
+    changes = [{"change_id": n, "account_id": n % 3, "op": "U", "changed_at": day(n)} for n in range(1, 11)]
+    log = ACCOUNT_LOG.read(spark, write_warehouse(tmp_path / "source", account_log=changes))
+    log.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "inbox" / "account_log" / "backlog"))
+    before = scratch_tables(spark)
+    with configured(spark, {MAX_BATCH_BYTES_SETTING: "1"}):
+        dimensions.follow_account_changes(spark, str(tmp_path / "inbox"), output)
+    assert Store(spark, output).progress["batch_id"] == 9 and scratch_tables(spark) == before
+    assert_rows(Store(spark, output).read("dim_account").select("change_id"), [(8,), (9,), (10,)])
+
+
+@pytest.mark.parametrize("job", ARRIVAL_JOBS)
+def test_deliveries_larger_than_a_batch_lose_nothing(spark, tmp_path, output, job):
     times = [day(number) for number in (9, 1, 3, 2, 8, 1)]
     lines = [{"line_id": n, "invoice_id": 7, "sold_at": day(1), "loaded_at": time} for n, time in enumerate(times)]
     headers = [{"invoice_id": 7, "revision": n, "loaded_at": time} for n, time in enumerate(times)]
     source = write_warehouse(tmp_path / "source", invoice_lines=lines, invoices=headers)
     with configured(spark, {MAX_BATCH_BYTES_SETTING: "1", "spark.sql.files.maxRecordsPerFile": "2"}):
-        assert_matches_sql(job(spark, source), job, source)
+        assert_matches_sql(job(spark, source, output), job, source)
+    assert Store(spark, output).progress["batch_id"] >= DEFAULT_BATCHES
 
 
 def test_a_follower_takes_files_from_any_producer(spark, awkward, tmp_path, output):
