@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.errors import SchemaMismatch
 from starwright.functions.aggregates import sum_counts
-from starwright.functions.conditions import any_of, differs
+from starwright.functions.conditions import any_of, differs, present
 from starwright.functions.numbers import or_zero
-from starwright.operators.integrity import key_usage
 from starwright.operators.relational import labelled_rows, lookup, stack
 from starwright.plans.audits.integrity import amount_adds_up
-from starwright.session import concurrently
+from starwright.sources.literals import literal_rows
 from starwright.sources.scratch import materialize
 from starwright.sources.staging import current_invoices, distinct_lines
 from starwright.sources.store import Store
@@ -24,46 +24,66 @@ def audit_warehouse(spark: SparkSession, source: str, output: str | None = None)
     Writes ``scorecard``, with the units checked and failed per check, and ``findings``, with the key of
     every failing unit and the number of ``failures`` that it stands for. A rerun replaces both.
     """
-    lines, invoices, products, accounts, versions = read_all_checked(
-        spark, source, INVOICE_LINES, INVOICES, PRODUCTS, ACCOUNTS, ACCOUNT_VERSIONS
+    lines = INVOICE_LINES.check_columns(spark.read.parquet(INVOICE_LINES.path(source)))
+    invoices, products, accounts, versions = read_all_checked(
+        spark, source, INVOICES, PRODUCTS, ACCOUNTS, ACCOUNT_VERSIONS
     )
+    parents = {"invoice_id": invoices, "product_id": products, "account_id": accounts}
     headers = current_invoices(spark, source, "total")
-    findings = [
-        _repeat_findings(lines),
-        _line_findings(lines, {"invoice_id": invoices, "product_id": products, "account_id": accounts}),
-        _invoice_findings(headers, distinct_lines(spark, source, "invoice_id", "amount")),
-        _hierarchy_findings(products),
-        _version_findings(versions),
-    ]
-    units = [
-        _units(lines, F.count("*"), *LINE_CHECKS),
-        _units(invoices, F.count_distinct("invoice_id"), "invoice_total"),
-        _units(products, F.count_distinct("subcategory"), "product_hierarchy"),
-        _units(versions, F.count_distinct("account_id"), "open_versions"),
-    ]
-    store = Store(spark, output)
-    with store.commit() as commit:
+    with Store(spark, output).commit() as commit:
+        line_count, orphans = _survey_keys(lines, parents)
+        findings = [
+            _repeat_findings(lines),
+            _line_findings(lines, orphans),
+            _invoice_findings(headers, distinct_lines(spark, source, "invoice_id", "amount")),
+            _hierarchy_findings(products),
+            _version_findings(versions),
+        ]
+        units = [
+            literal_rows(spark, [(check, line_count) for check in LINE_CHECKS], "check_name string, checked bigint"),
+            _units(invoices, F.count_distinct("invoice_id"), "invoice_total"),
+            _units(products, F.count_distinct("subcategory"), "product_hierarchy"),
+            _units(versions, F.count_distinct("account_id"), "open_versions"),
+        ]
         written = commit.replace("findings", stack(findings).where(F.col("failures") > 0))
         scores = stack([*units, written]).groupBy("check_name")
         scores = scores.agg(sum_counts("checked").alias("checked"), sum_counts("failures").alias("failed"))
-        commit.replace("scorecard", scores.withColumn("passed", F.col("failed") == 0))
-    return store.read("scorecard")
+        return commit.replace("scorecard", scores.withColumn("passed", F.col("failed") == 0))
+
+
+def _survey_keys(lines: DataFrame, parents: dict[str, DataFrame]) -> tuple[int, dict[str, DataFrame]]:
+    """In one scan, count the lines, check their required columns, and find each reference's unmatched values."""
+    cells = lines.withColumn("is_complete", present(*INVOICE_LINES.required))
+    cells = cells.unpivot("is_complete", list(parents), "column_name", "key")
+    members = (rows.select(F.lit(name), name).toDF("column_name", "key") for name, rows in parents.items())
+    members = stack(members).dropna().withColumn("is_matched", F.lit(True))
+    keys = stack([cells.withColumn("is_matched", F.lit(False)), members]).groupBy("column_name", "key")
+    keys = keys.agg(
+        F.bool_or("is_matched").alias("is_matched"),
+        F.count("is_complete").alias("lines"),
+        F.count_if("is_complete").alias("complete"),
+    )
+    # All matched keys of a column become one row, which leaves little but the unmatched ones to store.
+    keys = keys.groupBy("column_name", "is_matched", F.when(~F.col("is_matched"), F.col("key")).alias("key"))
+    totals = [sum_counts(name).alias(name) for name in ("lines", "complete")]
+    keys = materialize(keys.agg(*totals), "key-survey")
+    cell_count, complete_cells = keys.agg(*totals).first()
+    if complete_cells < cell_count:
+        raise SchemaMismatch(f"{INVOICE_LINES.name}: null in a required column ({', '.join(INVOICE_LINES.required)})")
+    unmatched = keys.where(~F.col("is_matched"))
+    orphans = {name: unmatched.where(F.col("column_name") == name).select(F.col("key").alias(name)) for name in parents}
+    return cell_count // len(parents), orphans
 
 
 def _repeat_findings(lines: DataFrame) -> DataFrame:
     return _findings(lines.groupBy("line_id").count(), "line_id", line_repeats=F.col("count") - 1)
 
 
-def _line_findings(lines: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+def _line_findings(lines: DataFrame, orphans: dict[str, DataFrame]) -> DataFrame:
     """Lines meet only the orphaned keys. Those are usually few enough for Spark to broadcast, unlike parents."""
-
-    def orphans(key: str) -> DataFrame:
-        unmatched = key_usage(lines, key, parents[key], key).where(~F.col("matched"))
-        return materialize(unmatched.select(key, F.lit(True).alias(f"orphaned_{key}")), "orphans")
-
     marked = lines
-    for key, keys in zip(parents, concurrently(lines.sparkSession, orphans, parents), strict=True):
-        marked = lookup(marked, keys, [key], nulls_match=True)
+    for key, keys in orphans.items():
+        marked = lookup(marked, keys.withColumn(f"orphaned_{key}", F.lit(True)), [key], nulls_match=True)
     fails = {
         "line_invoice": F.col("orphaned_invoice_id"),
         "line_product": F.col("orphaned_product_id"),
@@ -100,5 +120,5 @@ def _findings(units: DataFrame, key: str, **failures: Column) -> DataFrame:
     )
 
 
-def _units(rows: DataFrame, count: Column, *checks: str) -> DataFrame:
-    return rows.agg(count.alias("checked")).withColumn("check_name", F.explode(F.lit(list(checks))))
+def _units(rows: DataFrame, count: Column, check: str) -> DataFrame:
+    return rows.agg(F.lit(check).alias("check_name"), count.alias("checked"))

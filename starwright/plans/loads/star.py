@@ -64,13 +64,10 @@ def sales_report(star: Store) -> DataFrame:
 
 def verify_keys(facts: DataFrame, dimensions: dict[str, DataFrame]) -> None:
     """Raise unless every key in the facts has exactly one row in its dimension."""
-    offenders = [
-        facts.select(key)
-        .distinct()
-        .join(dimensions[table].groupBy(key).count().where(F.col("count") == 1), key, "anti")
-        for table, key in DIMENSION_KEYS.items()
-    ]
-    require_none(stack(offenders), "A fact key does not have exactly one dimension row")
+    used = facts.unpivot([], list(DIMENSION_KEYS.values()), "key_column", "key").distinct()
+    members = (dimensions[table].select(F.lit(key), key).toDF(*used.columns) for table, key in DIMENSION_KEYS.items())
+    unique = stack(members).groupBy(used.columns).count().where(F.col("count") == 1)
+    require_none(used.join(unique, used.columns, "anti"), "A fact key does not have exactly one dimension row")
 
 
 def reconcile(facts: DataFrame, lines: DataFrame) -> None:
