@@ -9,7 +9,8 @@ WITH feeds(table_name, delay) AS (
     SELECT table_name, unnest([0, 1, 2, 7, 30]) AS lookback_days
     FROM unnest(['invoice_lines', 'invoices', 'account_log', 'stock_counts', 'shipment_events']) names(table_name)
 )
-SELECT table_name, lookback_days, count(delay) AS row_count, count(*) FILTER (delay > lookback_days) AS missed_rows,
-       max(delay)::INT AS max_delay_days
-FROM lookbacks LEFT JOIN feeds USING (table_name)
+SELECT table_name, lookback_days, count(is_row) AS row_count,
+       count(is_row) FILTER (delay IS NULL OR delay > lookback_days) AS missed_rows,
+       count(is_row) - count(delay) AS undated_rows, max(delay)::INT AS max_delay_days
+FROM lookbacks LEFT JOIN (SELECT *, true AS is_row FROM feeds) USING (table_name)
 GROUP BY table_name, lookback_days

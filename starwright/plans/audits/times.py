@@ -37,13 +37,19 @@ PLACEHOLDER_DISTANCE_DAYS = 3653
 def audit_arrival_delay(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows of each feed that a nightly load would miss if it re-read only the last few days.
 
-    Loading by business date silently loses late rows. This shows how far back it would have to look.
+    Loading by business date silently loses late rows. This shows how far back it would have to look. No lookback
+    finds the ``undated_rows``, which have no business date, so they are always among the ``missed_rows``.
     """
 
     def missed(rows: DataFrame, time: str) -> DataFrame:
         delay = F.datediff("loaded_at", time)
         figures = {
-            days: {"row_count": F.count(time), "missed_rows": F.count_if(delay > days), "max_delay_days": F.max(delay)}
+            days: {
+                "row_count": F.count("*"),
+                "missed_rows": F.count_if(F.isnull(time) | (delay > days)),
+                "undated_rows": F.count_if(F.isnull(time)),
+                "max_delay_days": F.max(delay),
+            }
             for days in LOOKBACK_DAYS
         }
         return aggregate_rows(rows, "lookback_days", figures)

@@ -1,16 +1,16 @@
 """Reports on what has not happened, which no transaction table shows on its own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import sum_counts, sum_money
+from starwright.functions.conditions import present
 from starwright.functions.dates import month_start
 from starwright.functions.numbers import or_zero
 from starwright.operators.relational import latest
 from starwright.plans.facts.stock import periodic_snapshot
 from starwright.plans.loads.extracts import convert_payments
-from starwright.sources.scratch import materialize
-from starwright.sources.staging import current_invoices, is_void
+from starwright.sources.staging import current_invoices
 from starwright.sources.tables import INVOICE_LINES, PAYMENT_EXTRACT, PRODUCTS
 
 AGING_DATE = "2024-12-31"
@@ -23,26 +23,73 @@ AGE_BANDS = {"not_due": 0, "1_to_30": 30, "31_to_60": 60, "61_to_90": 90}
 def receivables_aging(spark: SparkSession, source: str, as_of: str = AGING_DATE) -> DataFrame:
     """Total what each account still owed at the end of a day, by how long it was overdue.
 
-    Payments are summed per invoice before they meet it, so instalments do not multiply its total, and
-    a payment that the bank sent again counts once. Void and settled invoices are left out.
+    Only rows of ``item_kind`` ``open`` are debt. What does not add up is reported beside them:
+
+    * ``marked_paid``: the invoice says that it is paid, but payments for this much are missing,
+    * ``credit``: more was paid than billed, by this negative amount,
+    * ``unknown_amount``: the invoice has no total,
+    * ``unapplied_payment``: a payment without a readable amount, or without an invoice that is issued and not
+      void. It counts negatively, and has no age band, nor an account unless its invoice is known.
+
+    Payments are summed per invoice before they meet it, so instalments do not multiply its total. An invoice or
+    payment without a readable date is taken to precede the day. Settled invoices are left out.
     """
     day = F.lit(as_of).cast("date")
-    records = convert_payments(PAYMENT_EXTRACT.read(spark, source)).select("row_id", "reason", "typed.*")
-    payments = latest(materialize(records, "payments").where(F.isnull("reason")), ["payment_id"], ["row_id"])
-    paid = payments.where(F.col("paid_date") <= day).groupBy("invoice_id").agg(F.sum("amount").alias("paid"))
-
+    payments = _distinct_payments(PAYMENT_EXTRACT.read(spark, source)).where(F.coalesce("paid_date", day) <= day)
+    paid = payments.groupBy("invoice_id").agg(
+        F.sum("amount").alias("paid"), F.count("*").alias("payments"), F.count("amount").alias("readable")
+    )
     invoices = current_invoices(spark, source, "account_id", "issued_at", "due_date", "status", "total")
-    days_overdue = F.when(~F.col("due_date").isin(*UNKNOWN_DUE_DATES), F.datediff(day, "due_date"))
-    bands = [F.when(days_overdue <= limit, name) for name, limit in AGE_BANDS.items()]
-    age_band = F.coalesce(*bands, F.when(days_overdue.isNull(), "unknown").otherwise("over_90"))
+    status = F.lower(F.trim("status"))
+    is_billed = ~status.eqNullSafe("void") & (F.coalesce(F.to_date("issued_at"), day) <= day)
+    items = invoices.withColumn("is_billed", is_billed).join(paid, "invoice_id", "full")
+
+    is_billed, balance = F.col("is_billed").eqNullSafe(True), F.col("total") - or_zero("paid")
+    kind = (
+        F.when(F.isnull("total"), "unknown_amount")
+        .when(balance < 0, "credit")
+        .when(balance > 0, F.when(status == "paid", "marked_paid").otherwise("open"))
+    )
+    unapplied = F.col("payments") - F.when(is_billed, F.col("readable")).otherwise(0)
+
+    def item(item_kind: Column, age_band: Column, count: Column, amount: Column) -> Column:
+        fields = {"item_kind": item_kind, "age_band": age_band, "item_count": count, "amount": amount}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    both = F.array(
+        item(F.when(is_billed, kind), _age_band(day), F.lit(1), balance),
+        item(F.when(unapplied > 0, "unapplied_payment"), F.lit(None), unapplied, F.when(~is_billed, -F.col("paid"))),
+    )
     return (
-        invoices.where(~is_void() & (F.to_date("issued_at") <= day))
-        .join(paid, "invoice_id", "left")
-        .withColumn("open_amount", F.col("total") - or_zero("paid"))
-        .where(F.col("open_amount") != 0)
-        .groupBy("account_id", age_band.alias("age_band"))
-        .agg(F.count("*").alias("invoice_count"), sum_money("open_amount").alias("open_amount"))
+        items.select("account_id", F.inline(both))
+        .where(F.isnotnull("item_kind"))
+        .groupBy("account_id", "item_kind", "age_band")
+        .agg(F.sum("item_count").alias("item_count"), sum_money("amount").alias("amount"))
+    )
+
+
+def _distinct_payments(raw: DataFrame) -> DataFrame:
+    """One record per payment number: the last sent of those whose invoice and amount can be read, if any.
+
+    A number in another format is compared as text. A record whose number has no digit stands for itself.
+    """
+    records = convert_payments(raw).select("row_id", F.trim("payment_no").alias("written"), "typed.*")
+    written = F.when(F.col("written").rlike(r"\p{Nd}"), F.col("written"))
+    number = F.coalesce(F.col("payment_id").cast("string"), written)
+    records = records.withColumns(
+        {
+            "number": number,
+            "lone_row": F.when(number.isNull(), F.col("row_id")),
+            "is_usable": present("invoice_id", "amount"),
+        }
     )
+    return latest(records.drop("written", "payment_id"), ["number", "lone_row"], ["is_usable", "row_id"])
+
+
+def _age_band(day: Column) -> Column:
+    days_overdue = F.when(~F.col("due_date").isin(*UNKNOWN_DUE_DATES), F.datediff(day, "due_date"))
+    bands = [F.when(days_overdue <= limit, name) for name, limit in AGE_BANDS.items()]
+    return F.coalesce(*bands, F.when(days_overdue.isNull(), "unknown").otherwise("over_90"))
 
 
 def unsold_stock(spark: SparkSession, source: str) -> DataFrame:
