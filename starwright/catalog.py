@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-from starwright.plans.audits import integrity, joins, rollups, scorecard, times
+from starwright.plans.audits import integrity, joins, rollups, scorecard, times, units
 from starwright.plans.design import aggregates, layout, proposal
 from starwright.plans.dimensions import attributes, duplicates, hierarchies, members
 from starwright.plans.facts import invoices, stock
-from starwright.plans.history import lookups, repair, versions
+from starwright.plans.history import lookups, repair, statuses, versions
 from starwright.plans.learning import categories, twins, volumes
-from starwright.plans.loads import accounts, extracts, lines, revisions, star
+from starwright.plans.loads import accounts, extracts, ledger, lines, revisions, star, upkeep
 from starwright.plans.profiling import columns, estimates, structure
 from starwright.plans.reports import comparisons, open_items, totals
 from starwright.streaming import dimensions, facts, matching, monitoring
@@ -29,6 +29,7 @@ JOBS_BY_TOPIC: dict[str, list[Callable]] = {
         rollups.audit_nonadditive_rollup,
         times.audit_arrival_delay,
         times.audit_placeholder_dates,
+        units.audit_mixed_units,
     ],
     "Profiling": [
         columns.profile_columns,
@@ -80,6 +81,7 @@ JOBS_BY_TOPIC: dict[str, list[Callable]] = {
         lookups.as_was_as_is_totals,
         lookups.mini_dimension,
         lookups.rekey_late_changes,
+        statuses.invoice_status_spans,
     ],
     "Facts": [
         invoices.allocate_freight,
@@ -88,6 +90,7 @@ JOBS_BY_TOPIC: dict[str, list[Callable]] = {
         invoices.local_date_time_keys,
         stock.closing_balance,
         stock.periodic_snapshot,
+        stock.derive_stock_movements,
     ],
     "Reports": [
         comparisons.drill_across,
@@ -109,6 +112,10 @@ JOBS_BY_TOPIC: dict[str, list[Callable]] = {
         revisions.refresh_monthly_summary,
         lines.backfill_late_partitions,
         lines.publish_validated_loads,
+        ledger.close_monthly_books,
+        upkeep.remap_fact_keys,
+        upkeep.archive_old_facts,
+        upkeep.erase_deleted_accounts,
     ],
     "Streams": [
         dimensions.stream_latest_version,

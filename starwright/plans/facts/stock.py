@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.numbers import or_zero
 from starwright.operators.balances import closing_totals, daily_levels, monthly_snapshots
+from starwright.operators.ordered import OrderedGroups, previous, running_sum
+from starwright.operators.relational import latest, stack
+from starwright.sources.staging import distinct_lines
 from starwright.sources.tables import STOCK_COUNTS
 
 SHELF = ("depot_code", "product_id")
@@ -25,6 +29,36 @@ def periodic_snapshot(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def derive_stock_movements(spark: SparkSession, source: str) -> DataFrame:
+    """Turn stock levels into additive movements between counts, and show how much of each the sales explain.
+
+    ``sold_units`` are those sold after the previous count and up to this one, and ``unexplained_units`` the
+    implied receipts less losses. A shelf's first count moves it from 0. Sales are sorted among the counts, so
+    none is compared with more than one.
+    """
+    counts = latest(_successful_counts(spark, source), [*SHELF, "counted_at"], ["count_id"])
+    sales = distinct_lines(spark, source, *SHELF, "sold_at", "quantity").dropna()
+    # Sales have no count_id, and so come before a count of the same instant.
+    events = stack([counts, sales.withColumnRenamed("sold_at", "counted_at")])
+    moves = (
+        OrderedGroups.of(events, SHELF, ["counted_at", "count_id", "line_id"])
+        .scan(sold_so_far=running_sum("quantity"))
+        .where(F.isnotnull("count_id"))
+        .scan(before=previous(F.struct("counted_at", "on_hand", "sold_so_far")))
+    )
+    net_change = F.col("on_hand").cast("bigint") - or_zero("before.on_hand")
+    sold_units = or_zero(F.col("sold_so_far") - F.col("before.sold_so_far"))
+    return moves.rows.select(
+        "count_id",
+        *SHELF,
+        "counted_at",
+        F.col("before.counted_at").alias("previous_at"),
+        net_change.alias("net_change"),
+        sold_units.alias("sold_units"),
+        (net_change + sold_units).alias("unexplained_units"),
+    )
+
+
 def _successful_counts(spark: SparkSession, source: str) -> DataFrame:
     return STOCK_COUNTS.read(spark, source).where(F.isnotnull("on_hand")).drop("loaded_at")
 

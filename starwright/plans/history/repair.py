@@ -51,20 +51,26 @@ def repair_history(spark: SparkSession, source: str, output: str | None = None)
     """
     versions = ACCOUNT_VERSIONS.read(spark, source)
     with Store(spark, output).commit() as commit:
-        repaired = commit.replace("dim_account", _repair(versions))
-        key_map = as_of_join(
-            versions.select("account_id", "valid_from", F.col("account_sk").alias("old_sk")),
-            repaired.select("account_id", "valid_from", "account_sk"),
-            ["account_id"],
-            time="valid_from",
-            value="account_sk",
-            tiebreaks=["old_sk"],
-        )
-        commit.replace("key_map", key_map.select("old_sk", "account_sk"))
+        repaired = commit.replace("dim_account", repaired_versions(versions))
+        commit.replace("key_map", surviving_keys(versions, repaired))
     return repaired
 
 
-def _repair(versions: DataFrame) -> DataFrame:
+def surviving_keys(versions: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Lead from each ``old_sk`` to the ``account_sk`` of the repaired version that has taken its place."""
+    key_map = as_of_join(
+        versions.select("account_id", "valid_from", F.col("account_sk").alias("old_sk")),
+        repaired.select("account_id", "valid_from", "account_sk"),
+        ["account_id"],
+        time="valid_from",
+        value="account_sk",
+        tiebreaks=["old_sk"],
+    )
+    return key_map.select("old_sk", "account_sk")
+
+
+def repaired_versions(versions: DataFrame) -> DataFrame:
+    """One version per run of equal attributes, under the key of the run's first row."""
     is_real_end = (F.col("valid_to") > F.col("valid_from")) & (F.year("valid_to") < OPEN_ENDED_YEAR)
     cleaned = versions.select(
         "account_id",

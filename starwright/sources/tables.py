@@ -142,6 +142,13 @@ SHIPMENT_EVENTS = Table(
     required=("message_id", "loaded_at"),
     identity=("message_id",),
 )
+SALES_FACTS = Table(
+    "sales_facts",
+    """fact_id bigint, invoice_id bigint, account_sk bigint, product_id bigint, depot_code string,
+    sale_date date, quantity int, amount decimal(18,2)""",
+    required=("fact_id",),
+    identity=("fact_id",),
+)
 BUDGET_SHEET = Table(
     "budget_sheet",
     "row_id bigint, account_id bigint, budget_year int, department string, "

@@ -54,6 +54,13 @@ def large_sample() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_sample() -> str:
+    """A sample with nulls and repeats in every table, if the data folder has one."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return path if os.path.isdir(path) else pytest.skip("There is no sample named odd.")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     return write_warehouse(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))

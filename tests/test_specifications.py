@@ -5,6 +5,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from starwright.catalog import JOBS
+from starwright.operators.ordered import MIN_SLICE_ROWS_SETTING
+from starwright.session import configured
 from starwright.specification import specification_sql
 from tests.compare import assert_matches_sql
 
@@ -15,38 +17,59 @@ def compare(spark, name: str, source: str) -> None:
     assert_matches_sql(JOBS[name](spark, source), JOBS[name], source)
 
 
-@pytest.fixture(scope="module", params=["small_sample", "awkward", "empty"])
-def comparisons(spark, request) -> dict[str, Future]:
-    """The outcome for each selected job on one warehouse. Small jobs leave cores idle, so several run at once."""
-    source = request.getfixturevalue(request.param)
-    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+def compare_selected(spark, request, source: str) -> dict[str, Future]:
+    """The outcome for each job whose test asks for this fixture. Small jobs leave cores idle, so they overlap."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    selected = {item.callspec.params["name"] for item in tests}
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(compare, spark, name, source) for name in sorted(selected, reverse=True)}
 
 
+@pytest.fixture(scope="module", params=["small_sample", "odd_sample", "awkward", "empty"])
+def comparisons(spark, request) -> dict[str, Future]:
+    return compare_selected(spark, request, request.getfixturevalue(request.param))
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
+@pytest.fixture(scope="module")
+def sliced_comparisons(spark, request, awkward) -> dict[str, Future]:
+    with configured(spark, {MIN_SLICE_ROWS_SETTING: "3"}):
+        return compare_selected(spark, request, awkward)
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "allocate_freight",
+        "as_was_as_is_totals",
         "audit_attribute_churn",
         "audit_history",
+        "audit_mixed_units",
         "audit_version_join",
         "bitemporal_history",
         "build_history",
+        "close_monthly_books",
+        "derive_stock_movements",
+        "invoice_status_spans",
+        "load_account_dimension",
         "lookup_version",
+        "mini_dimension",
+        "rebuild_star_schema",
         "reconcile_history",
         "rekey_late_changes",
+        "remap_fact_keys",
         "repair_history",
+        "stream_build_history",
+        "stream_load_facts",
         "summary_cube",
     ],
 )
-def test_slicing_heavy_keys_changes_no_result(spark, tiny_slices, awkward, name):
-    compare(spark, name, awkward)
+def test_slicing_heavy_keys_changes_no_result(sliced_comparisons, name):
+    sliced_comparisons[name].result()
 
 
 @pytest.mark.parametrize(

@@ -187,4 +187,7 @@ def awkward_tables(seed: int, times: list[datetime] = TIMES) -> dict[str, list[d
         "customer": draw(tables.CUSTOMER, 10, c_name=names, c_nationkey=range(6), c_mktsegment=SEGMENTS),
         "nation": draw(tables.NATION, 4, n_name=CITIES, n_regionkey=range(4)),
         "region": draw(tables.REGION, 2, r_name=CITIES),
+        "sales_facts": draw(
+            tables.SALES_FACTS, 60, account_sk=range(-1, 170), sale_date=[time.date() for time in times], amount=AMOUNTS
+        ),
     }
