@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from starwright.llm.frames import bind
 
 
-def character_parities(text: Column) -> Column:
-    """One bit per class of characters, set if the text has an odd number of them.
+def bigram_parities(text: Column) -> Column:
+    """One bit per class of character pairs, set if the text has an odd number of them.
 
-    A substitution flips at most two bits, and an insertion or deletion one.
+    A substitution flips at most four bits, and an insertion or deletion three.
     """
-    one = F.lit(1).cast("bigint")
+    one, bigrams = F.lit(1).cast("bigint"), F.regexp_extract_all(text, F.lit(r"(?s)(?=(..))."), 1)
     return F.aggregate(
-        F.split(text, ""), one - 1, lambda bits, char: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(char)))
+        bigrams, one - 1, lambda bits, bigram: bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(bigram)))
     )
 
 

@@ -1,22 +1,27 @@
 """Removing lines that repeat an earlier line exactly or within a few edits, in built-in functions only.
 
 Similar lines are found by the partition scheme of Li et al., "Pass-Join" (2011): of ``max_edits + 1`` disjoint
-segments of a line, the edits leave one intact, and a similar line has it in nearly the same place. Until the
-lines are verified they travel as hashes, and pairs of lines never become rows.
+segments of a line, the edits leave one intact, and a similar line has it in nearly the same place. Only lines
+that meet another in this index travel as text, and pairs of lines never become rows. Where very many lines
+share a segment, as those of one template do, it is cut out and they are indexed again by the rest.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.edit_distance import character_parities, within_edits
+from starwright.llm.edit_distance import bigram_parities, within_edits
 from starwright.llm.frames import prefiltered, row_identity, unwrapped
-from starwright.operators.relational import lookup
-from starwright.sources.scratch import materialize, scratch_scope
+from starwright.operators.relational import lookup, stack
+from starwright.operators.similarity import without_common_ends
+from starwright.sources.scratch import materialize, materialize_counting, scratch_scope
 
-CROWDED_BUCKET = 1000
+CROWDED_BUCKET = 500
 _MOST_EDITS = 15
 # Segment widths keep this many binary digits, so that lines of similar length mostly share an index.
 _WIDTH_DIGITS = 3
+_LINE = ("place", "line", "length", "parities")
 
 
 def deduplicate_lines(
@@ -42,7 +47,8 @@ def deduplicate_lines(
     lines = _lines(docs.select(row_identity(key, text).alias("doc"), F.col(text).alias("text")))
     with scratch_scope() as scope:
         firsts = materialize(_first_occurrences(lines, max_edits, min_length), "distinct-lines")
-        echoes = _with_earlier_neighbour(_candidates(firsts, lines, max_edits), max_edits, crowded_bucket)
+        entries = _shared_entries(firsts, lines, max_edits)
+        echoes = _with_earlier_neighbour(_without_crowds(entries, max_edits, crowded_bucket), max_edits)
         novel = firsts.join(echoes, "place", "anti").groupBy("place.doc")
         novel = scope.keep(novel.agg(F.collect_list("place.line_no").alias("novel")), "novel-lines")
 
@@ -69,69 +75,114 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(~_is_blank(F.col("line"))).select(F.struct("doc", "line_no").alias("place"), "line")
 
 
-def _first_occurrences(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """One row per distinct line, known by a 128-bit digest: its first ``place`` and its index ``keys``."""
-    keys = F.when(F.length("line") >= min_length, _segment_keys(F.col("line"), max_edits, min_length))
-    digest = [F.xxhash64(F.lit(half), "line").alias(f"digest_{half}") for half in range(2)]
-    copies = lines.select(*digest, "place", keys.alias("keys")).groupBy("digest_0", "digest_1")
-    return copies.agg(F.min("place").alias("place"), F.first("keys").alias("keys")).select("place", "keys")
-
-
-def _segment_keys(line: Column, max_edits: int, min_length: int) -> Column:
-    """The keys that a line probes. It is indexed under the first ``max_edits + 1``, its own segments.
+def _probes(length: Column, max_edits: int, describe: Callable[[Column, Column, Column], Column]) -> Column:
+    """An array that ``describe``s by (segment number, start, width) each substring to look up for a text.
 
-    There is one index per segment width, and a line probes those of all lengths within reach. Some intact
-    segment has at most as many edits before it as segments, and likewise after it. So segment i has moved by
-    at most i characters, and the last one not at all if it is measured from the end.
+    The first ``max_edits + 1`` are its own segments, under which it is also indexed. Some intact segment has at
+    most as many edits before it as segments, and likewise after it. So segment i has moved by at most i
+    characters, and the last one not at all if it is measured from the end. There is one index per width, and the
+    lengths within reach on either side of a text add at most one width each.
     """
 
-    def width_at(length: Column) -> Column:
-        even = F.floor(F.greatest(length, F.lit(min_length)) / (max_edits + 1))
-        spare_digits = F.greatest(F.length(F.bin(even)) - _WIDTH_DIGITS, F.lit(0))
-        return F.call_function("shiftleft", F.call_function("shiftright", even, spare_digits), spare_digits).cast("int")
+    def width_at(some_length: Column) -> Column:
+        even = (F.greatest(some_length, F.lit(0)) / (max_edits + 1)).cast("int")
+        spare_digits = F.greatest(F.log2(even + 0.5).cast("int") + 1 - _WIDTH_DIGITS, F.lit(0))
+        return even.bitwiseAND(F.call_function("shiftleft", F.lit(-1), spare_digits))
 
-    def probes(width: Column) -> Column:
-        own = [(segment, segment * width + 1) for segment in range(max_edits)] + [(max_edits, -width)]
+    def of_width(width: Column) -> Column:
+        own = [(segment, segment * width + 1) for segment in range(max_edits)] + [(max_edits, length - width + 1)]
         moved = [(no, start + shift) for no, start in own[:-1] for shift in range(-no, no + 1) if shift]
-        return F.array(*(F.xxhash64(width, F.lit(no), F.substring(line, start, width)) for no, start in own + moved))
+        return F.array(*(describe(F.lit(no), start, width) for no, start in own + moved))
 
-    changes = F.lit(sorted(range(-max_edits, max_edits + 1), key=abs))
-    widths = F.array_distinct(F.transform(changes, lambda change: width_at(F.length(line) + change)))
-    return F.flatten(F.transform(widths, probes))
+    own_width, others = width_at(length), map(width_at, [length - max_edits, length + max_edits])
+    further = (F.when(width != own_width, of_width(width)).otherwise(F.array()) for width in others)
+    return F.concat(of_width(own_width), *further)
 
 
-def _candidates(firsts: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    """The lines that meet another in the index, with their text and the ``buckets`` where they do."""
-    entries = firsts.select("place", F.posexplode("keys").alias("key_no", "key"))
-    entries = entries.withColumn("indexed", F.col("key_no") <= max_edits)
-    buckets = entries.groupBy("key").agg(F.count("*").alias("size"), F.bool_or("indexed").alias("found"))
-    buckets = materialize(buckets.where(F.col("found") & (F.col("size") > 1)).drop("found"), "line-buckets")
-    met = prefiltered(entries, buckets, "key").join(buckets, "key").groupBy("place")
-    met = materialize(met.agg(F.collect_list(F.struct("key", "indexed", "size")).alias("buckets")), "met-lines")
+def _cut(segment: Column, start: Column, width: Column) -> Column:
+    return F.struct(segment.alias("segment"), start.alias("start"), width.alias("width"))
+
+
+def _without_cut(text: str) -> Column:
+    return F.concat(F.left(text, F.col("cut.start") - 1), F.substr(text, F.col("cut.start") + F.col("cut.width")))
+
+
+def _first_occurrences(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """One row per distinct line, known by a 128-bit digest, with its first ``place`` and the ``keys`` it probes."""
+    length = F.col("length")
+
+    def keys_from(column: str) -> Column:
+        return _probes(length, max_edits, lambda no, start, width: F.xxhash64(no, F.substring(column, start, width)))
+
+    # Text hashes like its bytes, and those can be cut without counting characters if it is all ASCII.
+    keys = F.when(F.length("bytes") == length, keys_from("bytes")).otherwise(keys_from("line"))
+    lines = lines.withColumns({"length": F.length("line"), "bytes": F.col("line").cast("binary")})
+    digest = [F.xxhash64(F.lit(half), "line").alias(f"digest_{half}") for half in range(2)]
+    copies = lines.select(*digest, "place", F.when(length >= min_length, keys).alias("keys"))
+    firsts = copies.groupBy("digest_0", "digest_1").agg(F.min("place").alias("place"), F.first("keys").alias("keys"))
+    return firsts.select("place", "keys")
+
+
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The ``size`` of each ``bucket`` in which an ``indexed`` entry meets another."""
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bool_or("indexed").alias("found"))
+    return buckets.where(F.col("found") & (F.col("size") > 1)).drop("found")
+
+
+def _shared_entries(firsts: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """The entries of shared buckets, now with their ``line`` and the ``rest`` of it beside the shared segment."""
+    entries = firsts.select("place", F.posexplode("keys").alias("probe_no", "bucket"))
+    entries = entries.withColumn("indexed", F.col("probe_no") <= max_edits)
+    buckets = materialize(_shared_buckets(entries), "line-buckets")
+    met = prefiltered(entries, buckets, "bucket").join(buckets, "bucket").groupBy("place")
+    met = met.agg(F.collect_list(F.struct("bucket", "size", "indexed", "probe_no")).alias("entries"))
+    met = materialize(met, "met-lines")
     texts = prefiltered(lines, met, "place").join(met, "place")
-    features = {"length": F.length("line"), "parities": character_parities(F.col("line"))}
-    return materialize(texts.withColumns(features), "candidate-lines")
+    texts = texts.withColumns({"length": F.length("line"), "parities": bigram_parities(F.col("line"))})
+    entries = materialize(texts, "candidate-lines").select(*_LINE, F.inline("entries"))
+    entries = entries.withColumn("cut", F.get(_probes(F.col("length"), max_edits, _cut), "probe_no"))
+    return entries.select(*_LINE, "bucket", "size", "indexed", _without_cut("line").alias("rest"))
 
 
-def _with_earlier_neighbour(candidates: DataFrame, max_edits: int, crowded_bucket: int) -> DataFrame:
-    """The ``place`` of candidates within ``max_edits`` of an earlier one; the join stops at a line's first match.
+def _without_crowds(entries: DataFrame, max_edits: int, limit: int) -> DataFrame:
+    """Divide the buckets of over ``limit`` entries again and again. No pair of similar lines is parted.
 
-    A crowded bucket is divided by the same pigeonhole argument once more. The edits flip at most
-    ``2 * max_edits`` parity bits, so similar lines agree in one of ``2 * max_edits + 1`` groups of those.
+    A division copies entries, so the limit doubles each time. That ends the work on variants of one line, which
+    keep sharing most segments, long before their copies would cost more than comparing them.
     """
-    groups = 2 * max_edits + 1
-    masks = [sum(1 << bit for bit in range(group, 63, groups)) for group in range(groups)]
-    divided = F.array(*(F.xxhash64("key", F.lit(mask), F.col("parities").bitwiseAND(mask)) for mask in masks))
-    cells = F.when(F.col("size") > crowded_bucket, divided).otherwise(F.array("key"))
-    entries = candidates.select("*", F.inline("buckets")).withColumn("cell", F.explode(cells))
+    done, is_crowded = [], F.col("size") > limit
+    crowded_entries = entries.where(is_crowded).count()
+    while crowded_entries:
+        done.append(entries.where(~is_crowded))
+        divided, limit = _divided(entries.where(is_crowded), max_edits), 2 * limit
+        is_crowded = F.col("size") > limit
+        entries, crowded_entries = materialize_counting(divided, "line-entries", is_crowded)
+    return stack([*done, entries])
+
+
+def _divided(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Index the rests within each bucket, less the start and end that all of them have in common."""
+    entries = without_common_ends(entries, "bucket", "rest")
+    cuts = F.posexplode(_probes(F.length("rest"), max_edits, _cut)).alias("probe_no", "cut")
+    entries = entries.select("*", cuts).select(
+        *_LINE,
+        F.xxhash64("bucket", "cut.segment", F.substring("rest", "cut.start", "cut.width")).alias("bucket"),
+        (F.col("indexed") & (F.col("probe_no") <= max_edits)).alias("indexed"),
+        _without_cut("rest").alias("rest"),
+    )
+    entries = entries.groupBy(*_LINE, "bucket", "rest").agg(F.bool_or("indexed").alias("indexed"))
+    return lookup(entries, _shared_buckets(entries), ["bucket"], "inner")
+
 
+def _with_earlier_neighbour(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The ``place`` of lines within ``max_edits`` of an earlier one; the join stops at an entry's first match."""
     surplus = F.abs(F.col("later.length") - F.col("earlier.length"))
     flipped = F.bit_count(F.col("later.parities").bitwiseXOR(F.col("earlier.parities")))
-    plausible = (surplus <= max_edits) & (flipped + surplus <= 2 * max_edits)
+    plausible = (surplus <= max_edits) & (flipped + surplus <= 4 * max_edits)
     similar = F.when(
         plausible & (F.col("earlier.place") < F.col("later.place")),
         within_edits(F.col("later.line"), F.col("earlier.line"), max_edits),
     )
     index = entries.where("indexed").alias("earlier")
-    same_cell = F.col("later.cell") == F.col("earlier.cell")
-    return entries.alias("later").join(index, same_cell & similar, "semi").select("place")
+    same_bucket = F.col("later.bucket") == F.col("earlier.bucket")
+    return entries.alias("later").join(index, same_bucket & similar, "semi").select("place")
