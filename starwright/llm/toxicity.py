@@ -20,6 +20,7 @@ from starwright.sources.scratch import materialize, scratch_scope
 
 # The start of a word is a feature too, which lets the model recognise forms of it that it has not seen.
 _STEM_LETTERS = 5
+_PRESENCE, _TYPICAL_WORDS = 0.5, 300
 _STEPS, _RATE = 400, 0.3
 _RESULT = "expected_severity double, grade int, grade_probabilities array<double>"
 
@@ -91,14 +92,15 @@ def _word_features(words: Words) -> np.ndarray:
 
 
 def _design(texts: pa.Array, features: np.ndarray) -> SparseMatrix:
-    """One row per text, with ln(1 + occurrences) of each of the ``features``."""
+    """One row per text. A feature counts for occurring at all, and beyond that by the logarithm of its density."""
     words = Words.alphanumeric(texts)
     columns = pc.index_in(_word_features(words).ravel(), pa.array(features)).fill_null(-1).to_numpy()
     columns = columns.reshape(-1, 2).take(words.codes, axis=0).ravel()
     found = np.flatnonzero(columns >= 0)
     shape = len(texts), len(features)
     counts = SparseMatrix.summing(words.owners[found // 2], columns[found], np.ones(len(found)), shape)
-    return counts.with_values(np.log1p(counts.values))
+    density = counts.values * _TYPICAL_WORDS / (np.diff(words.bounds)[counts.rows] + _TYPICAL_WORDS / 10)
+    return counts.with_values(_PRESENCE + np.log1p(density))
 
 
 def _present_features(texts: pa.Array) -> dict:
