@@ -9,8 +9,8 @@ def common_subsequence(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     This is Hirschberg's divide and conquer. Elements that only one side has are set aside first, and common
     starts and ends are matched outright, which leaves nothing to divide for most pages of one template.
     """
-    matched = np.zeros(len(own), bool)
-    pending = [(np.flatnonzero(np.isin(own, other)), other[np.isin(other, own)])]
+    matched, common = np.zeros(len(own), bool), list(set(own.tolist()).intersection(other.tolist()))
+    pending = [(np.flatnonzero(np.isin(own, common)), other[np.isin(other, common)])] if common else []
     while pending:
         places, rest = pending.pop()
         for _ in range(2):

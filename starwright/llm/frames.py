@@ -31,9 +31,10 @@ def unwrapped(row: str, names: Sequence[str], results: Mapping[str, Column]) ->
     return list(columns.values())
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table of short, fixed-width rows for broadcasting if it has few enough of them."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+def broadcast_if_small(table: DataFrame, array: str | None = None) -> DataFrame:
+    """Mark a stored table of short rows for broadcasting if it has few, counting each element of ``array`` as one."""
+    size = table.select(F.explode_outer(array)).count() if array else table.count()
+    return F.broadcast(table) if size <= MAX_BROADCAST_ROWS else table
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:

@@ -5,6 +5,8 @@ those of the nearest pages by longest common subsequence, and the shared ones ar
 are exchanged, and a host is spread over as many tasks as its size calls for.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise, starmap
 from os.path import commonprefix
 
 import numpy as np
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.alignment import common_subsequence
-from starwright.llm.frames import with_rank
+from starwright.llm.frames import broadcast_if_small, with_rank
 from starwright.llm.html_lines import Kind, visible_lines
 from starwright.llm.workers import batch_function
 from starwright.operators.relational import lookup
@@ -54,7 +56,7 @@ def main_text(
         }
     )
     parsed = parsed.withColumn("page", F.struct(F.xxhash64("host").alias("host"), F.xxhash64("hashes").alias("lines")))
-    parsed = materialize(parsed, "page-lines")
+    parsed = materialize(parsed, "page-lines", compression="zstd")
     with scratch_scope() as scope:
         shared = scope.keep(_shared_lines(parsed, partners), "shared-lines")
 
@@ -63,7 +65,7 @@ def main_text(
         kind = F.get("kinds", line_no)
         return (kind == Kind.PROSE.value) | (is_own & (kind == Kind.UNKNOWN.value)) if check_markup else is_own
 
-    return lookup(parsed, shared, ["page"]).select(
+    return lookup(parsed, broadcast_if_small(shared, "shared"), ["page"]).select(
         F.col("id").alias(key),
         F.col("url").alias(url),
         F.concat_ws("\n\n", F.filter("lines", stays)).alias("text"),
@@ -78,7 +80,7 @@ def _read(pages: pa.Array) -> dict:
 
 
 def _shared_lines(parsed: DataFrame, partners: int) -> DataFrame:
-    """For each distinct ``page`` that has neighbours, one flag per line in ``shared``."""
+    """For each distinct ``page`` that shares any line, one flag per line in ``shared``."""
     located = parsed.where((F.col("host") != "") & (F.size("hashes") > 0)).groupBy("page")
     located = located.agg(F.min(F.regexp_extract("url", _URL, 2)).alias("path"), F.first("hashes").alias("hashes"))
     ranked = with_rank(located, ["page.host", "path", "page.lines"], "rank")
@@ -92,14 +94,17 @@ def _shared_lines(parsed: DataFrame, partners: int) -> DataFrame:
     )
 
     def align(groups: pa.Array) -> dict:
-        return {"shared": [_shared(own, others, partners) for own, *others in groups.to_pylist()]}
+        paths, hashes = (groups.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("path", "hashes"))
+        bounds = groups.offsets.to_numpy()
+        spans = starmap(slice, pairwise(bounds - bounds[0]))
+        return {"shared": [_shared(paths[span], hashes[span], partners) for span in spans]}
 
     shared = batch_function(align, "shared array<boolean>")("pages")["shared"]
-    return met.where(F.isnotnull("page") & (F.size("pages") > 1)).select("page", shared.alias("shared"))
+    aligned = met.where(F.isnotnull("page") & (F.size("pages") > 1)).select("page", shared.alias("shared"))
+    return aligned.where(F.array_contains("shared", True) & F.array_contains("shared", False))
 
 
-def _shared(page: dict, neighbours: list[dict], partners: int) -> np.ndarray:
-    nearest = sorted(neighbours, key=lambda other: -len(commonprefix([page["path"], other["path"]])))[:partners]
-    lines = np.array(page["hashes"])
-    shared = np.all([common_subsequence(lines, np.array(other["hashes"])) for other in nearest], axis=0)
-    return shared & ~shared.all()
+def _shared(paths: Sequence[str], lines: Sequence[np.ndarray], partners: int) -> np.ndarray:
+    """Align the first page with those of the others whose paths have the longest start in common with its own."""
+    nearest = sorted(range(1, len(paths)), key=lambda other: -len(commonprefix([paths[0], paths[other]])))
+    return np.logical_and.reduce([common_subsequence(lines[0], lines[other]) for other in nearest[:partners]])
