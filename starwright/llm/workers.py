@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +21,26 @@ from starwright.sources.scratch import new_folder
 SLICE_BYTES = 2 * 2**20
 _PACKAGE = Path(__file__).parents[1]
 _SHIPPED_TO: set[str] = set()
+_SHIPPING = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it was submitted as an archive already."""
     context = spark.sparkContext
-    if context.applicationId in _SHIPPED_TO or not _PACKAGE.is_dir():
-        return
+    with _SHIPPING:
+        if context.applicationId not in _SHIPPED_TO and _PACKAGE.is_dir():
+            folder, name = new_folder(spark, "code"), f"{_PACKAGE.name}-modules.zip"
+            Folder(spark, folder).create(name, _zipped_modules())
+            context.addPyFile(f"{folder}/{name}")
+            _SHIPPED_TO.add(context.applicationId)
+
+
+def _zipped_modules() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder, name = new_folder(spark, "code"), f"{_PACKAGE.name}-modules.zip"
-    Folder(spark, folder).create(name, content.getvalue())
-    context.addPyFile(f"{folder}/{name}")
-    _SHIPPED_TO.add(context.applicationId)
+    return content.getvalue()
 
 
 def slices(columns: Sequence[pa.Array], max_bytes: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:
