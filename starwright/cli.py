@@ -5,12 +5,12 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from starwright.catalog import JOBS, JOBS_BY_TOPIC
 from starwright.errors import StarwrightError
 from starwright.operators.incremental import compact
-from starwright.session import build_session
+from starwright.session import active_or_new_session
 from starwright.sources.scratch import scratch_scope
 from starwright.sources.store import Store
 
@@ -82,7 +82,7 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
         parser.error(f"{arguments.job} writes tables and needs --output")
     if arguments.output and not writes_tables(job):
         parser.error(f"{arguments.job} writes no tables; use --result to save what it returns")
-    spark = _session(arguments)
+    spark = active_or_new_session(arguments.master)
     result = job(spark, arguments.source, arguments.output) if arguments.output else job(spark, arguments.source)
     if arguments.result:
         result.write.parquet(arguments.result)
@@ -91,7 +91,7 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
 
 
 def _show(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
-    store = Store(_session(arguments), arguments.output)
+    store = Store(active_or_new_session(arguments.master), arguments.output)
     if arguments.superseded:
         for path in store.superseded_paths():
             print(path)
@@ -102,13 +102,9 @@ def _show(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> Non
 
 
 def _compact(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
-    tables = compact(Store(_session(arguments), arguments.output), arguments.tables)
+    tables = compact(Store(active_or_new_session(arguments.master), arguments.output), arguments.tables)
     print(f"Compacted {', '.join(tables)}" if tables else "Nothing to compact")
 
 
-def _session(arguments: argparse.Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(arguments.master)
-
-
 def _print(rows: DataFrame, arguments: argparse.Namespace) -> None:
     rows.show(arguments.rows, truncate=60)

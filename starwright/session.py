@@ -34,6 +34,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def active_or_new_session(master: str | None = None) -> SparkSession:
+    """The caller's session with its settings as they are, or else a new one with the library's."""
+    return SparkSession.getActiveSession() or build_session(master)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
