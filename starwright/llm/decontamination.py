@@ -1,7 +1,7 @@
 """Finding passages of benchmark items in training documents, and cutting them out.
 
 The items are compiled into a suffix automaton, through which every document's words are streamed where they
-lie, so the corpus is never shuffled.
+lie, so the corpus need not be shuffled.
 """
 
 import math
@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,8 @@ from starwright.llm.frames import unwrapped
 from starwright.llm.suffix_automaton import SuffixAutomaton
 from starwright.llm.words import Words
 from starwright.llm.workers import batch_function
-from starwright.sources.scratch import materialize, release
+from starwright.operators.relational import stack
+from starwright.sources.scratch import materialize, scratch_scope
 
 # The words of `Words.ascii_folded`, for finding them again in the original text.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -36,7 +36,8 @@ class Decontaminator:
     of an item's words is a leak if it has ``window`` words, or covers ``item_coverage`` of the item.
 
     An automaton takes about ``automaton_bytes`` of item text, and some eighty times that in memory. A larger
-    benchmark is divided among several, with one pass over the corpus for each and the same result.
+    benchmark is divided among several, with the same result; the corpus is read once for each, and only the
+    findings are stored in between.
 
     Null and empty texts have no words, in documents as in items. Items that share an id count as one, and an
     item without an id is matched but not listed. Each document row is judged alone, whatever its id.
@@ -66,25 +67,23 @@ class Decontaminator:
     def _scan(self, docs: DataFrame, text: str) -> DataFrame:
         item_type = dict(self.benchmark.dtypes)["item_id"]
         fields = f"n_words bigint, n_hit bigint, longest_match bigint, items array<{item_type}>, spans array<{_SPAN}>"
+        items = self.benchmark.select("item_id", "text").where(F.col("text") != "").distinct()
+        parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / self.automaton_bytes)
+        rows, content = docs.select(F.struct("*").alias("row")), F.col("row")[text]
 
-        def found_by(index: Broadcast, *earlier: str) -> Column:
-            return batch_function(lambda *columns: index.value.scan(*columns), fields)(F.col("row")[text], *earlier)
-
-        indexes = map(docs.sparkSession.sparkContext.broadcast, self._indexes())
-        stored = docs.select(F.struct("*").alias("row"))
-        rows = stored.withColumn("found", found_by(next(indexes)))
-        for index in indexes:
-            previous, stored = stored, materialize(rows, "scanned")
-            release(previous)
-            rows = stored.withColumn("found", found_by(index, "found"))
-        return rows
+        def found_in(part: int, *earlier: str) -> Column:
+            some_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+            index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(some_items, self.window, self.item_coverage))
+            return batch_function(lambda *columns: index.value.scan(*columns), fields)(content, *earlier).alias("found")
 
-    def _indexes(self) -> Iterator["_ItemIndex"]:
-        items = self.benchmark.select("item_id", "text").distinct()
-        parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / self.automaton_bytes)
-        for part in range(parts):
-            in_part = (F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) & (F.col("text") != "")
-            yield _ItemIndex(items.where(in_part).toArrow(), self.window, self.item_coverage)
+        if parts == 1:
+            return rows.select("row", found_in(0))
+        rows = rows.withColumn("digest", F.sha2(content, 256))
+        with scratch_scope() as scope:
+            findings = (rows.select("digest", found_in(part)).where("found.n_hit > 0") for part in range(1, parts))
+            earlier = stack(materialize(found.distinct(), "leaks") for found in findings).groupBy("digest")
+            earlier = scope.keep(earlier.agg(F.collect_list("found").alias("earlier")), "leaks")
+        return rows.join(earlier, "digest", "left").select("row", found_in(0, "earlier"))
 
 
 class _ItemIndex:
@@ -111,10 +110,11 @@ class _ItemIndex:
                 windows[owner].add((state, window))
                 longest[owner] = max(longest[owner], matched)
         items = [{item for window in found for item in self._automaton.items_with(*window)} for found in windows]
-        for owner, before in enumerate([] if earlier is None else earlier.to_pylist()):
-            ranges[owner] += [(span["first_word"], span["end_word"]) for span in before["spans"]]
-            items[owner].update(before["items"])
-            longest[owner] = max(longest[owner], before["longest_match"])
+        for owner, findings in enumerate([] if earlier is None else earlier.to_pylist()):
+            for before in findings or []:
+                ranges[owner] += [(span["first_word"], span["end_word"]) for span in before["spans"]]
+                items[owner].update(before["items"])
+                longest[owner] = max(longest[owner], before["longest_match"])
 
         ranges = list(map(_merged, ranges))
         return {
