@@ -68,7 +68,7 @@ def pack(pieces: DataFrame, capacity: int, identity: Sequence[str], length: str
     """
     bucket = F.pmod(F.xxhash64(*identity), F.lit(_RANK_BUCKETS)).alias("bucket")
     fitting = F.when(F.col(length).between(1, capacity), F.col(length)).cast("bigint").alias("length")
-    rows = materialize(pieces.select(F.struct("*").alias("piece"), fitting, bucket), "pieces")
+    rows = materialize(pieces.select(F.struct("*").alias("piece"), fitting, bucket), "pieces", compression="zstd")
     histogram = dict(rows.groupBy("length").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
