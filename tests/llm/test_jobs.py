@@ -4,6 +4,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from starwright.llm.__main__ import main
 from starwright.llm.jobs import classifiers, duplicates, sequences, web
 from starwright.llm.tables import DOCUMENTS, PAGES
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -48,3 +49,9 @@ def test_job_matches_its_sql(outcomes, job):
 @pytest.mark.parametrize("job", OTHER_JOBS)
 def test_every_row_gets_one_complete_answer(outcomes, job):
     outcomes[job].result()
+
+
+def test_the_command_line_saves_a_result(spark, awkward_texts, tmp_path, output):
+    main(["archive_pages", "--source", awkward_texts, "--result", output, "--output", str(tmp_path / "archives")])
+    assert_matches_sql(spark.read.parquet(output), web.archive_pages, awkward_texts)
+    assert list((tmp_path / "archives").glob("*.warc.gz"))
