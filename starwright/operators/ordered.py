@@ -171,30 +171,30 @@ def _find_cuts(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], max_slices: int, min_slice_rows: int
 ) -> DataFrame | None:
     """Per heavy key, the sorted positions at which a new slice starts; None if no key is heavy."""
-
-    def sample(one_in: int) -> DataFrame:
-        return rows.select(*key, *order).where(F.pmod(F.xxhash64(*key, *order), F.lit(one_in)) == 0)
-
-    one_in = math.ceil(min_slice_rows / _SAMPLES_PER_SLICE)
-    sizes = sample(one_in).groupBy(*key).agg((F.count("*") * one_in).alias("_size"))
-    total, heaviest = sizes.agg(F.sum("_size"), F.max("_size")).first()
-    slice_rows = max(min_slice_rows, (total or 0) // max_slices)
-    if not heaviest or heaviest <= 2 * slice_rows:
-        return None
-
-    # This sample holds about _SAMPLES_PER_SLICE rows per slice, however large the input is.
-    one_in = math.ceil(slice_rows / _SAMPLES_PER_SLICE)
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    cuts = (
-        sample(one_in)
-        .distinct()
-        .withColumn("_place", place)
-        .where(F.col("_place") % (slice_rows // one_in) == 0)
-        .limit(max_slices)
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-    )
-    return materialize(cuts, "cuts")
+    draw, one_in = F.xxhash64(*key, *order), math.ceil(min_slice_rows / _SAMPLES_PER_SLICE)
+    sample = rows.select(*key, *order).where(draw % one_in == 0).persist()
+    try:
+        sizes = sample.groupBy(*key).agg((F.count("*") * one_in).alias("_size"))
+        total, heaviest = sizes.agg(F.sum("_size"), F.max("_size")).first()
+        slice_rows = max(min_slice_rows, (total or 0) // max_slices)
+        if not heaviest or heaviest <= 2 * slice_rows:
+            return None
+
+        # Thinned out, the sample holds about _SAMPLES_PER_SLICE rows per slice, however large the input is.
+        one_in *= max(slice_rows // (one_in * _SAMPLES_PER_SLICE), 1)
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+        cuts = (
+            sample.where(draw % one_in == 0)
+            .distinct()
+            .withColumn("_place", place)
+            .where(F.col("_place") % (slice_rows // one_in) == 0)
+            .limit(max_slices)
+            .groupBy(*key)
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        )
+        return materialize(cuts, "cuts")
+    finally:
+        sample.unpersist()
 
 
 def _assign_slices(
