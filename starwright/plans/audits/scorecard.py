@@ -31,7 +31,7 @@ def audit_warehouse(spark: SparkSession, source: str, output: str | None = None)
     parents = {"invoice_id": invoices, "product_id": products, "account_id": accounts}
     headers = current_invoices(spark, source, "total")
     with Store(spark, output).commit() as commit:
-        line_count, orphans = _survey_keys(lines, parents)
+        line_count, orphans = _tally_keys(lines, parents)
         findings = [
             _repeat_findings(lines),
             _line_findings(lines, orphans),
@@ -51,7 +51,7 @@ def audit_warehouse(spark: SparkSession, source: str, output: str | None = None)
         return commit.replace("scorecard", scores.withColumn("passed", F.col("failed") == 0))
 
 
-def _survey_keys(lines: DataFrame, parents: dict[str, DataFrame]) -> tuple[int, dict[str, DataFrame]]:
+def _tally_keys(lines: DataFrame, parents: dict[str, DataFrame]) -> tuple[int, dict[str, DataFrame]]:
     """In one scan, count the lines, check their required columns, and find each reference's unmatched values."""
     cells = lines.withColumn("is_complete", present(*INVOICE_LINES.required))
     cells = cells.unpivot("is_complete", list(parents), "column_name", "key")
@@ -66,7 +66,7 @@ def _survey_keys(lines: DataFrame, parents: dict[str, DataFrame]) -> tuple[int,
     # All matched keys of a column become one row, which leaves little but the unmatched ones to store.
     keys = keys.groupBy("column_name", "is_matched", F.when(~F.col("is_matched"), F.col("key")).alias("key"))
     totals = [sum_counts(name).alias(name) for name in ("lines", "complete")]
-    keys = materialize(keys.agg(*totals), "key-survey")
+    keys = materialize(keys.agg(*totals), "key-tally")
     cell_count, complete_cells = keys.agg(*totals).first()
     if complete_cells < cell_count:
         raise SchemaMismatch(f"{INVOICE_LINES.name}: null in a required column ({', '.join(INVOICE_LINES.required)})")
