@@ -189,6 +189,8 @@ class Commit:
         """Add ``rows`` to the table. With a layout, ``arrange`` first divides them among the writing tasks."""
         spark, root = self.store.spark, self.store.path
         entry, target = self._entry(table, rows, layout), _unused(table)
+        if "amendments" in entry:
+            raise PublishConflict(f"{table} has amendments, which could hide appended rows; amend or compact it.")
         if layout:
             filed = arrange(rows.withColumn(layout.name, layout.label()), layout.name)
             filed.write.partitionBy(layout.name).parquet(f"{root}/{target}")

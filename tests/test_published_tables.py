@@ -1,7 +1,9 @@
 """The tables that remodelling jobs write beside the result they return."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from starwright.errors import SchemaMismatch
 from starwright.operators.history import find_flaws
 from starwright.plans.audits.scorecard import audit_warehouse
 from starwright.plans.dimensions.attributes import extract_dimension, junk_dimension, pivot_attributes
@@ -24,6 +26,11 @@ def test_findings_account_for_every_failure_even_after_a_rerun(spark, awkward, o
     assert_rows(findings.groupBy("check_name").agg(F.sum("failures")), rows_of(failed))
 
 
+def test_the_audit_refuses_lines_without_a_required_value(spark, tmp_path):
+    with pytest.raises(SchemaMismatch, match="null in a required column"):
+        audit_warehouse(spark, write_warehouse(tmp_path / "source", invoice_lines=[{"line_id": 1, "invoice_id": 1}]))
+
+
 def test_later_loads_keep_every_member_key(spark, tmp_path, output):
     def load(name: str, accounts: range) -> dict[int, int]:
         versions = [{"account_sk": key, "account_id": 5, "valid_from": day(key)} for key in (3, 10)]

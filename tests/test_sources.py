@@ -114,3 +114,10 @@ def test_appending_other_columns_is_refused(spark, output):
     store = Store(spark, output).publish(numbers=spark.range(1))
     with pytest.raises(PublishConflict, match="stored with columns"), store.commit() as commit:
         commit.append("numbers", spark.range(1).toDF("other"))
+
+
+def test_appending_behind_amendments_is_refused(spark, output):
+    store = Store(spark, output).publish(numbers=spark.range(1))
+    with pytest.raises(PublishConflict, match="has amendments"), store.commit() as commit:
+        commit.amend("numbers", spark.range(1), ["id"], deleted=F.lit(True))
+        commit.append("numbers", spark.range(1))
