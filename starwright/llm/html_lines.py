@@ -50,6 +50,7 @@ def visible_lines(html: str | None) -> tuple[list[str], list[Kind]]:
     Broken markup is read as far as it goes.
     """
     reader = _Reader()
+    # Browsers take "<![" for the start of a comment, where older versions of the parser raise.
     reader.feed((html or "").replace("<![", "<!-["))
     reader.finish()
     innermost = max((context.region for _, context, _ in reader.blocks if not context.is_furniture), default=0)
@@ -74,7 +75,8 @@ class _Context(NamedTuple):
     is_link: bool = False
 
     def entering(self, tag: str, attributes: dict[str, str | None]) -> "_Context":
-        names = _names(attributes) if tag not in ("html", "body", "main") else set()
+        # The names of a whole page describe its layout, and those within a listing its syntax.
+        names = set() if tag in ("html", "body", "main") or self.block == "pre" else _names(attributes)
         signs = names & _FURNITURE_WORDS | {tag} & _FURNITURE
         region = 2 if tag == "article" else 1 if tag == "main" or attributes.get("role") == "main" else 0
         if self.region == 2:

@@ -46,6 +46,7 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<p>A<article><header><h1>B</h1></header><p>C<aside>D</aside><footer>E</footer></article>F", ["B", "C"]),
         ('<div class="has-sidebar"><article>A</article><div id="comments"><article>B</article></div></div>', ["A"]),
         ("<form><main><table><tr><td>A<td>1 < 2<tr><td>C</table></main></form>", ["A", "1 < 2", "C"]),
+        ('<pre>x <span class="comment"># y</span></pre><p>z<span class="ad">Buy</span>', ["x # y", "z"]),
         ('</div><p>Cut off<a href="x', ["Cut off"]),
         pytest.param("<div>" * 5000 + "deep", ["deep"], id="deeply nested"),
     ],
