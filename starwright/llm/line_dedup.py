@@ -94,9 +94,9 @@ def _probes(length: Column, max_edits: int, describe: Callable[[Column, Column,
         moved = [(no, start + shift) for no, start in own[:-1] for shift in range(-no, no + 1) if shift]
         return F.array(*(describe(F.lit(no), start, width) for no, start in own + moved))
 
-    own_width, others = width_at(length), map(width_at, [length - max_edits, length + max_edits])
-    further = (F.when(width != own_width, of_width(width)).otherwise(F.array()) for width in others)
-    return F.concat(of_width(own_width), *further)
+    # Written out once per width, this would become a method too long for the JVM to compile.
+    widths = F.array(*map(width_at, [length, length - max_edits, length + max_edits]))
+    return F.flatten(F.transform(F.array_distinct(widths), of_width))
 
 
 def _cut(segment: Column, start: Column, width: Column) -> Column:
@@ -115,7 +115,7 @@ def _first_occurrences(lines: DataFrame, max_edits: int, min_length: int) -> Dat
         return _probes(length, max_edits, lambda no, start, width: F.xxhash64(no, F.substring(column, start, width)))
 
     # Text hashes like its bytes, and those can be cut without counting characters if it is all ASCII.
-    keys = F.when(F.length("bytes") == length, keys_from("bytes")).otherwise(keys_from("line"))
+    keys = F.when(F.octet_length("line") == length, keys_from("bytes")).otherwise(keys_from("line"))
     lines = lines.withColumns({"length": F.length("line"), "bytes": F.col("line").cast("binary")})
     digest = [F.xxhash64(F.lit(half), "line").alias(f"digest_{half}") for half in range(2)]
     copies = lines.select(*digest, "place", F.when(length >= min_length, keys).alias("keys"))
