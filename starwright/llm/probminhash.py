@@ -28,7 +28,7 @@ class Shingles:
 
     @classmethod
     def of(cls, texts: pa.Array, size: int) -> "Shingles":
-        """Take every run of ``size`` words, weighted by 1 + ln(occurrences) so that a refrain cannot dominate.
+        """Take every run of ``size`` words, weighted by 1 + log10(occurrences) so that a refrain cannot dominate.
 
         A text with fewer words is one shingle. So is one without any, which resembles only its exact copies.
         """
@@ -55,7 +55,7 @@ class Shingles:
         is_new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
         is_new[bounds[:-1]] = True
         firsts = np.flatnonzero(is_new)
-        weights = 1 + np.log(np.diff(firsts, append=len(hashes)))
+        weights = 1 + np.log10(np.diff(firsts, append=len(hashes)))
         bounds = np.searchsorted(firsts, bounds)
         return cls(hashes[firsts], weights / np.repeat(np.add.reduceat(weights, bounds[:-1]), np.diff(bounds)), bounds)
 

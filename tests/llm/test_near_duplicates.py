@@ -19,7 +19,7 @@ from tests.llm.texts import documents, words
 def weighted_shingles(text: str, size: int) -> Counter:
     parts = text.split()
     counts = Counter(tuple(parts[start : start + size]) for start in range(max(len(parts) - size + 1, 1)))
-    return Counter({shingle: 1 + math.log(count) for shingle, count in counts.items()})
+    return Counter({shingle: 1 + math.log10(count) for shingle, count in counts.items()})
 
 
 def probability_jaccard(x: Counter, y: Counter) -> float:
