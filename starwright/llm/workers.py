@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from starwright.sources.files import Folder
 from starwright.sources.scratch import new_folder
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 _PACKAGE = Path(__file__).parents[1]
 _SHIPPED_TO: set[str] = set()
 _SHIPPING = Lock()
@@ -52,6 +52,8 @@ def slices(columns: Sequence[pa.Array], max_bytes: int = SLICE_BYTES) -> Iterato
     starts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes, prepend=-1))
     for start, end in pairwise([*starts, len(sizes)]):
         yield [column[start:end] for column in columns]
+    # Workers outlive their tasks, and would otherwise sit on this memory while the JVM needs it.
+    pa.default_memory_pool().release_unused()
 
 
 def batch_function(
