@@ -82,12 +82,13 @@ def write_warc(
 def read_warc(
     spark: SparkSession, path: str, max_record_bytes: int = 2**30, max_loaded_bytes: int = 64 * 2**20
 ) -> DataFrame:
-    """Read all files under ``path``, plain or gzipped by record, into one row per intact record or damaged stretch.
+    """Read all files under ``path``, plain or gzipped, into one row per intact record or damaged stretch.
 
     Every row has the ``path``, ``offset`` and ``length`` of its bytes. A record has ``record_type``,
     ``record_id``, ``target_uri``, ``refers_to``, all ``headers`` by lower-case name, and the ``payload`` without
     HTTP headers. A stretch of damage has only ``damage``, the check that failed; those rows are the quarantine
-    log, and ``salvage`` says how reading resumes. An empty file has no rows.
+    log, and ``salvage`` says how reading resumes. Records rescued from a damaged gzip member have the offset
+    of its row in that log. An empty file has no rows.
 
     Spark loads files of up to ``max_loaded_bytes``. Larger ones are streamed, a record at a time, and so have
     to be on a file system that PyArrow can open too.

@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -15,13 +15,14 @@ _BLANK_LINE = b"\r\n\r\n"
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _FIRST_READ, _LARGEST_READ = 2**12, 2**20
+_SMALL_BITE = 64
 
 # Gives the bytes of a file from an offset, at most so many.
 Reader = Callable[[int, int], bytes]
 
 
 class Record(NamedTuple):
-    """A record that passed all checks. ``offset`` and ``length`` are those of its gzip member, if it has one."""
+    """A record that passed its checks. ``offset`` and ``length`` are those of the member or gap around it, if any."""
 
     offset: int
     length: int
@@ -30,7 +31,7 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that belong to no intact record, and the check that failed at their start."""
+    """Bytes that are no intact record or member, and the first check that failed in them."""
 
     offset: int
     length: int
@@ -38,7 +39,11 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    """No intact record starts here."""
+    """No intact record or member starts here. ``rescued`` are the records that still hold inside the member."""
+
+    def __init__(self, reason: str, rescued: Sequence[tuple[dict, bytes]] = ()):
+        super().__init__(reason)
+        self.rescued = rescued
 
 
 def labelled_digest(sha1: bytes) -> str:
@@ -64,48 +69,91 @@ def salvage(read: Reader, size: int, max_record_bytes: int) -> Iterator[Record |
     A record is intact if its member's checksum, its headers, its length and its digests all hold. After a
     failure the search resumes one byte further, at the next gzip magic or version line, and not where the
     damaged record claims to end. A record or member over ``max_record_bytes`` is reported as a gap.
+
+    A damaged member of many records, such as a file that was gzipped as a whole, is a gap followed by the records
+    rescued from it. Where its checksum fails or is cut off, those are the ones with a block digest of their own,
+    and nothing vouches for their headers.
     """
-    position, gap = 0, None
+    position = 0
     while position < size:
         try:
             records, end = _records_at(read, position, size, max_record_bytes)
         except _Damage as damage:
-            gap = gap or Gap(position, 0, str(damage))
-            position = _next_start(read, position + 1, size)
-            continue
-        if gap:
-            yield gap._replace(length=position - gap.offset)
+            records, end = damage.rescued, _end_of_gap(read, position, size, max_record_bytes, damage.rescued)
+            yield Gap(position, end - position, str(damage))
         yield from (Record(position, end - position, headers, payload) for headers, payload in records)
-        position, gap = end, None
-    if gap:
-        yield gap._replace(length=size - gap.offset)
+        position = end
+
+
+def _end_of_gap(read: Reader, position: int, size: int, limit: int, rescued: Sequence[tuple[dict, bytes]]) -> int:
+    """The next start that gives a new record. ``rescued`` ones turn up again where gzip stored them uncompressed."""
+    known = {headers["warc-record-id"] for headers, _ in rescued}
+    while (position := _next_start(read, position + 1, size)) < size:
+        try:
+            records, _ = _records_at(read, position, size, limit)
+        except _Damage as damage:
+            records = damage.rescued
+        if records and (_is_member(read, position) or records[0][0]["warc-record-id"] not in known):
+            break
+    return position
+
+
+def _is_member(read: Reader, position: int) -> bool:
+    return read(position, len(_GZIP_MAGIC)) == _GZIP_MAGIC
 
 
 def _records_at(read: Reader, position: int, size: int, limit: int) -> tuple[list[tuple[dict, bytes]], int]:
-    if read(position, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+    if not _is_member(read, position):
         record, end = _parse(read, position, size, limit)
         return [record], end
-    content, end = _inflate(read, position, limit)
-    records, at = [], 0
-    while at < len(content):
-        record, at = _parse(reader_of(content), at, len(content), limit)
-        records.append(record)
+    content, end, member_failure = _inflate(read, position, limit)
+    records, record_failure = _records_in(content, limit)
+    if member_failure:
+        # If a member has only one record, the damage must be taken to lie in that.
+        digested = [record for record in records if "warc-block-digest" in record[0]]
+        raise _Damage(member_failure, digested if len(digested) > 1 else ())
+    if record_failure:
+        raise _Damage(record_failure, records)
     return records, end
 
 
-def _inflate(read: Reader, position: int, limit: int) -> tuple[bytes, int]:
-    inflater, parts, step = zlib.decompressobj(GZIP_FORMAT), [], _FIRST_READ
-    while not inflater.eof:
-        if not (data := read(position, step)):
-            raise _Damage("truncated member")
+def _records_in(content: bytes, limit: int) -> tuple[list[tuple[dict, bytes]], str | None]:
+    """The intact records of an unpacked member, and the first check that failed between them."""
+    read, records, position, failure = reader_of(content), [], 0, None
+    while position < len(content):
         try:
-            parts.append(inflater.decompress(data, limit + 1))
-        except zlib.error as error:
-            raise _Damage("corrupt member") from error
-        position, step, limit = position + len(data), min(2 * step, _LARGEST_READ), limit - len(parts[-1])
-        if limit < 0:
+            record, position = _parse(read, position, len(content), limit)
+            records.append(record)
+        except _Damage as damage:
+            failure, position = failure or str(damage), _next_start(read, position + 1, len(content))
+    return records, failure
+
+
+def _inflate(read: Reader, start: int, limit: int, bite: int = _LARGEST_READ) -> tuple[bytes, int, str | None]:
+    """A member's content as far as it can be unpacked, where that ends, and why if it is too early."""
+    inflater, parts, end, room = zlib.decompressobj(GZIP_FORMAT), [], start, limit
+    for data in _bites(read, start, bite):
+        try:
+            parts.append(inflater.decompress(data, room + 1))
+        except zlib.error:
+            # A call that fails returns nothing, so smaller bites get closer to the damage.
+            if bite > _SMALL_BITE:
+                parts.clear()
+                return _inflate(read, start, limit, _SMALL_BITE)
+            return b"".join(parts), end, "corrupt member"
+        end, room = end + len(data), room - len(parts[-1])
+        if room < 0:
             raise _Damage("oversized member")
-    return b"".join(parts), position - len(inflater.unused_data)
+        if inflater.eof:
+            return b"".join(parts), end - len(inflater.unused_data), None
+    return b"".join(parts), end, "truncated member"
+
+
+def _bites(read: Reader, position: int, most: int) -> Iterator[bytes]:
+    step = _FIRST_READ
+    while data := read(position, step):
+        yield from (data[start : start + most] for start in range(0, len(data), most))
+        position, step = position + len(data), min(2 * step, _LARGEST_READ)
 
 
 def _parse(read: Reader, position: int, size: int, limit: int) -> tuple[tuple[dict, bytes], int]:

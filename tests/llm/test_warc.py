@@ -62,6 +62,35 @@ def test_a_gap_says_where_and_why(damage, reason):
     assert (before.payload, gap, after.payload) == (b"first", Gap(len(first), len(broken), reason), b"last")
 
 
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize(
+    ("before_packing", "after_packing", "reason", "nearest"),
+    [
+        (lambda data: data.replace(b"page 7:", b"page 7;"), bytes, "wrong block digest", 7),
+        (bytes, lambda data: data[:-100], "truncated member", 39),
+        (bytes, lambda data: data[:-8] + bytes(8), "corrupt member", 39),
+    ],
+)
+def test_a_file_gzipped_whole_loses_only_the_nearest_record(level, before_packing, after_packing, reason, nearest):
+    dice = random.Random(1)
+    payloads = [b"page %d:" % number + dice.randbytes(300) for number in range(40)]
+    content = b"".join(record(number, payload) for number, payload in enumerate(payloads))
+    assert [entry.payload for entry in entries_of(gzip.compress(content, level))] == payloads
+
+    member = after_packing(gzip.compress(before_packing(content), level))
+    for following in ([], [b"last"]):
+        gap, *rest = entries_of(member + b"".join(gzip.compress(record(40, payload)) for payload in following))
+        found = [entry.payload for entry in rest if isinstance(entry, Record)]
+        assert (gap.offset, rest[0].offset) == (0, 0) and (following or gap.reason == reason)
+        assert found in ([*payloads[:nearest], *payloads[nearest + 1 :], *following], payloads + following)
+
+
+def test_records_without_a_digest_are_not_taken_from_a_member_whose_checksum_fails():
+    content = b"".join(record(number, b"page").replace(b"WARC-Block-Digest", b"X-Remark") for number in range(40))
+    member = gzip.compress(content)[:-8] + bytes(8)
+    assert entries_of(member) == [Gap(0, len(member), "corrupt member")]
+
+
 @pytest.mark.parametrize(("gzip_level", "max_loaded_bytes"), [(3, 2**20), (0, 0)])
 def test_pages_come_back_as_they_were_written(spark, tmp_path, gzip_level, max_loaded_bytes):
     folder, large = str(tmp_path / "new archives"), "é" * 500
