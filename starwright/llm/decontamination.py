@@ -60,9 +60,17 @@ class Decontaminator:
         return self._scan(docs, text).select(unwrapped("row", docs.columns, results))
 
     def remove(self, docs: DataFrame, text: str = "text", max_hit_share: float = 0.5) -> DataFrame:
-        """Cut the leaks out of ``text``, and drop rows in which they are over ``max_hit_share`` of the words."""
-        rows = self._scan(docs, text).where(F.col("found.n_hit") <= F.col("found.n_words") * max_hit_share)
-        return rows.select(unwrapped("row", docs.columns, {text: _without(F.col("row")[text], F.col("found.spans"))}))
+        """Cut the leaks out of ``text``, and drop rows in which they are over ``max_hit_share`` of the words.
+
+        A cut can bring the words around it together into a new leak. Texts that were cut are therefore scanned
+        again and dropped if that has happened, so no text that is returned has a leak.
+        """
+        n_hit = F.col("found.n_hit")
+        rows = self._scan(docs, text).where(n_hit <= F.col("found.n_words") * max_hit_share)
+        rest = F.when(n_hit > 0, _without(F.col("row")[text], F.col("found.spans")))
+        clean = self._scan(rows.select(F.col("row").alias("doc"), rest.alias("rest")), "rest").where(n_hit == 0)
+        results = {text: F.coalesce("rest", F.col("doc")[text])}
+        return clean.select("row.*").select(unwrapped("doc", docs.columns, results))
 
     def _scan(self, docs: DataFrame, text: str) -> DataFrame:
         item_type = dict(self.benchmark.dtypes)["item_id"]
@@ -158,5 +166,4 @@ def _spans(text: str, ranges: list[tuple[int, int]]) -> list[tuple[int, int, int
 
 def _without(text: Column, spans: Column) -> Column:
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
-    rest = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.when(F.size(spans) == 0, text).otherwise(F.concat_ws("", rest))
+    return F.concat_ws("", F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start)))

@@ -54,3 +54,10 @@ def test_leaks_are_cut_out_and_mostly_leaked_documents_go(spark):
     expected = [(1, "😀 stays here: ! And this too,  ünique"), *rows[2:]]
     assert_rows(checker.remove(docs), [(*row, "x", "x", "x") for row in expected])
     assert_rows(Decontaminator(benchmark(spark, [])).remove(documents(spark, rows)), rows)
+
+
+@pytest.mark.parametrize("automaton_bytes", [2**20, 8])
+def test_a_cut_leaves_no_new_leak_behind(spark, automaton_bytes):
+    checker = Decontaminator(benchmark(spark, [(1, "a b c d"), (2, "w x y z")]), automaton_bytes=automaton_bytes)
+    docs = documents(spark, [(1, "k l m n a b w x y z c d"), (2, "k l m n a b w x y z d"), (3, "a b c")])
+    assert_rows(checker.remove(docs.withColumn("rest", F.lit("x"))), [(2, "k l m n a b  d", "x"), (3, "a b c", "x")])
