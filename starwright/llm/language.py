@@ -31,7 +31,7 @@ _SMOOTHING = 0.01
 # No single word can count against a language by more than this ratio.
 _LEAST_LIKELIHOOD = 1e-6
 _RANKING_STEPS, _REFITTING_STEPS = 8, 3
-_RESULT = "language string, score double, mixture array<struct<language: string, share: double>>"
+_RESULT = "language string, score double, known_share double, mixture array<struct<language: string, share: double>>"
 
 
 @dataclass(frozen=True)
@@ -70,9 +70,10 @@ class LanguageMixtureModel:
     def identify(self, text: Column | str, penalty: float = 2.0) -> Column:
         """A struct of the main ``language``, its share of the words as ``score``, and the whole ``mixture``.
 
-        Each further language has to raise the log-likelihood by ``penalty`` times the logarithm of the word
-        count. The main language is always a learned one, the first by name among equals; but it is ``und``,
-        with score 0 and no mixture, if the text is null or has no letter, or if nothing was learned.
+        ``known_share`` is the share of all learned languages together. Each further language has to raise the
+        log-likelihood by ``penalty`` times the logarithm of the word count. The main language is always a learned
+        one, the first by name among equals; but it is ``und``, with shares of 0 and no mixture, if the text is
+        null or has no letter, or if nothing was learned.
         """
         model = SparkSession.active().sparkContext.broadcast(self)
         max_bytes = SLICE_BYTES * 8 // max(len(self.languages), 8)
@@ -96,6 +97,7 @@ class LanguageMixtureModel:
         return {
             "language": names.take(main),
             "score": shares[main, np.arange(len(texts))],
+            "known_share": np.minimum(shares[:-1].sum(axis=0), 1),
             "mixture": lists(bounds_of(np.count_nonzero(shares, axis=0)), parts),
         }
 

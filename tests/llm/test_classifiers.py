@@ -34,7 +34,8 @@ def test_mixtures_are_recovered_and_stray_words_add_no_language(spark):
     assert mixed.language == "ul" and dict(mixed.mixture) == pytest.approx({"ul": 0.7, "ka": 0.3}, abs=0.02)
     assert (pure.language, pure.score, len(pure.mixture)) == ("ka", 1, 1)
     assert foreign.language == "ka" and dict(foreign.mixture) == pytest.approx({"und": 0.9, "ka": 0.1}, abs=0.02)
-    assert letterless == [("und", 0, [])] * 3
+    assert [row.known_share for row in (mixed, pure, foreign)] == pytest.approx([1, 1, 0.1], abs=0.02)
+    assert letterless == [("und", 0, 0, [])] * 3
 
 
 def test_expected_severity_follows_four_grades(spark):
