@@ -22,16 +22,16 @@ MIN_LANGUAGE_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which no language learned from ``lang`` has half of the words.
+    """Drop the documents in which the languages learned from ``lang`` together have less than half of the words.
 
-    That includes null texts and those without a letter. If no document has a language to learn from, there is
-    nothing to judge by, and only those go.
+    That includes null texts and those without a letter, but no mixture of learned languages. If no document has
+    a language to learn from, there is nothing to judge by, and only texts without a letter go.
     """
     docs = docs.select(DOCUMENTS.columns())
     model = LanguageMixtureModel.fit(docs.where(~is_held_out()))
     if len(model.languages) == 1:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(model.identify("text")["score"] >= MIN_LANGUAGE_SHARE)
+    return docs.where(model.identify("text")["known_share"] >= MIN_LANGUAGE_SHARE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
