@@ -14,7 +14,7 @@ from starwright.llm.workers import ship_library
 from starwright.sources.scratch import materialize
 from tests.compare import rows_of, scratch_tables
 from tests.llm.test_packing import definition
-from tests.llm.texts import prose, write_corpus
+from tests.llm.texts import SYLLABLES, prose, write_corpus
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
@@ -48,6 +48,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {key: tokenizer.decode(tokens[:-1]) for key, tokens in ids.items()} == clean | {12: own, 15: f"{other} "}
 
 
+def test_a_mixture_of_learned_languages_is_not_rejected(spark, tmp_path):
+    dice = random.Random(1)
+    rows = [(number, prose(dice, 300, language), language) for number, language in enumerate([*SYLLABLES] * 5)]
+    mixture, foreign = " ".join(prose(dice, 60, language) for language in SYLLABLES), "λόγος και ψυχή " * 40
+    source = write_corpus(tmp_path, documents=[*rows, (20, mixture), (21, f"{foreign} {prose(dice, 30)}")])
+    kept = corpus_pipeline.keep_known_languages(spark, DOCUMENTS.read(spark, source), source)
+    assert {row.doc_id for row in kept.collect()} == {*range(len(rows)), 20}
+
+
 @pytest.mark.parametrize(("corpus", "is_empty"), [("awkward_texts", False), ("no_texts", True)])
 def test_a_run_takes_odd_tables_and_leaves_only_its_result(spark, request, corpus, is_empty):
     ship_library(spark)
