@@ -8,6 +8,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.frames import unwrapped
 from starwright.llm.suffix_automaton import SuffixAutomaton
-from starwright.llm.words import Words
+from starwright.llm.words import Words, bounds_of
 from starwright.llm.workers import batch_function
 from starwright.operators.relational import stack
 from starwright.sources.scratch import materialize, scratch_scope
@@ -66,17 +67,26 @@ class Decontaminator:
         again and dropped if that has happened, so no text that is returned has a leak.
         """
         n_hit = F.col("found.n_hit")
-        rows = self._scan(docs, text).where(n_hit <= F.col("found.n_words") * max_hit_share)
+        rows = self._scan(docs, text).where((n_hit <= F.col("found.n_words") * max_hit_share) & ~F.col("found.rejoins"))
         rest = F.when(n_hit > 0, _without(F.col("row")[text], F.col("found.spans")))
-        clean = self._scan(rows.select(F.col("row").alias("doc"), rest.alias("rest")), "rest").where(n_hit == 0)
-        results = {text: F.coalesce("rest", F.col("doc")[text])}
-        return clean.select("row.*").select(unwrapped("doc", docs.columns, results))
+        rows = rows.select(F.col("row").alias("doc"), rest.alias("rest"))
+        if self._parts > 1:
+            # Only the last automaton has seen the rests. Storing them keeps a task to one Python worker.
+            rows = self._scan(materialize(rows, "cut-texts"), "rest").where(n_hit == 0).select("row.*")
+        return rows.select(unwrapped("doc", docs.columns, {text: F.coalesce("rest", F.col("doc")[text])}))
+
+    @cached_property
+    def _items(self) -> DataFrame:
+        return self.benchmark.select("item_id", "text").where(F.col("text") != "").distinct()
+
+    @cached_property
+    def _parts(self) -> int:
+        return math.ceil((self._items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / self.automaton_bytes)
 
     def _scan(self, docs: DataFrame, text: str) -> DataFrame:
-        item_type = dict(self.benchmark.dtypes)["item_id"]
-        fields = f"n_words bigint, n_hit bigint, longest_match bigint, items array<{item_type}>, spans array<{_SPAN}>"
-        items = self.benchmark.select("item_id", "text").where(F.col("text") != "").distinct()
-        parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / self.automaton_bytes)
+        items, parts = self._items, self._parts
+        fields = f"""n_words bigint, n_hit bigint, longest_match bigint, items array<{dict(items.dtypes)["item_id"]}>,
+            spans array<{_SPAN}>, rejoins boolean"""
         rows, content = docs.select(F.struct("*").alias("row")), F.col("row")[text]
 
         def found_in(part: int, *earlier: str) -> Column:
@@ -131,8 +141,19 @@ class _ItemIndex:
             "longest_match": longest,
             "items": [sorted(found - {None}) for found in items],
             "spans": [_spans(texts[owner].as_py(), found) if found else [] for owner, found in enumerate(ranges)],
+            "rejoins": self._rejoining(words, ranges),
         }
 
+    def _rejoining(self, words: Words, ranges: list[list[tuple[int, int]]]) -> list[bool]:
+        """For each text, whether cutting out its ranges of words brings a new window together."""
+        stays = np.repeat(list(map(bool, ranges)), np.diff(words.bounds))
+        for start, found in zip(words.bounds[:-1], ranges, strict=True):
+            for first, end in found:
+                stays[start + first : start + end] = False
+        rests = Words(words.vocabulary, words.codes[stays], bounds_of(stays)[words.bounds])
+        leaking = {owner for owner, _, codes in self._known_runs(rests) if any(self._automaton.matches(codes))}
+        return [owner in leaking for owner in range(len(ranges))]
+
     def _known_runs(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
         """Yield (text, first word, codes) of the stretches that could hold a window.
 
