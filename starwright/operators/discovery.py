@@ -1,8 +1,6 @@
 """Discovering keys, functional dependencies and references that nobody declared.
 
-All figures are exact, and null equals null. Grouping sets would shuffle each row once per set of columns. Here
-the rows are shuffled once per *anchor*, a column with many values, and all sets that contain it are counted
-within those partitions.
+All figures are exact, and null equals null.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -12,24 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import or_zero
+from starwright.operators.grouping import MIN_ANCHOR_VALUES, AnchoredRows, ColumnSet
 from starwright.operators.relational import labelled_rows, stack
 from starwright.sources.literals import literal_rows
 from starwright.sources.scratch import materialize, scratch_scope
 
-ColumnSet = tuple[str, ...]
-
 NEAR_DEPENDENCY_PERCENT = 2
 FOREIGN_KEY_PERCENT = 90
-# With fewer values than this, most combinations already merge before the shuffle.
-MIN_ANCHOR_VALUES = 200
 
 
 def count_combinations(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
     """Return the number of distinct value combinations in each set of columns."""
     if not column_sets:
         return {}
-    found = stack(part.select("_set") for _, part in _combinations(rows, column_sets)).groupBy("_set").count()
-    distinct = dict(found.collect())
+    anchored = AnchoredRows.of(rows, column_sets)
+    parts = anchored.grouped([anchored.most_varied_first(names) for names in column_sets], F.count("*"))
+    distinct = dict(stack(part.select("_set") for _, part in parts).groupBy("_set").count().collect())
     return {names: distinct.get(number, 0) for number, names in enumerate(column_sets)}
 
 

@@ -11,7 +11,8 @@ from math import prod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.discovery import ColumnSet, all_dependency_errors, count_combinations, value_containment
+from starwright.operators.discovery import all_dependency_errors, count_combinations, value_containment
+from starwright.operators.grouping import ColumnSet
 from starwright.operators.history import attribute_churn
 from starwright.operators.sketches import column_cardinalities, combination_hash
 from starwright.sources.scratch import materialize, scratch_scope
