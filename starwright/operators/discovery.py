@@ -3,15 +3,15 @@
 All figures are exact, and null equals null.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import or_zero
-from starwright.operators.grouping import MIN_ANCHOR_VALUES, AnchoredRows, ColumnSet
-from starwright.operators.relational import labelled_rows, stack
+from starwright.operators.grouping import AnchoredRows, ColumnSet
+from starwright.operators.relational import stack
 from starwright.sources.literals import literal_rows
 from starwright.sources.scratch import materialize, scratch_scope
 
@@ -29,47 +29,6 @@ def count_combinations(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> dic
     return {names: distinct.get(number, 0) for number, names in enumerate(column_sets)}
 
 
-def _combinations(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> Iterator[tuple[str | None, DataFrame]]:
-    """Yield in parts the ``_rows`` of each combination of values in the ``_set``-th set; other columns are null.
-
-    A part that comes with an anchor is partitioned by it, and has all combinations of its values. Frequent
-    values of an anchor would overload a partition, so they are shuffled by whole combinations instead, as are
-    the sets with too few values to need an anchor.
-    """
-
-    def counted(some_rows: DataFrame, numbers: Sequence[int], *shared: str) -> DataFrame:
-        others = sorted({name for number in numbers for name in column_sets[number]} - set(shared))
-        cells = {no: {name: F.when(F.lit(name in column_sets[no]), F.col(name)) for name in others} for no in numbers}
-        repeated = some_rows.select(*shared, labelled_rows("_set", cells))
-        return repeated.groupBy(*shared, "_set", *others).agg(F.count("*").alias("_rows"))
-
-    by_anchor = _choose_anchors(rows, column_sets)
-    if unanchored := by_anchor.pop(None, None):
-        yield None, counted(rows, unanchored)
-    if by_anchor:
-        # The search returns at most 1 / share values per column, among them all that have over that share.
-        share = min(max(1 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 0.001), 0.02)
-        hashes = rows.select(*(F.xxhash64(anchor).alias(anchor) for anchor in by_anchor))
-        frequent = hashes.freqItems(hashes.columns, share).first()
-        for anchor, numbers in by_anchor.items():
-            is_frequent = F.xxhash64(anchor).isin(frequent[f"{anchor}_freqItems"])
-            yield anchor, counted(rows.where(~is_frequent).repartition(anchor), numbers, anchor)
-            yield None, counted(rows.where(is_frequent), numbers, anchor)
-
-
-def _choose_anchors(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> dict[str | None, list[int]]:
-    """The numbers of the sets by their most varied column, or by None if even that has few values."""
-    if len(column_sets) == 1:
-        return {None: [0]}
-    columns = sorted({name for names in column_sets for name in names})
-    values = dict(zip(columns, rows.agg(*map(F.approx_count_distinct, columns)).first(), strict=True))
-    by_anchor = {}
-    for number, names in enumerate(column_sets):
-        anchor = max(names, key=lambda name: (values[name], name))
-        by_anchor.setdefault(anchor if values[anchor] >= MIN_ANCHOR_VALUES else None, []).append(number)
-    return by_anchor
-
-
 def candidate_keys(rows: DataFrame, columns: Sequence[str], max_size: int) -> DataFrame:
     """Tell for every set of up to ``max_size`` columns whether it ``is_key``, and if so ``is_minimal``."""
     column_sets = [names for size in range(1, max_size + 1) for names in combinations(sorted(columns), size)]
@@ -99,15 +58,18 @@ def dependency_errors(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
     Gives ``lhs_column``, ``rhs_column``, ``row_count``, the distinct ``lhs_values``, the ``broken_values``
     among them, and ``violating_rows``: the fewest rows to remove for the dependency to hold.
     """
-    unordered = sorted({tuple(sorted(pair)) for pair in pairs})
+    anchored = AnchoredRows.of(rows, pairs)
+    # Both directions share their counts, unless each has a left column of many values to be tallied in place.
+    counted_as = {pair: pair if set(pair) <= set(anchored.anchors) else tuple(sorted(pair)) for pair in pairs}
+    column_sets = sorted(set(counted_as.values()))
     questions = literal_rows(
         rows.sparkSession,
-        [(number, *pair, unordered.index(tuple(sorted(pair)))) for number, pair in enumerate(pairs)],
+        [(number, *pair, column_sets.index(counted_as[pair])) for number, pair in enumerate(pairs)],
         "_pair int, lhs_column string, rhs_column string, _set int",
     )
     tallies = [F.count("*").alias("_partners"), F.sum("_rows").alias("_rows"), F.max("_rows").alias("_majority")]
     in_place, to_shuffle = [], []
-    for anchor, part in _combinations(rows, unordered):
+    for anchor, part in anchored.grouped(column_sets, F.count("*").alias("_rows")):
         asked, is_anchored = part.join(F.broadcast(questions), "_set"), F.col("lhs_column").eqNullSafe(anchor)
         if anchor:
             in_place.append(asked.where(is_anchored).groupBy("_pair", anchor).agg(*tallies).drop(anchor))

@@ -1,17 +1,20 @@
 """Groupings stay exact, and a larger table gets more tasks instead of larger ones."""
 
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import permutations
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.discovery import count_combinations
+from starwright.operators.discovery import all_dependency_errors, count_combinations
 from starwright.operators.grouping import GROUPS_PER_TASK_SETTING, AnchoredRows
 from starwright.operators.summaries import subsets
 from starwright.session import configured
+from tests.compare import assert_rows
 
 ROWS, GROUPS_PER_TASK = 12_000, 1000
 COLUMNS = ("account", "product", "depot")
@@ -68,3 +71,17 @@ def test_frequent_values_overload_no_task(sales):
     for part in parts.values():
         sizes = part.groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] < 2 * GROUPS_PER_TASK
+
+
+def test_dependencies_are_measured_exactly_by_enough_tasks(spark, sales):
+    records, expected = sales.collect(), []
+    for lhs, rhs in permutations(sales.columns, 2):
+        partners = defaultdict(Counter)
+        for record in records:
+            partners[record[lhs]][record[rhs]] += 1
+        broken = sum(len(counts) > 1 for counts in partners.values())
+        agreeing = sum(max(counts.values()) for counts in partners.values())
+        expected.append((lhs, rhs, ROWS, len(partners), broken, ROWS - agreeing))
+    with spread_over_tasks(spark, 6 * ROWS):
+        errors = all_dependency_errors(sales, sales.columns)
+    assert_rows(errors, expected)
