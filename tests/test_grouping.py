@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.discovery import all_dependency_errors, count_combinations
+from starwright.operators.discovery import all_dependency_errors, candidate_keys, count_combinations
 from starwright.operators.grouping import GROUPS_PER_TASK_SETTING, AnchoredRows
 from starwright.operators.summaries import subsets
 from starwright.session import configured
@@ -85,3 +85,12 @@ def test_dependencies_are_measured_exactly_by_enough_tasks(spark, sales):
     with spread_over_tasks(spark, 6 * ROWS):
         errors = all_dependency_errors(sales, sales.columns)
     assert_rows(errors, expected)
+
+
+def test_keys_are_found_by_enough_tasks(spark, sales):
+    records = sales.collect()
+    with spread_over_tasks(spark, 7 * ROWS):
+        report = candidate_keys(sales, sales.columns, max_size=3).collect()
+    expected = {",".join(names): combinations_in(records, names) for names in subsets(sorted(sales.columns))[1:-1]}
+    assert {row.column_set: row.distinct_count for row in report} == expected
+    assert [row.column_set for row in report if row.is_minimal] == ["id"]
