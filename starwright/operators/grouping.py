@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.conditions import all_of, any_of
+from starwright.operators.relational import stack
 
 ColumnSet = tuple[str, ...]
 
@@ -99,6 +100,15 @@ class AnchoredRows:
         return F.xxhash64(anchor).isin(self.anchors[anchor])
 
 
+def aggregate_by(rows: DataFrame, key: ColumnSet, *aggregates: Column, groups: int) -> DataFrame:
+    """``groupBy`` and ``agg`` for up to about so many ``groups``, which are spread if one task cannot hold them."""
+    if tasks_for(rows.sparkSession, groups) <= 1:
+        return rows.groupBy(*key).agg(*aggregates)
+    anchored = AnchoredRows.of(rows, [key])
+    totals = stack(part for _, part in anchored.grouped([anchored.most_varied_first(key)], *aggregates))
+    return totals.select(*key, *totals.drop("_set", *key).columns)
+
+
 def _frequent_hashes(rows: DataFrame, columns: Sequence[str], min_rows: float) -> dict[str, list[int]]:
     """Per column, the hashes of the values that have about ``min_rows`` rows or more, judged by a sample."""
     sample = rows.select(*columns).sample(min(_SAMPLES_PER_FREQUENT_VALUE / min_rows, 1.0), seed=0)

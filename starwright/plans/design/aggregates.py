@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import sum_counts, sum_money
 from starwright.functions.dates import month_start
+from starwright.operators.grouping import aggregate_by
 from starwright.operators.relational import stack
 from starwright.operators.summaries import choose_views, count_distinct_ids, subsets
 from starwright.sources.scratch import materialize
@@ -45,7 +46,8 @@ def build_aggregates(spark: SparkSession, source: str, output: str | None = None
             supplier = min((other for other in built if other & code == code), key=sizes.get, default=None)
             grouped = subsets(DIMENSIONS)[code]
             table = "sales_by_" + ("_".join(name.partition("_")[0] for name in grouped) or "nothing")
-            built[code] = commit.replace(table, built.get(supplier, lines).groupBy(*grouped).agg(*measures))
+            summary = aggregate_by(built.get(supplier, lines), grouped, *measures, groups=sizes[code])
+            built[code] = commit.replace(table, summary)
             name = F.lit(table).alias("table_name")
             reports.append(built[code].agg(name, F.count("*").alias("row_count"), *measures))
     return stack(reports)

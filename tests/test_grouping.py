@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.discovery import all_dependency_errors, candidate_keys, count_combinations
-from starwright.operators.grouping import GROUPS_PER_TASK_SETTING, AnchoredRows
+from starwright.operators.grouping import GROUPS_PER_TASK_SETTING, AnchoredRows, aggregate_by
 from starwright.operators.summaries import subsets
+from starwright.plans.design.aggregates import build_aggregates
 from starwright.session import configured
-from tests.compare import assert_rows
+from starwright.sources.store import Store
+from starwright.sources.tables import INVOICE_LINES
+from tests.compare import assert_rows, duckdb_over, rows_of
 
 ROWS, GROUPS_PER_TASK = 12_000, 1000
 COLUMNS = ("account", "product", "depot")
@@ -94,3 +97,21 @@ def test_keys_are_found_by_enough_tasks(spark, sales):
     expected = {",".join(names): combinations_in(records, names) for names in subsets(sorted(sales.columns))[1:-1]}
     assert {row.column_set: row.distinct_count for row in report} == expected
     assert [row.column_set for row in report if row.is_minimal] == ["id"]
+
+
+def test_a_large_summary_is_aggregated_by_enough_tasks(spark, sales):
+    expected = rows_of(sales.groupBy(*COLUMNS).agg(F.sum("id")))
+    with spread_over_tasks(spark, len(expected)):
+        assert_rows(aggregate_by(sales, COLUMNS, F.sum("id").alias("total"), groups=len(expected)), expected)
+
+
+def test_summaries_built_by_many_tasks_equal_those_of_the_lines(spark, small_sample, output):
+    with spread_over_tasks(spark, 8 * INVOICE_LINES.read(spark, small_sample).count()):
+        build_aggregates(spark, small_sample, output)
+    store = Store(spark, output)
+    assert len(store.tables) == 5
+    for summary in map(store.read, store.tables):
+        columns = ", ".join([*summary.columns[:-2], "count(*), coalesce(sum(amount), 0)"])
+        lines = "SELECT DISTINCT *, date_trunc('month', sold_at)::DATE AS month_start FROM invoice_lines"
+        expected = duckdb_over(small_sample).execute(f"SELECT {columns} FROM ({lines}) GROUP BY ALL").fetchall()
+        assert_rows(summary, expected)
