@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from starwright.functions.aggregates import sum_counts, sum_money
 from starwright.functions.numbers import MONEY_TOTAL, or_zero
 from starwright.operators.discovery import count_combinations
+from starwright.operators.grouping import AnchoredRows
 from starwright.operators.ordered import OrderedGroups, group_sum, running_sum
-from starwright.operators.relational import labelled_rows, stack
+from starwright.operators.relational import stack
 from starwright.sources.literals import literal_rows
 from starwright.sources.scratch import materialize
 
@@ -41,16 +42,12 @@ def subtotals(rows: DataFrame, levels: Sequence[str], *aggregates: Column) -> Da
 def cube_value_counts(rows: DataFrame, dimensions: Sequence[str], value: str) -> DataFrame:
     """Count the rows per ``value`` in every cell of the cube; ``rolled_up`` is the cell's grouping id.
 
-    Rows are first counted at the finest grain, which leaves even the commonest value one row per cell.
-    Those rows are brought together by value, so that rolling them up needs no further shuffle.
+    The rows of a value are brought together once, so that rolling them up needs no further shuffle.
     """
-    finest = rows.groupBy(*dimensions, value).count().repartition(value)
-    cells = {
-        _grouping_id(dimensions, kept): {name: F.when(F.lit(name in kept), F.col(name)) for name in dimensions}
-        for kept in subsets(dimensions)
-    }
-    repeated = finest.select(value, "count", labelled_rows("rolled_up", cells))
-    return repeated.groupBy(value, "rolled_up", *dimensions).agg(F.sum("count").alias("count"))
+    cells = sorted(subsets(dimensions), key=lambda kept: _grouping_id(dimensions, kept))
+    column_sets = [(value, *kept) for kept in cells]
+    parts = AnchoredRows.of(rows, column_sets).grouped(column_sets, F.count("*").alias("count"))
+    return stack(part for _, part in parts).select(value, F.col("_set").alias("rolled_up"), *dimensions, "count")
 
 
 def lower_medians(value_counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.discovery import all_dependency_errors, candidate_keys, count_combinations
 from starwright.operators.grouping import GROUPS_PER_TASK_SETTING, AnchoredRows, aggregate_by
-from starwright.operators.summaries import subsets
+from starwright.operators.summaries import cube_value_counts, subsets
 from starwright.plans.design.aggregates import build_aggregates
 from starwright.session import configured
 from starwright.sources.store import Store
@@ -115,3 +115,14 @@ def test_summaries_built_by_many_tasks_equal_those_of_the_lines(spark, small_sam
         lines = "SELECT DISTINCT *, date_trunc('month', sold_at)::DATE AS month_start FROM invoice_lines"
         expected = duckdb_over(small_sample).execute(f"SELECT {columns} FROM ({lines}) GROUP BY ALL").fetchall()
         assert_rows(summary, expected)
+
+
+def test_values_are_counted_in_every_cell_of_a_cube_by_enough_tasks(spark, sales):
+    expected = Counter(
+        (row.account, rolled_up, None if rolled_up & 2 else row.depot, None if rolled_up & 1 else row.product)
+        for row in sales.collect()
+        for rolled_up in range(4)
+    )
+    with spread_over_tasks(spark, 4 * ROWS):
+        counts = cube_value_counts(sales, ["depot", "product"], "account")
+        assert_rows(counts, [(*cell, count) for cell, count in expected.items()])
