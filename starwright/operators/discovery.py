@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import or_zero
-from starwright.operators.grouping import AnchoredRows, ColumnSet
+from starwright.operators.grouping import AnchoredRows, ColumnSet, aggregate_by
 from starwright.operators.relational import stack
 from starwright.sources.literals import literal_rows
 from starwright.sources.scratch import materialize, scratch_scope
@@ -112,13 +112,9 @@ def value_containment(columns: Mapping[str, DataFrame]) -> DataFrame:
     cells = stack(rows.toDF("value").withColumn("index", F.lit(index)) for index, rows in enumerate(columns.values()))
     # Per column: 0 if it lacks the value, 1 if it has it once, 2 if it repeats it.
     occurrences = [F.least(F.count_if(F.col("index") == index), F.lit(2)) for index in range(len(names))]
-    patterns = (
-        cells.where(F.isnotnull("value"))
-        .groupBy("value")
-        .agg(F.array(*occurrences).alias("pattern"))
-        .groupBy("pattern")
-        .count()
-    )
+    pattern = F.array(*occurrences).alias("pattern")
+    values = aggregate_by(cells.where(F.isnotnull("value")), ("value",), pattern, groups=cells.count())
+    patterns = materialize(values.groupBy("pattern").count(), "patterns")
     holders = F.map_filter(F.map_from_arrays(F.lit(names), "pattern"), lambda _, times: times > 0)
     held = patterns.select("count", holders.alias("holders"), F.explode(holders).alias("child_column", "times"))
     per_column = held.groupBy("child_column").agg(

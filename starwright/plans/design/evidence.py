@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.discovery import all_dependency_errors, count_combinations, value_containment
-from starwright.operators.grouping import ColumnSet
+from starwright.operators.grouping import ColumnSet, aggregate_by
 from starwright.operators.history import attribute_churn
 from starwright.operators.sketches import column_cardinalities, combination_hash
 from starwright.sources.scratch import materialize, scratch_scope
@@ -91,11 +91,13 @@ def measure_references(
     ids = {f"{table}.{name}": (table, name) for table, found in evidence.items() for name in found.of_type("bigint")}
     if not ids:
         return {}
-    overlaps = value_containment({label: tables[table].select(name) for label, (table, name) in ids.items()})
-    overlaps = overlaps.select("child_column", "parent_column", F.col("shared_values") / F.col("child_values"))
+    with scratch_scope():
+        overlaps = value_containment({label: tables[table].select(name) for label, (table, name) in ids.items()})
+        contained = F.col("shared_values") / F.col("child_values")
+        overlaps = overlaps.select("child_column", "parent_column", contained).collect()
     plausible = [
         (child, parent, share)
-        for child, parent, share in overlaps.collect()
+        for child, parent, share in overlaps
         if parent in owners and child not in owners and share >= MIN_SHARE
     ]
     # Id ranges can overlap by chance, so a parent column of the same name is preferred. The best comes last.
@@ -126,11 +128,13 @@ def _find_key(rows: DataFrame, distinct: Mapping[str, int], categories: Sequence
     """Count the distinct rows, and try ever larger sets of columns, those of integers alone first."""
     columns = (*_of_type(dict(rows.dtypes), "bigint", "int"), *categories)
     with scratch_scope():
-        rows = materialize(rows.select(*columns, combination_hash(rows.columns).alias("_row")).distinct(), "rows")
+        hashed = rows.select(*columns, combination_hash(rows.columns).alias("_row"))
+        copies = aggregate_by(hashed, (*columns, "_row"), F.count("*").alias("_copies"), groups=distinct["_row"])
+        rows = materialize(copies.drop("_copies"), "rows")
         row_count = rows.count()
         for size in range(1, len(columns) + 1):
             # Most keys are short. A longer search is only worth starting if all columns together are one.
-            if size == 3 and rows.select(*columns).distinct().count() < row_count:
+            if size == 3 and count_combinations(rows, [columns])[columns] < row_count:
                 break
             candidates = _varied_enough(columns, size, distinct)
             for has_text in (False, True):

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.discovery import all_dependency_errors, candidate_keys, count_combinations
+from starwright.operators.discovery import all_dependency_errors, candidate_keys, count_combinations, value_containment
 from starwright.operators.grouping import GROUPS_PER_TASK_SETTING, AnchoredRows, aggregate_by
 from starwright.operators.summaries import cube_value_counts, subsets
 from starwright.plans.design.aggregates import build_aggregates
+from starwright.plans.design.evidence import measure_table
 from starwright.session import configured
 from starwright.sources.store import Store
 from starwright.sources.tables import INVOICE_LINES
@@ -126,3 +127,18 @@ def test_values_are_counted_in_every_cell_of_a_cube_by_enough_tasks(spark, sales
     with spread_over_tasks(spark, 4 * ROWS):
         counts = cube_value_counts(sales, ["depot", "product"], "account")
         assert_rows(counts, [(*cell, count) for cell, count in expected.items()])
+
+
+def test_shared_values_are_found_by_enough_tasks(spark, sales):
+    accounts = len({row.account for row in sales.collect()} - {None})
+    with_a_frequent_value = sales.select(F.coalesce("account", F.lit(-1)))
+    with spread_over_tasks(spark, 2 * ROWS):
+        shared = value_containment({"id": sales.select("id"), "account": with_a_frequent_value})
+        assert_rows(shared, [("account", "id", accounts + 1, accounts, True), ("id", "account", ROWS, accounts, False)])
+
+
+def test_a_table_with_many_copies_of_a_row_is_measured_by_enough_tasks(spark):
+    rows = spark.range(0, 2 * ROWS, 1, 2).selectExpr(f"least(id, {ROWS - 1}) AS id")
+    with spread_over_tasks(spark, ROWS):
+        found = measure_table(rows)
+    assert (found.row_count, found.key) == (ROWS, ("id",))
