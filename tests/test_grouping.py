@@ -17,8 +17,8 @@ from starwright.plans.design.aggregates import build_aggregates
 from starwright.plans.design.evidence import measure_table
 from starwright.session import configured
 from starwright.sources.store import Store
-from starwright.sources.tables import INVOICE_LINES
 from tests.compare import assert_rows, duckdb_over, rows_of
+from tests.warehouses import write_warehouse
 
 ROWS, GROUPS_PER_TASK = 12_000, 1000
 COLUMNS = ("account", "product", "depot")
@@ -106,15 +106,24 @@ def test_a_large_summary_is_aggregated_by_enough_tasks(spark, sales):
         assert_rows(aggregate_by(sales, COLUMNS, F.sum("id").alias("total"), groups=len(expected)), expected)
 
 
-def test_summaries_built_by_many_tasks_equal_those_of_the_lines(spark, small_sample, output):
-    with spread_over_tasks(spark, 8 * INVOICE_LINES.read(spark, small_sample).count()):
-        build_aggregates(spark, small_sample, output)
+def test_summaries_built_by_many_tasks_equal_those_of_the_lines(spark, sales, tmp_path, output):
+    sold = sales.selectExpr(
+        "id AS line_id",
+        "account AS account_id",
+        "xxhash64(product) AS product_id",
+        "string(depot) AS depot_code",
+        "make_timestamp_ntz(2024, int(id % 11 + 1), 1, 0, 0, 0) AS sold_at",
+        "cast(nullif(id % 97, 0) AS decimal(18,2)) AS amount",
+    )
+    source = write_warehouse(tmp_path / "source", invoice_lines=sold.toArrow().to_pylist())
+    with spread_over_tasks(spark, 8 * ROWS):
+        build_aggregates(spark, source, output)
     store = Store(spark, output)
     assert len(store.tables) == 5
     for summary in map(store.read, store.tables):
         columns = ", ".join([*summary.columns[:-2], "count(*), coalesce(sum(amount), 0)"])
         lines = "SELECT DISTINCT *, date_trunc('month', sold_at)::DATE AS month_start FROM invoice_lines"
-        expected = duckdb_over(small_sample).execute(f"SELECT {columns} FROM ({lines}) GROUP BY ALL").fetchall()
+        expected = duckdb_over(source).execute(f"SELECT {columns} FROM ({lines}) GROUP BY ALL").fetchall()
         assert_rows(summary, expected)
 
 
